@@ -1,0 +1,47 @@
+"""Exact medians of groups that are too large to sort in one task."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from roadtide.operators.joins import Dimension
+from roadtide.session import checkpoint
+
+
+def totals_with_median(measures: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``n``, ``total`` and the exact ``median`` of each group's ``measure``, repeated by ``weight``.
+
+    A histogram with one bin per whole number shows in which one or two bins the middle lies. Only
+    the distinct values in those bins are ever sorted: a million per bin at the very most.
+    """
+    tallies = checkpoint(
+        measures.groupBy(*keys, "measure")
+        .agg(F.sum("weight").alias("weight"))
+        .withColumn("bin", F.floor("measure").cast("bigint"))
+    )
+    group = Window.partitionBy(*keys)
+    holds_middle = "2 * (so_far - weight) <= n AND 2 * so_far >= n"
+    middle_bins = Dimension(
+        tallies.groupBy(*keys, "bin")
+        .agg(F.sum("weight").alias("weight"), F.expr("sum(measure * weight) AS total"))
+        .withColumns(
+            {
+                "n": F.sum("weight").over(group),
+                "total": F.sum("total").over(group),
+                "so_far": F.sum("weight").over(group.orderBy("bin")),
+            }
+        )
+        .where(holds_middle)
+        .select(*keys, "bin", "n", "total", F.expr("so_far - weight AS before_bin"))
+    )
+    in_bin = F.sum("weight").over(group.orderBy("measure"))
+    return (
+        middle_bins.join_to(tallies, [*keys, "bin"])
+        .withColumn("so_far", F.min("before_bin").over(group) + in_bin)
+        .where(holds_middle)
+        .groupBy(*keys, "n", "total")
+        .agg(F.expr("double(min(measure) + max(measure)) / 2 AS median"))
+    )
