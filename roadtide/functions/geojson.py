@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_RING_TEXT = r"^\[(?:\[[-+.\dE]++(?:,[-+.\dE]++)++\],?+){3,}+\]\z"
+
 
 def parse_object(text: str) -> Column:
     """The text as a variant if it is exactly one valid JSON object, else null."""
@@ -63,10 +65,8 @@ def polygon_json(open_ring: str) -> Column:
 
 
 def _ring(member: str) -> str:
-    # The pattern keeps out strings and booleans, which the cast would turn into numbers.
-    vertices = f"try_cast({member} AS array<array<double>>)"
-    return rf"""
-        CASE WHEN to_json({member}) RLIKE r'^[-+.,\dE\[\]]*+\z'
-              AND size({vertices}) >= 3
-              AND forall({vertices}, v -> size(v) >= 2 AND forall(v, c -> c IS NOT NULL))
-             THEN transform({vertices}, v -> named_struct('x', v[0] + 0D, 'y', v[1] + 0D)) END"""
+    # The shape is checked on the compact text, as a cast would take strings and booleans as well.
+    text = f"regexp_extract(to_json({member}), r'{_RING_TEXT}', 0)"
+    # Adding zero turns -0.0 into 0.0, so that equal vertices have equal bytes.
+    return f"""transform(from_json({text}, 'array<array<double>>'),
+                         v -> named_struct('x', v[0] + 0D, 'y', v[1] + 0D))"""

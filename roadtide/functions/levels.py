@@ -27,12 +27,14 @@ def mean_level(total: ColumnOrName = "total", n: ColumnOrName = "n") -> Column:
     return (as_column(total) * _MILLIONTHS).cast("double") / (as_column(n) * float(_MILLIONTHS))
 
 
-def exact_level(total: ColumnOrName = "total", n: ColumnOrName = "n") -> Column:
+def exact_level(total: str = "total", n: str = "n") -> Column:
     """A key that sorts and groups as the exact means do, even where doubles can't tell them apart."""
-    millionths, n = as_column(total) * _MILLIONTHS, as_column(n)
-    return F.struct(
-        F.call_function("div", millionths, n).alias("millionths"),
-        ((millionths % n).cast("double") / n).alias("rest"),
+    wide = f"{total} * {_MILLIONTHS}"
+    # Dividing decimals is slow, so it is kept for the totals that overflow a bigint.
+    narrow = f"try_cast({wide} AS bigint)"
+    return F.expr(
+        f"""struct(coalesce({narrow} div {n}, {wide} div {n}) AS millionths,
+                   coalesce({narrow} % {n}, bigint({wide} % {n})) / {n} AS rest)"""
     )
 
 

@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadtide.functions import times
 from roadtide.functions.levels import congestion_class
-from roadtide.models.rhythm import error_report, with_rhythm, with_slot, write_report
+from roadtide.models.rhythm import baseline, error_report, limited, with_slot, with_tamed, write_report
 from roadtide.periods import DateLike, to_hour_number
 from roadtide.session import checkpoint
 
 MODEL_SCHEMA = "c_qu string, hour_of_day int, weekend boolean, baseline double, usual double"
 
+# How many observations of one slot weigh as much as what the other slots say about it.
+PRIOR_WEIGHT = 10
+
 
 def train(zone_hours: DataFrame, path: str) -> None:
     """Save the model: each zone's expected level in all 48 slots, seen or not."""
@@ -23,7 +26,7 @@ def train(zone_hours: DataFrame, path: str) -> None:
         .withColumn("weekend", F.expr("explode(array(false, true))"))
     )
     seen = with_slot(zone_hours).select(*all_slots.columns, "k")
-    model = with_rhythm(seen.unionByName(all_slots, allowMissingColumns=True), "c_qu", "k")
+    model = _with_rhythm(seen.unionByName(all_slots, allowMissingColumns=True))
     model.where("k IS NULL").drop("k").write.parquet(f"{path}/model", mode="overwrite")
 
 
@@ -57,3 +60,22 @@ def backtest(zone_hours: DataFrame, cutoff: DateLike, path: str, hours: int = 72
     write_report(error_report(scored, "k_forecast"), path)
     hour_start = times.hour_start().alias("hour_start")
     return scored.select("c_qu", hour_start, "k", "k_forecast", "risk_forecast")
+
+
+def _with_rhythm(slots: DataFrame) -> DataFrame:
+    """Add the ``baseline`` and the ``usual`` level of each row's slot, learnt from the known ``k``.
+
+    The zone's daily curve is scaled to the kind of day, and the median of the very slot is blended
+    in as far as there are observations to back it.
+    """
+    kind = Window.partitionBy("c_qu", "weekend")
+    slot = Window.partitionBy("c_qu", "weekend", "hour_of_day")
+    ratio = F.try_divide(F.sum("tamed").over(kind), F.sum(F.expr("IF(k IS NULL, 0, curve)")).over(kind))
+    prior = F.col("curve") * F.coalesce(limited(ratio, 0.25, 2.0), F.lit(1))
+    n, median = F.count("k").over(slot), F.coalesce(F.median("tamed").over(slot), F.lit(0))
+    usual = (n * median + PRIOR_WEIGHT * prior) / (n + PRIOR_WEIGHT)
+    return (
+        with_tamed(slots, "c_qu", "k")
+        .withColumns({"baseline": baseline("c_qu", "k"), "curve": baseline("c_qu", "tamed")})
+        .select(*slots.columns, "baseline", usual.alias("usual"))
+    )

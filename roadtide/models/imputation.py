@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from roadtide.functions import times
 from roadtide.functions.text import parse_measure
-from roadtide.models.rhythm import error_report, with_slot, write_report
+from roadtide.models.rhythm import baseline, error_report, limited, with_slot, with_tamed, write_report
 from roadtide.operators.readings import sensor_hours
 from roadtide.periods import DateLike, to_date
 from roadtide.session import checkpoint
@@ -32,22 +32,23 @@ def impute(readings: DataFrame, held_out: Sequence[DateLike] = ()) -> DataFrame:
     hours = with_slot(sensor_hours(readings, F.avg(flow.cast("double")).alias("flow"))).select(
         "iu_ac", "hour", "hour_of_day", "k", "flow", F.when(~is_held_out, F.col("k")).alias("known")
     )
-    sensor, same_hour = Window.partitionBy("iu_ac"), Window.partitionBy("iu_ac", "hour_of_day")
-    known_flow = F.expr("IF(known IS NULL, NULL, flow)")
     departures = (
-        hours.repartition("iu_ac")
+        with_tamed(hours, "iu_ac", "known")
+        .withColumn("known_flow", F.expr("IF(known IS NULL, NULL, flow)"))
         .withColumns(
             {
-                "baseline": F.coalesce(F.avg("known").over(same_hour), F.avg("known").over(sensor)),
-                "usual_flow": F.coalesce(F.avg(known_flow).over(same_hour), F.avg(known_flow).over(sensor)),
+                "baseline": baseline("iu_ac", "known"),
+                "usual": baseline("iu_ac", "tamed"),
+                "extra_flow": F.col("flow") - baseline("iu_ac", "known_flow"),
             }
         )
-        .selectExpr("*", "known - baseline AS extra_k", "flow - usual_flow AS extra_flow")
+        .withColumn("extra_k", F.col("tamed") - F.col("usual"))
     )
+    sensor = Window.partitionBy("iu_ac")
     n = F.regr_count("extra_k", "extra_flow").over(sensor)
     slope = F.regr_slope("extra_k", "extra_flow").over(sensor) * n / (n + SLOPE_PRIOR_HOURS)
-    estimate = F.col("baseline") + F.coalesce(slope * F.col("extra_flow"), F.lit(0))
-    within_experience = F.least(F.greatest(estimate, F.min("known").over(sensor)), F.max("known").over(sensor))
+    estimate = F.col("usual") + F.coalesce(slope * F.col("extra_flow"), F.lit(0))
+    within_experience = limited(estimate, F.least("low", "usual"), F.greatest("high", "usual"))
     return (
         departures.withColumn("k_estimate", within_experience)
         .where("known IS NULL AND baseline IS NOT NULL")

@@ -1,50 +1,49 @@
-"""The weekly rhythm of a zone or sensor, and how well a model does against it."""
+"""What the models share: the slots of a week, the baseline, and reports on how they did.
+
+Models work on one row per zone or sensor and hour, so the calendar bounds every window.
+"""
 
 from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadtide.functions import times
 
 log = logging.getLogger(__name__)
 
-# How many observations of one slot weigh as much as what the other slots say about it.
-PRIOR_WEIGHT = 10
-
 
 def with_slot(hours: DataFrame) -> DataFrame:
     """Add the ``hour_of_day`` and ``weekend`` that make up an hour's slot in the week."""
     return hours.withColumns({"hour_of_day": times.hour_of_day(), "weekend": times.is_weekend()})
 
 
-def with_rhythm(slots: DataFrame, key: str, level: str) -> DataFrame:
-    """Add two estimates for every row, learnt from the key's rows in which ``level`` isn't null.
+def baseline(key: str, level: str) -> Column:
+    """The estimate to beat: the key's mean for that hour of the day or, lacking one, for all hours."""
+    same_hour, any_hour = Window.partitionBy(key, "hour_of_day"), Window.partitionBy(key)
+    return F.coalesce(F.avg(level).over(same_hour), F.avg(level).over(any_hour))
+
 
-    ``baseline`` is the key's mean for that hour of the day or, lacking one, for all hours.
-    ``usual`` scales it to the kind of day, and blends in the median of the very slot as far as
-    there are observations to back it. Rows are hours, so the calendar bounds every window.
+def with_tamed(hours: DataFrame, key: str, level: str) -> DataFrame:
+    """Add ``tamed``: the level, limited so that one absurd value can't spoil all of a key's estimates.
+
+    The limits lie as far beyond the key's ordinary range, ``low`` to ``high``, as that is wide.
     """
-    whole = Window.partitionBy(key)
-    hour = Window.partitionBy(key, "hour_of_day")
-    kind = Window.partitionBy(key, "weekend")
-    slot = Window.partitionBy(key, "hour_of_day", "weekend")
-    is_known = F.col(level).isNotNull()
-    ratio = F.try_divide(F.sum(level).over(kind), F.sum(F.when(is_known, F.col("baseline"))).over(kind))
-    scale = F.least(F.greatest(F.coalesce(ratio, F.lit(1)), F.lit(0.25)), F.lit(2))
-    blend = f"""(n_slot * coalesce(slot_median, 0) + {PRIOR_WEIGHT} * scale * baseline)
-                / (n_slot + {PRIOR_WEIGHT})"""
+    ordinary = F.percentile_approx(level, [0.02, 0.98]).over(Window.partitionBy(key))
     return (
-        slots.repartition(key)
-        .withColumns({"n_slot": F.count(level).over(slot), "slot_median": F.median(level).over(slot)})
-        .withColumn("baseline", F.coalesce(F.avg(level).over(hour), F.avg(level).over(whole)))
-        .withColumn("scale", scale)
-        .select(*slots.columns, "baseline", F.expr(blend).alias("usual"))
+        hours.withColumn("ordinary", ordinary)
+        .selectExpr("* EXCEPT (ordinary)", "ordinary[0] AS low", "ordinary[1] AS high")
+        .withColumn("tamed", limited(F.col(level), F.expr("2 * low - high"), F.expr("2 * high - low")))
     )
 
 
+def limited(value: Column, low: Column | float, high: Column | float) -> Column:
+    """The value moved into a range; null stays null."""
+    return F.when(value < low, low).when(value > high, high).otherwise(value)
+
+
 def write_report(report: DataFrame, path: str) -> None:
     """Store a model's few rows of evaluation as JSON lines under ``path/report``."""
     report.write.json(f"{path}/report", mode="overwrite")

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadtide.operators.joins import Dimension
-from roadtide.session import checkpoint_with, ship_with_tasks
+from roadtide.session import checkpoint_with, ship_with_tasks, without_estimates
 
 ship_with_tasks(__name__)
 
@@ -47,8 +47,10 @@ def with_component(
         return joined.withColumn(column, F.coalesce("_leader", column)).select(*table.columns)
 
     if tasks > 1:
-        contracted = follow(follow(links, "a"), "b")
-        leaders = Dimension(with_component(leaders.rows, "_leader", contracted, links_per_task, seed + 1))
+        contracted = without_estimates(follow(follow(links, "a"), "b"))
+        members = leaders.rows.toDF("member", "group")
+        merged = with_component(members, "group", contracted, links_per_task, seed + 1)
+        leaders = Dimension(without_estimates(merged).toDF("_node", "_leader"))
     return follow(rows, node)
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadtide.operators.ordering import number_rows
-from roadtide.session import checkpoint, checkpoint_with, ship_with_tasks
+from roadtide.session import checkpoint, checkpoint_with, ship_with_tasks, without_estimates
 
 ship_with_tasks(__name__)
 
@@ -57,7 +57,7 @@ def diffuse(
             state.join(changes, _CELL, "left"),
             days=F.collect_set(F.when(F.col("new").isNotNull(), F.unix_date("reading_date"))),
         )
-        state = state.selectExpr(
+        state = without_estimates(state).selectExpr(
             *cells.columns, "coalesce(new.hops, hops) AS hops", "coalesce(new.k, k) AS k"
         )
         if len(tilings) == 1 or not figures["days"]:

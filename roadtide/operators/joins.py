@@ -79,6 +79,8 @@ def _bytes_of(value: str, data_type: T.DataType) -> str:
         return " + ".join(["16", *fields])
     if isinstance(data_type, T.ArrayType):
         item = _bytes_of("item", data_type.elementType)
+        if "item" not in item:
+            return f"24 + coalesce(array_size({value}), 0L) * ({item})"
         return f"24 + coalesce(aggregate({value}, 0L, (bytes, item) -> bytes + ({item})), 0)"
     if isinstance(data_type, T.MapType | T.VariantType):
         return _bytes_of(f"to_json({value})", T.StringType())

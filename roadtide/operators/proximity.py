@@ -19,7 +19,7 @@ from roadtide.functions.globe import distance_metres, in_space, on_globe
 from roadtide.operators.components import with_component
 from roadtide.operators.joins import Dimension
 from roadtide.operators.ordering import top_per_key
-from roadtide.session import checkpoint, checkpoint_with
+from roadtide.session import checkpoint, checkpoint_with, without_estimates
 
 SITES_PER_CUBE = 256
 PAIRS_PER_CUBE_PAIR = 4096
@@ -73,7 +73,7 @@ def nearest_sites(
         if drawn.figures["fullest"] != sites_per_cube:
             return best
 
-        best = checkpoint(best)
+        best = without_estimates(checkpoint(best))
         found = [best.drop("rank_no")]
         side /= 8
         waiting = checkpoint(
@@ -83,7 +83,8 @@ def nearest_sites(
         )
         parts = Dimension(waiting.groupBy("parent", "cube").agg(*_bounds("site_xyz")))
         reach = best.where(F.col("rank_no") == count).select(*key, F.col("distance").alias("reach"))
-        narrowed = searches.drop("reach").join(reach, list(key), "left").fillna(radius_m, "reach")
+        narrowed = without_estimates(searches.drop("reach")).join(reach, list(key), "left")
+        narrowed = narrowed.fillna(radius_m, "reach")
         searches = checkpoint(
             parts.join_to(narrowed.withColumnRenamed("cube", "parent"), ["parent"])
             .where(_gap("xyz", "xyz", "low", "high") <= F.col("reach"))
@@ -138,7 +139,7 @@ def _linked_cubes(
             links.append(small.where(is_linked).select("a", "b"))
         if "crowded" not in figures["states"]:
             return reduce(DataFrame.union, links)
-        undecided = still_open.where("state = 'crowded'")
+        undecided = without_estimates(still_open.where("state = 'crowded'"))
         side /= 4
         points = points.withColumns({"parent": F.col("cube"), "cube": _cube("xyz", side)})
 

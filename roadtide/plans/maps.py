@@ -48,7 +48,8 @@ def publish_hourly_layers(
         "c_qu", geojson.drawable_polygon("parsed").alias("geometry")
     )
     properties = ["c_qu", "k", "risk", "colour"]
-    write_layers(features.join(outlines, "c_qu"), path, properties, ["t_1h"], ["title"])
+    drawn = features.join(outlines, "c_qu").withColumn("hour", F.col("t_1h"))
+    write_layers(drawn, path, properties, layer=["t_1h"], members=["title", "hour"])
     return features.join(zones.select("c_qu", "geom"), "c_qu").select(*features.columns, "geom")
 
 

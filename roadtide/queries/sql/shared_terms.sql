@@ -193,12 +193,14 @@ zone_means AS (
     JOIN classes ON lowest <= k AND k < beyond
 ),
 zone_hours AS (
-    FROM (SELECT c_qu, c_ar, hour_start, reading_date, count(*) AS n, avg(measure) AS k
+    -- One division of whole numbers, because avg() can give equal means different last digits.
+    FROM (SELECT c_qu, c_ar, hour_start, reading_date, count(*) AS n,
+                 (sum(measure) * 1000000)::HUGEINT / (n * 1000000) AS k
           FROM placed WHERE ts IS NOT NULL GROUP BY ALL)
     JOIN classes ON lowest <= k AND k < beyond
 ),
 sensor_hours AS (
-    SELECT iu_ac, hour_start, avg(measure) AS k
+    SELECT iu_ac, hour_start, (sum(measure) * 1000000)::HUGEINT / (count(measure) * 1000000) AS k
     FROM typed WHERE iu_ac IS NOT NULL AND ts IS NOT NULL GROUP BY ALL
 ),
 sites AS (

@@ -21,6 +21,7 @@ SESSION_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -71,6 +72,17 @@ def checkpoint_with(rows: DataFrame, **figures: Column) -> tuple[DataFrame, dict
     return checkpoint(observed), observation.get
 
 
+def without_estimates(rows: DataFrame) -> DataFrame:
+    """The same rows with their size unknown to the planner; for what a loop carries along.
+
+    A checkpoint keeps the size estimate of its plan, and a join multiplies estimates. Their digits
+    would thus double with every pass, until planning takes longer than the work.
+    """
+    spark = rows.sparkSession
+    plain = spark._jsparkSession.createDataFrame(rows._jdf.javaRDD(), rows._jdf.schema())
+    return DataFrame(plain, spark)
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions along with the tasks, so executors need no installed copy."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

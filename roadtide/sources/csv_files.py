@@ -11,8 +11,8 @@ from pyspark.sql import types as T
 from roadtide.functions.text import quoted
 from roadtide.functions.times import format_instant
 
-# Quotes are doubled, as other tools expect; Spark's default is a backslash.
-_DIALECT = {"header": True, "escape": '"'}
+# Quotes are doubled, as other tools expect. By default, backslash and NUL would act as escapes.
+_DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
 _WRITING = {
     **_DIALECT,
     "ignoreLeadingWhiteSpace": False,
@@ -22,6 +22,7 @@ _WRITING = {
 # With enforceSchema off, a file whose header differs from the others fails the job instead of
 # being read by position.
 _READING = {**_DIALECT, "multiLine": True, "enforceSchema": False}
+_UNNAMED_FIRST = "_c0"
 
 # A file with line breaks in its values can't be split, so its size sets that of a reading task.
 ROWS_PER_FILE = 1_000_000
@@ -57,7 +58,12 @@ def read_csv(
     spark: SparkSession, paths: str | list[str], separator: str = ";", **options: str
 ) -> DataFrame:
     """Read CSV by its header, all fields as text. An unnamed leading index column is dropped."""
-    return spark.read.options(sep=separator, **_READING, **options).csv(paths).drop("_c0")
+    reader = spark.read.options(sep=separator, **_READING, **options)
+    rows = reader.csv(paths)
+    if _UNNAMED_FIRST in rows.columns:
+        # No file has the name that Spark made up, so the headers can't be checked against it.
+        return reader.schema(rows.schema).csv(paths, enforceSchema=True).drop(_UNNAMED_FIRST)
+    return rows
 
 
 def stream_csv(

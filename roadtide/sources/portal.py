@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadtide.functions import times
+from roadtide.operators.ordering import number_rows
 from roadtide.operators.readings import READING_COLUMNS, in_time_range
 from roadtide.periods import TimeRange
 from roadtide.session import checkpoint
-from roadtide.sources.downloads import DAILY_FILE, Delivery, own_day_readings
+from roadtide.sources.downloads import DAILY_FILE, Delivery, own_day_readings, zone_edition
 from roadtide.sources.transport import Transport, get_over_http, responses
 
 Fetcher = Callable[[DataFrame], DataFrame]
@@ -42,9 +43,11 @@ def daily_requests(feeds: DataFrame, run_dates: Sequence[date]) -> DataFrame:
 
 
 def archive_fetcher(downloads: DataFrame) -> Fetcher:
-    """A fetcher that answers each daily request with the stored attempts at it."""
+    """A fetcher that answers each request with the stored attempts at it."""
 
     def fetch(requests: DataFrame) -> DataFrame:
+        if "run_date" not in requests.columns:
+            return downloads.join(requests, "feed_id", "semi")
         dated = downloads.withColumn("run_date", times.written_date("execution_date"))
         return dated.join(requests, list(DAILY_FILE), "semi").drop("run_date")
 
@@ -102,8 +105,20 @@ def portal_source(
 
     def read(period: TimeRange) -> DataFrame:
         readings, unanswered = fetch_readings(feeds, period, fetch, columns)
-        if missing := unanswered.head():
-            raise OSError(f"feed {missing.feed_id} gave no good answer for {missing.run_date}")
+        _require_answers(unanswered)
         return readings.select(*columns)
 
     return read
+
+
+def fetch_zones(feeds: DataFrame, fetch: Fetcher) -> DataFrame:
+    """The zone table of all feeds, one row per code. It fails rather than deliver part of the map."""
+    delivery = Delivery.of_zones(fetch(feeds))
+    _require_answers(delivery.unanswered(feeds))
+    return number_rows(zone_edition(delivery), "zone_ord", ["file_order"]).drop("file_order")
+
+
+def _require_answers(unanswered: DataFrame) -> None:
+    if request := unanswered.head():
+        what = request.asDict().get("run_date", "its zones")
+        raise OSError(f"feed {request.feed_id} gave no good answer for {what}")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import io
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -9,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from roadtide.queries.sql import with_terms
 from roadtide.sources.tables import REQUIRED_COLUMNS
 
 
@@ -22,6 +25,16 @@ def run_sql(statement: str, tables: str) -> pa.Table:
         return pa.table(connection.sql(statement).arrow())
 
 
+def select(sql: str, tables: str) -> list[tuple]:
+    """The rows of a SELECT that may use the statements' shared terms."""
+    return [tuple(row.values()) for row in run_sql(with_terms(sql), tables).to_pylist()]
+
+
+def tuples(rows: DataFrame) -> list[tuple]:
+    """A DataFrame's rows, sorted, with timestamps in UTC as :func:`select` gives them."""
+    return [tuple(row.values()) for row in _in_order(rows).to_pylist()]
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Names, types and rows must agree, in any order; doubles to nine digits."""
     actual, expected = _in_order(actual), _in_order(expected)
@@ -36,6 +49,13 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
             assert actual.slice(row, 1).to_pylist() == expected.slice(row, 1).to_pylist()
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as output:
+        rows.explain("formatted")
+    return output.getvalue()
+
+
 def _in_order(rows: DataFrame | pa.Table) -> pa.Table:
     table = rows.toArrow() if isinstance(rows, DataFrame) else rows
     plain = [
