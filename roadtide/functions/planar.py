@@ -47,14 +47,18 @@ def is_closed(ring: str) -> Column:
     return F.expr(f"{ring}[0] = element_at({ring}, -1)")
 
 
-def contains(edges: str, point: str) -> Column:
-    """Whether an odd number of edges cross the point's latitude strictly east of it.
+def passes_east_of(edge: str, point: str) -> Column:
+    """Whether an edge crosses a point's latitude strictly east of it.
 
-    Left and bottom borders are thus inside and right and top ones outside, so a point on a common
-    border lies in exactly one of the two zones. A missing ring or point gives false.
+    A ring contains the point if an odd number of its edges do. Left and bottom borders are thus
+    inside and right and top ones outside: a point on a common border is in just one of the zones.
     """
-    x, y = f"{point}.lon", f"{point}.lat"
-    crossings = f"filter({edges}, e -> e.y1 <= {y} AND {y} < e.y2 AND {_side('e', x, y)} > 0)"
+    return F.expr(_passes_east_of(edge, point))
+
+
+def contains(edges: str, point: str) -> Column:
+    """Whether a ring, given by its edges, contains a point. A missing ring or point gives false."""
+    crossings = f"filter({edges}, e -> {_passes_east_of('e', point)})"
     return F.expr(f"coalesce(array_size({crossings}) % 2 = 1, false)")
 
 
@@ -100,6 +104,11 @@ def gap_metres(ring: str, point: str) -> Column:
     return F.expr(f"array_min({gaps}) * {METRES_PER_DEGREE}")
 
 
+def _passes_east_of(edge: str, point: str) -> str:
+    x, y = f"{point}.lon", f"{point}.lat"
+    return f"{edge}.y1 <= {y} AND {y} < {edge}.y2 AND {_side(edge, x, y)} > 0"
+
+
 def _next_vertices(ring: str) -> str:
     return f"array_append(slice({ring}, 2, size({ring})), {ring}[0])"
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadtide.operators.ordering import number_rows
-from roadtide.session import checkpoint, checkpoint_with, ship_with_tasks, without_estimates
+from roadtide.session import checkpoint, checkpoint_with, over_all_cores, ship_with_tasks, without_estimates
 
 ship_with_tasks(__name__)
 
@@ -25,6 +25,7 @@ ZONES_PER_TILE = 50_000
 TOLERANCE = 0.005
 
 _CELL = ["reading_date", "c_qu"]
+_TILE = ["reading_date", "strip", "tile"]
 _SETTLED = "reading_date date, c_qu string, hops int, k double"
 
 
@@ -49,7 +50,8 @@ def diffuse(
             state.where(moving & F.col("observed_k").isNull())
             .join(tiled, "c_qu")
             .join(others, ["reading_date", "neighbour"])
-            .groupBy("reading_date", "strip", "tile")
+            .transform(over_all_cores, *_TILE)
+            .groupBy(*_TILE)
             .applyInPandas(_settle_tile, _SETTLED)
             .select(*_CELL, F.struct("hops", "k").alias("new"))
         )

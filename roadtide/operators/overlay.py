@@ -13,7 +13,7 @@ from roadtide.functions.sweep import PIECE_FIELDS, area_term, boundary
 from roadtide.operators.grid import BoxIndex
 from roadtide.operators.joins import Dimension
 from roadtide.operators.zoning import ring_bands
-from roadtide.session import checkpoint
+from roadtide.session import checkpoint, over_all_cores
 
 PIECES_PER_STRIP = 5_000
 
@@ -59,6 +59,7 @@ def union_boundary(rings: DataFrame, key: str, pieces_per_strip: int = PIECES_PE
     )
     return (
         _cut_into_strips(outer, key, pieces_per_strip)
+        .transform(over_all_cores, key, "strip")
         .groupBy(key, "strip")
         .agg(F.array_sort(F.collect_list(F.struct(*PIECE_FIELDS))).alias("pieces"))
         .select(key, F.explode(boundary(F.col("pieces"), lambda depth: depth > 0)).alias("piece"))

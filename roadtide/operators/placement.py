@@ -16,7 +16,7 @@ from roadtide.functions.levels import congestion_class, mean_level
 from roadtide.operators.columns import blanks_to_null
 from roadtide.operators.joins import Dimension
 from roadtide.operators.readings import hourly_measures
-from roadtide.operators.zoning import ZONE_COLUMNS, locate
+from roadtide.operators.zoning import ZONE_COLUMNS, first_zones, locate
 
 POSITION_KEY = ("iu_ac", "geo_point_2d")
 
@@ -26,11 +26,9 @@ def sensor_positions(readings: DataFrame) -> DataFrame:
     return blanks_to_null(readings, *POSITION_KEY).distinct()
 
 
-def sensor_lookup(
-    readings: DataFrame, zones: DataFrame, areas: Sequence[str] = ("c_qu",)
-) -> DataFrame:
-    """The lookup of these readings, with the named columns of each position's zone."""
-    return locate(sensor_positions(readings), zones, areas).drop("n_matches")
+def sensor_lookup(readings: DataFrame, zones: DataFrame) -> DataFrame:
+    """The lookup of these readings: ``iu_ac``, ``geo_point_2d``, and ``c_qu`` or null."""
+    return locate(sensor_positions(readings), zones)
 
 
 def placements(
@@ -40,7 +38,8 @@ def placements(
 
     ``areas`` are columns of the zones. Positions that lack the first of them are left out.
     """
-    lookup = sensor_lookup(readings, zones, areas).dropna(subset=["iu_ac", areas[0]])
+    positions = readings.where("iu_ac != ''").select(*POSITION_KEY).distinct()
+    lookup = first_zones(positions, zones, areas).where(f"{areas[0]} IS NOT NULL")
     return Dimension(lookup.groupBy("iu_ac", *areas).agg(F.count("*").alias("weight")))
 
 

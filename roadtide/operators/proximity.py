@@ -19,7 +19,7 @@ from roadtide.functions.globe import distance_metres, in_space, on_globe
 from roadtide.operators.components import with_component
 from roadtide.operators.joins import Dimension
 from roadtide.operators.ordering import top_per_key
-from roadtide.session import checkpoint, checkpoint_with, without_estimates
+from roadtide.session import checkpoint, checkpoint_with, over_all_cores, without_estimates
 
 SITES_PER_CUBE = 256
 PAIRS_PER_CUBE_PAIR = 4096
@@ -53,7 +53,7 @@ def nearest_sites(
     )
     waiting = waiting.withColumn("cube", _cube("site_xyz", side))
     searches = (
-        places.where(on_globe("point"))
+        over_all_cores(places.where(on_globe("point")), *key)
         .select(*key, "point", in_space("point").alias("xyz"), F.lit(radius_m).alias("reach"))
         .withColumn("cube", _cube("xyz", side, shift=-radius_m))
         .transform(_to_nearby_cubes, itertools.product((0, 1), repeat=3))

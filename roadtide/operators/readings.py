@@ -34,14 +34,14 @@ def measure_present(readings: DataFrame) -> DataFrame:
 
 
 def measured(readings: DataFrame) -> DataFrame:
-    """The readings whose ``k`` is a number, which is added as ``measure``."""
-    present = blanks_to_null(measure_present(readings))
-    return with_computed(present, measure=parse_measure("k")).where("measure IS NOT NULL")
+    """The readings whose ``k`` is a number, which is added as ``measure``. Text stays as it is."""
+    return with_computed(measure_present(readings), measure=parse_measure("k")).where("measure IS NOT NULL")
 
 
 def hourly_measures(readings: DataFrame) -> DataFrame:
-    """The readings with both instant and measure, adding ``ts``, ``measure`` and ``hour``."""
-    return timed(measured(readings)).withColumn("hour", times.hour_number("ts"))
+    """The readings with instant and measure, adding ``ts``, ``hour`` and ``measure``. Text stays as it is."""
+    typed = with_computed(measure_present(readings), ts=times.parse_instant("t_1h"), measure=parse_measure("k"))
+    return typed.where("ts IS NOT NULL AND measure IS NOT NULL").withColumn("hour", times.hour_number("ts"))
 
 
 def in_time_range(readings: DataFrame, period: TimeRange) -> DataFrame:

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadtide.functions import geojson, planar
-from roadtide.functions.text import parse_point
+from roadtide.functions.text import ColumnOrName, parse_point
 from roadtide.operators.columns import blanks_to_null, with_computed
 from roadtide.operators.grid import BoxIndex
 from roadtide.operators.joins import Dimension
+from roadtide.session import over_all_cores
 
 ZONE_ATTRIBUTES = ("l_qu", "c_ar", "geom", "geom_x_y")
 ZONE_COLUMNS = ("c_qu", *ZONE_ATTRIBUTES)
@@ -21,7 +22,7 @@ VERTICES_PER_BAND = 32
 
 def with_geometry(zones: DataFrame) -> DataFrame:
     """Add ``geometry``, the parsed GeoJSON object, and its outer ``ring``; either may be null."""
-    parsed = with_computed(blanks_to_null(zones), geometry=geojson.parse_object("geom"))
+    parsed = with_computed(over_all_cores(blanks_to_null(zones), "c_qu"), geometry=geojson.parse_object("geom"))
     return with_computed(parsed, ring=geojson.outer_ring("geometry"))
 
 
@@ -34,11 +35,16 @@ def with_coordinates(zones: DataFrame) -> DataFrame:
     )
 
 
-def zone_rings(zones: DataFrame, *columns: str) -> DataFrame:
+def zone_rings(zones: DataFrame, *columns: ColumnOrName) -> DataFrame:
     """The named columns and the ``ring`` of each zone that has one."""
     return with_geometry(zones).where(F.col("ring").isNotNull()).select(*columns, "ring")
 
 
+def zone_edges(zones: DataFrame) -> DataFrame:
+    """One row per zone, ``c_qu``, and distinct ``edge`` of its ring."""
+    return zone_rings(zones, "c_qu").select("c_qu", F.explode(planar.ring_edges("ring")).alias("edge")).distinct()
+
+
 def ring_bands(rings: DataFrame) -> DataFrame:
     """Cut each ring into bands of latitude, each with its ``box`` and the ``edges`` crossing it.
 
@@ -59,60 +65,67 @@ def ring_bands(rings: DataFrame) -> DataFrame:
     boxes = f"""transform(sequence(0, n_bands - 1), band -> struct(
         whole.west AS west, {border("band")} AS south,
         whole.east AS east, {border("band + 1")} AS north))"""
-    crossing = "filter(all_edges, e -> e.y1 < e.y2 AND e.y1 < box.north AND e.y2 > box.south)"
+    crossing = "IF(n_bands = 1, all_edges, filter(all_edges, e -> e.y1 < box.north AND e.y2 > box.south))"
     bands = f"""transform(filter({boxes}, box -> box.south < box.north),
                           box -> struct(box AS box, {crossing} AS edges))"""
-    return shapes.select(*rings.drop("ring").columns, F.inline(F.expr(bands)))
+    return shapes.select(*rings.columns, F.inline(F.expr(bands))).drop("ring")
 
 
 def containing_zones(positions: DataFrame, zones: DataFrame, attributes: Sequence[str]) -> DataFrame:
-    """Each row once for every zone whose ring contains its ``geo_point_2d``, with its attributes."""
-    index = BoxIndex(ring_bands(zone_rings(zones, *attributes)))
-    points = with_computed(positions, point=parse_point("geo_point_2d"))
-    matches = index.around_points(points).where(planar.contains("edges", "point"))
-    return matches.select(*positions.columns, *attributes)
-
-
-def locate(
-    positions: DataFrame, zones: DataFrame, attributes: Sequence[str] = ("c_qu",)
-) -> DataFrame:
-    """Give distinct rows the attributes of the zone that their ``geo_point_2d`` lies in.
+    """Distinct rows, each once for every zone that contains its ``geo_point_2d``.
 
-    Where zones overlap, the lowest ``zone_ord`` wins; ``n_matches`` counts all that contain the
-    point. Rows without a zone stay, with nulls. Rows that repeat are merged; to keep them, use
-    :func:`locate_rows`.
+    The struct ``zone`` holds ``zone_ord`` and the attributes. Edges are counted as rows, because
+    that compiles into the join's own loop, where a lambda over the array would be interpreted.
     """
-    matches = containing_zones(positions, zones, ["zone_ord", *attributes]).select(
-        *positions.columns, F.struct("zone_ord", *attributes).alias("zone")
-    )
+    rings = zone_rings(zones, F.struct("zone_ord", *attributes).alias("zone"))
+    points = with_computed(over_all_cores(positions, *positions.columns), point=parse_point("geo_point_2d"))
     return (
-        matches.unionByName(positions, allowMissingColumns=True)
-        .groupBy(*positions.columns)
-        .agg(F.min("zone").alias("zone"), F.count("zone").cast("int").alias("n_matches"))
-        .select(*positions.columns, *(f"zone.{name}" for name in attributes), "n_matches")
+        BoxIndex(ring_bands(rings))
+        .around_points(points)
+        .select(*positions.columns, "zone", "point", F.explode("edges").alias("edge"))
+        .where(planar.passes_east_of("edge", "point"))
+        .groupBy(*positions.columns, "zone")
+        .count()
+        .where("count % 2 = 1")
+        .drop("count")
     )
 
 
-def locate_rows(
-    rows: DataFrame, zones: DataFrame, attributes: Sequence[str] = ("c_qu",)
-) -> DataFrame:
-    """Like :func:`locate`, for any number of rows per position. Each position is tested once."""
-    positions = rows.select("geo_point_2d").distinct()
-    located = Dimension(locate(positions, zones, attributes).where("n_matches > 0"))
+def first_zones(positions: DataFrame, zones: DataFrame, attributes: Sequence[str] = ("c_qu",)) -> DataFrame:
+    """Those of the distinct rows that lie in a zone, with that zone's attributes.
+
+    Where zones overlap, the lowest ``zone_ord`` wins; ``n_matches`` counts them all.
+    """
+    return _first_of(containing_zones(positions, zones, attributes), attributes)
+
+
+def locate(positions: DataFrame, zones: DataFrame, attributes: Sequence[str] = ("c_qu",)) -> DataFrame:
+    """All of the distinct rows, with the attributes of their zone or else nulls."""
+    matches = containing_zones(positions, zones, attributes)
+    return _first_of(matches.unionByName(positions, allowMissingColumns=True), attributes).drop("n_matches")
+
+
+def locate_rows(rows: DataFrame, zones: DataFrame, attributes: Sequence[str] = ("c_qu",)) -> DataFrame:
+    """All rows, repeats too, with their zone's attributes and ``n_matches``. A position is tested once."""
+    located = Dimension(first_zones(rows.select("geo_point_2d").distinct(), zones, attributes))
     return located.join_to(rows, ["geo_point_2d"], "left").fillna(0, ["n_matches"])
 
 
+def _first_of(matches: DataFrame, attributes: Sequence[str]) -> DataFrame:
+    keys = [name for name in matches.columns if name != "zone"]
+    return (
+        matches.groupBy(*keys)
+        .agg(F.expr("min(zone) AS zone"), F.expr("int(count(zone)) AS n_matches"))
+        .select(*keys, *(f"zone.{name}" for name in attributes), "n_matches")
+    )
+
+
 def shared_edges(zones: DataFrame) -> DataFrame:
     """One row per ``edge`` that two zones have in common, with ``c_qu`` before ``neighbour``.
 
     The join is on the edge itself, so every row that it produces is a true common border.
     """
-    edges = Dimension(
-        zone_rings(zones, "c_qu").select(
-            F.col("c_qu").alias("neighbour"),
-            F.explode(planar.ring_edges("ring")).alias("edge"),
-        ).distinct()
-    )
+    edges = Dimension(zone_edges(zones).withColumnRenamed("c_qu", "neighbour"))
     own = edges.rows.withColumnRenamed("neighbour", "c_qu")
     return edges.join_to(own, ["edge"]).where("c_qu < neighbour")
 

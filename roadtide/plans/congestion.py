@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from roadtide.functions import globe, times
 from roadtide.functions.levels import CLASS_COLOURS, exact_level, mean_level
-from roadtide.functions.text import parse_point
+from roadtide.functions.text import blank_to_null, parse_point
 from roadtide.operators.columns import blanks_to_null, with_computed
 from roadtide.operators.medians import totals_with_median
 from roadtide.operators.ordering import top_per_key
@@ -72,7 +72,7 @@ def congestion_by_position(readings: DataFrame, zones: DataFrame) -> DataFrame:
         .groupBy("c_qu", times.hour_start().alias("hour_start"))
         .agg(
             F.count("*").alias("n"),
-            F.count_distinct("iu_ac").alias("n_sensors"),
+            F.count_distinct(blank_to_null("iu_ac")).alias("n_sensors"),
             F.sum("measure").alias("total"),
         )
     )

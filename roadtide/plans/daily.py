@@ -21,7 +21,7 @@ from roadtide.operators.placement import enrich, sensor_lookup
 from roadtide.operators.readings import READING_COLUMNS, in_time_range, timed
 from roadtide.operators.zoning import ZONE_COLUMNS, with_coordinates
 from roadtide.periods import DateLike, TimeRange, date_range, to_date
-from roadtide.session import checkpoint, checkpoint_with
+from roadtide.session import checkpoint, checkpoint_with, over_all_cores, parallelism
 from roadtide.sources import downloads
 from roadtide.sources.csv_files import read_csv, write_csv
 from roadtide.sources.portal import FEED_COLUMNS
@@ -85,8 +85,11 @@ def export_enriched(warehouse: Warehouse, run_date: DateLike, single_file: bool
     day = to_date(run_date)
     lookup = require_columns(read_csv(warehouse.spark, warehouse.lookup), ["iu_ac", "c_qu"], "lookups")
     zones = require_columns(read_csv(warehouse.spark, warehouse.zones), ZONE_COLUMNS, "zones")
-    enriched = enrich(warehouse.read_clean([day]), lookup, zones)
-    write_csv(enriched, warehouse.export_folder(day), ",", single_file)
+    readings = warehouse.read_clean([day])
+    if len(readings.inputFiles()) < parallelism(warehouse.spark) / 2:
+        # With an outline in every row, the export is a hundred times the size of these files.
+        readings = over_all_cores(readings)
+    write_csv(enrich(readings, lookup, zones), warehouse.export_folder(day), ",", single_file)
 
 
 def publish_lookup(

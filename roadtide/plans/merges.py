@@ -114,7 +114,7 @@ def update_lookup(readings: DataFrame, zones: DataFrame, table: VersionedTable)
             F.expr(f"{outcome} ELSE 'inserted' END AS outcome"),
         )
     )
-    new = locate(merged.where("outcome = 'inserted'").drop("c_qu"), zones).drop("n_matches")
+    new = locate(merged.where("outcome = 'inserted'").drop("c_qu"), zones)
     lookup = checkpoint(merged.where("outcome != 'inserted'").unionByName(new))
     table.write(lookup)
     return lookup

@@ -14,8 +14,8 @@ from roadtide.functions.thinning import thinned
 from roadtide.operators.columns import with_computed
 from roadtide.operators.grid import BoxIndex
 from roadtide.operators.overlay import PIECES_PER_STRIP, shared_areas, union_boundary
-from roadtide.operators.zoning import shared_edges, with_geometry, zone_rings
-from roadtide.session import checkpoint
+from roadtide.operators.zoning import shared_edges, with_geometry, zone_edges, zone_rings
+from roadtide.session import checkpoint, over_all_cores
 
 # About one pixel of a city map, in degrees; and the square degrees below which zones only touch.
 PIXEL_DEGREES = 0.0003
@@ -93,6 +93,7 @@ def dissolve_districts(zones: DataFrame, pieces_per_strip: int = PIECES_PER_STRI
     rings = checkpoint(zone_rings(zones.where("c_ar != ''"), "c_ar"))
     outlines = (
         union_boundary(rings, "c_ar", pieces_per_strip)
+        .transform(over_all_cores, "c_ar")
         .groupBy("c_ar")
         .agg(F.sum(area_term("piece")).alias("area"), F.collect_list("piece").alias("pieces"))
         .where(F.col("area") >= planar.SMALLEST_AREA)
@@ -120,7 +121,6 @@ def simplify(zones: DataFrame, tolerance: float = PIXEL_DEGREES) -> DataFrame:
 
 def _self_crossing(zones: DataFrame) -> DataFrame:
     """The zones with two edges that cross. Only edges whose boxes meet are compared."""
-    edges = zone_rings(zones, "c_qu").select("c_qu", F.explode(planar.ring_edges("ring")).alias("edge"))
-    index = BoxIndex(edges.distinct().withColumn("box", planar.edge_box("edge")))
+    index = BoxIndex(zone_edges(zones).withColumn("box", planar.edge_box("edge")))
     pairs = index.meeting_pairs(["edge"], within=["c_qu"])
     return pairs.where(planar.edges_cross("a.edge", "b.edge")).select("a.c_qu").distinct()

@@ -166,7 +166,7 @@ def distinct_zone_labels(spark: SparkSession, tables: str) -> DataFrame:
 def congestion_class(spark: SparkSession, tables: str) -> DataFrame:
     """The class into which each single measure falls."""
     risk = levels.congestion_class("measure", None)
-    return measured(_readings(spark, tables)).select("iu_ac", "t_1h", "k", risk.alias("risk"))
+    return measured(project_columns(spark, tables)).select("iu_ac", "t_1h", "k", risk.alias("risk"))
 
 
 def congestion_colour(spark: SparkSession, tables: str) -> DataFrame:
@@ -227,7 +227,7 @@ def point_in_polygon(spark: SparkSession, tables: str) -> DataFrame:
     """Each position of a road segment with every zone that contains it, not just the first."""
     positions = read_table(spark, tables, "road_segments").select("geo_point_2d").distinct()
     matches = containing_zones(positions, read_table(spark, tables, "zones"), ["c_qu"])
-    return matches.select("geo_point_2d", "c_qu")
+    return matches.select("geo_point_2d", "zone.c_qu")
 
 
 def _readings(spark: SparkSession, tables: str) -> DataFrame:

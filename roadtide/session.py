@@ -21,6 +21,8 @@ SESSION_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -46,7 +48,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if not _is_one_machine(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="roadtide-")
     if not context.getCheckpointDir():
@@ -72,6 +74,23 @@ def checkpoint_with(rows: DataFrame, **figures: Column) -> tuple[DataFrame, dict
     return checkpoint(observed), observation.get
 
 
+def parallelism(spark: SparkSession) -> int:
+    """How many tasks it takes to keep the session busy."""
+    cores = spark.sparkContext.defaultParallelism
+    if _is_one_machine(spark):
+        return cores
+    # A cluster may still grow, so its present cores are only a lower bound.
+    return max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def over_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
+    """Spread rows by their keys ahead of work that costs much time per byte, such as geometry.
+
+    Spark sizes tasks by bytes, and would hand a few megabytes of outlines to a single core.
+    """
+    return rows.repartition(parallelism(rows.sparkSession), *keys)
+
+
 def without_estimates(rows: DataFrame) -> DataFrame:
     """The same rows with their size unknown to the planner; for what a loop carries along.
 
@@ -86,3 +105,7 @@ def without_estimates(rows: DataFrame) -> DataFrame:
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions along with the tasks, so executors need no installed copy."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
+def _is_one_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")

@@ -18,7 +18,7 @@ from roadtide.operators.columns import with_computed
 from roadtide.operators.ordering import first_per_key
 from roadtide.operators.readings import READING_COLUMNS, timed
 from roadtide.operators.zoning import ZONE_COLUMNS
-from roadtide.session import checkpoint
+from roadtide.session import checkpoint, over_all_cores
 
 DAILY_FILE = ("feed_id", "run_date")
 FILE_ORDER = ("feed_id", "record_no")
@@ -81,7 +81,8 @@ def records(downloads: DataFrame, columns: Sequence[str], keep_others: bool = Fa
     places = F.array(*(F.array_position("header", name).cast("int") - 1 for name in columns))
     lines = delimited.lines(F.col("body").cast("string"))
     rows = (
-        downloads.withColumn("places", places)
+        over_all_cores(downloads, "fetch_id")
+        .withColumn("places", places)
         .select(*identity, "header", "places", F.posexplode(lines).alias("record_no", "line"))
         .where("record_no > 0")
     )

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from roadtide.functions.text import quoted
 from roadtide.session import checkpoint_with
 from roadtide.sources.files import COMPLETE_MARKER, Files
 
@@ -21,7 +22,9 @@ BatchId = str | int
 
 def no_rows(spark: SparkSession, schema: T.StructType | str) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
-    return spark.createDataFrame([], schema).limit(0)
+    fields = T.DataType.fromDDL(schema) if isinstance(schema, str) else schema
+    nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS {quoted(field.name)}" for field in fields)
+    return spark.range(0).limit(0).selectExpr(*nulls)
 
 
 def overwrite_partitions(writer: DataFrameWriter, path: str, partition_by: Sequence[str]) -> None:
@@ -83,16 +86,27 @@ class PartitionedTable:
         batch_id: BatchId,
     ) -> None:
         """Rewrite the partitions that ``changes`` fall into as ``combine(stored, changes)``."""
-        if self.is_pending(batch_id):
+        if not self.is_pending(batch_id):
+            return
+        if self._files.names(self._path):
             changes, touched = self.touched_by(changes)
             self.replace(touched, combine(self.read(touched), changes), batch_id)
+        else:
+            self.append(combine(self.read(), changes), batch_id)
 
     def upsert(self, rows: DataFrame, key: Sequence[str], batch_id: BatchId) -> None:
         """Insert rows with a new key and replace stored rows with an equal one."""
-        rows, touched = self.touched_by(rows)
-        if self.is_pending(batch_id):
-            others = self.read(touched).join(rows, list(key), "anti")
-            self.replace(touched, others.unionByName(rows), batch_id)
+        self.merge(rows, lambda stored, new: stored.join(new, list(key), "anti").unionByName(new), batch_id)
+
+    def insert_new(self, rows: DataFrame, batch_id: BatchId) -> None:
+        """Append those of the distinct rows that aren't stored yet. Nulls count as equal."""
+        if not self.is_pending(batch_id):
+            return
+        if self._files.names(self._path):
+            rows, touched = self.touched_by(rows)
+            stored = self.read(touched)
+            rows = rows.join(stored, [rows[name].eqNullSafe(stored[name]) for name in rows.columns], "anti")
+        self.append(rows, batch_id)
 
     def touched_by(self, rows: DataFrame) -> tuple[DataFrame, list[str]]:
         """The rows, computed once, and the partition folders that they fall into."""

@@ -11,6 +11,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from datetime import date
 
@@ -18,12 +19,15 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from roadtide.functions.times import date_from_parts, date_parts
+from roadtide.session import parallelism
 from roadtide.sources.csv_files import csv_writer, read_csv, restore_arrival_time
 from roadtide.sources.files import COMPLETE_MARKER, Files
 from roadtide.sources.stored import BatchId, PartitionedTable, overwrite_partitions
 
 DATE_PARTS = ("year", "month", "day")
 
+_SHARES_PER_TASK = 4
+
 
 class Warehouse:
     """The folders under ``root``, written and read one or more run dates at a time."""
@@ -104,8 +108,12 @@ class Warehouse:
         folders: Sequence[str],
     ) -> None:
         earlier = {folder: self._files.names(folder) for folder in folders}
-        # Rebalancing gives each date few files, yet splits a large date over many tasks.
-        overwrite_partitions(writer(rows.hint("rebalance", *partition_by)), path, partition_by)
+        # The fewer dates there are, the more tasks share each. Rebalancing then merges the small
+        # shares into few files and splits any that are still too large.
+        shares = math.ceil(_SHARES_PER_TASK * parallelism(self.spark) / max(len(folders), 1))
+        shared = rows.withColumn("_share", F.expr(f"pmod(hash(iu_ac), {shares})"))
+        balanced = shared.hint("rebalance", *partition_by, "_share").drop("_share")
+        overwrite_partitions(writer(balanced), path, partition_by)
         for folder in folders:
             received_no_rows = self._files.names(folder) == earlier[folder]
             if received_no_rows:

@@ -45,7 +45,7 @@ def keep_zone_hours(
         times.utc_date("window.start").alias("reading_date"),
     )
     table = zone_hours_table(stream.sparkSession, path)
-    return each_batch(changes, path, lambda rows, batch: table.upsert(rows, ["c_qu", "hour_start"], batch))
+    return _upserting(changes, path, table, ["c_qu", "hour_start"])
 
 
 def trailing_days_table(spark: SparkSession, path: str) -> PartitionedTable:
@@ -74,7 +74,7 @@ def keep_trailing_days(
         times.utc_date("window.start").alias("start_date"),
     )
     table = trailing_days_table(stream.sparkSession, path)
-    return each_batch(changes, path, lambda rows, batch: table.upsert(rows, ["c_ar", "window_start"], batch))
+    return _upserting(changes, path, table, ["c_ar", "window_start"])
 
 
 def sensor_status_table(spark: SparkSession, path: str) -> PartitionedTable:
@@ -106,7 +106,18 @@ def keep_sensor_status(stream: DataFrame, path: str) -> DataStreamWriter:
         )
     )
     table = sensor_status_table(stream.sparkSession, path)
-    return each_batch(changes, path, lambda rows, batch: table.upsert(rows, ["iu_ac"], batch))
+    return _upserting(changes, path, table, ["iu_ac"])
+
+
+def _upserting(changes: DataFrame, path: str, table: PartitionedTable, key: list[str]) -> DataStreamWriter:
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        if table.is_pending(batch_id):
+            table.upsert(batch, key, batch_id)
+        else:
+            # The table got this batch before a stop, but the state store has yet to count it.
+            batch.write.format("noop").mode("overwrite").save()
+
+    return each_batch(changes, path, upsert)
 
 
 def _placed(

@@ -83,17 +83,10 @@ def keep_distinct_readings(stream: DataFrame, path: str) -> DataStreamWriter:
     of a reading to one task, where a batch's ``distinct`` merges them first.
     """
     table = distinct_readings_table(stream.sparkSession, path)
-    key = ["iu_ac", "ts", "k", "geo_point_2d"]
-
-    def append_new(batch: DataFrame, batch_id: BatchId) -> None:
-        if table.is_pending(batch_id):
-            arrived, days = table.touched_by(batch.distinct())
-            stored = table.read(days)
-            same = [arrived[name].eqNullSafe(stored[name]) for name in key]
-            table.append(arrived.join(stored, same, "anti"), batch_id)
-
-    readings = timed(stream.where("iu_ac != ''"))
-    return each_batch(readings.select(*key, times.utc_date("ts").alias("reading_date")), path, append_new)
+    readings = timed(stream.where("iu_ac != ''")).select(
+        "iu_ac", "ts", "k", "geo_point_2d", times.utc_date("ts").alias("reading_date")
+    )
+    return each_batch(readings, path, lambda batch, batch_id: table.insert_new(batch.distinct(), batch_id))
 
 
 class DownloadLanding:

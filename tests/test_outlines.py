@@ -114,14 +114,14 @@ def test_points_on_slanted_borders_and_vertices_are_judged_exactly(spark):
     zones = [*tangled_zones(), made_up.zone("coast", 1, made_up.wavy_circle(2.35, 48.82, 0.02, 200))]
     points = on_the_map(itertools.product([i / 2 for i in range(24)], repeat=2))
     positions = spark.createDataFrame([(f"{y}, {x}",) for x, y in points], "geo_point_2d string")
-    found = containing_zones(positions, made_up.frame(spark, "zones", zones), ["c_qu"]).collect()
+    found = containing_zones(positions, made_up.frame(spark, "zones", zones), ["c_qu"])
     rings = {zone["c_qu"]: brute_force.exactly(brute_force.ring_of(zone["geom"])) for zone in zones}
     expected = [
         (f"{y}, {x}", code)
         for (x, y), code in itertools.product(points, rings)
         if brute_force.contains(rings[code], Fraction(str(x)), Fraction(str(y)))
     ]
-    assert sorted(map(tuple, found)) == sorted(expected)
+    assert sorted(found.select("geo_point_2d", "zone.c_qu").collect()) == sorted(expected)
 
 
 def assert_is_best_thinning(ring, kept, tolerance):
