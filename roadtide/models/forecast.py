@@ -18,7 +18,7 @@ PRIOR_WEIGHT = 10
 
 
 def train(zone_hours: DataFrame, path: str) -> None:
-    """Save the model: each zone's expected level in all 48 slots, seen or not."""
+    """Save the model under the new folder ``path``: each zone's expected level in all 48 slots, seen or not."""
     all_slots = (
         zone_hours.select("c_qu")
         .distinct()
@@ -27,7 +27,7 @@ def train(zone_hours: DataFrame, path: str) -> None:
     )
     seen = with_slot(zone_hours).select(*all_slots.columns, "k")
     model = _with_rhythm(seen.unionByName(all_slots, allowMissingColumns=True))
-    model.where("k IS NULL").drop("k").write.parquet(f"{path}/model", mode="overwrite")
+    model.where("k IS NULL").drop("k").write.parquet(f"{path}/model")
 
 
 def forecast(spark: SparkSession, path: str, start: DateLike, hours: int) -> DataFrame:

@@ -68,7 +68,7 @@ def with_features(zone_hours: DataFrame) -> DataFrame:
 
 
 def train(examples: DataFrame, path: str) -> None:
-    """Fit the weights and the margin to rows of :func:`with_features`, and save them."""
+    """Fit the weights and the margin to rows of :func:`with_features`, and save them under a new ``path``."""
     examples = examples.where("next_level IS NOT NULL")
     intercept, weights, margin = 0.0, [0.0] * len(FEATURES), math.inf
     if not examples.isEmpty():
@@ -80,7 +80,7 @@ def train(examples: DataFrame, path: str) -> None:
     model = examples.sparkSession.range(1).select(
         F.lit(intercept).alias("intercept"), F.lit(weights).alias("weights"), F.lit(margin).alias("margin")
     )
-    model.write.parquet(f"{path}/model", mode="overwrite")
+    model.write.parquet(f"{path}/model")
 
 
 def predict(examples: DataFrame, path: str) -> DataFrame:

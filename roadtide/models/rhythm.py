@@ -46,7 +46,7 @@ def limited(value: Column, low: Column | float, high: Column | float) -> Column:
 
 def write_report(report: DataFrame, path: str) -> None:
     """Store a model's few rows of evaluation as JSON lines under ``path/report``."""
-    report.write.json(f"{path}/report", mode="overwrite")
+    report.write.json(f"{path}/report")
     log.info("the evaluation is in %s/report", path)
 
 

@@ -36,7 +36,7 @@ def daily_profiles(zone_hours: DataFrame) -> DataFrame:
 
 
 def cluster_profiles(profiles: DataFrame, path: str, clusters: int = 4) -> DataFrame:
-    """Add a ``cluster_id`` by k-means, and write each cluster's centre and size to ``path``."""
+    """Add a ``cluster_id`` by k-means, and write each cluster's centre and size to ``path/centres``."""
     profiles, figures = checkpoint_with(profiles, n=F.count("*"))
     wanted = profiles.select("profile").distinct().limit(clusters).count()
     if wanted < 2:
@@ -47,7 +47,7 @@ def cluster_profiles(profiles: DataFrame, path: str, clusters: int = 4) -> DataF
         grouped = _k_means(checkpoint(profiles.repartition(tasks, "c_qu").sortWithinPartitions("c_qu")), wanted)
     centre = ", ".join(f"avg(profile[{hour}])" for hour in range(times.DAY_HOURS))
     summary = grouped.groupBy("cluster_id").agg(F.expr(f"array({centre}) AS centre"), F.count("*").alias("n_zones"))
-    summary.write.parquet(path, mode="overwrite")
+    summary.write.parquet(f"{path}/centres")
     return grouped
 
 

@@ -35,7 +35,7 @@ def diffuse(
     """Add ``hops`` to the nearest observed zone, and the level ``k``; null if there is no way.
 
     ``cells`` has one row per ``reading_date`` and ``c_qu``, with ``observed_k`` or null.
-    ``anchors`` puts each zone that has neighbours at a place ``x, y`` on the map.
+    ``neighbours`` are weighted pairs of zones, and ``anchors`` puts each zone at a place ``x, y``.
     """
     tilings = _tilings(neighbours, anchors, zones_per_tile)
     state = checkpoint(
@@ -103,12 +103,13 @@ def _settle_tile(pairs: pd.DataFrame) -> pd.DataFrame:
 
     if fixed.any():
         known = pairs["neighbour_k"].to_numpy(float)[fixed]
-        degree = np.bincount(zone[free | fixed], minlength=len(codes))
-        pull = np.bincount(zone[fixed], known, len(codes))
-        sources, targets = other[free], zone[free]
+        weight = pairs["weight"].to_numpy(float)
+        degree = np.bincount(zone, weight * (free | fixed))
+        pull = np.bincount(zone[fixed], weight[fixed] * known, len(codes))
+        sources, targets, weights = other[free], zone[free], weight[free]
 
         def laplacian(levels: np.ndarray) -> np.ndarray:
-            return degree * levels - np.bincount(targets, levels[sources], len(codes))
+            return degree * levels - np.bincount(targets, weights * levels[sources], len(codes))
 
         k = np.nan_to_num(k, nan=known.mean())
         tolerance = max(TOLERANCE, 1e-14 * np.abs(known).max())

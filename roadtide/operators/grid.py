@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from roadtide.operators.columns import with_computed
 from roadtide.operators.joins import Dimension
+from roadtide.session import checkpoint
 
 # A cell at level L is 4^L degrees wide: from about ten centimetres to beyond any double.
 FINEST_LEVEL = -10
@@ -38,6 +39,9 @@ class BoxIndex:
 
         A box includes its southern border but not its northern one.
         """
+        if not self._cells.fits_broadcast:
+            # They are read twice then: to find the crowded cells, and to be joined.
+            points = checkpoint(points)
         probes = (
             points.where(F.col("point").isNotNull())
             .withColumn("level", F.explode(self._levels))
@@ -76,7 +80,7 @@ class BoxIndex:
             .where(f"{south} <= least(a.box.north, box.north)")
             .where((F.col("cell_x") == _cell_of(west)) & (F.col("cell_y") == _cell_of(south)))
             .where(comes_first)
-            .select("a", F.struct(*self._columns).alias("b"))
+            .select(F.col("a").dropFields("level").alias("a"), F.struct(*self._columns).alias("b"))
         )
 
 

@@ -22,21 +22,23 @@ _SECOND_RING = 2**32
 
 
 def shared_areas(rings: DataFrame) -> DataFrame:
-    """The ``area`` that two rings share, for pairs whose insides meet.
+    """The ``area`` that the zones ``a`` and ``b`` share, for the pairs whose insides meet.
 
-    ``rings`` has a ``ring`` and an orderable ``zone``. In the result, ``first`` is before ``second``.
+    ``rings`` are those of :func:`roadtide.operators.borders.outline_rings`.
     """
-    pairs = BoxIndex(ring_bands(rings)).meeting_pairs(["zone"]).where("a.zone != b.zone")
+    bands = ring_bands(rings)
+    with_own_copies = bands.where("zone.n_copies > 1").selectExpr("struct(*) AS a", "struct(*) AS b")
+    pairs = BoxIndex(bands).meeting_pairs(["zone"]).where("a.zone != b.zone").union(with_own_copies)
     south, north = "greatest(a.box.south, b.box.south)", "least(a.box.north, b.box.north)"
     pieces = F.concat(_pieces("a.edges", south, north), _pieces("b.edges", south, north, _SECOND_RING))
     both_odd = _SECOND_RING + 1
     return (
         pairs.select(
-            F.least("a.zone", "b.zone").alias("first"),
-            F.greatest("a.zone", "b.zone").alias("second"),
+            F.least("a.zone", "b.zone").alias("a"),
+            F.greatest("a.zone", "b.zone").alias("b"),
             F.explode(boundary(pieces, lambda depth: depth & both_odd == both_odd)).alias("piece"),
         )
-        .groupBy("first", "second")
+        .groupBy("a", "b")
         .agg(F.sum(area_term("piece")).alias("area"))
     )
 

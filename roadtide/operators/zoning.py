@@ -1,4 +1,4 @@
-"""Zones as shapes: their rings, the zone in which a position lies, and who borders whom."""
+"""Zones as shapes: their rings, and the zone in which a position lies."""
 
 from __future__ import annotations
 
@@ -12,7 +12,7 @@ from roadtide.functions.text import ColumnOrName, parse_point
 from roadtide.operators.columns import blanks_to_null, with_computed
 from roadtide.operators.grid import BoxIndex
 from roadtide.operators.joins import Dimension
-from roadtide.session import over_all_cores
+from roadtide.session import checkpoint, over_all_cores
 
 ZONE_ATTRIBUTES = ("l_qu", "c_ar", "geom", "geom_x_y")
 ZONE_COLUMNS = ("c_qu", *ZONE_ATTRIBUTES)
@@ -40,9 +40,18 @@ def zone_rings(zones: DataFrame, *columns: ColumnOrName) -> DataFrame:
     return with_geometry(zones).where(F.col("ring").isNotNull()).select(*columns, "ring")
 
 
-def zone_edges(zones: DataFrame) -> DataFrame:
-    """One row per zone, ``c_qu``, and distinct ``edge`` of its ring."""
-    return zone_rings(zones, "c_qu").select("c_qu", F.explode(planar.ring_edges("ring")).alias("edge")).distinct()
+def distinct_outlines(zones: DataFrame, attributes: Sequence[str] = ()) -> DataFrame:
+    """The first zone of each outline, with ``n_copies`` and the code of the ``last_copy``.
+
+    Later zones with the very same outline are wholly hidden by the first. Geometry is worked out
+    once for all of them, or it would grow with the square of their number.
+    """
+    first = F.struct(*dict.fromkeys(["zone_ord", "c_qu", *attributes]))
+    return (
+        zones.groupBy("geom")
+        .agg(F.min(first).alias("first"), F.max(first).alias("last"), F.count("*").alias("n_copies"))
+        .selectExpr("geom", "first.*", "n_copies", "last.c_qu AS last_copy")
+    )
 
 
 def ring_bands(rings: DataFrame) -> DataFrame:
@@ -96,12 +105,13 @@ def first_zones(positions: DataFrame, zones: DataFrame, attributes: Sequence[str
 
     Where zones overlap, the lowest ``zone_ord`` wins; ``n_matches`` counts them all.
     """
-    return _first_of(containing_zones(positions, zones, attributes), attributes)
+    return _first_of(_containing_outlines(positions, zones, attributes), attributes)
 
 
 def locate(positions: DataFrame, zones: DataFrame, attributes: Sequence[str] = ("c_qu",)) -> DataFrame:
     """All of the distinct rows, with the attributes of their zone or else nulls."""
-    matches = containing_zones(positions, zones, attributes)
+    positions = checkpoint(positions)
+    matches = _containing_outlines(positions, zones, attributes)
     return _first_of(matches.unionByName(positions, allowMissingColumns=True), attributes).drop("n_matches")
 
 
@@ -111,26 +121,14 @@ def locate_rows(rows: DataFrame, zones: DataFrame, attributes: Sequence[str] = (
     return located.join_to(rows, ["geo_point_2d"], "left").fillna(0, ["n_matches"])
 
 
+def _containing_outlines(positions: DataFrame, zones: DataFrame, attributes: Sequence[str]) -> DataFrame:
+    return containing_zones(positions, distinct_outlines(zones, attributes), [*attributes, "n_copies"])
+
+
 def _first_of(matches: DataFrame, attributes: Sequence[str]) -> DataFrame:
     keys = [name for name in matches.columns if name != "zone"]
     return (
         matches.groupBy(*keys)
-        .agg(F.expr("min(zone) AS zone"), F.expr("int(count(zone)) AS n_matches"))
+        .agg(F.expr("min(zone) AS zone"), F.expr("int(sum(zone.n_copies)) AS n_matches"))
         .select(*keys, *(f"zone.{name}" for name in attributes), "n_matches")
     )
-
-
-def shared_edges(zones: DataFrame) -> DataFrame:
-    """One row per ``edge`` that two zones have in common, with ``c_qu`` before ``neighbour``.
-
-    The join is on the edge itself, so every row that it produces is a true common border.
-    """
-    edges = Dimension(zone_edges(zones).withColumnRenamed("c_qu", "neighbour"))
-    own = edges.rows.withColumnRenamed("neighbour", "c_qu")
-    return edges.join_to(own, ["edge"]).where("c_qu < neighbour")
-
-
-def neighbours(zones: DataFrame) -> DataFrame:
-    """The pairs ``(c_qu, neighbour)`` of zones with a common edge, in both directions."""
-    both_ways = "inline(array(struct(c_qu, neighbour), struct(neighbour AS c_qu, c_qu AS neighbour)))"
-    return shared_edges(zones).select("c_qu", "neighbour").distinct().selectExpr(both_ways)

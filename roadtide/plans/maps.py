@@ -49,7 +49,7 @@ def publish_hourly_layers(
     )
     properties = ["c_qu", "k", "risk", "colour"]
     drawn = features.join(outlines, "c_qu").withColumn("hour", F.col("t_1h"))
-    write_layers(drawn, path, properties, layer=["t_1h"], members=["title", "hour"])
+    write_layers(drawn, path, properties, layer="t_1h", members=["title", "hour"])
     return features.join(zones.select("c_qu", "geom"), "c_qu").select(*features.columns, "geom")
 
 
@@ -67,5 +67,5 @@ def publish_labels(readings: DataFrame, zones: DataFrame, path: str) -> DataFram
     labels = points.where("point IS NOT NULL").select("c_qu", "point.lat", "point.lon")
     features = number_rows(labels, "draw_order", ["c_qu"])
     geometry = F.expr("struct('Point' AS type, array(lon, lat) AS coordinates)")
-    write_layers(features.withColumn("geometry", geometry), path, ["c_qu"])
+    write_layers(features.withColumns({"geometry": geometry, "layer": F.lit("labels")}), path, ["c_qu"], "layer")
     return features.select(*labels.columns)

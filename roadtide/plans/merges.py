@@ -211,7 +211,7 @@ def rezoned_positions(readings: DataFrame, zones: DataFrame, edition: DataFrame)
     merged = apply_edition(zones, edition).withColumn("zone_ord", new_ones_last)
     before = locate(sensor_positions(readings), zones).selectExpr(*POSITION_KEY, "c_qu AS c_qu_before")
     return (
-        locate(checkpoint(before), merged)
+        locate(before, merged)
         .selectExpr(*before.columns, "c_qu AS c_qu_after")
         .where("NOT c_qu_before <=> c_qu_after")
     )

@@ -11,10 +11,11 @@ from roadtide.functions.stitching import multipolygon_json
 from roadtide.functions.sweep import area_term
 from roadtide.functions.text import parse_point
 from roadtide.functions.thinning import thinned
+from roadtide.operators.borders import outline_rings, pairs_of_zones, shared_edges
 from roadtide.operators.columns import with_computed
 from roadtide.operators.grid import BoxIndex
 from roadtide.operators.overlay import PIECES_PER_STRIP, shared_areas, union_boundary
-from roadtide.operators.zoning import shared_edges, with_geometry, zone_edges, zone_rings
+from roadtide.operators.zoning import with_geometry, zone_rings
 from roadtide.session import checkpoint, over_all_cores
 
 # About one pixel of a city map, in degrees; and the square degrees below which zones only touch.
@@ -60,28 +61,29 @@ def audit(zones: DataFrame) -> DataFrame:
 
 def adjacency(zones: DataFrame) -> DataFrame:
     """Each pair of neighbours once, with the number and total length of their common edges."""
-    return (
+    borders = (
         shared_edges(zones)
         .selectExpr(
             "*",
             "struct(edge.y1 AS lat, edge.x1 AS lon) AS start",
             "struct(edge.y2 AS lat, edge.x2 AS lon) AS finish",
         )
-        .groupBy("c_qu", "neighbour")
+        .groupBy("a", "b")
         .agg(
             F.count("*").cast("int").alias("n_edges"),
             F.sum(F.coalesce(distance_metres("start", "finish"), F.lit(0))).alias("border_m"),
         )
     )
+    return pairs_of_zones(borders, zones).selectExpr(
+        "least(a.c_qu, b.c_qu) AS c_qu", "greatest(a.c_qu, b.c_qu) AS neighbour", "n_edges", "border_m"
+    )
 
 
 def overlaps(zones: DataFrame, smallest: float = SMALLEST_OVERLAP) -> DataFrame:
     """The pairs of zones that share an area; there, ``c_qu`` takes the sensors of ``hidden_c_qu``."""
-    rings = zone_rings(zones, "zone_ord", "c_qu").selectExpr("struct(zone_ord, c_qu) AS zone", "ring")
-    return (
-        shared_areas(rings)
-        .where(F.col("area") > smallest)
-        .selectExpr("first.c_qu", "second.c_qu AS hidden_c_qu", "area AS overlap_area")
+    shared = shared_areas(outline_rings(zones)).where(F.col("area") > smallest)
+    return pairs_of_zones(shared, zones).selectExpr(
+        "least(a, b).c_qu AS c_qu", "greatest(a, b).c_qu AS hidden_c_qu", "area AS overlap_area"
     )
 
 
@@ -121,6 +123,7 @@ def simplify(zones: DataFrame, tolerance: float = PIXEL_DEGREES) -> DataFrame:
 
 def _self_crossing(zones: DataFrame) -> DataFrame:
     """The zones with two edges that cross. Only edges whose boxes meet are compared."""
-    index = BoxIndex(zone_edges(zones).withColumn("box", planar.edge_box("edge")))
+    edges = zone_rings(zones, "c_qu").select("c_qu", F.explode(planar.ring_edges("ring")).alias("edge"))
+    index = BoxIndex(edges.distinct().withColumn("box", planar.edge_box("edge")))
     pairs = index.meeting_pairs(["edge"], within=["c_qu"])
     return pairs.where(planar.edges_cross("a.edge", "b.edge")).select("a.c_qu").distinct()

@@ -14,6 +14,7 @@ from roadtide.operators.columns import blanks_to_null, require_columns, with_com
 from roadtide.operators.placement import sensor_lookup
 from roadtide.operators.readings import READING_COLUMNS, text_order, timed, with_instant
 from roadtide.periods import DateLike, date_range
+from roadtide.session import parallelism
 from roadtide.sources import downloads
 from roadtide.sources.portal import daily_requests
 
@@ -29,7 +30,8 @@ def preview(readings: DataFrame, count: int = 20) -> DataFrame:
 
 def newest(readings: DataFrame, count: int = 10_000) -> DataFrame:
     """The readings with the latest instants, and the same ones on every run."""
-    rows = timed(readings).select("ts", *READING_COLUMNS)
+    # Each task passes on its own first rows, so their number must not grow with the table.
+    rows = timed(readings).select("ts", *READING_COLUMNS).coalesce(parallelism(readings.sparkSession))
     return rows.orderBy(F.desc("ts"), *text_order()).limit(count)
 
 
@@ -83,10 +85,11 @@ def with_verdict(readings: DataFrame) -> DataFrame:
 def validate(readings: DataFrame, path: str) -> DataFrame:
     """Write usable readings to ``path/output=typed`` and all others to ``path/output=quarantine``.
 
-    One pass and one commit fill both, so each row is in exactly one. Returns both as read back.
+    ``path`` must be new. One pass and one commit fill both outputs, so each row is in exactly one.
+    Returns both as read back.
     """
     rows = with_verdict(readings).selectExpr("*", "IF(verdict = 'ok', 'typed', 'quarantine') AS output")
-    rows.write.parquet(path, mode="overwrite", partitionBy="output")
+    rows.write.parquet(path, partitionBy="output")
     return readings.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 from roadtide.functions import times
 from roadtide.functions.levels import mean_level
+from roadtide.operators.borders import copies, neighbours
 from roadtide.operators.components import with_component
 from roadtide.operators.diffusion import ZONES_PER_TILE, diffuse
+from roadtide.operators.joins import Dimension
 from roadtide.operators.placement import area_totals, placements
 from roadtide.operators.readings import hourly_measures
-from roadtide.operators.zoning import neighbours, zone_rings
+from roadtide.operators.zoning import zone_rings
 from roadtide.plans.trends import congested
 from roadtide.session import checkpoint, checkpoint_with
 
@@ -99,7 +101,18 @@ def fill_empty_zones(
         anchors,
         zones_per_tile,
     )
-    return filled.select("c_qu", "reading_date", "observed_k", "hops", "k")
+    return _pass_on_to_copies(filled, zones).select("c_qu", "reading_date", "observed_k", "hops", "k")
+
+
+def _pass_on_to_copies(cells: DataFrame, zones: DataFrame) -> DataFrame:
+    """Give the hidden copies of each outline the values of the one that stood in for them."""
+    members = copies(zones)
+    if members.is_empty:
+        return cells
+    hidden = members.rows.where("copy.c_qu != original").select("copy.c_qu", "last_copy")
+    stand_ins = cells.withColumnRenamed("c_qu", "last_copy").join(hidden.select("last_copy").distinct(), "last_copy")
+    passed_on = Dimension(stand_ins).join_to(hidden, ["last_copy"]).drop("last_copy")
+    return cells.join(hidden, "c_qu", "anti").unionByName(passed_on)
 
 
 def _correlation_at(lag: int) -> Column:

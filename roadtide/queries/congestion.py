@@ -9,7 +9,7 @@ from roadtide.operators.placement import zone_hours
 from roadtide.periods import DateLike
 from roadtide.plans import congestion, maps
 from roadtide.session import new_workspace
-from roadtide.sources.csv_files import read_csv, write_csv
+from roadtide.sources.csv_files import csv_writer, read_csv
 from roadtide.sources.downloads import Delivery
 from roadtide.sources.tables import read_table, readings_and_zones
 
@@ -47,9 +47,10 @@ def zone_label_layer(spark: SparkSession, tables: str, folder: str | None = None
 
 
 def join_geometry_after_agg(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
-    """Export the hourly zone means with bare coordinates as CSV; return the export."""
+    """Export the hourly zone means with bare coordinates as CSV to a new ``folder``; return the export."""
     folder = folder or new_workspace(spark, "zone-means")
-    write_csv(congestion.hourly_means_with_coordinates(*readings_and_zones(spark, tables)), folder, ",")
+    means = congestion.hourly_means_with_coordinates(*readings_and_zones(spark, tables))
+    csv_writer(means, ",").save(folder)
     return read_csv(spark, folder, ",").withColumn("k", F.col("k").cast("double"))
 
 

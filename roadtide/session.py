@@ -16,8 +16,6 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.autoBroadcastJoinThreshold": "32m",
-    # Readings compress to a few bytes each, so even small files are worth splitting.
-    "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -40,6 +38,16 @@ def build_session(
     return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def split_small_files(spark: SparkSession) -> None:
+    """Let scans split files more finely than Spark's 4 MB, unless the session has its own setting.
+
+    A reading compresses to under ten bytes, so 4 MB are several seconds of parsing for one core.
+    """
+    setting = "spark.sql.files.openCostInBytes"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, "256k")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 

@@ -162,8 +162,8 @@ class Delivery:
         return bad_downloads(self.downloads).unionByName(broken, allowMissingColumns=True)
 
     def set_aside(self, path: str) -> Delivery:
-        """Store the rejects at ``path``, for someone to look into."""
-        self.rejects().write.parquet(path, mode="overwrite")
+        """Store the rejects in the new folder ``path``, for someone to look into."""
+        self.rejects().write.parquet(path)
         return self
 
     def unanswered(self, requests: DataFrame) -> DataFrame:

@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadtide.sources.stored import overwrite_partitions
+
 FEATURES_PER_PAGE = 5_000
 
 
@@ -18,11 +20,11 @@ def write_layers(
     features: DataFrame,
     path: str,
     properties: Sequence[str],
-    layer: Sequence[str] = (),
+    layer: str,
     members: Sequence[str] = (),
     features_per_page: int = FEATURES_PER_PAGE,
 ) -> None:
-    """Replace ``path`` with one folder of pages for each value of the ``layer`` columns.
+    """Write one folder of pages for each value of the ``layer`` column. Other layers stay as they are.
 
     Features need a ``geometry`` struct and a ``draw_order`` that counts from 1 in each layer.
     ``members`` are columns that describe a whole layer, such as its title.
@@ -33,8 +35,8 @@ def write_layers(
     page = F.ceil(F.col("draw_order") / features_per_page)
     in_order = F.array_sort(F.collect_list(F.struct("draw_order", feature.alias("feature"))))
     pages = (
-        features.groupBy(*layer, *members, page.alias("page"))
+        features.groupBy(layer, *members, page.alias("page"))
         .agg(in_order["feature"].alias("features"))
         .select(F.lit("FeatureCollection").alias("type"), "*")
     )
-    pages.write.partitionBy(*layer).option("maxRecordsPerFile", 1).json(path, mode="overwrite")
+    overwrite_partitions(pages.write.format("json").option("maxRecordsPerFile", 1), path, [layer])

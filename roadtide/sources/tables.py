@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from roadtide.operators.columns import require_columns
 from roadtide.operators.readings import READING_COLUMNS
 from roadtide.operators.zoning import ZONE_COLUMNS
+from roadtide.session import split_small_files
 
 _DOWNLOAD_COLUMNS = ("fetch_id", "feed_id", "fetched_at", "http_status", "body")
 
@@ -25,6 +26,7 @@ BYTES_PER_BATCH = 64 * 2**30
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read an input table as it is, failing if it lacks a required column."""
+    split_small_files(spark)
     rows = spark.read.parquet(f"{folder}/{name}.parquet")
     return require_columns(rows, REQUIRED_COLUMNS[name], name)
 

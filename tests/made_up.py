@@ -156,6 +156,10 @@ def _odd_zones(chance):
         "{}",
         "",
         None,
+        *[blocks[0]] * 3,
+        *[blocks[1]] * 2,
+        *[box(50, 50)] * 3,
+        "{}",
     ]
     orders = chance.sample(range(100), len(outlines))
     return [
@@ -221,7 +225,7 @@ def _odd_reading_exports(readings):
     broken = '9;"open;2024-01-05T01:00:00Z;1;2;3;4\n9;short\n\n\r\n9;"a"b;2024-01-05;1;2;3;4;5\n;\n9;x;y;1;2;3;"'
     bodies = [
         (_csv(usual, day(3)), 1, "2024-01-04", 0, 200),
-        ("﻿\r\n" + _csv(moved, revised, "\r\n"), 1, "2024-01-04T06:45:10.25+00:00", 5, 200),
+        ("\ufeff\r\n" + _csv(moved, revised, "\r\n"), 1, "2024-01-04T06:45:10.25+00:00", 5, 200),
         ("<html>Back soon; really</html>", 1, "2024-01-04", 9, 200),
         (_csv(usual, day(5)[:50]), 1, "2024-01-06", 3, 200),
         (_csv(usual, day(5)) + broken, 1, "2024-01-06 23:00:00-05:00", 3, 200),
@@ -235,7 +239,7 @@ def _odd_reading_exports(readings):
         (_csv([*usual, "k"], day(9)), 3, "2024-01-10", 1, 200),
         (_csv(["iu_ac", "t_1h", "K", "geo_point_2d"], []), 3, "2024-01-10", 2, 200),
         (_csv(usual, [{"note": "é"}]).encode("latin-1"), 3, "2024-01-10", 3, 200),
-        ("﻿\n\r\n", 3, "2024-01-11", 0, 200),
+        ("\ufeff\n\r\n", 3, "2024-01-11", 0, 200),
         ("", 3, "2024-01-11", 1, 200),
         (None, 3, "2024-01-11", 2, 200),
         (None, 3, "2024-01-11", 3, None),

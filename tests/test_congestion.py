@@ -101,24 +101,24 @@ def test_each_hour_is_a_geojson_layer_of_its_own(spark, odd_tables, tmp_path):
 
 def test_a_large_layer_is_split_into_pages(spark, tmp_path):
     features = spark.range(1, 8).selectExpr("id AS draw_order", "struct('Point' AS type, array(0, 0) AS coordinates) AS geometry")
-    write_layers(features, str(tmp_path), ["draw_order"], features_per_page=3)
-    pages = [json.loads(file.read_text()) for file in tmp_path.glob("*.json")]
+    write_layers(features.selectExpr("*", "0 AS layer"), str(tmp_path), ["draw_order"], "layer", features_per_page=3)
+    pages = [json.loads(file.read_text()) for file in tmp_path.glob("*/*.json")]
     drawn = {page["page"]: [f["properties"]["draw_order"] for f in page["features"]] for page in pages}
     assert drawn == {1: [1, 2, 3], 2: [4, 5, 6], 3: [7]}
 
 
 def test_labels_are_points_with_longitude_first(spark, odd_tables, tmp_path):
     labels = queries.zone_label_layer(spark, odd_tables, str(tmp_path)).collect()
-    (page,) = tmp_path.glob("*.json")
+    (page,) = tmp_path.glob("*/*.json")
     written = {f["properties"]["c_qu"]: f["geometry"] for f in json.loads(page.read_text())["features"]}
     assert written == {row.c_qu: {"type": "Point", "coordinates": [row.lon, row.lat]} for row in labels}
 
 
 def test_exported_means_carry_their_zones_coordinates(spark, odd_tables, tmp_path):
-    export = queries.join_geometry_after_agg(spark, odd_tables, str(tmp_path))
+    export = queries.join_geometry_after_agg(spark, odd_tables, f"{tmp_path}/export")
     means = run_sql(statements()["hourly_zone_mean"], odd_tables).drop_columns("n")
     assert_same_rows(export.drop("geom_custom"), means)
     outlines = {row["c_qu"]: row["geom"] for row in read_rows(odd_tables, "zones")}
     for code, coordinates in export.select("c_qu", "geom_custom").distinct().collect():
         assert json.loads(coordinates) == json.loads(outlines[code])["coordinates"]
-    assert next(tmp_path.glob("*.csv")).read_text().startswith("t_1h,c_qu,c_ar,k,geom_custom\n")
+    assert next(tmp_path.glob("export/*.csv")).read_text().startswith("t_1h,c_qu,c_ar,k,geom_custom\n")

@@ -159,7 +159,7 @@ def test_zones_are_nearest_to_the_centre_of_their_own_type(spark, city_tables, t
 
     centres = np.array([profiles[types == number].mean(0) for number in range(4)])
     assert (np.linalg.norm(profiles[:, None] - centres, axis=2).argmin(1) == types).all()
-    written = sorted(spark.read.parquet(str(tmp_path / "first")).collect())
+    written = sorted(spark.read.parquet(f"{tmp_path}/first/centres").collect())
     np.testing.assert_allclose([row.centre for row in written], centres)
     assert [row.n_zones for row in written] == list(np.bincount(types))
     again = zone_types.cluster_profiles(grouped.drop("cluster_id").repartition(7), str(tmp_path / "again"))

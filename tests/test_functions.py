@@ -131,10 +131,10 @@ def test_fields_agree_with_the_standard_csv_reader_on_all_short_lines(spark):
 
 
 def test_the_first_line_is_the_first_of_the_lines(spark):
-    bodies = ["".join(chars) for n in range(6) for chars in itertools.product("a\r\n﻿", repeat=n)]
+    bodies = ["".join(chars) for n in range(6) for chars in itertools.product("a\r\n\ufeff", repeat=n)]
     firsts = evaluate(spark, delimited.first_line("x"), bodies)
     assert firsts == evaluate(spark, F.get(delimited.lines("x"), 0), bodies)
-    assert firsts["﻿\r\na\r"] == "a\r"
+    assert firsts["\ufeff\r\na\r"] == "a\r"
 
 
 def test_coordinates_keep_their_nesting_and_values(spark):
