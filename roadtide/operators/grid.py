@@ -1,7 +1,7 @@
 """Spatial joins as equi-joins on the cells of a grid with several levels.
 
 Each box is filed at the level whose cells are about its own size, so a zone the size of a
-province takes as few cells as a city block: nine at most. Whatever searches the index looks into
+province takes as few cells as a city block: four at most. Whatever searches the index looks into
 its own cells at each level that is in use.
 """
 
@@ -29,7 +29,7 @@ class BoxIndex:
     def __init__(self, boxes: DataFrame) -> None:
         self._columns = boxes.columns
         extent = "greatest(box.east - box.west, box.north - box.south)"
-        level = f"int(least(greatest(ceil(log(4, {extent} / 2)), {FINEST_LEVEL}), {COARSEST_LEVEL}))"
+        level = f"int(least(greatest(ceil(log(4, {extent})), {FINEST_LEVEL}), {COARSEST_LEVEL}))"
         cells = _spread_over_cells(with_computed(boxes, level=F.expr(level)), "box")
         self._cells = Dimension(cells, levels=F.collect_set("level"))
         self._levels = F.lit(sorted(self._cells.figures["levels"])).cast("array<int>")

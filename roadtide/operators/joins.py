@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from roadtide.functions.text import quoted
-from roadtide.session import checkpoint_with
+from roadtide.session import checkpoint_with, parallelism
 
 HOT_KEY_SHARE = 0.002
 MAX_SALTS = 1024
@@ -34,6 +34,10 @@ class Dimension:
         self.is_empty = self.figures["n_bytes"] == 0
         self.fits_broadcast = self.figures["n_bytes"] <= _broadcast_limit(rows.sparkSession)
 
+    def hinted(self) -> DataFrame:
+        """The rows, marked for the kind of join that their size allows; for facts without hot keys."""
+        return self.rows.hint("broadcast" if self.fits_broadcast else "merge")
+
     def join_to(
         self,
         facts: DataFrame,
@@ -46,15 +50,14 @@ class Dimension:
         Hot keys are looked for in ``history`` if given, else in the facts. A stream can't be
         searched ahead of time, so it is salted only if it comes with a history.
         """
-        if self.fits_broadcast:
-            return facts.join(F.broadcast(self.rows), list(on), how)
         history = facts if history is None else history
-        if history.isStreaming:
-            return facts.join(self.rows, list(on), how)
+        if self.fits_broadcast or history.isStreaming:
+            return facts.join(self.hinted(), list(on), how)
 
-        key = F.xxhash64(*on)
-        is_hot = key.isin(frequent_values(history, key, HOT_KEY_SHARE))
-        salts = min(int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_SALTS)
+        # Equal keys must hash alike on both sides, so both are cast to this table's types.
+        types = dict(self.rows.dtypes)
+        is_hot = is_frequent(history, [f"try_cast({quoted(name)} AS {types[name]})" for name in on], HOT_KEY_SHARE)
+        salts = min(parallelism(facts.sparkSession), MAX_SALTS)
         # Unlike a random salt, the input partition is the same when a lost task is run again.
         salted = facts.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
         copies = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
@@ -62,12 +65,15 @@ class Dimension:
         return salted.join(copied.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
-def frequent_values(rows: DataFrame, value: Column, share: float) -> list:
-    """At most ``1 / share`` values, among them all that fill more than that share of the rows.
+def is_frequent(rows: DataFrame, key: Sequence[str], share: float) -> Column:
+    """A test passed by every key that fills more than ``share`` of the rows, and by few others.
 
-    This is one pass with a counter table of fixed size (Misra and Gries) and shuffles no rows.
+    ``key`` is SQL. This takes one pass with ``1 / share`` counters (Misra and Gries) and shuffles
+    no rows.
     """
-    return rows.select(value.alias("value")).freqItems(["value"], share).first()[0]
+    hashed = f"xxhash64({', '.join(key)})"
+    frequent = rows.selectExpr(f"{hashed} AS hash").freqItems(["hash"], share).first()[0]
+    return F.expr(f"{hashed} IN ({', '.join(f'{value}L' for value in frequent)})") if frequent else F.lit(False)
 
 
 def _bytes_of(value: str, data_type: T.DataType) -> str:

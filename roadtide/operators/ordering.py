@@ -56,16 +56,21 @@ def number_rows(
 
 
 def runs_of_hours(
-    hours: DataFrame, keys: Sequence[str], min_hours: int, *figures: Column
+    hours: DataFrame, key: str, min_hours: int, *figures: Column, same: Sequence[str] = ()
 ) -> DataFrame:
     """One row per unbroken run of at least ``min_hours``, with its extent and further aggregates.
 
-    There must be one row per key and ``hour``, so the calendar bounds the size of each window.
+    A change in the ``same`` columns breaks a run too. There must be one row per key and ``hour``,
+    so the calendar bounds the size of each window.
     """
-    run = F.col("hour") - F.row_number().over(Window.partitionBy(*keys).orderBy("hour"))
+    in_time = Window.partitionBy(key).orderBy("hour")
+    breaks = F.lag("hour").over(in_time) != F.col("hour") - 1
+    for name in same:
+        breaks |= F.lag(name).over(in_time) != F.col(name)
     return (
-        hours.withColumn("_run", run)
-        .groupBy(*keys, "_run")
+        hours.withColumn("_breaks", breaks)
+        .withColumn("_run", F.count_if("_breaks").over(in_time))
+        .groupBy(key, "_run")
         .agg(
             hour_start(F.min("hour")).alias("first_hour"),
             hour_start(F.max("hour")).alias("last_hour"),

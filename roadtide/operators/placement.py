@@ -20,6 +20,9 @@ from roadtide.operators.zoning import ZONE_COLUMNS, first_zones, locate
 
 POSITION_KEY = ("iu_ac", "geo_point_2d")
 
+# How many times over a single reading may be repeated before it pays to sum readings up first.
+MAX_FAN_OUT = 8
+
 
 def sensor_positions(readings: DataFrame) -> DataFrame:
     """The distinct pairs of sensor and position, compared as text. Pairs with nulls stay."""
@@ -31,47 +34,48 @@ def sensor_lookup(readings: DataFrame, zones: DataFrame) -> DataFrame:
     return locate(sensor_positions(readings), zones)
 
 
-def placements(
-    readings: DataFrame, zones: DataFrame, areas: Sequence[str] = ("c_qu",)
-) -> Dimension:
+def placements(readings: DataFrame, zones: DataFrame, areas: Sequence[str] = ("c_qu",)) -> Dimension:
     """Each sensor's areas, with the ``weight`` that says how often a reading counts in each.
 
-    ``areas`` are columns of the zones. Positions that lack the first of them are left out.
+    ``areas`` are columns of the zones; positions that lack the first of them are left out. The
+    figures ``most_areas`` and ``top_weight`` tell whether some sensor has very many positions.
     """
     positions = readings.where("iu_ac != ''").select(*POSITION_KEY).distinct()
     lookup = first_zones(positions, zones, areas).where(f"{areas[0]} IS NOT NULL")
-    return Dimension(lookup.groupBy("iu_ac", *areas).agg(F.count("*").alias("weight")))
+    return Dimension(
+        lookup.groupBy("iu_ac", *areas).agg(F.expr("count(*) AS weight")),
+        most_areas=F.expr("coalesce(get(approx_top_k(iu_ac, 1), 0).count, 0)"),
+        top_weight=F.expr("coalesce(max(weight), 0)"),
+    )
 
 
 def weighted_totals() -> list[Column]:
     """The aggregates ``n``, ``total`` and ``peak`` of measures joined to their placements."""
     return [
         F.expr("sum(weight) AS n"),
-        F.expr("sum(measure * weight) AS total"),
+        # Nearly all weights are 1, and multiplying decimals is slow.
+        F.expr("sum(IF(weight = 1, measure, measure * weight)) AS total"),
         F.expr("max(measure) AS peak"),
     ]
 
 
-def area_totals(measures: DataFrame, placed: Dimension, *periods: str) -> DataFrame:
-    """``n``, ``total`` and ``peak`` of the placed measures, per area and the ``periods`` columns.
+def area_totals(measures: DataFrame, placed: Dimension, *by: str) -> DataFrame:
+    """``n``, ``total`` and ``peak`` of the placed measures, per area and the readings' ``by`` columns.
 
-    With placements small enough to broadcast, only per-area sums are shuffled. Otherwise the
-    readings are first summed per sensor and period, which leaves no hot key for the join.
+    With placements small enough to broadcast, only per-area sums are shuffled. Otherwise, or if a
+    sensor would be multiplied by many areas, the readings are first summed up per sensor, which
+    leaves no hot key for the join.
     """
-    keys = [*placed.rows.drop("iu_ac", "weight").columns, *periods]
-    if placed.fits_broadcast:
+    keys = [*(name for name in placed.rows.columns if name not in ("iu_ac", "weight")), *by]
+    if placed.fits_broadcast and placed.figures["most_areas"] <= MAX_FAN_OUT:
         return placed.join_to(measures, ["iu_ac"]).groupBy(*keys).agg(*weighted_totals())
-    per_sensor = measures.groupBy("iu_ac", *periods).agg(
-        F.count("*").alias("n"), F.sum("measure").alias("total"), F.max("measure").alias("peak")
+    per_sensor = measures.groupBy("iu_ac", *by).agg(
+        F.expr("count(*) AS n"), F.expr("sum(measure) AS total"), F.expr("max(measure) AS peak")
     )
     return (
-        per_sensor.join(placed.rows.hint("merge"), "iu_ac")
+        per_sensor.join(placed.hinted(), "iu_ac")
         .groupBy(*keys)
-        .agg(
-            F.expr("sum(n * weight) AS n"),
-            F.expr("sum(total * weight) AS total"),
-            F.expr("max(peak) AS peak"),
-        )
+        .agg(F.expr("sum(n * weight) AS n"), F.expr("sum(total * weight) AS total"), F.expr("max(peak) AS peak"))
     )
 
 

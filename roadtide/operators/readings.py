@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from roadtide.functions import times
 from roadtide.functions.levels import mean_level
-from roadtide.functions.text import parse_measure
+from roadtide.functions.text import parse_measure, parse_point
 from roadtide.operators.columns import blanks_to_null, with_computed
 from roadtide.periods import TimeRange
 
@@ -44,6 +44,11 @@ def hourly_measures(readings: DataFrame) -> DataFrame:
     return typed.where("ts IS NOT NULL AND measure IS NOT NULL").withColumn("hour", times.hour_number("ts"))
 
 
+def with_point(rows: DataFrame) -> DataFrame:
+    """The rows whose ``geo_point_2d`` is a position, which is added as ``point``."""
+    return with_computed(rows, point=parse_point("geo_point_2d")).where("point IS NOT NULL")
+
+
 def in_time_range(readings: DataFrame, period: TimeRange) -> DataFrame:
     """The readings whose instant lies in ``period``, unchanged.
 

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from roadtide.functions import globe, times
 from roadtide.functions.levels import CLASS_COLOURS, exact_level, mean_level
-from roadtide.functions.text import blank_to_null, parse_point
+from roadtide.functions.text import blank_to_null
 from roadtide.operators.columns import blanks_to_null, with_computed
-from roadtide.operators.medians import totals_with_median
 from roadtide.operators.ordering import top_per_key
 from roadtide.operators.placement import area_totals, placements, with_level
-from roadtide.operators.readings import hourly_measures, measured
+from roadtide.operators.quantiles import exact_quantiles
+from roadtide.operators.readings import hourly_measures, measured, with_point
 from roadtide.operators.zoning import locate_rows, with_coordinates
 from roadtide.sources.downloads import Delivery, own_day_readings, zone_edition
 
@@ -81,13 +81,11 @@ def congestion_by_position(readings: DataFrame, zones: DataFrame) -> DataFrame:
 
 def district_hour_profile(readings: DataFrame, zones: DataFrame) -> DataFrame:
     """Mean, exact median and class per district and hour of the day, weekends apart."""
-    placed = placements(readings, zones, ["c_ar"])
-    measures = placed.join_to(hourly_measures(readings), ["iu_ac"], history=readings).withColumns(
-        {"weekend": times.is_weekend(), "hour_of_day": times.hour_of_day()}
-    )
+    slots = hourly_measures(readings).withColumns({"weekend": times.is_weekend(), "hour_of_day": times.hour_of_day()})
+    tallies = area_totals(slots, placements(readings, zones, ["c_ar"]), "weekend", "hour_of_day", "measure")
     keys = ["c_ar", "weekend", "hour_of_day"]
-    profile = with_level(totals_with_median(measures, keys))
-    return profile.select(*keys, "n", "k", F.col("median").alias("median_k"), "risk")
+    profile = with_level(exact_quantiles(tallies, keys, {"middle": 0.5}))
+    return profile.selectExpr(*keys, "n", "k", "double(middle.low + middle.high) / 2 AS median_k", "risk")
 
 
 def rollup(readings: DataFrame, zones: DataFrame) -> DataFrame:
@@ -133,7 +131,7 @@ def top_zones(zone_hours: DataFrame, zones: DataFrame, count: int = 10) -> DataF
 def tile_congestion(readings: DataFrame, zooms: Sequence[int] = (10, 12, 14)) -> DataFrame:
     """Hourly levels per web map tile. Coarser tiles are summed up from the finest ones."""
     finest = max(zooms)
-    points = with_computed(hourly_measures(readings), point=parse_point("geo_point_2d"))
+    points = with_point(hourly_measures(readings))
     fine_tiles = (
         with_computed(points, tile=globe.map_tile("point", finest))
         .where("tile IS NOT NULL")

@@ -7,13 +7,12 @@ from pyspark.sql import functions as F
 
 from roadtide.functions import planar
 from roadtide.functions.levels import BUSY_LEVEL, mean_level
-from roadtide.functions.text import parse_point
 from roadtide.operators.columns import blanks_to_null, with_computed
 from roadtide.operators.grid import BoxIndex
 from roadtide.operators.joins import Dimension
 from roadtide.operators.placement import POSITION_KEY, sensor_lookup, sensor_positions
 from roadtide.operators.proximity import nearest_sites, with_chain
-from roadtide.operators.readings import measured
+from roadtide.operators.readings import measured, with_point
 from roadtide.operators.zoning import locate_rows, zone_rings
 from roadtide.session import checkpoint
 
@@ -44,7 +43,7 @@ def zone_coverage(segments: DataFrame, readings: DataFrame, zones: DataFrame) ->
 def nearest_zones(readings: DataFrame, zones: DataFrame, max_gap_m: int = 500) -> DataFrame:
     """The sensor positions outside every zone, each with the nearest zone within reach, if any."""
     lookup = sensor_lookup(readings.where("iu_ac != ''"), zones)
-    strays = checkpoint(_with_point(lookup.where("c_qu IS NULL").select(*_SITE)))
+    strays = checkpoint(with_point(lookup.where("c_qu IS NULL").select(*_SITE)))
 
     # Each zone's box is widened by the reach, which spans more longitude nearer to a pole.
     d_lat = f"{(max_gap_m + 1) / planar.METRES_PER_DEGREE}D"
@@ -72,14 +71,14 @@ def sensor_sites(readings: DataFrame) -> DataFrame:
         .groupBy(*_SITE)
         .agg(F.count("*").alias("n"), F.sum("measure").alias("total"))
     )
-    return _with_point(totals).withColumn("k", mean_level())
+    return with_point(totals).withColumn("k", mean_level())
 
 
 def segment_estimates(
     segments: DataFrame, readings: DataFrame, count: int = 3, radius_m: float = 1000.0
 ) -> DataFrame:
     """Each road segment's usual level, from its nearest sites by inverse squared distance."""
-    places = checkpoint(_with_point(sensor_positions(segments.where("iu_ac != ''"))))
+    places = checkpoint(with_point(sensor_positions(segments.where("iu_ac != ''"))))
     sites = checkpoint(sensor_sites(readings).select(F.struct(*_SITE, "k").alias("site"), "point"))
     estimates = (
         nearest_sites(places, _SITE, sites, count, radius_m)
@@ -107,7 +106,7 @@ def hotspots(
     nearby = checkpoint(nearest_sites(sites, _SITE, sites, min_sites, radius_m))
 
     core = nearby.where(F.col("rank_no") == min_sites).select(*_SITE)
-    chains = with_chain(_with_point(core), radius_m).select(F.struct(*_SITE).alias("site"), "chain")
+    chains = with_chain(with_point(core), radius_m).select(F.struct(*_SITE).alias("site"), "chain")
     names = Dimension(chains.groupBy("chain").agg(F.min("site").alias("hotspot")))
     cores = Dimension(names.join_to(chains, ["chain"]).select("site", "hotspot"))
     fringe = (
@@ -123,7 +122,3 @@ def hotspots(
         "hotspot.iu_ac AS hotspot_iu_ac",
         "hotspot.geo_point_2d AS hotspot_position",
     )
-
-
-def _with_point(rows: DataFrame) -> DataFrame:
-    return with_computed(rows, point=parse_point("geo_point_2d")).where("point IS NOT NULL")

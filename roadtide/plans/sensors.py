@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from roadtide.functions import times
 from roadtide.functions.levels import CONGESTED_LEVEL, exact_level
-from roadtide.functions.text import parse_point
+from roadtide.operators.joins import Dimension
 from roadtide.operators.ordering import first_per_key, runs_of_hours, top_per_key
-from roadtide.operators.placement import placements
-from roadtide.operators.readings import sensor_hours, timed
+from roadtide.operators.placement import POSITION_KEY, placements
+from roadtide.operators.readings import sensor_hours, timed, with_point
 from roadtide.operators.zoning import locate_rows
 from roadtide.session import checkpoint
 
@@ -60,7 +60,7 @@ def outages(readings: DataFrame) -> DataFrame:
 def stuck_spells(readings: DataFrame, min_hours: int = 6) -> DataFrame:
     """The unbroken runs of hours in which a sensor's mean was exactly the same."""
     hours = sensor_hours(readings).where("n > 0").withColumn("exact", exact_level())
-    return runs_of_hours(hours, ["iu_ac", "exact"], min_hours, F.max("k").alias("k")).drop("exact")
+    return runs_of_hours(hours, "iu_ac", min_hours, F.max("k").alias("k"), same=["exact"])
 
 
 def bridge_gaps(readings: DataFrame, max_gap_hours: int = 3) -> DataFrame:
@@ -89,22 +89,24 @@ def bridge_gaps(readings: DataFrame, max_gap_hours: int = 3) -> DataFrame:
 def position_history(readings: DataFrame, zones: DataFrame) -> DataFrame:
     """The periods in which each sensor kept one position, with that position's zone.
 
-    Moves are first found within each day, so that a sensor's whole history is one row per day and
-    move by the time it meets in one window.
+    Most sensors never move, and their first instant is all there is to know. Only the readings of
+    the others are put in order, day by day at first, so that a sensor's whole history is one row
+    per day and move by the time it meets in one window.
     """
-    usable = timed(readings.where("iu_ac != ''")).where(parse_point("geo_point_2d").isNotNull())
+    first_seen = timed(readings.where("iu_ac != ''")).groupBy(*POSITION_KEY).agg(F.min("ts").alias("ts"))
+    positions = checkpoint(with_point(first_seen).drop("point"))
+    movers = Dimension(positions.groupBy("iu_ac").count().where("count > 1"))
+    visited = Dimension(movers.join_to(positions, ["iu_ac"], "semi"))
     instants = first_per_key(
-        usable.select("iu_ac", "ts", "geo_point_2d", "received_at"),
+        timed(visited.join_to(readings, POSITION_KEY, "semi")),
         ["iu_ac", "ts"],
         [F.desc("received_at"), "geo_point_2d"],
     )
     in_day = Window.partitionBy("iu_ac", times.utc_date("ts")).orderBy("ts")
     in_time = Window.partitionBy("iu_ac").orderBy("ts")
-    periods = _moves(_moves(instants, in_day), in_time).select(
-        "iu_ac",
-        F.col("ts").alias("valid_from"),
-        F.lead("ts").over(in_time).alias("valid_to"),
-        "geo_point_2d",
+    arrivals = _moves(instants.select(*positions.columns), in_day).union(movers.join_to(positions, ["iu_ac"], "anti"))
+    periods = _moves(arrivals, in_time).select(
+        "iu_ac", F.col("ts").alias("valid_from"), F.lead("ts").over(in_time).alias("valid_to"), "geo_point_2d"
     )
     return locate_rows(checkpoint(periods), zones).select(*periods.columns, "c_qu")
 

@@ -6,11 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadtide.functions import times
-from roadtide.operators.placement import placements
+from roadtide.operators.joins import is_frequent
+from roadtide.operators.placement import MAX_FAN_OUT, area_totals, placements
+from roadtide.operators.quantiles import exact_quantiles
 from roadtide.operators.readings import hourly_measures
 from roadtide.periods import DateLike, to_date
 from roadtide.sources.stored import overwrite_partitions
 
+PERCENTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 # Ranks are off by at most 1 / PERCENTILE_ACCURACY of a group's size.
 PERCENTILE_ACCURACY = 1000
 # A theta sketch keeps the 2^14 least hashes: at most 128 KiB, with a standard error of 0.8%.
@@ -20,17 +23,24 @@ DAILY_SKETCHES = "n bigint, sensors binary, reading_date date"
 
 
 def district_percentiles(readings: DataFrame, zones: DataFrame) -> DataFrame:
-    """The approximate median, 90th and 99th percentile of the measure per district and day."""
+    """The approximate median, 90th and 99th percentile of the measure per district and day.
+
+    Spark's sketch takes no weights, so a reading is fed to it once per placement. If some sensor has
+    too many positions for that, the percentiles are worked out exactly from weighted counts.
+    """
     placed = placements(readings, zones, ["c_ar"])
-    quantiles = F.percentile_approx(
-        F.col("measure").cast("double"), [0.5, 0.9, 0.99], PERCENTILE_ACCURACY
-    )
+    measures = hourly_measures(readings).withColumn("reading_date", times.date_of_hour())
+    keys = ["c_ar", "reading_date"]
+    if max(placed.figures["most_areas"], placed.figures["top_weight"]) > MAX_FAN_OUT:
+        exact = exact_quantiles(area_totals(measures, placed, "reading_date", "measure"), keys, PERCENTILES)
+        return exact.selectExpr(*keys, "n", *(f"double({name}.low) AS {name}" for name in PERCENTILES))
+    sketched = F.percentile_approx(F.col("measure").cast("double"), list(PERCENTILES.values()), PERCENTILE_ACCURACY)
     return (
-        placed.join_to(hourly_measures(readings), ["iu_ac"], history=readings)
+        placed.join_to(measures, ["iu_ac"], history=readings)
         .withColumn("placement_no", F.explode(F.expr("sequence(1, weight)")))
-        .groupBy("c_ar", times.date_of_hour().alias("reading_date"))
-        .agg(F.count("*").alias("n"), quantiles.alias("q"))
-        .selectExpr("c_ar", "reading_date", "n", "q[0] AS p50", "q[1] AS p90", "q[2] AS p99")
+        .groupBy(*keys)
+        .agg(F.count("*").alias("n"), sketched.alias("found"))
+        .selectExpr(*keys, "n", *(f"found[{place}] AS {name}" for place, name in enumerate(PERCENTILES)))
     )
 
 
@@ -81,8 +91,7 @@ def flooding_sensors(readings: DataFrame, share: float = 0.0075) -> DataFrame:
     sensor. Only those are then counted, so the shuffle doesn't grow with the number of sensors.
     """
     ids = readings.where("iu_ac != ''").select("iu_ac")
-    suspects = ids.freqItems(["iu_ac"], share / 2).first()[0]
-    suspect = F.when(F.col("iu_ac").isin(suspects), F.col("iu_ac"))
+    suspect = F.when(is_frequent(ids, ["iu_ac"], share / 2), F.col("iu_ac"))
     counts = ids.groupBy(suspect.alias("iu_ac")).agg(F.count("*").alias("n_estimate"))
     return (
         counts.agg(

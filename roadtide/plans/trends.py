@@ -70,7 +70,7 @@ def hour_grid(
 
 def episodes(zone_hours: DataFrame, min_hours: int = 3) -> DataFrame:
     """The spells in which a zone stayed congested without a break. An hour without data is one."""
-    return runs_of_hours(congested(zone_hours), ["c_qu"], min_hours, F.max("k").alias("peak_k"))
+    return runs_of_hours(congested(zone_hours), "c_qu", min_hours, F.max("k").alias("peak_k"))
 
 
 def class_transitions(zone_hours: DataFrame) -> DataFrame:

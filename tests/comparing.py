@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import io
-from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -51,9 +49,7 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
 
 def plan_of(rows: DataFrame) -> str:
     """The physical plan as text."""
-    with redirect_stdout(io.StringIO()) as output:
-        rows.explain("formatted")
-    return output.getvalue()
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
 
 
 def _in_order(rows: DataFrame | pa.Table) -> pa.Table:

@@ -190,6 +190,7 @@ def _odd_readings(chance):
     rows += chance.sample(rows, 200)
     rows += [reading("2", 330 + i % 3, i % 90, sensors["2"]) for i in range(3000)]
     rows += [reading("4", 5, "999999999999.5", sensors["4"])] * 12
+    rows += [reading("roving", hour, hour % 60, _position(chance)) for hour in range(300, 340)]
     spoilt = {
         "t_1h": ODD_HOURS,
         "k": ODD_MEASURES,

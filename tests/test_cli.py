@@ -18,7 +18,7 @@ def test_a_day_in_the_life(spark, sample_tables, tmp_path):
     assert Warehouse(spark, str(tmp_path)).is_finished(date(2024, 1, 14))
     assert len(list(tmp_path.glob("export/2024-01-15/*.csv"))) == 1
     assert '"title":"Town: 2024-01-1' in next(tmp_path.glob("maps/*/*.json")).read_text()
-    assert list(tmp_path.glob("labels/*.json"))
+    assert list(tmp_path.glob("labels/*/*.json"))
 
 
 def test_a_query_is_shown(spark, sample_tables, capsys):

@@ -184,9 +184,10 @@ def test_one_run_date_is_read_by_pruning_partitions(spark, sample_tables):
 
 def test_each_reading_is_either_typed_or_quarantined(spark, tmp_path):
     readings = frame(spark, "readings", [reading("a", 0, -1), reading("a", 0, "12,5"), reading("", 0, 1)])
-    quality.validate(readings, str(tmp_path))
-    assert spark.read.parquet(f"{tmp_path}/output=typed").select("measure", "lat").collect() == [(-1.0, 0.5)]
-    quarantine = spark.read.parquet(f"{tmp_path}/output=quarantine").select("k", "verdict")
+    path = f"{tmp_path}/validated"
+    quality.validate(readings, path)
+    assert spark.read.parquet(f"{path}/output=typed").select("measure", "lat").collect() == [(-1.0, 0.5)]
+    quarantine = spark.read.parquet(f"{path}/output=quarantine").select("k", "verdict")
     assert sorted(quarantine.collect()) == [("1", "no_sensor"), ("12,5", "bad_measure")]
     with pytest.raises(ValueError, match="t_1h"):
         quality.validate(readings.drop("t_1h"), str(tmp_path))

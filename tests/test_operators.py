@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from roadtide.operators.components import with_component
 from roadtide.operators.grid import BoxIndex
 from roadtide.operators.joins import Dimension
-from roadtide.operators.medians import totals_with_median
 from roadtide.operators.ordering import number_rows
 from roadtide.operators.proximity import nearest_sites, with_chain
+from roadtide.operators.quantiles import exact_quantiles
 from tests import brute_force
 from tests.comparing import assert_same_rows
 
@@ -39,7 +39,7 @@ def groups_of(pairs):
 def test_a_salted_join_equals_a_plain_one(spark, no_broadcast, how):
     key = "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN NULL ELSE id END AS key"
     facts = spark.range(0, 6000, 1, 8).selectExpr("id", key)
-    described = spark.range(4000).selectExpr("id div 2 AS key", "id AS value")
+    described = spark.range(4000).selectExpr("int(id div 2) AS key", "id AS value")
     assert_same_rows(Dimension(described).join_to(facts, ["key"], how), facts.join(described, "key", how))
 
 
@@ -64,12 +64,13 @@ def test_rows_are_numbered_across_slices(spark, no_coalescing):
 
 def test_medians_are_exact_across_bins(spark):
     chance = random.Random(1)
-    rows = [(g, Decimal(chance.randint(-300, 300)) / 100, chance.randint(1, 3)) for g in range(60) for _ in range(1 + g % 7)]
-    measures = spark.createDataFrame(rows, "g int, measure decimal(18,6), weight bigint")
-    medians = {row.g: (row.n, row.total, row.median) for row in totals_with_median(measures, ["g"]).collect()}
-    for group in range(60):
-        values = [value for g, value, weight in rows if g == group for _ in range(weight)]
-        assert medians[group] == (len(values), sum(values), float(statistics.median(values)))
+    groups = {g: [Decimal(chance.randint(-12, 12)) / 4 for _ in range(1 + g % 14)] for g in range(60)}
+    rows = [(g, *tally) for g, values in groups.items() for tally in Counter(values).items()]
+    tallies = spark.createDataFrame(rows, "g int, measure decimal(18,6), n bigint")
+    assert sorted(exact_quantiles(tallies, ["g"], {"middle": 0.5}).collect()) == [
+        (g, len(values), sum(values), (statistics.median_low(values), statistics.median_high(values)))
+        for g, values in groups.items()
+    ]
 
 
 def test_boxes_of_any_size_are_paired_exactly_once(spark):

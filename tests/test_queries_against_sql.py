@@ -1,5 +1,7 @@
 """Every query that SQL can state returns what its statement returns."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from roadtide.queries.catalogue import all_queries
@@ -18,15 +20,22 @@ def check(spark, name, tables):
     return expected.num_rows, plan
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_odd_rows(spark, odd_tables, name):
-    n_rows, _ = check(spark, name, odd_tables)
-    assert n_rows > 0
+@pytest.fixture(scope="module", params=["odd_tables", "sample_tables"])
+def checks(request, spark):
+    """The selected checks, run side by side: on tables this small, a query is nearly all planning."""
+    tables = request.getfixturevalue(request.param)
+    tests = (test for test in request.session.items if test.originalname == "test_matches_its_sql")
+    selected = sorted({test.callspec.params["name"] for test in tests})
+    with ThreadPoolExecutor(6) as pool:
+        return request.param, {name: pool.submit(check, spark, name, tables) for name in selected}
 
 
-@pytest.mark.parametrize("name", ["hourly_congestion", "daily_run", "congestion_from_downloads"])
-def test_on_the_sample(spark, sample_tables, name):
-    check(spark, name, sample_tables)
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_matches_its_sql(checks, name):
+    tables, outcomes = checks
+    n_rows, _ = outcomes[name].result()
+    if tables == "odd_tables":
+        assert n_rows > 0, "the odd rows should give every query something to find"
 
 
 @pytest.mark.parametrize(

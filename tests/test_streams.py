@@ -49,7 +49,8 @@ def test_shuffled_arrivals_with_restarts_and_a_failure(spark, tmp_path, monkeypa
     tables, path, world = str(tmp_path / "tables"), str(tmp_path / "out"), made_up.odd_world()
     name = "reading_exports" if query is streams.stream_land_downloads else "readings"
     rows = random.Random(9).sample(world[name], len(world[name]))
-    arrive(tables, "zones", world["zones"])
+    for other in world.keys() - {name}:
+        arrive(tables, other, world[other])
 
     arrive(tables, name, rows[0::3])
     query(spark, tables, path)
