@@ -1,4 +1,7 @@
-"""The streaming jobs, run until they have caught up with an input table; each returns its table."""
+"""The streaming jobs, run until they have caught up with an input table; each returns its table.
+
+Called again with the same ``path``, a job goes on with just the files that are new.
+"""
 
 from __future__ import annotations
 
@@ -10,19 +13,23 @@ from roadtide.streaming import aggregates, alerts, ingest
 from roadtide.streaming.running import drain
 
 
-def stream_hourly_congestion(spark: SparkSession, tables: str, path: str | None = None) -> DataFrame:
-    """Each zone's hourly mean and class."""
+def stream_hourly_congestion(
+    spark: SparkSession, tables: str, path: str | None = None, lookup_from: str | None = None
+) -> DataFrame:
+    """Each zone's hourly mean and class. The lookup is built from ``lookup_from``, or else ``tables``."""
     path = path or new_workspace(spark, "zone-hours")
     stream = stream_table(spark, tables, "readings")
-    drain(aggregates.keep_zone_hours(stream, *readings_and_zones(spark, tables), path))
+    drain(aggregates.keep_zone_hours(stream, *readings_and_zones(spark, lookup_from or tables), path))
     return aggregates.zone_hours_table(spark, path).read().drop("reading_date")
 
 
-def stream_trailing_day_mean(spark: SparkSession, tables: str, path: str | None = None) -> DataFrame:
+def stream_trailing_day_mean(
+    spark: SparkSession, tables: str, path: str | None = None, lookup_from: str | None = None
+) -> DataFrame:
     """Each district's mean over 24 hours, in windows that advance every six."""
     path = path or new_workspace(spark, "trailing-days")
     stream = stream_table(spark, tables, "readings")
-    drain(aggregates.keep_trailing_days(stream, *readings_and_zones(spark, tables), path))
+    drain(aggregates.keep_trailing_days(stream, *readings_and_zones(spark, lookup_from or tables), path))
     return aggregates.trailing_days_table(spark, path).read().drop("start_date")
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 
 from roadtide.functions.text import quoted
 from roadtide.functions.times import format_instant
+from roadtide.sources.files import ANY_FILE_AGE
 
 # Quotes are doubled, as other tools expect. By default, backslash and NUL would act as escapes.
 _DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
@@ -74,7 +75,7 @@ def stream_csv(
     return (
         spark.readStream.schema(schema)
         .options(sep=";", recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch, **_READING)
-        .option("maxFileAge", "36500d")
+        .options(**ANY_FILE_AGE)
         .csv(path)
     )
 

@@ -10,6 +10,9 @@ from pyspark.sql import SparkSession
 
 COMPLETE_MARKER = "_SUCCESS"
 
+# By default, a file stream skips a file that is dated a week before the newest one it has seen.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
+
 
 class Files:
     """The file system (local, HDFS or an object store) that holds ``root``."""

@@ -170,9 +170,9 @@ class VersionedTable:
 
     def write(self, rows: DataFrame) -> None:
         """Store the table's columns of ``rows`` as the next version."""
-        version = max(self._versions(), default=0) + 1
-        columns = no_rows(self._spark, self._schema).columns
-        rows.select(*columns).write.parquet(f"{self._path}/version={version}")
+        folder = f"{self._path}/version={max(self._versions(), default=0) + 1}"
+        rows.select(*no_rows(self._spark, self._schema).columns).write.parquet(folder)
+        self._files.touch(f"{folder}/{COMPLETE_MARKER}")
 
     def _versions(self) -> list[int]:
         return sorted(int(name.removeprefix("version=")) for name in self._files.names(self._path))

@@ -10,6 +10,7 @@ from roadtide.operators.columns import require_columns
 from roadtide.operators.readings import READING_COLUMNS
 from roadtide.operators.zoning import ZONE_COLUMNS
 from roadtide.session import split_small_files
+from roadtide.sources.files import ANY_FILE_AGE
 
 _DOWNLOAD_COLUMNS = ("fetch_id", "feed_id", "fetched_at", "http_status", "body")
 
@@ -44,6 +45,6 @@ def stream_table(
     literal_folder = re.sub(r"[*?{}\[\]]", r"\\\g<0>", str(folder))
     return (
         spark.readStream.schema(read_table(spark, folder, name).schema)
-        .option("maxBytesPerTrigger", bytes_per_batch)
+        .options(maxBytesPerTrigger=bytes_per_batch, **ANY_FILE_AGE)
         .parquet(f"{literal_folder}/{{{name}.parquet}}")
     )

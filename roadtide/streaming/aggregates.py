@@ -3,6 +3,9 @@
 Spark's state store holds the running totals and emits those that a batch changed. Readings can be
 weeks late, so by default no state is ever dropped. ``max_lateness`` (such as ``"30 days"``) sets a
 watermark that bounds the state, at the price of ignoring anything later than that.
+
+The lookup is built from a ``history`` of readings when a stream starts, and then stands still. A
+restart with a longer history places new readings by it, but doesn't move those already counted.
 """
 
 from __future__ import annotations

@@ -100,8 +100,9 @@ def test_each_hour_is_a_geojson_layer_of_its_own(spark, odd_tables, tmp_path):
 
 
 def test_a_large_layer_is_split_into_pages(spark, tmp_path):
-    features = spark.range(1, 8).selectExpr("id AS draw_order", "struct('Point' AS type, array(0, 0) AS coordinates) AS geometry")
-    write_layers(features.selectExpr("*", "0 AS layer"), str(tmp_path), ["draw_order"], "layer", features_per_page=3)
+    point = "struct('Point' AS type, array(0, 0) AS coordinates) AS geometry"
+    features = spark.range(1, 8).selectExpr("id AS draw_order", "0 AS layer", point)
+    write_layers(features, str(tmp_path), ["draw_order"], "layer", features_per_page=3)
     pages = [json.loads(file.read_text()) for file in tmp_path.glob("*/*.json")]
     drawn = {page["page"]: [f["properties"]["draw_order"] for f in page["features"]] for page in pages}
     assert drawn == {1: [1, 2, 3], 2: [4, 5, 6], 3: [7]}

@@ -40,7 +40,8 @@ def errors(training, scored):
     for key, hour, k in training:
         seen[key, hour.hour].append(k)
         seen[key].append(k)
-    rows = [(k, guess, np.mean(seen[key, hour.hour] or seen[key])) for key, hour, k, guess, *_ in scored if k is not None]
+    known = (row[:4] for row in scored if row[2] is not None)
+    rows = [(k, guess, np.mean(seen[key, hour.hour] or seen[key])) for key, hour, k, guess in known]
     k, model, baseline = np.array(rows).T
     return np.abs(model - k).mean(), np.abs(baseline - k).mean()
 

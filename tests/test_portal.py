@@ -63,5 +63,5 @@ def test_unusable_zone_downloads_are_set_aside(spark, odd_tables, tmp_path):
     queries.zones_export_source(spark, odd_tables, str(tmp_path))
     assert spark.read.parquet(f"{tmp_path}/unanswered").collect() == [(3,)]
     rejects = spark.read.parquet(f"{tmp_path}/rejects").orderBy("fetch_id").collect()
-    assert [(row.fetch_id, row.reason) for row in rejects] == [(1, "broken_record"), (4, "bad_header"), (5, "http_error")]
+    assert [(r.fetch_id, r.reason) for r in rejects] == [(1, "broken_record"), (4, "bad_header"), (5, "http_error")]
     assert rejects[0].content == b'cut;"off'

@@ -83,5 +83,6 @@ def test_levels_spread_across_tiles(spark):
     corners = [*itertools.product(range(7), repeat=2), (20, 20), (21, 20)]
     zones = [zone(f"{x} {y}", number, box(x, y)) for number, (x, y) in enumerate(corners)]
     readings = [reading("a", 0, 10, "0.5, 0.5"), reading("b", 0, 12, "6.5, 3.5"), reading("b", 24, 7, "6.5, 3.5")]
-    filled = spread.fill_empty_zones(frame(spark, "readings", readings), frame(spark, "zones", zones), zones_per_tile=30)
+    inputs = frame(spark, "readings", readings), frame(spark, "zones", zones)
+    filled = spread.fill_empty_zones(*inputs, zones_per_tile=30)
     assert_is_filled(filled.collect(), zones)

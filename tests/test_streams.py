@@ -1,6 +1,8 @@
 """The streams give the batch result, whatever the split into batches and however often they stop."""
 
+import inspect
 import random
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -45,22 +47,24 @@ def stop_before_the_receipt(*_):
         streams.stream_land_downloads,
     ],
 )
-def test_shuffled_arrivals_with_restarts_and_a_failure(spark, tmp_path, monkeypatch, query):
+def test_shuffled_arrivals_with_restarts_and_a_failure(spark, odd_tables, tmp_path, monkeypatch, query):
     tables, path, world = str(tmp_path / "tables"), str(tmp_path / "out"), made_up.odd_world()
     name = "reading_exports" if query is streams.stream_land_downloads else "readings"
     rows = random.Random(9).sample(world[name], len(world[name]))
     for other in world.keys() - {name}:
         arrive(tables, other, world[other])
+    fixed_lookup = {"lookup_from": odd_tables} if "lookup_from" in inspect.signature(query).parameters else {}
+    run = partial(query, spark, tables, path, **fixed_lookup)
 
     arrive(tables, name, rows[0::3])
-    query(spark, tables, path)
+    run()
     arrive(tables, name, rows[1::3])
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up failure"):
         patch.setattr(Files, "touch", stop_before_the_receipt)
-        query(spark, tables, path)
+        run()
     arrive(tables, name, rows[2::3])
 
-    assert_same_rows(query(spark, tables, path), run_sql(statements()[query.__name__], tables))
+    assert_same_rows(run(), run_sql(statements()[query.__name__], tables))
 
 
 def test_late_readings_lengthen_and_join_jams_across_midnight(spark, tmp_path):
