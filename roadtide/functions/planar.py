@@ -64,12 +64,14 @@ def contains(edges: str, point: str) -> Column:
 
 def edges_cross(first: str, second: str) -> Column:
     """Whether two edges meet at a single point that is an end of neither."""
-
-    def straddles(edge: str, line: str) -> str:
-        start, end = (_side(line, f"{edge}.x{end}", f"{edge}.y{end}") for end in (1, 2))
-        return f"{start} * {end} < 0"
-
-    return F.expr(f"{straddles(first, second)} AND {straddles(second, first)}")
+    no_common_end = " AND ".join(
+        f"({first}.x{i} != {second}.x{j} OR {first}.y{i} != {second}.y{j})" for i in (1, 2) for j in (1, 2)
+    )
+    # As a lambda, the rarely needed arithmetic stays out of the generated code, which it would
+    # make too long for the JVM to compile.
+    both_ways = f"array(struct({first} AS edge, {second} AS line), struct({second} AS edge, {first} AS line))"
+    start, end = (_side("p.line", f"p.edge.x{i}", f"p.edge.y{i}") for i in (1, 2))
+    return F.expr(f"{no_common_end} AND forall({both_ways}, p -> {start} * {end} < 0)")
 
 
 def centroid(ring: str) -> Column:

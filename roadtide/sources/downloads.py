@@ -23,6 +23,8 @@ from roadtide.session import checkpoint, over_all_cores
 DAILY_FILE = ("feed_id", "run_date")
 FILE_ORDER = ("feed_id", "record_no")
 
+LINES_PER_BLOCK = 2_000
+
 
 def inspect(downloads: DataFrame, required: Sequence[str]) -> DataFrame:
     """Add each download's ``header`` and ``verdict``.
@@ -78,14 +80,7 @@ def records(downloads: DataFrame, columns: Sequence[str], keep_others: bool = Fa
     named columns, so that the schema doesn't depend on what a portal sends.
     """
     identity = [c for c in ("fetch_id", "feed_id", "run_date", "fetched_at") if c in downloads.columns]
-    places = F.array(*(F.array_position("header", name).cast("int") - 1 for name in columns))
-    lines = delimited.lines(F.col("body").cast("string"))
-    rows = (
-        over_all_cores(downloads, "fetch_id")
-        .withColumn("places", places)
-        .select(*identity, "header", "places", F.posexplode(lines).alias("record_no", "line"))
-        .where("record_no > 0")
-    )
+    rows = _record_lines(downloads, identity, columns)
     rows = with_computed(rows, fields=delimited.raw_fields("line"))
     unquoted = F.transform("fields", delimited.unquote)
     rows = with_computed(
@@ -94,7 +89,7 @@ def records(downloads: DataFrame, columns: Sequence[str], keep_others: bool = Fa
         broken=_is_broken(F.col("fields")),
     )
     selected = [
-        F.expr(f"nullif(get(values, places[{place}]), '') AS {quoted(name)}")
+        F.expr(f"nullif(get(values, places[{place}] - 1), '') AS {quoted(name)}")
         for place, name in enumerate(columns)
     ]
     if keep_others:
@@ -117,6 +112,25 @@ def with_record_counts(inspected: DataFrame) -> DataFrame:
     )
 
 
+def _record_lines(downloads: DataFrame, identity: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Each record's ``line`` and ``record_no``, with its ``header`` and the columns' ``places`` in it.
+
+    Lines are shuffled in blocks, so that one very large download is parsed by many tasks.
+    """
+    sliced = f"transform(sequence(1, size(lines), {LINES_PER_BLOCK}), i -> slice(lines, i, {LINES_PER_BLOCK}))"
+    blocks = with_computed(downloads, lines=delimited.lines(F.col("body").cast("string"))).selectExpr(
+        *identity, "header", f"posexplode({sliced}) AS (block, lines)"
+    )
+    places = F.array(*(F.array_position("header", name) for name in columns)).cast("array<int>")
+    return (
+        over_all_cores(blocks, "fetch_id", "block")
+        .withColumn("places", places)
+        .selectExpr("* EXCEPT (lines)", "posexplode(lines) AS (offset, line)")
+        .withColumn("record_no", F.expr(f"block * {LINES_PER_BLOCK} + offset"))
+        .where("record_no > 0")
+    )
+
+
 def _is_broken(fields: Column) -> Column:
     return (F.size(fields) != F.size("header")) | delimited.has_open_quote(fields)
 
