@@ -45,9 +45,9 @@ def limited(value: Column, low: Column | float, high: Column | float) -> Column:
 
 
 def write_report(report: DataFrame, path: str) -> None:
-    """Store a model's few rows of evaluation as JSON lines under ``path/report``."""
+    """Store a model's one row of evaluation as JSON under ``path/report``, and log it."""
     report.write.json(f"{path}/report")
-    log.info("the evaluation is in %s/report", path)
+    log.info("%s/report: %s", path, report.sparkSession.read.text(f"{path}/report").first().value)
 
 
 def error_report(scored: DataFrame, estimate: str) -> DataFrame:

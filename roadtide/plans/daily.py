@@ -21,7 +21,7 @@ from roadtide.operators.placement import enrich, sensor_lookup
 from roadtide.operators.readings import READING_COLUMNS, in_time_range, timed
 from roadtide.operators.zoning import ZONE_COLUMNS, with_coordinates
 from roadtide.periods import DateLike, TimeRange, date_range, to_date
-from roadtide.session import checkpoint, checkpoint_with, over_all_cores, parallelism
+from roadtide.session import checkpoint, is_small, over_all_cores
 from roadtide.sources import downloads
 from roadtide.sources.csv_files import read_csv, write_csv
 from roadtide.sources.portal import FEED_COLUMNS
@@ -86,10 +86,11 @@ def export_enriched(warehouse: Warehouse, run_date: DateLike, single_file: bool
     lookup = require_columns(read_csv(warehouse.spark, warehouse.lookup), ["iu_ac", "c_qu"], "lookups")
     zones = require_columns(read_csv(warehouse.spark, warehouse.zones), ZONE_COLUMNS, "zones")
     readings = warehouse.read_clean([day])
-    if len(readings.inputFiles()) < parallelism(warehouse.spark) / 2:
+    if is_small(readings):
         # With an outline in every row, the export is a hundred times the size of these files.
         readings = over_all_cores(readings)
-    write_csv(enrich(readings, lookup, zones), warehouse.export_folder(day), ",", single_file)
+    enriched = enrich(readings, lookup, zones).selectExpr("c_qu", "* EXCEPT (c_qu)")
+    write_csv(enriched, warehouse.export_folder(day), ",", single_file)
 
 
 def publish_lookup(
@@ -120,6 +121,7 @@ def catch_up(source: Source, warehouse: Warehouse, first: DateLike, last: DateLi
     """Land and store the due run dates that storage doesn't show as finished; return them."""
     unfinished = [day for day in date_range(first, last) if not warehouse.is_finished(day)]
     if unfinished:
+        log.info("catching up on %d run dates, from %s on", len(unfinished), unfinished[0])
         land_raw(source, warehouse, unfinished)
         store_landed(warehouse, unfinished)
     return unfinished
@@ -152,14 +154,12 @@ def store_downloads(exports: DataFrame, warehouse: Warehouse) -> list[date]:
     lack a required column, are reported in the warehouse's ``rejected`` table.
     """
     inspected = downloads.inspect_readings(exports)
-    files, figures = checkpoint_with(
-        downloads.latest_good(inspected, downloads.DAILY_FILE),
-        run_dates=F.collect_set(F.col("run_date").cast("string")),
-    )
-    days = sorted(map(to_date, figures["run_dates"]))
-    rows = downloads.records(files, FEED_COLUMNS, keep_others=True)
+    verdicts = downloads.verdicts_of(inspected)
+    winners = downloads.latest_good(verdicts, downloads.DAILY_FILE)
+    days = sorted(downloads.good(verdicts).agg(F.collect_set("run_date")).first()[0])
+    rows = downloads.records(downloads.among(inspected, winners), FEED_COLUMNS, keep_others=True)
     warehouse.write_clean(rows.select("feed_id", *FEED_COLUMNS, "other_fields", "run_date"), days)
-    rejected = downloads.bad_downloads(inspected, "run_date").hint("rebalance", "run_date")
+    rejected = downloads.bad_downloads(verdicts, "run_date").hint("rebalance", "run_date")
     overwrite_partitions(rejected.write.format("parquet"), warehouse.rejected, ["run_date"])
     return days
 

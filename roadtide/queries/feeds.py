@@ -28,7 +28,8 @@ def readings_export_source(
         TimeRange.between(start, end),
         portal.archive_fetcher(exports),
     )
-    unanswered.write.parquet(f"{root or new_workspace(spark, 'exports')}/unanswered")
+    root = root or new_workspace(spark, "exports")
+    downloads.report(unanswered, f"{root}/unanswered", "requests without an answer")
     return readings
 
 
@@ -41,7 +42,7 @@ def zones_export_source(spark: SparkSession, tables: str, root: str | None = Non
     exports = read_table(spark, tables, "zone_exports")
     delivery = downloads.Delivery.of_zones(exports).set_aside(f"{root}/rejects")
     unanswered = delivery.unanswered(exports.select("feed_id").distinct())
-    unanswered.write.parquet(f"{root}/unanswered")
+    downloads.report(unanswered, f"{root}/unanswered", "feeds without a good download")
     zones = number_rows(delivery.unbroken(), "zone_ord", downloads.FILE_ORDER)
     return zones.select("zone_ord", "feed_id", *ZONE_COLUMNS)
 

@@ -27,6 +27,8 @@ SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+_BYTES_PER_TASK = 128 * 2**20
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -99,6 +101,12 @@ def over_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(parallelism(rows.sparkSession), *keys)
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether Spark expects too few bytes of these rows to give every core a task of its own accord."""
+    estimate = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return estimate < parallelism(rows.sparkSession) * _BYTES_PER_TASK
+
+
 def without_estimates(rows: DataFrame) -> DataFrame:
     """The same rows with their size unknown to the planner; for what a loop carries along.
 

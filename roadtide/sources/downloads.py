@@ -6,19 +6,23 @@ verdict first, and a good one is read by its own header.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from roadtide.functions import delimited, times
 from roadtide.functions.text import quoted
 from roadtide.operators.columns import with_computed
+from roadtide.operators.joins import Dimension
 from roadtide.operators.ordering import first_per_key
 from roadtide.operators.readings import READING_COLUMNS, timed
 from roadtide.operators.zoning import ZONE_COLUMNS
-from roadtide.session import checkpoint, over_all_cores
+from roadtide.session import checkpoint, is_small, over_all_cores
+
+log = logging.getLogger(__name__)
 
 DAILY_FILE = ("feed_id", "run_date")
 FILE_ORDER = ("feed_id", "record_no")
@@ -66,9 +70,22 @@ def newest_first() -> list[Column]:
     return [F.desc("fetched_at"), F.desc("fetch_id")]
 
 
-def latest_good(inspected: DataFrame, per: Sequence[str]) -> DataFrame:
+def verdicts_of(inspected: DataFrame) -> DataFrame:
+    """The inspected downloads less the bodies of the good ones, computed once.
+
+    Downloads are chosen and reported from this light table, so their bodies needn't be shuffled.
+    """
+    return checkpoint(inspected.drop("header").withColumn("body", F.expr("IF(verdict = 'good', NULL, body)")))
+
+
+def latest_good(verdicts: DataFrame, per: Sequence[str]) -> DataFrame:
     """The newest good download for each value of the ``per`` columns, none of them null."""
-    return first_per_key(good(inspected).dropna(subset=list(per)), per, newest_first())
+    return first_per_key(good(verdicts).dropna(subset=list(per)), per, newest_first())
+
+
+def among(inspected: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The good downloads whose ``fetch_id`` is among the chosen."""
+    return good(inspected).join(Dimension(chosen.select("fetch_id")).hinted(), "fetch_id", "semi")
 
 
 def records(downloads: DataFrame, columns: Sequence[str], keep_others: bool = False) -> DataFrame:
@@ -115,16 +132,18 @@ def with_record_counts(inspected: DataFrame) -> DataFrame:
 def _record_lines(downloads: DataFrame, identity: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Each record's ``line`` and ``record_no``, with its ``header`` and the columns' ``places`` in it.
 
-    Lines are shuffled in blocks, so that one very large download is parsed by many tasks.
+    A large table is parsed where it lies. A small one, of which a single download may be much, is
+    first dealt out to all cores in blocks of lines.
     """
     sliced = f"transform(sequence(1, size(lines), {LINES_PER_BLOCK}), i -> slice(lines, i, {LINES_PER_BLOCK}))"
     blocks = with_computed(downloads, lines=delimited.lines(F.col("body").cast("string"))).selectExpr(
         *identity, "header", f"posexplode({sliced}) AS (block, lines)"
     )
+    if is_small(downloads):
+        blocks = over_all_cores(blocks, "fetch_id", "block")
     places = F.array(*(F.array_position("header", name) for name in columns)).cast("array<int>")
     return (
-        over_all_cores(blocks, "fetch_id", "block")
-        .withColumn("places", places)
+        blocks.withColumn("places", places)
         .selectExpr("* EXCEPT (lines)", "posexplode(lines) AS (offset, line)")
         .withColumn("record_no", F.expr(f"block * {LINES_PER_BLOCK} + offset"))
         .where("record_no > 0")
@@ -137,9 +156,9 @@ def _is_broken(fields: Column) -> Column:
 
 @dataclass(frozen=True)
 class Delivery:
-    """Inspected ``downloads``, and the ``records`` of those among them that were chosen."""
+    """The ``verdicts`` on some downloads, and the ``records`` of those among them that were chosen."""
 
-    downloads: DataFrame
+    verdicts: DataFrame
     records: DataFrame
 
     @classmethod
@@ -151,14 +170,17 @@ class Delivery:
     ) -> Delivery:
         """Read the newest good download of each feed and run date, or also the superseded ones."""
         inspected = inspect_readings(downloads)
-        chosen = good(inspected) if superseded else latest_good(inspected, DAILY_FILE)
-        return cls(inspected, checkpoint(records(chosen, columns)))
+        verdicts = verdicts_of(inspected)
+        chosen = good(inspected) if superseded else among(inspected, latest_good(verdicts, DAILY_FILE))
+        return cls(verdicts, checkpoint(records(chosen, columns)))
 
     @classmethod
     def of_zones(cls, downloads: DataFrame) -> Delivery:
         """Read the newest good download of each feed."""
         inspected = inspect(downloads, ZONE_COLUMNS)
-        return cls(inspected, checkpoint(records(latest_good(inspected, ["feed_id"]), ZONE_COLUMNS)))
+        verdicts = verdicts_of(inspected)
+        chosen = among(inspected, latest_good(verdicts, ["feed_id"]))
+        return cls(verdicts, checkpoint(records(chosen, ZONE_COLUMNS)))
 
     def unbroken(self) -> DataFrame:
         """The records that can be trusted."""
@@ -173,17 +195,25 @@ class Delivery:
             "binary(broken_line) AS content",
             "record_no",
         )
-        return bad_downloads(self.downloads).unionByName(broken, allowMissingColumns=True)
+        return bad_downloads(self.verdicts).unionByName(broken, allowMissingColumns=True)
 
     def set_aside(self, path: str) -> Delivery:
         """Store the rejects in the new folder ``path``, for someone to look into."""
-        self.rejects().write.parquet(path)
+        report(self.rejects(), path, "bad downloads and broken records")
         return self
 
     def unanswered(self, requests: DataFrame) -> DataFrame:
         """The requests, by feed and run date if they have one, that got no good download."""
         keys = [name for name in DAILY_FILE if name in requests.columns]
-        return requests.join(good(self.downloads).select(*keys).distinct(), keys, "anti")
+        return requests.join(good(self.verdicts).select(*keys).distinct(), keys, "anti")
+
+
+def report(problems: DataFrame, path: str, what: str) -> None:
+    """Store rows that need attention in the new folder ``path``, and warn if there are any."""
+    seen = Observation()
+    problems.observe(seen, F.count("*").alias("n")).write.parquet(path)
+    if seen.get["n"]:
+        log.warning("%d %s are listed in %s", seen.get["n"], what, path)
 
 
 def bad_downloads(inspected: DataFrame, *columns: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadtide.functions import times
+from roadtide.operators.joins import Dimension
 from roadtide.operators.ordering import number_rows
 from roadtide.operators.readings import READING_COLUMNS, in_time_range
 from roadtide.periods import TimeRange
@@ -48,8 +49,15 @@ def archive_fetcher(downloads: DataFrame) -> Fetcher:
     def fetch(requests: DataFrame) -> DataFrame:
         if "run_date" not in requests.columns:
             return downloads.join(requests, "feed_id", "semi")
-        dated = downloads.withColumn("run_date", times.written_date("execution_date"))
-        return dated.join(requests, list(DAILY_FILE), "semi").drop("run_date")
+        wanted = Dimension(
+            requests.select(*DAILY_FILE),
+            first=F.expr("string(min(run_date))"),
+            beyond=F.expr("string(max(run_date) + 1)"),
+        )
+        # A comparison of plain text reaches the files, so other days' bodies may not even be read.
+        in_range = F.col("execution_date").between(wanted.figures["first"], wanted.figures["beyond"])
+        dated = downloads.where(in_range).withColumn("run_date", times.written_date("execution_date"))
+        return dated.join(wanted.hinted(), list(DAILY_FILE), "semi").drop("run_date")
 
     return fetch
 

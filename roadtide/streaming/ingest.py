@@ -12,6 +12,7 @@ from roadtide.functions import times
 from roadtide.functions.levels import mean_level
 from roadtide.functions.text import parse_measure
 from roadtide.operators.columns import require_columns
+from roadtide.operators.joins import Dimension
 from roadtide.operators.ordering import first_per_key
 from roadtide.operators.placement import described_sensors
 from roadtide.operators.readings import READING_COLUMNS, timed, with_instant
@@ -116,23 +117,26 @@ class DownloadLanding:
 
     def land(self, batch: DataFrame, batch_id: BatchId) -> None:
         """Land one batch. Each table takes it once, so a stop between two of them does no harm."""
-        file_key = list(downloads.DAILY_FILE)
-        inspected = checkpoint(downloads.inspect_readings(batch))
-        candidates = downloads.good(inspected).where("run_date IS NOT NULL")
-        claims, days = self.winners.touched_by(candidates.select(*self.winners.read([]).columns))
-        if self.winners.is_pending(batch_id):
-            rivals = self.winners.read(days).unionByName(claims)
-            self.winners.replace(days, first_per_key(rivals, file_key, downloads.newest_first()), batch_id)
-
-        won, days = self.records.touched_by(self.winners.read(days).join(claims, "fetch_id", "semi"))
-        chosen = candidates.join(won, "fetch_id", "semi")
-        delivery = downloads.Delivery(inspected, checkpoint(downloads.records(chosen, FEED_COLUMNS)))
+        inspected = downloads.inspect_readings(batch)
+        verdicts = downloads.verdicts_of(inspected)
+        won, days = self.records.touched_by(self._settle_winners(verdicts, batch_id))
+        records = checkpoint(downloads.records(downloads.among(inspected, won), FEED_COLUMNS))
+        delivery = downloads.Delivery(verdicts, records)
         if self.records.is_pending(batch_id):
-            other_feeds = self.records.read(days).join(won, file_key, "anti")
-            arrived = delivery.unbroken().select(*other_feeds.columns)
-            self.records.replace(days, other_feeds.union(arrived), batch_id)
+            other_feeds = Dimension(won).join_to(self.records.read(days), downloads.DAILY_FILE, "anti")
+            self.records.replace(days, other_feeds.union(delivery.unbroken().select(*other_feeds.columns)), batch_id)
         self.rejects.append(delivery.rejects(), batch_id)
 
+    def _settle_winners(self, verdicts: DataFrame, batch_id: BatchId) -> DataFrame:
+        """Let the batch's good downloads compete with the stored winners; return those that win."""
+        claims = downloads.good(verdicts).select("fetch_id", "feed_id", "fetched_at", "run_date").dropna()
+
+        def newest(stored: DataFrame, new: DataFrame) -> DataFrame:
+            return first_per_key(stored.unionByName(new), downloads.DAILY_FILE, downloads.newest_first())
+
+        self.winners.merge(claims, newest, batch_id)
+        return claims.join(self.winners.read(), ["run_date", "fetch_id"], "semi")
+
     def summary(self) -> DataFrame:
         """Per feed and run date: the winning download, its stored records and their mean measure."""
         stored = (

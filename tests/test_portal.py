@@ -59,9 +59,10 @@ def test_zones_are_fetched_in_file_order(spark, tmp_path):
     assert get_over_http((tmp_path / "absent.csv").as_uri()) == (None, None)
 
 
-def test_unusable_zone_downloads_are_set_aside(spark, odd_tables, tmp_path):
+def test_unusable_zone_downloads_are_set_aside(spark, odd_tables, tmp_path, caplog):
     queries.zones_export_source(spark, odd_tables, str(tmp_path))
     assert spark.read.parquet(f"{tmp_path}/unanswered").collect() == [(3,)]
     rejects = spark.read.parquet(f"{tmp_path}/rejects").orderBy("fetch_id").collect()
     assert [(r.fetch_id, r.reason) for r in rejects] == [(1, "broken_record"), (4, "bad_header"), (5, "http_error")]
     assert rejects[0].content == b'cut;"off'
+    assert "3 bad downloads and broken records" in caplog.text
