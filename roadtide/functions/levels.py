@@ -16,7 +16,7 @@ from roadtide.functions.text import ColumnOrName, as_column
 # The levels at which classes 1, 2 and 3 begin, and the map colours of classes 0 to 3.
 CLASS_LIMITS = (15, 30, 50)
 CLASS_COLOURS = ("green", "yellow", "orange", "red")
-GREEN, YELLOW, ORANGE, RED = range(4)
+ORANGE = CLASS_COLOURS.index("orange")
 BUSY_LEVEL, CONGESTED_LEVEL, JAMMED_LEVEL = CLASS_LIMITS
 
 _MILLIONTHS = 1_000_000

@@ -108,6 +108,8 @@ def dissolve_districts(zones: DataFrame, pieces_per_strip: int = PIECES_PER_STRI
 def simplify(zones: DataFrame, tolerance: float = PIXEL_DEGREES) -> DataFrame:
     """Each ring as a Polygon with the fewest vertices that keep it within ``tolerance`` degrees."""
     n_before = F.size("ring") - planar.is_closed("ring").cast("int")
+    # A vertex exactly at the tolerance is kept, so that floating-point error can't push it beyond.
+    tolerance *= 1 - 1e-9
     return (
         zone_rings(zones, "c_qu")
         .withColumn("n_before", n_before)

@@ -16,6 +16,7 @@ def spark():
         "local[*]",
         {
             "spark.driver.memory": "4g",
+            "spark.default.parallelism": "4",
             "spark.sql.shuffle.partitions": "4",
             "spark.ui.showConsoleProgress": "false",
             # Far from UTC and off the full hour, so that any reliance on the session's zone shows.
