@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadtide.operators.joins import Dimension
 from roadtide.operators.ordering import number_rows
 from roadtide.session import checkpoint, checkpoint_with, over_all_cores, ship_with_tasks, without_estimates
 
@@ -70,17 +71,20 @@ def diffuse(
 def _tilings(neighbours: DataFrame, anchors: DataFrame, zones_per_tile: int) -> list[DataFrame]:
     """The neighbour pairs with their zone's ``strip`` and ``tile``, in one or three tilings."""
     neighbours = checkpoint(neighbours)
-    n_zones = neighbours.select("c_qu").distinct().count()
+    bordering = neighbours.select("c_qu").distinct()
+    n_zones = bordering.count()
     if n_zones <= zones_per_tile:
         return [neighbours.selectExpr("*", "0 AS strip", "0 AS tile")]
-    zones_per_strip = math.sqrt(n_zones * zones_per_tile)
-    northwards = number_rows(anchors, "place", ["y", "c_qu"])
+    tiles_per_side = math.sqrt(n_zones / zones_per_tile)
+    northwards = number_rows(anchors.join(bordering, "c_qu"), "place", ["y", "c_qu"])
     tilings = []
     for shift in (0, 1 / 3, 2 / 3):
-        strips = northwards.withColumn("strip", F.floor(F.col("place") / zones_per_strip + shift))
-        tiles = number_rows(strips, "place", ["x", "c_qu"], within=["strip"]).select(
-            "c_qu", "strip", F.floor(F.col("place") / zones_per_tile + shift).alias("tile")
-        )
+        # Cuts go by shares, not counts: in a narrow outer strip, counts would undo the shift.
+        strips = northwards.withColumn("strip", F.floor(F.col("place") / n_zones * tiles_per_side + shift))
+        eastwards = number_rows(strips, "place", ["x", "c_qu"], within=["strip"])
+        sized = Dimension(strips.groupBy("strip").count()).join_to(eastwards, ["strip"])
+        tile = F.floor(F.col("place") / F.col("count") * tiles_per_side + shift)
+        tiles = sized.select("c_qu", "strip", tile.alias("tile"))
         tilings.append(checkpoint(neighbours.join(tiles, "c_qu")))
     return tilings
 
