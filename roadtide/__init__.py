@@ -1,3 +1,10 @@
 """Road-traffic analytics on Apache Spark: sensor readings in, congestion by zone and hour out."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# Code that tasks need travels with them, so executors need no installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

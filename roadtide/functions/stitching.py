@@ -11,9 +11,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from roadtide.functions.sweep import HIGH, LOW, SAME_X, STEP, as_matrix, x_at
-from roadtide.session import ship_with_tasks
-
-ship_with_tasks(__name__)
 
 Vertex = tuple[float, float]
 

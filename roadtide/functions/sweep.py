@@ -13,10 +13,6 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from roadtide.session import ship_with_tasks
-
-ship_with_tasks(__name__)
-
 PIECE_FIELDS = ("x1", "y1", "x2", "y2", "low", "high", "step")
 LOW, HIGH, STEP = 4, 5, 6
 

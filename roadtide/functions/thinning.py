@@ -10,9 +10,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from roadtide.functions.sweep import as_matrix
-from roadtide.session import ship_with_tasks
-
-ship_with_tasks(__name__)
 
 MIN_VERTICES = 3
 

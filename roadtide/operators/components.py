@@ -15,9 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadtide.operators.joins import Dimension
-from roadtide.session import checkpoint_with, ship_with_tasks, without_estimates
-
-ship_with_tasks(__name__)
+from roadtide.session import checkpoint_with, without_estimates
 
 LINKS_PER_TASK = 1_000_000
 
@@ -54,6 +52,18 @@ def with_component(
     return follow(rows, node)
 
 
+def smallest_reachable(n_nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Within a task: for each of the nodes from 0, the smallest one that the links from ``a`` to ``b`` join it to."""
+    leader = np.arange(n_nodes)
+    while (apart := a != b).any():
+        a, b = a[apart], b[apart]
+        np.minimum.at(leader, np.maximum(a, b), np.minimum(a, b))
+        while ((above := leader[leader]) != leader).any():
+            leader = above
+        a, b = leader[a], leader[b]
+    return leader
+
+
 def _local_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each node of one task's links, the best-ranked node that those links connect it to."""
     columns = [np.array([column.to_numpy() for column in batch.columns]) for batch in batches]
@@ -64,13 +74,5 @@ def _local_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     ranks = links[2:].ravel()[first_seen]
     by_rank = np.argsort(ranks)
     nodes, ranks = nodes[by_rank], ranks[by_rank]
-    a, b = np.argsort(by_rank)[ends].reshape(2, -1)
-
-    leader = np.arange(len(nodes))
-    while (apart := a != b).any():
-        a, b = a[apart], b[apart]
-        np.minimum.at(leader, np.maximum(a, b), np.minimum(a, b))
-        while ((above := leader[leader]) != leader).any():
-            leader = above
-        a, b = leader[a], leader[b]
+    leader = smallest_reachable(len(nodes), *np.argsort(by_rank)[ends].reshape(2, -1))
     yield pa.record_batch([nodes, nodes[leader], ranks[leader]], ["_node", "_leader", "rank"])

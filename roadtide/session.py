@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-import sys
 import tempfile
 import uuid
 from collections.abc import Mapping
 from typing import Any
 
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 SESSION_SETTINGS = {
@@ -121,10 +119,5 @@ def without_estimates(rows: DataFrame) -> DataFrame:
     return DataFrame(plain, spark)
 
 
-def ship_with_tasks(module_name: str) -> None:
-    """Send a module's functions along with the tasks, so executors need no installed copy."""
-    cloudpickle.register_pickle_by_value(sys.modules[module_name])
-
-
 def _is_one_machine(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"

@@ -9,10 +9,6 @@ from urllib.request import urlopen
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from roadtide.session import ship_with_tasks
-
-ship_with_tasks(__name__)
-
 Response = tuple[int | None, bytes | None]
 Transport = Callable[[str], Response]
 
