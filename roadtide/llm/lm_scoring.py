@@ -96,8 +96,7 @@ def fit_suffix_tree(
 
     partial = texts.mapInArrow(count, _COUNTS).repartition(tasks_for(docs.sparkSession, n_bytes), "bucket")
     counts = settle(partial.sortWithinPartitions("bucket").mapInArrow(add_up, _COUNTS))
-    smoothing = _smoothing(counts, tree)
-    is_frequent = smoothing.totals >= max(min_count, min_share * smoothing.totals[ROOT])
+    smoothing, is_frequent = _smoothing(counts, tree, min_share, min_count)
     diverges = _divergences(counts, smoothing) >= min_divergence * smoothing.totals
     return SuffixTreeModel(smoothing, tree.with_ancestors(is_frequent & diverges), counts, n_buckets)
 
@@ -221,8 +220,11 @@ def _candidates(texts: DataFrame, max_depth: int, min_share: float, min_count: i
     return ContextTree.of(*numbers(found.toArrow().sort_by("context"), "context", "suffix", "depth"))
 
 
-def _smoothing(counts: DataFrame, tree: ContextTree) -> Smoothing:
-    """Exact totals per context, and per depth the discount that its rarest events suggest (Ney et al., 1994)."""
+def _smoothing(counts: DataFrame, tree: ContextTree, min_share: float, min_count: int) -> tuple[Smoothing, np.ndarray]:
+    """Exact figures per context, and which contexts are truly frequent.
+
+    Each depth's discount follows from the rarest events of its frequent contexts (Ney et al., 1994).
+    """
 
     def terms(events: Events) -> list[np.ndarray]:
         # A frequent symbol has root counts in many buckets, so it is counted from the tree instead.
@@ -231,8 +233,9 @@ def _smoothing(counts: DataFrame, tree: ContextTree) -> Smoothing:
 
     totals, followers, once, twice = _sum_by_node(counts, tree, 4, terms).round().astype(np.int64)
     followers[ROOT] += np.count_nonzero(tree.depth == 1)
-    once, twice = np.bincount(tree.depth, once), np.bincount(tree.depth, twice)
-    return Smoothing(tree, totals, followers, ((once + 1) / (once + 2 * twice + 2))[tree.depth])
+    is_frequent = totals >= max(min_count, min_share * totals[ROOT])
+    once, twice = np.bincount(tree.depth, once * is_frequent), np.bincount(tree.depth, twice * is_frequent)
+    return Smoothing(tree, totals, followers, ((once + 1) / (once + 2 * twice + 2))[tree.depth]), is_frequent
 
 
 def _divergences(counts: DataFrame, smoothing: Smoothing) -> np.ndarray:
