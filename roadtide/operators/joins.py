@@ -14,6 +14,7 @@ from roadtide.session import checkpoint_with, parallelism
 
 HOT_KEY_SHARE = 0.002
 MAX_SALTS = 1024
+MAX_HASHED_BYTES = 32 * 2**20
 
 
 class Dimension:
@@ -21,7 +22,8 @@ class Dimension:
 
     Lookups and zone tables grow with the territory, so they are broadcast only if their measured
     size is within ``spark.sql.autoBroadcastJoinThreshold``. Beyond it both sides are shuffled, and
-    hot keys of the large side are salted so that no task receives all rows of one key.
+    hot keys of the large side are salted so that no task receives all rows of one key. The large
+    side is sorted only if a task's share of this one is too large for a hash table.
 
     Aggregates passed as ``figures`` are evaluated in the same pass and kept in ``self.figures``.
     """
@@ -33,10 +35,12 @@ class Dimension:
         )
         self.is_empty = self.figures["n_bytes"] == 0
         self.fits_broadcast = self.figures["n_bytes"] <= _broadcast_limit(rows.sparkSession)
+        per_task = self.figures["n_bytes"] / int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        self._shuffled = "shuffle_hash" if per_task <= MAX_HASHED_BYTES else "merge"
 
     def hinted(self) -> DataFrame:
         """The rows, marked for the kind of join that their size allows; for facts without hot keys."""
-        return self.rows.hint("broadcast" if self.fits_broadcast else "merge")
+        return self.rows.hint("broadcast" if self.fits_broadcast else self._shuffled)
 
     def join_to(
         self,
@@ -47,11 +51,10 @@ class Dimension:
     ) -> DataFrame:
         """Join ``facts`` (left) to this table: ``inner``, ``left``, ``semi`` or ``anti``.
 
-        Hot keys are looked for in ``history`` if given, else in the facts. A stream can't be
-        searched ahead of time, so it is salted only if it comes with a history.
+        Hot keys are looked for in the facts, or in a ``history`` with the same keys that is cheaper to read.
         """
         history = facts if history is None else history
-        if self.fits_broadcast or history.isStreaming:
+        if self.fits_broadcast:
             return facts.join(self.hinted(), list(on), how)
 
         # Equal keys must hash alike on both sides, so both are cast to this table's types.
@@ -62,7 +65,7 @@ class Dimension:
         salted = facts.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
         copies = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
         copied = self.rows.withColumn("_salt", F.explode(copies))
-        return salted.join(copied.hint("merge"), [*on, "_salt"], how).drop("_salt")
+        return salted.join(copied.hint(self._shuffled), [*on, "_salt"], how).drop("_salt")
 
 
 def is_frequent(rows: DataFrame, key: Sequence[str], share: float) -> Column:
