@@ -63,8 +63,10 @@ class ChosenPathJoin:
     seed: int = 0
 
     def __post_init__(self) -> None:
-        if not (self.shingle_words >= 1 and 0.3 <= self.threshold <= 1 and 0 < self.recall < 1 and self.small_node >= 2):
-            raise ValueError("need shingle_words >= 1, threshold in [0.3, 1], recall in (0, 1) and small_node >= 2")
+        if self.shingle_words < 1 or self.small_node < 2:
+            raise ValueError("a shingle needs a word, and a small node two sets")
+        if not (0.3 <= self.threshold <= 1 and 0 < self.recall < 1):
+            raise ValueError("threshold must be from 0.3 to 1, and recall between 0 and 1")
 
     @property
     def min_agreement(self) -> int:
@@ -187,7 +189,8 @@ class ChosenPathJoin:
         stays small, so that a text is sent to few comparisons.
         """
         lists = (
-            members.select(F.xxhash64("node", "tile").alias("leaf"), "tile", "member", "component", "weight", "signature")
+            members.withColumn("leaf", F.xxhash64("node", "tile"))
+            .select("leaf", "tile", "member", "component", "weight", "signature")
             .repartition("leaf")
             .sortWithinPartitions("leaf", "member")
             .mapInArrow(

@@ -64,7 +64,9 @@ class Lattice:
     def _forward(self, log_probabilities: np.ndarray) -> np.ndarray:
         return self._sweep(log_probabilities, self.source, self.target, self.target - self.first[self.word])
 
-    def _sweep(self, log_probabilities: np.ndarray, tail: np.ndarray, head: np.ndarray, depth: np.ndarray) -> np.ndarray:
+    def _sweep(
+        self, log_probabilities: np.ndarray, tail: np.ndarray, head: np.ndarray, depth: np.ndarray
+    ) -> np.ndarray:
         """The log of the total probability of the paths into each node; one step per depth, for all words at once."""
         order = np.argsort(depth << 32 | head, kind="stable")
         tail, head, piece = tail[order], head[order], self.piece[order]

@@ -136,8 +136,8 @@ def score_texts(docs: DataFrame, model: SuffixTreeModel, block_bytes: int = BLOC
                 (symbol, offsets), (node, _) = bytes_of(rows["symbol"]), bytes_of(rows["node"])
                 code, unigram = known.look_up(symbol.view(np.uint64))
                 scores = np.log10(known.probability(code, unigram, node.view(tree.parent.dtype))).astype(np.float32)
-                columns = [rows["block"], rows["bucket"], binaries(unigram, offsets // 8), binaries(scores, offsets // 8)]
-                yield pa.record_batch(columns, ["block", "bucket", "unigram", "log_probability"])
+                found = {"unigram": binaries(unigram, offsets // 8), "log_probability": binaries(scores, offsets // 8)}
+                yield pa.record_batch({"block": rows["block"], "bucket": rows["bucket"]} | found)
 
     def add_up(block: pa.Table, answers: pa.Table) -> pa.Table:
         block, _, place, offsets = read(block)

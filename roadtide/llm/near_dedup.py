@@ -15,7 +15,15 @@ from pyspark.sql import functions as F
 
 from roadtide.llm.arrays import binaries, text_slices
 from roadtide.llm.chosen_path import ChosenPathJoin
-from roadtide.llm.corpus import IDENTITY, identity, record, releasing_shuffles, settle, text_or_empty, with_group_figures
+from roadtide.llm.corpus import (
+    IDENTITY,
+    identity,
+    record,
+    releasing_shuffles,
+    settle,
+    text_or_empty,
+    with_group_figures,
+)
 from roadtide.llm.shingles import SIGNATURE_TOKENS, shingle_sets, signatures
 from roadtide.operators.components import with_component
 from roadtide.operators.joins import Dimension

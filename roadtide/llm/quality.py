@@ -18,8 +18,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadtide.llm.arrays import bytes_of, extend, mix, numbers, owners, run_offsets, text_portions, text_slices, words_of
-from roadtide.llm.corpus import identity, settle, settle_with, text_or_empty
+from roadtide.llm.arrays import (
+    bytes_of,
+    extend,
+    mix,
+    numbers,
+    owners,
+    run_offsets,
+    text_portions,
+    text_slices,
+    words_of,
+)
+from roadtide.llm.corpus import identity, settle_with, text_or_empty
 from roadtide.operators.ordering import first_per_key
 
 SAMPLE_ROWS = 20_000

@@ -33,7 +33,6 @@ from roadtide.llm.arrays import (
     mix,
     numbers,
     offsets_of,
-    ranges,
     run_offsets,
     text_portions,
     whole_groups,

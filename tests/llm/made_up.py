@@ -46,8 +46,8 @@ def odd_rows(long_words=30_000):
         (None, text),
         (None, prose("no id", 60)),
         (None, None),
-        (-(2**63), "Éa ÉA éa b 漢字 🙂 \x00 " * 9),
-        (2**63 - 2, "éa éa éa b 漢字 🙂 \x00 " * 9),
+        (-(2**63), "Éa ÉA éa\u00a0b 漢字 🙂 \x00 " * 9),
+        (2**63 - 2, "éa éa éa\u00a0b 漢字 🙂 \x00 " * 9),
         (9006, prose("long", long_words)),
         (9007, "x" * 5000),
     ]

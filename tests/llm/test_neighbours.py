@@ -12,7 +12,8 @@ from roadtide.llm.stable_hashing import StableHashes, likeliest_perturbations
 
 
 def embeddings(spark, rows):
-    return spark.createDataFrame([(*row, 0, 0) for row in rows], "vec_id long, embedding array<double>, id int, rank int")
+    schema = "vec_id long, embedding array<double>, id int, rank int"
+    return spark.createDataFrame([(*row, 0, 0) for row in rows], schema)
 
 
 def recall_of(found, vectors, query_ids, k=10):

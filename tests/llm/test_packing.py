@@ -62,7 +62,7 @@ def test_patterns_do_not_grow_with_the_counts():
 
 def test_encoding_by_word_gives_the_tokenizer_s_own_ids(tokenizer):
     draw = random.Random(0)
-    parts = [*"aAJzZ.,!?'1é̌́Σİ漢🙂  \x85\x1c\x00 \t\n\x0b", "'s", "<|endoftext|>", " <|ENDOFTEXT|>"]
+    parts = [*"aAJzZ.,!?'1é\u030c\u0301Σİ漢🙂\u00a0\u2028\x85\x1c\x00 \t\n\x0b", "'s", "<|endoftext|>", " <|ENDOFTEXT|>"]
     texts = ["".join(draw.choices(parts, k=draw.randrange(20))) for _ in range(3000)]
     ids, offsets = _WordEncoder(Path(tokenizer_file(PACKING_TOKENIZER)).read_text("utf-8"))(pa.array(texts))
     expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]

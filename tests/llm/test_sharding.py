@@ -43,6 +43,7 @@ def test_empty_table(no_documents, tmp_path):
 def test_query_on_the_sample(spark, sample_tables):
     texts = pq.read_table(f"{sample_tables}/documents.parquet").to_pylist()
     listed = queries.shuffled_shards(spark, sample_tables)
-    expected = Counter((row["doc_id"], len(row["text"].encode()) + 8, zlib.crc32(row["text"].encode())) for row in texts)
+    encoded = ((row["doc_id"], row["text"].encode()) for row in texts)
+    expected = Counter((doc_id, len(data) + 8, zlib.crc32(data)) for doc_id, data in encoded)
     assert bag(listed, "doc_id", "size", "text_crc32") == expected
     assert set(bag(listed, "shard")) == {(shard,) for shard in range(24)}
