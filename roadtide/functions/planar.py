@@ -34,14 +34,6 @@ def ring_box(ring: str) -> Column:
     )
 
 
-def edge_box(edge: str) -> Column:
-    """The bounding box of an edge."""
-    return F.expr(
-        f"""struct(least({edge}.x1, {edge}.x2) AS west, {edge}.y1 AS south,
-                   greatest({edge}.x1, {edge}.x2) AS east, {edge}.y2 AS north)"""
-    )
-
-
 def is_closed(ring: str) -> Column:
     """Whether the last vertex repeats the first."""
     return F.expr(f"{ring}[0] = element_at({ring}, -1)")
@@ -62,18 +54,6 @@ def contains(edges: str, point: str) -> Column:
     return F.expr(f"coalesce(array_size({crossings}) % 2 = 1, false)")
 
 
-def edges_cross(first: str, second: str) -> Column:
-    """Whether two edges meet at a single point that is an end of neither."""
-    no_common_end = " AND ".join(
-        f"({first}.x{i} != {second}.x{j} OR {first}.y{i} != {second}.y{j})" for i in (1, 2) for j in (1, 2)
-    )
-    # As a lambda, the rarely needed arithmetic stays out of the generated code, which it would
-    # make too long for the JVM to compile.
-    both_ways = f"array(struct({first} AS edge, {second} AS line), struct({second} AS edge, {first} AS line))"
-    start, end = (_side("p.line", f"p.edge.x{i}", f"p.edge.y{i}") for i in (1, 2))
-    return F.expr(f"{no_common_end} AND forall({both_ways}, p -> {start} * {end} < 0)")
-
-
 def centroid(ring: str) -> Column:
     """``struct<lat, lon, area>`` of a ring by the shoelace formula; null if it has no area.
 
@@ -94,16 +74,20 @@ def centroid(ring: str) -> Column:
     )
 
 
-def gap_metres(ring: str, point: str) -> Column:
-    """The shortest way from a point to a ring's edges, on a map true to scale at the point."""
-    x, y, squeeze = f"{point}.lon", f"{point}.lat", f"cos(radians({point}.lat))"
-    from_point = f"""zip_with({ring}, {_next_vertices(ring)}, (a, b) -> struct(
-        (a.x - {x}) * {squeeze} AS x, a.y - {y} AS y,
-        (b.x - a.x) * {squeeze} AS dx, b.y - a.y AS dy))"""
-    foot = "try_divide(-(e.x * e.dx + e.y * e.dy), e.dx * e.dx + e.dy * e.dy)"
-    along = f"least(greatest({foot}, 0D), 1D)"
-    gaps = f"transform({from_point}, e -> hypot(e.x + {along} * e.dx, e.y + {along} * e.dy))"
-    return F.expr(f"array_min({gaps}) * {METRES_PER_DEGREE}")
+def gap_metres(start: str, end: str, point: str) -> Column:
+    """The shortest way from a point to the edge between two vertices, on a map true to scale at the point."""
+    squeeze = f"cos(radians({point}.lat))"
+    x, y = f"(({start}.x - {point}.lon) * {squeeze})", f"({start}.y - {point}.lat)"
+    dx, dy = f"(({end}.x - {start}.x) * {squeeze})", f"({end}.y - {start}.y)"
+    along = f"least(greatest(try_divide(-({x} * {dx} + {y} * {dy}), {dx} * {dx} + {dy} * {dy}), 0D), 1D)"
+    return F.expr(f"hypot({x} + {along} * {dx}, {y} + {along} * {dy}) * {METRES_PER_DEGREE}")
+
+
+def box_gap_metres(box: str, point: str) -> Column:
+    """The shortest way from a point to a box, on the same map."""
+    x = f"greatest({box}.west - {point}.lon, {point}.lon - {box}.east, 0D) * cos(radians({point}.lat))"
+    y = f"greatest({box}.south - {point}.lat, {point}.lat - {box}.north, 0D)"
+    return F.expr(f"hypot({x}, {y}) * {METRES_PER_DEGREE}")
 
 
 def _passes_east_of(edge: str, point: str) -> str:

@@ -1,7 +1,8 @@
-"""Thinning a ring to the fewest vertices that stay within a tolerance.
+"""Thinning a ring to about the fewest vertices that stay within a tolerance.
 
-This is the shortest path through the graph of allowed shortcuts (Imai and Iri, 1988). Unlike
-Douglas-Peucker it is optimal, which matters for outlines that are drawn again for every hour.
+The fewest are a shortest path through the graph of allowed shortcuts (Imai and Iri, 1988). The search
+goes edge by edge, and carries on only from the vertices that have got furthest. That takes linear time,
+and unlike Douglas-Peucker it hardly ever keeps a vertex too many.
 """
 
 import numpy as np
@@ -12,10 +13,11 @@ from pyspark.sql import functions as F
 from roadtide.functions.sweep import as_matrix
 
 MIN_VERTICES = 3
+BEAM = 24
 
 
 def thinned(open_ring: Column, tolerance: float) -> Column:
-    """The first vertex and as few others as leave each dropped one near its replacing edge."""
+    """The first vertex and enough others to leave each dropped one near its replacing edge."""
 
     @F.arrow_udf("array<struct<x: double, y: double>>")
     def thin_rings(rings: pa.Array) -> pa.Array:
@@ -33,24 +35,29 @@ def kept_vertices(ring: np.ndarray, tolerance: float) -> list[int]:
     if len(ring) <= MIN_VERTICES:
         return list(range(len(ring)))
     path = np.append(ring @ [1, 1j], ring[0] @ [1, 1j])
-    # Row s holds the shortest ways to each vertex that have s edges, the last row three or more.
-    edges = np.full((MIN_VERTICES + 1, len(path)), np.inf)
-    edges[0, 0] = 0
-    previous = np.zeros((*edges.shape, 2), int)
-    next_row = np.minimum(np.arange(len(edges)) + 1, MIN_VERTICES)
-    for start in range(len(ring)):
-        ends, unsure = _shortcuts(path, start, tolerance)
-        for row in np.flatnonzero(np.isfinite(edges[:, start])):
-            shorter = edges[row, start] + 1 < edges[next_row[row], ends]
-            for i in np.flatnonzero(shorter & unsure):
-                shorter[i] = _covers(path[start : ends[i] + 1], tolerance)
-            edges[next_row[row], ends[shorter]] = edges[row, start] + 1
-            previous[next_row[row], ends[shorter]] = row, start
-    kept, row, place = [], MIN_VERTICES, len(ring)
-    while place:
-        row, place = previous[row, place]
-        kept.append(int(place))
-    return kept[::-1]
+    # Step s maps the furthest vertices that s edges reach to the vertex before each.
+    steps, passed = [{0: 0}], set()
+    while len(ring) not in steps[-1]:
+        owed = max(MIN_VERTICES - len(steps), 0)
+        if not owed:
+            passed.update(steps[-1])
+        reached, worst = {}, 0
+        for start in steps[-1]:
+            ends, unsure = _shortcuts(path, start, tolerance)
+            for i in np.flatnonzero(ends <= len(ring) - owed)[::-1]:
+                if (end := int(ends[i])) <= worst:
+                    break
+                if end in reached or end in passed or unsure[i] and not _covers(path[start : end + 1], tolerance):
+                    continue
+                reached[end] = start
+                if len(reached) > BEAM:
+                    del reached[worst := min(reached)]
+        steps.append(reached)
+
+    kept = [len(ring)]
+    for step in reversed(steps[1:]):
+        kept.append(step[kept[-1]])
+    return kept[:0:-1]
 
 
 def _shortcuts(path: np.ndarray, start: int, tolerance: float) -> tuple[np.ndarray, np.ndarray]:

@@ -54,18 +54,18 @@ class BoxIndex:
             .drop(*_CELL)
         )
 
-    def meeting_pairs(self, identity: Sequence[str], within: Sequence[str] = ()) -> DataFrame:
+    def meeting_pairs(self, identity: Sequence[str]) -> DataFrame:
         """Each pair of rows whose boxes meet, once, as the structs ``a`` and ``b``.
 
-        ``identity`` tells rows apart. Only rows that agree in the ``within`` columns are paired.
-        A pair is found by the smaller box, searching at the level of the larger one.
+        ``identity`` tells rows apart. A pair is found by the smaller box, searching at the level of the
+        larger one.
         """
         in_first_cell = (F.col("cell_x") == _cell_of("box.west")) & (
             F.col("cell_y") == _cell_of("box.south")
         )
         searching = (
             self._cells.rows.where(in_first_cell)
-            .select(*within, F.struct(*self._columns, "level").alias("a"))
+            .select(F.struct(*self._columns, "level").alias("a"))
             .withColumn("level", F.explode(self._levels))
             .where("level >= a.level")
         )
@@ -75,7 +75,7 @@ class BoxIndex:
         # Boxes can share several cells; only the one at the corner of their overlap reports them.
         west, south = "greatest(a.box.west, box.west)", "greatest(a.box.south, box.south)"
         return (
-            self._cells.join_to(_spread_over_cells(searching, "a.box"), [*within, *_CELL])
+            self._cells.join_to(_spread_over_cells(searching, "a.box"), _CELL)
             .where(f"{west} <= least(a.box.east, box.east)")
             .where(f"{south} <= least(a.box.north, box.north)")
             .where((F.col("cell_x") == _cell_of(west)) & (F.col("cell_y") == _cell_of(south)))

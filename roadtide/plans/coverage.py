@@ -41,20 +41,22 @@ def zone_coverage(segments: DataFrame, readings: DataFrame, zones: DataFrame) ->
 
 
 def nearest_zones(readings: DataFrame, zones: DataFrame, max_gap_m: int = 500) -> DataFrame:
-    """The sensor positions outside every zone, each with the nearest zone within reach, if any."""
+    """The sensor positions outside every zone, each with the nearest zone within reach, if any.
+
+    Rings are indexed in runs of edges. The nearest start of a run bounds a sensor's gap, and only the
+    runs whose boxes lie within that bound have their edges measured.
+    """
     lookup = sensor_lookup(readings.where("iu_ac != ''"), zones)
     strays = checkpoint(with_point(lookup.where("c_qu IS NULL").select(*_SITE)))
 
-    # Each zone's box is widened by the reach, which spans more longitude nearer to a pole.
-    d_lat = f"{(max_gap_m + 1) / planar.METRES_PER_DEGREE}D"
-    d_lon = f"{d_lat} / cos(radians(least(greatest(-tight.south, tight.north) + {d_lat}, 90)))"
-    widened = f"""struct(tight.west - {d_lon} AS west, tight.south - {d_lat} AS south,
-                         tight.east + {d_lon} AS east, tight.north + {d_lat} AS north) AS box"""
-    rings = with_computed(zone_rings(zones, "c_qu", "zone_ord"), tight=planar.ring_box("ring"))
+    runs = BoxIndex(_edge_runs(zones, max_gap_m + 1))
+    to_start = planar.gap_metres("run[0]", "run[1]", "point")
+    bounded = runs.around_points(strays).groupBy(*_SITE, "point").agg(F.min(to_start).alias("bound_m"))
     nearest = (
-        BoxIndex(rings.selectExpr("c_qu", "zone_ord", "ring", widened))
-        .around_points(strays)
-        .withColumn("gap_m", F.floor(planar.gap_metres("ring", "point") + 0.5))
+        runs.around_points(bounded)
+        .where(planar.box_gap_metres("tight", "point") <= F.col("bound_m") + 1)
+        .withColumn("edge", F.explode(F.expr("sequence(1, size(run) - 1)")))
+        .withColumn("gap_m", F.floor(planar.gap_metres("run[edge - 1]", "run[edge]", "point") + 0.5))
         .groupBy(*_SITE)
         .agg(F.min(F.struct("gap_m", "zone_ord", "c_qu")).alias("nearest"))
         .where(F.col("nearest.gap_m") <= max_gap_m)
@@ -64,6 +66,20 @@ def nearest_zones(readings: DataFrame, zones: DataFrame, max_gap_m: int = 500) -
     )
 
 
+def _edge_runs(zones: DataFrame, reach_m: int) -> DataFrame:
+    """Each ring cut into about as many runs as a ``run`` has edges, with its ``tight`` box and a wider ``box``."""
+    edges = "greatest(int(sqrt(size(ring))), 8)"
+    cut = f"transform(sequence(1, size(ring), {edges}), first -> slice(closed, first, {edges} + 1))"
+    rings = with_computed(zone_rings(zones, "c_qu", "zone_ord"), closed=F.expr("array_append(ring, ring[0])"))
+    runs = with_computed(rings.selectExpr("c_qu", "zone_ord", f"explode({cut}) AS run"), tight=planar.ring_box("run"))
+    # The reach spans more longitude nearer to a pole.
+    d_lat = f"{reach_m / planar.METRES_PER_DEGREE}D"
+    d_lon = f"{d_lat} / cos(radians(least(greatest(-tight.south, tight.north) + {d_lat}, 90)))"
+    widened = f"""struct(tight.west - {d_lon} AS west, tight.south - {d_lat} AS south,
+                         tight.east + {d_lon} AS east, tight.north + {d_lat} AS north)"""
+    return runs.withColumn("box", F.expr(widened))
+
+
 def sensor_sites(readings: DataFrame) -> DataFrame:
     """Each position of a sensor with its ``point``, and ``n``, ``total`` and mean ``k`` there."""
     totals = (

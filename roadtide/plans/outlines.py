@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadtide.functions import geojson, planar
+from roadtide.functions.crossing import crosses_itself
 from roadtide.functions.globe import distance_metres
 from roadtide.functions.stitching import multipolygon_json
 from roadtide.functions.sweep import area_term
@@ -13,7 +14,6 @@ from roadtide.functions.text import parse_point
 from roadtide.functions.thinning import thinned
 from roadtide.operators.borders import outline_rings, pairs_of_zones, shared_edges
 from roadtide.operators.columns import with_computed
-from roadtide.operators.grid import BoxIndex
 from roadtide.operators.overlay import PIECES_PER_STRIP, shared_areas, union_boundary
 from roadtide.operators.zoning import with_geometry, zone_rings
 from roadtide.session import checkpoint, over_all_cores
@@ -40,23 +40,15 @@ def audit(zones: DataFrame) -> DataFrame:
         "n_vertices": F.size("ring"),
         "n_holes": geojson.hole_count("geometry"),
         "closed": planar.is_closed("ring"),
+        "self_crossing": crosses_itself("ring"),
         "label_inside": planar.contains("edges", "label"),
     }
     has_ring = F.col("ring").isNotNull()
-    audited = shapes.select(
+    return shapes.select(
         "c_qu",
         F.expr(verdict),
         *(F.when(has_ring, finding).alias(name) for name, finding in findings.items()),
     )
-    return audited.join(_self_crossing(zones).withColumn("crosses", F.lit(True)), "c_qu", "left").select(
-        "c_qu",
-        "verdict",
-        "n_vertices",
-        "n_holes",
-        "closed",
-        F.expr("IF(verdict = 'ok', crosses IS NOT NULL, NULL) AS self_crossing"),
-        "label_inside",
-    )
 
 
 def adjacency(zones: DataFrame) -> DataFrame:
@@ -106,7 +98,7 @@ def dissolve_districts(zones: DataFrame, pieces_per_strip: int = PIECES_PER_STRI
 
 
 def simplify(zones: DataFrame, tolerance: float = PIXEL_DEGREES) -> DataFrame:
-    """Each ring as a Polygon with the fewest vertices that keep it within ``tolerance`` degrees."""
+    """Each ring as a Polygon with about the fewest vertices that keep it within ``tolerance`` degrees."""
     n_before = F.size("ring") - planar.is_closed("ring").cast("int")
     # A vertex exactly at the tolerance is kept, so that floating-point error can't push it beyond.
     tolerance *= 1 - 1e-9
@@ -121,11 +113,3 @@ def simplify(zones: DataFrame, tolerance: float = PIXEL_DEGREES) -> DataFrame:
             geojson.polygon_json("kept").alias("geom"),
         )
     )
-
-
-def _self_crossing(zones: DataFrame) -> DataFrame:
-    """The zones with two edges that cross. Only edges whose boxes meet are compared."""
-    edges = zone_rings(zones, "c_qu").select("c_qu", F.explode(planar.ring_edges("ring")).alias("edge"))
-    index = BoxIndex(edges.distinct().withColumn("box", planar.edge_box("edge")))
-    pairs = index.meeting_pairs(["edge"], within=["c_qu"])
-    return pairs.where(planar.edges_cross("a.edge", "b.edge")).select("a.c_qu").distinct()

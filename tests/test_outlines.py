@@ -12,7 +12,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from roadtide.functions import stitching, sweep, thinning
+from roadtide.functions import crossing, stitching, sweep, thinning
 from roadtide.operators.zoning import containing_zones
 from roadtide.plans import outlines
 from roadtide.queries import geography
@@ -150,3 +150,36 @@ def test_simplified_zones_keep_the_fewest_vertices(spark, odd_tables):
         *kept, closing = brute_force.ring_of(row.geom)
         assert (row.n_before, row.n_after, closing) == (len(ring), len(kept), ring[0])
         assert_is_best_thinning(ring, [ring.index(vertex) for vertex in kept], outlines.PIXEL_DEGREES)
+
+
+@pytest.mark.parametrize("jitter", [0, 0.004, 0.02])
+def test_thinning_a_ring_far_longer_than_the_beam_stays_near_the_optimum(monkeypatch, jitter):
+    ring = np.array(made_up.wavy_circle(0, 0, 1, 1500)) + np.random.default_rng(0).uniform(0, jitter, (1500, 2))
+    kept = thinning.kept_vertices(ring, 0.02)
+    path = [*ring.tolist(), ring[0].tolist()]
+    for start, end in itertools.pairwise([*kept, len(ring)]):
+        assert all(brute_force.gap_to_edge(p, path[start], path[end]) <= 0.02 for p in path[start:end])
+    monkeypatch.setattr(thinning, "BEAM", len(ring))
+    assert len(kept) <= 1.1 * len(thinning.kept_vertices(ring, 0.02))
+
+
+def any_two_edges_cross(ring):
+    def side(a, b, point):
+        return (b[0] - a[0]) * (point[1] - a[1]) - (b[1] - a[1]) * (point[0] - a[0])
+
+    pairs = itertools.combinations(itertools.pairwise([*ring, ring[0]]), 2)
+    return any(side(a, b, c) * side(a, b, d) < 0 > side(c, d, a) * side(c, d, b) for (a, b), (c, d) in pairs)
+
+
+def test_the_sweep_finds_a_crossing_just_where_some_pair_of_edges_has_one():
+    chance, ring, verdicts = random.Random(3), [], set()
+    # Rings grow while they stay clean, so they get ever more edges that touch and overlap.
+    for _ in range(3000):
+        ring = ring if 2 < len(ring) < 18 else [(0, 0), (3, 1), (2, 4)]
+        place = chance.randrange(len(ring))
+        grown = [*ring[:place], (chance.randrange(5), chance.randrange(5)), *ring[place:]]
+        crosses = any_two_edges_cross(grown)
+        assert crossing.has_crossing(np.array(on_the_map(grown))) == crosses, grown
+        ring = ring if crosses else grown
+        verdicts.add(crosses)
+    assert verdicts == {True, False}
