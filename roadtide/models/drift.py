@@ -3,26 +3,33 @@
 Each sensor's day is expressed as an *index*: the logarithm of its level over its own usual level.
 Weather, holidays and road works move the indices of nearby sensors together. What is left after
 taking away the peers' index should be flat, so a steady slope in it is drift.
+
+The slope is a median over pairs of days (Theil, 1950), weighted by their hours. Span and scatter are
+medians too, so neither a bad spell nor a day dated years ago by a reset clock can tilt the result.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadtide.functions import times
 from roadtide.functions.levels import congestion_class
+from roadtide.operators.columns import with_computed
 from roadtide.operators.joins import Dimension
 from roadtide.operators.placement import placements
 from roadtide.operators.readings import sensor_hours
 from roadtide.session import checkpoint
 
-MIN_HOURS_PER_DAY = 8
 # A day counts as at most this far off, so that a stuck or dead spell can't pose as a trend.
 INDEX_LIMIT = 1.0
 # How many peers of a zone or district weigh as much as the wider area around it.
 WIDER_AREA_WEIGHT = 3
 
+# The standard deviation of normally distributed values, in median absolute deviations.
+_NORMAL_SPREAD = 1.4826
+_SENSOR = ["iu_ac", "c_qu"]
+
 
 def assess_drift(
     readings: DataFrame,
@@ -31,86 +38,112 @@ def assess_drift(
     min_factor: float = 1.5,
     min_score: float = 5.0,
 ) -> DataFrame:
-    """One row per sensor and zone with at least ``min_days`` of data.
+    """One row per sensor and zone that it is placed in, with a ``status``.
 
-    ``drift_factor`` is how much the sensor has risen against its peers from its first day to its
-    last, and ``score`` is that trend in standard errors. It is ``drifting`` if both are large, up
-    or down. ``zone_k`` and ``zone_risk`` describe the zone on the sensor's last day;
-    ``corrected_k`` and ``corrected_risk`` are what they would be without this sensor's trend.
+    ``drift_factor`` is how much the sensor has risen against its peers over the span of its days, and
+    ``score`` is that trend in standard errors; both need three days. It is ``drifting`` if both are
+    large, up or down, else ``steady``, and with under ``min_days`` days it has ``too_little_data``.
+    ``zone_k`` and ``zone_risk`` describe the zone on the sensor's last day; ``corrected_k`` and
+    ``corrected_risk`` are what they would be without this sensor's trend.
     """
-    trends = (
-        _with_peer_index(_sensor_days(readings, zones))
-        .withColumn("residual", F.col("index") - F.col("peer_index"))
-        .groupBy("iu_ac", "c_qu")
+    placed = placements(readings, zones, ["c_qu", "c_ar"])
+    histories = (
+        _with_peer_index(_sensor_days(readings, placed))
+        .groupBy(*_SENSOR)
         .agg(
-            F.count("*").cast("int").alias("n_days"),
-            F.expr("exp(regr_slope(residual, day) * (max(day) - min(day))) AS drift_factor"),
-            F.expr("regr_slope(residual, day) AS slope"),
-            F.expr("var_pop(residual) AS residual_variance"),
-            F.expr("var_pop(day) AS day_variance"),
+            F.expr("sort_array(collect_list(struct(day, index - peer_index AS residual, n_hours))) AS days"),
             F.expr("max_by(zone_total / zone_n, day) AS zone_k"),
             F.expr("max_by(total / zone_n, day) AS own_part"),
         )
-        .where(F.col("n_days") >= max(min_days, 3))
     )
-    slope_error = "sqrt(greatest(residual_variance / day_variance - slope * slope, 1e-12) / (n_days - 2))"
-    is_large = F.greatest("drift_factor", 1 / F.col("drift_factor")) >= min_factor
-    return trends.withColumns(
-        {
-            "score": F.expr(f"slope / {slope_error}"),
-            "corrected_k": F.expr("zone_k - own_part * (1 - 1 / drift_factor)"),
-        }
-    ).select(
-        "iu_ac",
-        "c_qu",
-        "n_days",
-        "drift_factor",
-        "score",
-        (is_large & (F.abs("score") >= min_score)).alias("drifting"),
-        "zone_k",
-        "corrected_k",
-        congestion_class("zone_k", None).alias("zone_risk"),
-        congestion_class("corrected_k", None).alias("corrected_risk"),
+    is_large = (F.greatest("drift_factor", 1 / F.col("drift_factor")) >= min_factor) & (F.abs("score") >= min_score)
+    is_brief = F.col("n_days") < max(min_days, 3)
+    status = F.when(is_brief, "too_little_data").when(is_large, "drifting").otherwise("steady")
+    return (
+        placed.rows.join(_with_trend(histories), _SENSOR, "left")
+        .fillna(0, ["n_days"])
+        .withColumns({"status": status, "corrected_k": F.expr("zone_k - own_part * (1 - 1 / drift_factor)")})
+        .select(
+            *_SENSOR,
+            "n_days",
+            "status",
+            "drift_factor",
+            "score",
+            F.expr("status = 'drifting' AS drifting"),
+            "zone_k",
+            "corrected_k",
+            *(
+                F.when(F.col(f"{name}_k").isNotNull(), congestion_class(f"{name}_k", None)).alias(f"{name}_risk")
+                for name in ("zone", "corrected")
+            ),
+        )
+    )
+
+
+def _with_trend(histories: DataFrame) -> DataFrame:
+    """Add ``n_days``, ``drift_factor`` and ``score``. A day is paired with three later ones, not with all."""
+    pairs = """flatten(transform(transform(array(1 / 3, 1 / 2, 2 / 3), part -> int(ceil(part * size(days)))),
+        lag -> zip_with(slice(days, 1, size(days) - lag), slice(days, lag + 1, size(days)), (a, b) ->
+            struct((b.residual - a.residual) / (b.day - a.day) AS slope, least(a.n_hours, b.n_hours) AS n_hours))))"""
+    flattened = "item.residual - slope * (item.day - middle)"
+    rows = with_computed(histories, slope=_median(pairs, "item.slope"), middle=_median("days", "item.day"))
+    rows = with_computed(rows, span=4 * _median("days", "abs(item.day - middle)"), level=_median("days", flattened))
+    rows = with_computed(rows, scatter=_NORMAL_SPREAD * _median("days", f"abs({flattened} - level)"))
+    rise = f"IF(size(days) < 3, NULL, least(greatest(slope * span, {-4 * INDEX_LIMIT}), {4 * INDEX_LIMIT}))"
+    return rows.selectExpr(
+        *histories.columns,
+        "size(days) AS n_days",
+        f"exp({rise}) AS drift_factor",
+        f"{rise} * sqrt((size(days) - 2) / 12) / greatest(scatter, 1e-6) AS score",
     )
 
 
-def _sensor_days(readings: DataFrame, zones: DataFrame) -> DataFrame:
-    """Each placed sensor's ``index`` per day, and its ``n`` and ``total`` in each of its zones."""
-    index = f"least(greatest(ln((sum(k) + 1) / (sum(usual) + 1)), -{INDEX_LIMIT}), {INDEX_LIMIT})"
+def _median(items: str, value: str) -> Column:
+    """The median of some ``value`` of each ``item`` of an array, weighted by its hours."""
+    repeated = f"sort_array(flatten(transform({items}, item -> array_repeat({value}, item.n_hours))))"
+    middle = "(get(sorted, int((size(sorted) - 1) / 2)) + get(sorted, int(size(sorted) / 2))) / 2"
+    return F.expr(f"transform(array({repeated}), sorted -> {middle})[0]")
+
+
+def _sensor_days(readings: DataFrame, sensors: Dimension) -> DataFrame:
+    """Each placed sensor's ``index`` per day, and its ``n`` and ``total`` in each of its zones.
+
+    In the index, a negative hour counts as one without traffic.
+    """
+    index = f"least(greatest(ln((sum(level) + 1) / (sum(usual) + 1)), -{INDEX_LIMIT}), {INDEX_LIMIT})"
     days = (
         sensor_hours(readings)
-        .where("k >= 0")
-        .withColumn("hour_of_day", times.hour_of_day())
+        .where("n > 0")
+        .withColumns({"hour_of_day": times.hour_of_day(), "level": F.greatest("k", F.lit(0.0))})
         .repartition("iu_ac")
-        .withColumn("usual", F.avg("k").over(Window.partitionBy("iu_ac", "hour_of_day")))
+        .withColumn("usual", F.avg("level").over(Window.partitionBy("iu_ac", "hour_of_day")))
         .groupBy("iu_ac", F.unix_date(times.date_of_hour()).alias("day"))
         .agg(
             F.expr(index).alias("index"),
-            F.count("*").alias("n_hours"),
+            F.count("*").cast("int").alias("n_hours"),
             F.sum("n").alias("n"),
             F.expr("sum(k * n) AS total"),
         )
-        .where(F.col("n_hours") >= MIN_HOURS_PER_DAY)
     )
-    placed = days.join(placements(readings, zones, ["c_qu", "c_ar"]).rows, "iu_ac")
+    placed = days.join(sensors.hinted(), "iu_ac")
     return checkpoint(
-        placed.selectExpr("iu_ac", "c_qu", "c_ar", "day", "index", "n * weight AS n", "total * weight AS total")
+        placed.selectExpr(*_SENSOR, "c_ar", "day", "index", "n_hours", "n * weight AS n", "total * weight AS total")
     )
 
 
 def _with_peer_index(days: DataFrame) -> DataFrame:
-    """Add the mean index of the zone's other sensors, filled up from the district and the territory."""
+    """Add the mean index of the zone's other sensors, by their hours, filled up from the wider areas."""
     rows = days.withColumn("peer_index", F.lit(0.0))
     for area, prior in (([], 1e-9), (["c_ar"], WIDER_AREA_WEIGHT), (["c_qu"], WIDER_AREA_WEIGHT)):
         sums = days.groupBy("day", *area).agg(
             F.struct(
-                F.sum("index").alias("index"),
-                F.count("*").alias("sensors"),
+                F.expr("sum(index * n_hours / 24) AS index"),
+                F.expr("sum(n_hours / 24) AS sensors"),
                 F.sum("n").alias("n"),
                 F.sum("total").alias("total"),
             ).alias("area")
         )
-        others = f"(area.index - index + {prior} * peer_index) / (area.sensors - 1 + {prior})"
+        others = f"(area.index - index * n_hours / 24 + {prior} * peer_index) / (area.sensors - n_hours / 24 + {prior})"
         rows = Dimension(sums).join_to(rows.drop("area"), ["day", *area], "left", history=days)
         rows = rows.withColumn("peer_index", F.expr(f"coalesce({others}, peer_index)"))
     return rows.withColumns({"zone_n": F.col("area.n"), "zone_total": F.col("area.total")})

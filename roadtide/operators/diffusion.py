@@ -1,31 +1,31 @@
 """Spreading known zone levels over the graph of neighbours, until each unknown level is the mean
 of those around it.
 
-Averaging step by step would take one Spark pass per step, and thousands of steps. Instead the map
-is cut into tiles of bounded size, and a task settles one tile of one day outright while all levels
-outside it stand still. Passes alternate between shifted tilings, so that no seam stays a seam
-(the Schwarz alternating method).
+Averaging step by step would take one Spark pass per step, and thousands of steps. But observed zones
+divide each day's map into *voids* that don't influence each other. Voids are dealt into tiles of bounded
+size, and a task settles one tile outright while all levels outside it stand still. A void within one
+tile is then done. Larger ones go on through shifted tilings, so that no seam stays a seam (the Schwarz
+alternating method), and each pass carries only the voids that still moved in the one before.
 """
 
 import itertools
-import math
 from collections.abc import Callable
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadtide.operators.components import with_component
 from roadtide.operators.joins import Dimension
 from roadtide.operators.ordering import number_rows
-from roadtide.session import checkpoint, checkpoint_with, over_all_cores, without_estimates
+from roadtide.session import checkpoint, checkpoint_with, over_all_cores, parallelism, without_estimates
 
 ZONES_PER_TILE = 50_000
 TOLERANCE = 0.005
 
-_CELL = ["reading_date", "c_qu"]
-_TILE = ["reading_date", "strip", "tile"]
-_SETTLED = "reading_date date, c_qu string, hops int, k double"
+_SHIFTS = (0, 1 / 3, 2 / 3)
 
 
 def diffuse(
@@ -36,65 +36,85 @@ def diffuse(
     ``cells`` has one row per ``reading_date`` and ``c_qu``, with ``observed_k`` or null.
     ``neighbours`` are weighted pairs of zones, and ``anchors`` puts each zone at a place ``x, y``.
     """
-    tilings = _tilings(neighbours, anchors, zones_per_tile)
-    state = checkpoint(
-        cells.selectExpr("*", "IF(observed_k IS NULL, NULL, 0) AS hops", "observed_k AS k")
-    )
-    moving = F.lit(True)
-    for tiled in itertools.cycle(tilings):
-        others = state.where(moving).selectExpr(
-            "reading_date", "c_qu AS neighbour", "hops AS neighbour_hops", "k AS neighbour_k"
-        )
+    numbered = checkpoint(cells.withColumn("cell", F.monotonically_increasing_id()))
+    state = _with_tiles(_empty_cells(numbered, neighbours), anchors, zones_per_tile)
+    state, settled = state.selectExpr("*", "int(NULL) AS hops", "double(NULL) AS k"), []
+    for tiling in itertools.cycle(range(len(_SHIFTS))):
+        outside = state.where("is_cut").selectExpr("cell AS other", "hops AS other_hops", "k AS other_k")
         changes = (
-            state.where(moving & F.col("observed_k").isNull())
-            .join(tiled, "c_qu")
-            .join(others, ["reading_date", "neighbour"])
-            .transform(over_all_cores, *_TILE)
-            .groupBy(*_TILE)
-            .applyInPandas(_settle_tile, _SETTLED)
-            .select(*_CELL, F.struct("hops", "k").alias("new"))
+            state.selectExpr("cell", "void", "hops", "k", f"tiles[{tiling}] AS tile", "inline(around)")
+            .join(outside, "other", "left")
+            .withColumn("other_hops", F.expr("IF(border_k IS NULL, other_hops, 0)"))
+            .withColumn("other_k", F.coalesce("border_k", "other_k"))
+            .transform(over_all_cores, "tile")
+            .groupBy("tile")
+            .applyInPandas(_settle_tile, "cell bigint, hops int, k double")
+            .select("cell", F.struct("hops", "k").alias("new"))
         )
         state, figures = checkpoint_with(
-            state.join(changes, _CELL, "left"),
-            days=F.collect_set(F.when(F.col("new").isNotNull(), F.unix_date("reading_date"))),
+            state.join(changes, "cell", "left")
+            .withColumns({name: F.coalesce(f"new.{name}", name) for name in ("hops", "k")})
+            .withColumn("moved", F.expr("is_cut AND new IS NOT NULL"))
+            .drop("new"),
+            moved=F.count_if("moved"),
         )
-        state = without_estimates(state).selectExpr(
-            *cells.columns, "coalesce(new.hops, hops) AS hops", "coalesce(new.k, k) AS k"
-        )
-        if len(tilings) == 1 or not figures["days"]:
-            return state
-        moving = F.unix_date("reading_date").isin(figures["days"])
-
-
-def _tilings(neighbours: DataFrame, anchors: DataFrame, zones_per_tile: int) -> list[DataFrame]:
-    """The neighbour pairs with their zone's ``strip`` and ``tile``, in one or three tilings."""
-    neighbours = checkpoint(neighbours)
-    bordering = neighbours.select("c_qu").distinct()
-    n_zones = bordering.count()
-    if n_zones <= zones_per_tile:
-        return [neighbours.selectExpr("*", "0 AS strip", "0 AS tile")]
-    tiles_per_side = math.sqrt(n_zones / zones_per_tile)
-    northwards = number_rows(anchors.join(bordering, "c_qu"), "place", ["y", "c_qu"])
-    tilings = []
-    for shift in (0, 1 / 3, 2 / 3):
+        if not figures["moved"]:
+            break
+        moving = Dimension(state.where("moved").select("void").distinct())
+        settled.append(checkpoint(moving.join_to(state, ["void"], "anti").select("cell", "hops", "k")))
+        state = without_estimates(moving.join_to(state, ["void"], "semi"))
+
+    estimates = reduce(DataFrame.union, settled, state.select("cell", "hops", "k"))
+    return numbered.join(estimates, "cell", "left").selectExpr(
+        *cells.columns, "IF(observed_k IS NULL, hops, 0) AS hops", "coalesce(observed_k, k) AS k"
+    )
+
+
+def _empty_cells(cells: DataFrame, neighbours: DataFrame) -> DataFrame:
+    """The unobserved cells that have neighbours, each with its ``void`` and the cells ``around`` it."""
+    others = cells.selectExpr("reading_date", "c_qu AS neighbour", "cell AS other", "observed_k AS border_k")
+    empty = checkpoint(
+        cells.where("observed_k IS NULL")
+        .join(neighbours, "c_qu")
+        .join(others, ["reading_date", "neighbour"])
+        .groupBy("cell", "c_qu")
+        .agg(F.collect_list(F.struct("other", "weight", "border_k")).alias("around"))
+    )
+    links = empty.selectExpr("cell AS a", "inline(around)").where("border_k IS NULL").withColumnRenamed("other", "b")
+    return with_component(empty.withColumn("void", F.col("cell")), "void", links)
+
+
+def _with_tiles(cells: DataFrame, anchors: DataFrame, zones_per_tile: int) -> DataFrame:
+    """Add each cell's ``tiles`` in all tilings. A void that exceeds a tile ``is_cut``; smaller ones share tiles."""
+    sizes = Dimension(cells.groupBy("void").agg(F.count("*").alias("size")), largest=F.max("size"), total=F.sum("size"))
+    cells = sizes.join_to(cells, ["void"]).withColumn("is_cut", F.col("size") > zones_per_tile)
+    shared_tiles = max(parallelism(cells.sparkSession), (sizes.figures["total"] or 0) // zones_per_tile)
+    shared = F.array_repeat(F.pmod(F.xxhash64("void"), F.lit(shared_tiles)), len(_SHIFTS))
+    whole = cells.where("NOT is_cut").withColumn("tiles", shared)
+    if (sizes.figures["largest"] or 0) <= zones_per_tile:
+        return whole
+
+    cut = number_rows(cells.where("is_cut").join(anchors, "c_qu"), "northwards", ["y", "c_qu"], within=["void"])
+    cut = cut.withColumn("tiles", F.array().cast("array<bigint>"))
+    tiles_per_side = F.sqrt(F.col("size") / zones_per_tile)
+    for shift in _SHIFTS:
         # Cuts go by shares, not counts: in a narrow outer strip, counts would undo the shift.
-        strips = northwards.withColumn("strip", F.floor(F.col("place") / n_zones * tiles_per_side + shift))
-        eastwards = number_rows(strips, "place", ["x", "c_qu"], within=["strip"])
-        sized = Dimension(strips.groupBy("strip").count()).join_to(eastwards, ["strip"])
-        tile = F.floor(F.col("place") / F.col("count") * tiles_per_side + shift)
-        tiles = sized.select("c_qu", "strip", tile.alias("tile"))
-        tilings.append(checkpoint(neighbours.join(tiles, "c_qu")))
-    return tilings
+        strips = cut.withColumn("strip", F.floor(F.col("northwards") / F.col("size") * tiles_per_side + shift))
+        eastwards = number_rows(strips, "place", ["x", "c_qu"], within=["void", "strip"])
+        sized = Dimension(strips.groupBy("void", "strip").count()).join_to(eastwards, ["void", "strip"])
+        tile = F.xxhash64("void", "strip", F.floor(F.col("place") / F.col("count") * tiles_per_side + shift))
+        cut = without_estimates(sized.withColumn("tiles", F.array_append("tiles", tile)).select(*cut.columns))
+    return whole.union(cut.select(*whole.columns))
 
 
 def _settle_tile(pairs: pd.DataFrame) -> pd.DataFrame:
     """New hops and levels of one tile's unobserved zones, or no rows if it is settled already."""
-    zone, codes = pd.factorize(pairs["c_qu"])
-    other = codes.get_indexer(pairs["neighbour"])
+    zone, codes = pd.factorize(pairs["cell"])
+    other = codes.get_indexer(pairs["other"])
     in_tile = other >= 0
     first_row = np.unique(zone, return_index=True)[1]
     old_hops = pairs["hops"].to_numpy(float, na_value=np.inf)[first_row]
-    outer_hops = pairs["neighbour_hops"].to_numpy(float, na_value=np.inf)
+    outer_hops = pairs["other_hops"].to_numpy(float, na_value=np.inf)
 
     hops = old_hops.copy()
     while ((via := np.where(in_tile, hops[other], outer_hops) + 1) < hops[zone]).any():
@@ -104,7 +124,7 @@ def _settle_tile(pairs: pd.DataFrame) -> pd.DataFrame:
     k = pairs["k"].to_numpy(float)[first_row]
 
     if fixed.any():
-        known = pairs["neighbour_k"].to_numpy(float)[fixed]
+        known = pairs["other_k"].to_numpy(float)[fixed]
         weight = pairs["weight"].to_numpy(float)
         degree = np.bincount(zone, weight * (free | fixed))
         pull = np.bincount(zone[fixed], weight[fixed] * known, len(codes))
@@ -113,14 +133,15 @@ def _settle_tile(pairs: pd.DataFrame) -> pd.DataFrame:
         def laplacian(levels: np.ndarray) -> np.ndarray:
             return degree * levels - np.bincount(targets, weights * levels[sources], len(codes))
 
-        k = np.nan_to_num(k, nan=known.mean())
+        by_void = pairs[fixed].groupby("void")["other_k"].agg(["min", "mean", "max"])
+        lowest, typical, highest = by_void.reindex(pairs["void"].iloc[first_row], fill_value=0).to_numpy().T
+        k = np.where(np.isnan(k), typical, k)
         tolerance = max(TOLERANCE, 1e-14 * np.abs(known).max())
         if (hops < old_hops).any() or (np.abs(pull - laplacian(k)) > tolerance * degree).any():
-            k = np.clip(_conjugate_gradients(laplacian, pull, k), known.min(), known.max())
+            k = np.clip(_conjugate_gradients(laplacian, pull, k), lowest, highest)
             changed = np.isfinite(hops)
 
-    settled = {"c_qu": codes[changed], "hops": hops[changed].astype("int32"), "k": k[changed]}
-    return pd.DataFrame(settled).assign(reading_date=pairs["reading_date"].iloc[0])
+    return pd.DataFrame({"cell": codes[changed], "hops": hops[changed].astype("int32"), "k": k[changed]})
 
 
 def _conjugate_gradients(

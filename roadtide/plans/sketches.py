@@ -7,15 +7,13 @@ from pyspark.sql import functions as F
 
 from roadtide.functions import times
 from roadtide.operators.joins import is_frequent
-from roadtide.operators.placement import MAX_FAN_OUT, area_totals, placements
+from roadtide.operators.placement import area_totals, placements
 from roadtide.operators.quantiles import exact_quantiles
 from roadtide.operators.readings import hourly_measures
 from roadtide.periods import DateLike, to_date
 from roadtide.sources.stored import overwrite_partitions
 
 PERCENTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-# Ranks are off by at most 1 / PERCENTILE_ACCURACY of a group's size.
-PERCENTILE_ACCURACY = 1000
 # A theta sketch keeps the 2^14 least hashes: at most 128 KiB, with a standard error of 0.8%.
 SKETCH_BITS = 14
 
@@ -23,25 +21,16 @@ DAILY_SKETCHES = "n bigint, sensors binary, reading_date date"
 
 
 def district_percentiles(readings: DataFrame, zones: DataFrame) -> DataFrame:
-    """The approximate median, 90th and 99th percentile of the measure per district and day.
+    """The median, 90th and 99th percentile of the measure per district and day.
 
-    Spark's sketch takes no weights, so a reading is fed to it once per placement. If some sensor has
-    too many positions for that, the percentiles are worked out exactly from weighted counts.
+    A reading counts once per placement, and Spark's percentile sketch takes no weights. A weighted
+    histogram does, and gives exact values besides.
     """
-    placed = placements(readings, zones, ["c_ar"])
     measures = hourly_measures(readings).withColumn("reading_date", times.date_of_hour())
+    tallies = area_totals(measures, placements(readings, zones, ["c_ar"]), "reading_date", "measure")
     keys = ["c_ar", "reading_date"]
-    if max(placed.figures["most_areas"], placed.figures["top_weight"]) > MAX_FAN_OUT:
-        exact = exact_quantiles(area_totals(measures, placed, "reading_date", "measure"), keys, PERCENTILES)
-        return exact.selectExpr(*keys, "n", *(f"double({name}.low) AS {name}" for name in PERCENTILES))
-    sketched = F.percentile_approx(F.col("measure").cast("double"), list(PERCENTILES.values()), PERCENTILE_ACCURACY)
-    return (
-        placed.join_to(measures, ["iu_ac"], history=readings)
-        .withColumn("placement_no", F.explode(F.expr("sequence(1, weight)")))
-        .groupBy(*keys)
-        .agg(F.count("*").alias("n"), sketched.alias("found"))
-        .selectExpr(*keys, "n", *(f"found[{place}] AS {name}" for place, name in enumerate(PERCENTILES)))
-    )
+    found = exact_quantiles(tallies, keys, PERCENTILES)
+    return found.selectExpr(*keys, "n", *(f"double({name}.low) AS {name}" for name in PERCENTILES))
 
 
 def store_daily_sketches(readings: DataFrame, path: str) -> None:

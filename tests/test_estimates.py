@@ -195,7 +195,7 @@ def test_held_out_measures_affect_no_estimate(spark, odd_tables):
     assert_same_rows(*(imputation.impute(rows, ["2024-01-10"]).drop("k") for rows in (readings, changed)))
 
 
-def test_drift_is_told_from_common_trends_and_single_bad_days(spark):
+def test_drift_is_told_from_common_trends_bad_days_and_reset_clocks(spark):
     chance = random.Random(10)
     habits = {
         "rises": lambda day: 1 + day / 15,
@@ -204,6 +204,7 @@ def test_drift_is_told_from_common_trends_and_single_bad_days(spark):
         **{f"steady {number}": lambda day: 1 for number in range(9)},
     }
     readings = [reading("rises", "junk", 1), reading(None, 0, 1), reading("brief", 0, 1), reading("rises", 3, -99)]
+    readings += [reading("mute", 0, None), *(reading("rises", f"2000-01-01T0{hour}:00:00Z", 70) for hour in range(8))]
     for number, (sensor, habit) in enumerate(habits.items()):
         for hour in range(21 * 24):
             everywhere = (1 + hour / 400) * (8 + 5 * math.sin(hour * math.pi / 12))
@@ -212,7 +213,8 @@ def test_drift_is_told_from_common_trends_and_single_bad_days(spark):
     zones = [zone(str(x), x, box(x, 0), [None, "1", "1"][x]) for x in range(3)]
     found = drift.assess_drift(frame(spark, "readings", readings), frame(spark, "zones", zones)).collect()
 
-    assert sorted(row.iu_ac for row in found) == sorted(habits)
+    assert sorted(row.iu_ac for row in found) == sorted([*habits, "brief", "mute"])
+    assert {row.iu_ac: row.n_days for row in found if row.status == "too_little_data"} == {"brief": 1, "mute": 0}
     rises, sinks = sorted(row for row in found if row.drifting)
     assert (rises.iu_ac, sinks.iu_ac) == ("rises", "sinks")
     assert rises.drift_factor == pytest.approx(2.3, rel=0.25) and rises.corrected_k < rises.zone_k
