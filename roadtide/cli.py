@@ -3,25 +3,32 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 import logging
 from collections.abc import Callable, Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadtide.periods import TimeRange, to_date, to_instant
-from roadtide.plans import daily, maps
+from roadtide.periods import TimeRange, date_range, to_date, to_instant
+from roadtide.plans import compaction, daily, maps
 from roadtide.queries.catalogue import all_queries
 from roadtide.session import build_session
 from roadtide.sources import portal
 from roadtide.sources.tables import read_table
+from roadtide.sources.transport import Transport, get_over_http
 from roadtide.sources.warehouse import Warehouse
 
 Arguments = argparse.Namespace
 
+_OPTION_FORMS = {bool: {"action": "store_true"}, int: {"type": int}, float: {"type": float}, tuple: {"nargs": "+"}}
 
-def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+
+def main(
+    argv: Sequence[str] | None = None, spark: SparkSession | None = None, transport: Transport = get_over_http
+) -> None:
     """Run one command. The arguments are checked before a session is started."""
-    arguments = _parser().parse_args(argv)
+    arguments = _parser().parse_args(argv, Arguments(transport=transport))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("roadtide").setLevel(logging.INFO)
     arguments.run(spark or build_session(), arguments)
@@ -29,8 +36,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 def _lookup(spark: SparkSession, args: Arguments) -> None:
     """Publish the zone table and the lookup of the sensors seen in the last 24 hours."""
-    readings = _source(spark, args)(TimeRange.trailing_day(args.as_of))
-    daily.publish_lookup(readings, _zones(spark, args), Warehouse(spark, args.root))
+    daily.publish_lookup(_trailing_day(spark, args), _zones(spark, args), Warehouse(spark, args.root))
 
 
 def _daily_run(spark: SparkSession, args: Arguments) -> None:
@@ -39,7 +45,7 @@ def _daily_run(spark: SparkSession, args: Arguments) -> None:
 
 
 def _ingest(spark: SparkSession, args: Arguments) -> None:
-    """Only land one run date's readings as raw CSV."""
+    """Only land one run date, unchanged."""
     daily.land_raw(_source(spark, args), Warehouse(spark, args.root), [args.date])
 
 
@@ -53,16 +59,27 @@ def _catch_up(spark: SparkSession, args: Arguments) -> None:
     daily.catch_up(_source(spark, args), Warehouse(spark, args.root), args.first, args.last)
 
 
+def _load(spark: SparkSession, args: Arguments) -> None:
+    """Land, store and export a range of run dates of downloads, with a lookup made from them."""
+    days = date_range(args.first, args.last)
+    daily.load_downloads(_source(spark, args), Warehouse(spark, args.root), days, _zones(spark, args))
+
+
+def _compact(spark: SparkSession, args: Arguments) -> None:
+    """Merge the small files of a table of readings."""
+    compaction.compact(spark, args.table, args.rows_per_file)
+
+
 def _maps(spark: SparkSession, args: Arguments) -> None:
     """Write the congestion maps of the last 24 hours, and their labels, as GeoJSON."""
-    readings, zones = _source(spark, args)(TimeRange.trailing_day(args.as_of)), _zones(spark, args)
+    readings, zones = _trailing_day(spark, args), _zones(spark, args)
     maps.publish_hourly_layers(readings, zones, args.as_of, f"{args.root}/maps", args.title_prefix)
     maps.publish_labels(readings, zones, f"{args.root}/labels")
 
 
 def _query(spark: SparkSession, args: Arguments) -> None:
     """Show the start of a ready-made query's result, or store all of it as Parquet."""
-    result = all_queries()[args.name](spark, args.tables)
+    result = args.query(spark, args.tables, **{name: getattr(args, name) for name in _settings(args.query)})
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -72,18 +89,40 @@ def _query(spark: SparkSession, args: Arguments) -> None:
 def _source(spark: SparkSession, args: Arguments) -> daily.Source:
     if args.tables:
         return daily.table_source(read_table(spark, args.tables, "readings"))
-    return portal.portal_source(_feeds(spark, args, "readings_url"), portal.http_fetcher())
+    if args.archive:
+        return portal.DownloadSource.of_archive(read_table(spark, args.archive, "reading_exports"))
+    return portal.DownloadSource.of_portals(*_portals(spark, args, "reading"))
+
+
+def _trailing_day(spark: SparkSession, args: Arguments) -> DataFrame:
+    period = TimeRange.trailing_day(args.as_of)
+    if args.tables:
+        return daily.table_source(read_table(spark, args.tables, "readings"))(period)
+    feeds, fetch = _portals(spark, args, "reading")
+    return portal.fetch_period(feeds, period, fetch)
 
 
 def _zones(spark: SparkSession, args: Arguments) -> DataFrame:
     if args.tables:
         return read_table(spark, args.tables, "zones")
-    return portal.fetch_zones(_feeds(spark, args, "zones_url"), portal.http_fetcher())
+    return portal.fetch_zones(*_portals(spark, args, "zone"))
+
+
+def _portals(spark: SparkSession, args: Arguments, kind: str) -> tuple[DataFrame, portal.Fetcher]:
+    """The feeds that offer readings or zones, and the way to ask them."""
+    if args.archive:
+        downloads = read_table(spark, args.archive, f"{kind}_exports")
+        return downloads.select("feed_id").distinct(), portal.archive_fetcher(downloads)
+    feeds = spark.read.csv(args.feeds, header=True).selectExpr("bigint(feed_id) AS feed_id", f"{kind}s_url AS url")
+    for_readings = {"sort": args.sort, "facet": args.facet, "limit": args.limit}
+    wishes = for_readings if kind == "reading" else {"facet": args.zone_facet}
+    parameters = {name: value for name, value in wishes.items() if value is not None}
+    return feeds.where("url IS NOT NULL"), portal.http_fetcher(parameters, args.transport)
 
 
-def _feeds(spark: SparkSession, args: Arguments, url_column: str) -> DataFrame:
-    feeds = spark.read.csv(args.feeds, header=True).where(f"{url_column} IS NOT NULL")
-    return feeds.selectExpr("bigint(feed_id) AS feed_id", f"{url_column} AS url")
+def _settings(query: Callable[..., DataFrame]) -> dict[str, object]:
+    """What a query takes besides the session and the tables, with the defaults."""
+    return {setting.name: setting.default for setting in list(inspect.signature(query).parameters.values())[2:]}
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -95,12 +134,20 @@ def _parser() -> argparse.ArgumentParser:
         options.set_defaults(run=run)
         return options
 
-    def job(name: str, run: Callable[[SparkSession, Arguments], None]) -> argparse.ArgumentParser:
+    def job(name: str, run: Callable[[SparkSession, Arguments], None], tables: bool = True) -> argparse.ArgumentParser:
         options = command(name, run)
         options.add_argument("--root", required=True, help="the storage root to write under")
         source = options.add_mutually_exclusive_group(required=True)
-        source.add_argument("--tables", help="a folder of input tables")
+        options.set_defaults(tables=None)
+        if tables:
+            source.add_argument("--tables", help="a folder with the tables readings and zones")
+        source.add_argument("--archive", help="a folder with the tables reading_exports and zone_exports")
         source.add_argument("--feeds", help="a CSV file of feed_id, readings_url and zones_url")
+        sent = options.add_argument_group("sent to the portals of --feeds")
+        sent.add_argument("--sort", help="the order of readings, such as --sort=-t_1h")
+        sent.add_argument("--facet", action="append", help="a facet of the readings; may be repeated")
+        sent.add_argument("--zone-facet", action="append", help="a facet of the zones; may be repeated")
+        sent.add_argument("--limit", type=int, help="the most readings per request; by default there is no limit")
         return options
 
     daily_run, map_job = job("daily-run", _daily_run), job("maps", _maps)
@@ -109,13 +156,22 @@ def _parser() -> argparse.ArgumentParser:
     for options in (daily_run, job("ingest", _ingest)):
         options.add_argument("--date", required=True, type=to_date, help="the ISO run date")
     for options in (map_job, job("lookup", _lookup)):
-        options.add_argument("--as-of", required=True, type=to_instant, help="an ISO timestamp")
-    for options in (job("backfill", _backfill), job("catch-up", _catch_up)):
+        options.add_argument("--as-of", default=datetime.now(UTC), type=to_instant, help="an ISO time; by default now")
+    for options in (job("backfill", _backfill), job("catch-up", _catch_up), job("load", _load, tables=False)):
         options.add_argument("--first", required=True, type=to_date, help="the first run date")
         options.add_argument("--last", required=True, type=to_date, help="the last run date")
 
-    query = command("query", _query)
-    query.add_argument("name", choices=all_queries(), metavar="name", help="one of: %(choices)s")
-    query.add_argument("--tables", required=True, help="a folder of input tables")
-    query.add_argument("--output", help="a new folder for the result")
+    compact = command("compact", _compact)
+    compact.add_argument("--table", required=True, help="a table partitioned by year, month and day")
+    compact.add_argument("--rows-per-file", type=int, default=compaction.ROWS_PER_FILE)
+
+    queries = command("query", _query).add_subparsers(required=True, metavar="name")
+    for name, query in all_queries().items():
+        options = queries.add_parser(name, help=query.__doc__.splitlines()[0].replace("%", "%%"))
+        options.set_defaults(query=query)
+        options.add_argument("--tables", required=True, help="a folder of input tables")
+        options.add_argument("--output", help="a new folder for the result")
+        for setting, default in _settings(query).items():
+            flag, form = f"--{setting.replace('_', '-')}", _OPTION_FORMS.get(type(default), {})
+            options.add_argument(flag, default=default, help="default: %(default)s", **form)
     return parser

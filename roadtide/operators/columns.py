@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import re
+from collections.abc import Iterable, Sequence
+from itertools import chain, count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadtide.functions.text import quoted
 
+_NUMBERED = re.compile(r"~\d+\Z")
+
 
 def require_columns(rows: DataFrame, required: Sequence[str], what: str) -> DataFrame:
     """Return ``rows``, or fail naming the required columns that are absent."""
@@ -18,6 +22,25 @@ def require_columns(rows: DataFrame, required: Sequence[str], what: str) -> Data
     return rows
 
 
+def free_names(names: Iterable[str], taken: Iterable[str]) -> dict[str, str]:
+    """A column for each header name: the name itself, or with ``~2``, ``~3`` and so on where that isn't free.
+
+    Spark ignores case in column names, and the jobs' working columns start with an underscore.
+    """
+    used, columns = {name.lower() for name in taken}, {}
+    for name in sorted(set(names)):
+        plain = [] if name.startswith("_") or _NUMBERED.search(name) else [name]
+        choices = chain(plain, (f"{name}~{number}" for number in count(2)))
+        columns[name] = next(choice for choice in choices if choice.lower() not in used)
+        used.add(columns[name].lower())
+    return columns
+
+
+def header_name(column: str) -> str:
+    """The name from which :func:`free_names` made this column."""
+    return _NUMBERED.sub("", column)
+
+
 def blanks_to_null(rows: DataFrame, *names: str) -> DataFrame:
     """Select the named columns, or all of them, with empty text turned into null."""
     types = dict(rows.dtypes)

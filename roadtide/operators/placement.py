@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadtide.functions.levels import congestion_class, mean_level
+from roadtide.functions.text import quoted
 from roadtide.operators.columns import blanks_to_null
 from roadtide.operators.joins import Dimension
 from roadtide.operators.readings import hourly_measures
@@ -38,15 +39,17 @@ def placements(readings: DataFrame, zones: DataFrame, areas: Sequence[str] = ("c
     """Each sensor's areas, with the ``weight`` that says how often a reading counts in each.
 
     ``areas`` are columns of the zones; positions that lack the first of them are left out. The
-    figures ``most_areas`` and ``top_weight`` tell whether some sensor has very many positions.
+    figure ``most_areas`` is the largest number of areas that any sensor has.
     """
     positions = readings.where("iu_ac != ''").select(*POSITION_KEY).distinct()
     lookup = first_zones(positions, zones, areas).where(f"{areas[0]} IS NOT NULL")
-    return Dimension(
-        lookup.groupBy("iu_ac", *areas).agg(F.expr("count(*) AS weight")),
-        most_areas=F.expr("coalesce(get(approx_top_k(iu_ac, 1), 0).count, 0)"),
-        top_weight=F.expr("coalesce(max(weight), 0)"),
+    weights = lookup.groupBy("iu_ac", *areas).agg(F.expr("count(*) AS weight"))
+    placed = Dimension(
+        weights.selectExpr("*", "count(*) OVER (PARTITION BY iu_ac) AS n_areas"),
+        most_areas=F.expr("coalesce(max(n_areas), 0)"),
     )
+    placed.rows = placed.rows.drop("n_areas")
+    return placed
 
 
 def weighted_totals() -> list[Column]:
@@ -100,13 +103,28 @@ def add_zone(readings: DataFrame, lookup: DataFrame, on: Sequence[str] = ("iu_ac
     return Dimension(lookup.select(*on, "c_qu")).join_to(blanks_to_null(readings), on, "left")
 
 
-def described_sensors(lookup: DataFrame, zones: DataFrame) -> Dimension:
-    """The lookup with its zones' attributes, so that readings need one join and not two."""
-    attributes = Dimension(blanks_to_null(zones, *ZONE_COLUMNS))
-    sensors = blanks_to_null(lookup, "iu_ac", "c_qu").where("iu_ac IS NOT NULL")
-    return Dimension(attributes.join_to(sensors, ["c_qu"], "left"))
+class SensorZones:
+    """The lookup and the zones' attributes, each computed once and measured.
+
+    They stay two tables: an outline copied to each of its sensors would outgrow a broadcast much sooner.
+    """
+
+    def __init__(self, lookup: DataFrame, zones: DataFrame) -> None:
+        sensors = blanks_to_null(lookup, "iu_ac", "c_qu").where("iu_ac IS NOT NULL")
+        self._lookup = Dimension(sensors.withColumnRenamed("iu_ac", "_sensor"))
+        self._attributes = Dimension(blanks_to_null(zones, *ZONE_COLUMNS))
+        self.fits_broadcast = self._lookup.fits_broadcast and self._attributes.fits_broadcast
+
+    def add_to(self, readings: DataFrame, only: Column | None = None) -> DataFrame:
+        """Add the zone and its attributes from each of the sensor's lookup rows. No reading is lost.
+
+        Readings for which ``only`` doesn't hold pass through once, without a zone.
+        """
+        sensor = F.col("iu_ac") if only is None else F.when(only, F.col("iu_ac"))
+        zoned = self._lookup.join_to(readings.withColumn("_sensor", sensor), ["_sensor"], "left")
+        return self._attributes.join_to(zoned, ["c_qu"], "left").select(*map(quoted, readings.columns), *ZONE_COLUMNS)
 
 
 def enrich(readings: DataFrame, lookup: DataFrame, zones: DataFrame) -> DataFrame:
-    """Add the zone and its attributes from each of the sensor's lookup rows. No reading is lost."""
-    return described_sensors(lookup, zones).join_to(blanks_to_null(readings), ["iu_ac"], "left")
+    """The readings, with empty text as null, and their zones as in :meth:`SensorZones.add_to`."""
+    return SensorZones(lookup, zones).add_to(blanks_to_null(readings))

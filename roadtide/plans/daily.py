@@ -1,7 +1,8 @@
 """The daily load: land a day's readings raw, store them as Parquet, add zones and export them.
 
 The run of date D loads the readings of the day before D. Every step replaces just the run dates it
-is given, so any of them can be run again.
+is given, so any of them can be run again. A source is either a table of readings, whose rows are
+landed as CSV, or a :class:`~roadtide.sources.portal.DownloadSource`, whose responses are landed whole.
 """
 
 from __future__ import annotations
@@ -21,21 +22,23 @@ from roadtide.operators.placement import enrich, sensor_lookup
 from roadtide.operators.readings import READING_COLUMNS, in_time_range, timed
 from roadtide.operators.zoning import ZONE_COLUMNS, with_coordinates
 from roadtide.periods import DateLike, TimeRange, date_range, to_date
-from roadtide.session import checkpoint, is_small, over_all_cores
-from roadtide.sources import downloads
-from roadtide.sources.csv_files import read_csv, write_csv
-from roadtide.sources.portal import FEED_COLUMNS
-from roadtide.sources.stored import BatchId, overwrite_partitions
+from roadtide.plans import landing
+from roadtide.session import is_small, over_all_cores
+from roadtide.sources.csv_files import read_csv, write_csv, write_csv_by
+from roadtide.sources.downloads import good
+from roadtide.sources.portal import DownloadSource
+from roadtide.sources.stored import BatchId
 from roadtide.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-Source = Callable[[TimeRange], DataFrame]
+TableSource = Callable[[TimeRange], DataFrame]
+Source = TableSource | DownloadSource
 
 RETRY_DELAY_SECONDS = 10
 
 
-def table_source(readings: DataFrame) -> Source:
+def table_source(readings: DataFrame) -> TableSource:
     """A table of readings as a source, which is asked for one range of time after another."""
     return partial(in_time_range, require_columns(readings, READING_COLUMNS, "readings"))
 
@@ -56,7 +59,7 @@ def run_day(
     day = to_date(run_date)
     steps = (
         partial(land_raw, source, warehouse, [day]),
-        partial(store_landed, warehouse, [day]),
+        partial(_storing(source), warehouse, [day]),
         partial(export_enriched, warehouse, day, single_file),
     )
     for step in steps:
@@ -68,29 +71,55 @@ def run_day(
             step()
 
 
+def load_downloads(
+    source: DownloadSource, warehouse: Warehouse, run_dates: Sequence[DateLike], zones: DataFrame | None = None
+) -> None:
+    """Land, store and export many run dates of downloads, in one job per step.
+
+    With ``zones``, they and the lookup of the stored unbroken records are published before the
+    export. Without, the export uses those published earlier.
+    """
+    days = sorted(set(map(to_date, run_dates)))
+    land_raw(source, warehouse, days)
+    if days:
+        landing.store_records(warehouse, days)
+        if zones is not None:
+            publish_lookup(warehouse.read_clean(days).where("NOT broken"), zones, warehouse)
+        export_run_dates(warehouse, days)
+
+
 def land_raw(source: Source, warehouse: Warehouse, run_dates: Sequence[DateLike]) -> None:
     """Fetch the run dates' readings and land them unchanged. A failure keeps the earlier copy."""
     days = [to_date(run_date) for run_date in run_dates]
-    warehouse.write_raw(_fetch(source, days), days)
+    if isinstance(source, DownloadSource):
+        landing.fetch_and_land(source, warehouse, days)
+    else:
+        warehouse.write_raw(_fetch(source, days), days)
 
 
 def store_landed(warehouse: Warehouse, run_dates: Sequence[DateLike]) -> None:
     """Store the run dates' raw files as Parquet partitions, dropping no row."""
     days = [to_date(run_date) for run_date in run_dates]
     warehouse.write_clean(warehouse.read_raw(days), days)
+    warehouse.mark_stored(days)
 
 
 def export_enriched(warehouse: Warehouse, run_date: DateLike, single_file: bool = False) -> None:
     """Export a stored run date with the zones of the stored lookup. Fails if an input is missing."""
-    day = to_date(run_date)
+    export_run_dates(warehouse, [to_date(run_date)], single_file)
+
+
+def export_run_dates(warehouse: Warehouse, days: Sequence[date], single_file: bool = False) -> None:
+    """Export several stored run dates in one job. A failure leaves their earlier exports as they are."""
     lookup = require_columns(read_csv(warehouse.spark, warehouse.lookup), ["iu_ac", "c_qu"], "lookups")
     zones = require_columns(read_csv(warehouse.spark, warehouse.zones), ZONE_COLUMNS, "zones")
-    readings = warehouse.read_clean([day])
+    readings = warehouse.read_clean(days).withColumn("run_date", date_from_parts())
     if is_small(readings):
         # With an outline in every row, the export is a hundred times the size of these files.
         readings = over_all_cores(readings)
-    enriched = enrich(readings, lookup, zones).selectExpr("c_qu", "* EXCEPT (c_qu)")
-    write_csv(enriched, warehouse.export_folder(day), ",", single_file)
+    # Sorted while the rows are still narrow, or the writer would sort them with their outlines.
+    enriched = enrich(readings.sortWithinPartitions("run_date"), lookup, zones).selectExpr("c_qu", "* EXCEPT (c_qu)")
+    write_csv_by(enriched, "run_date", list(map(str, days)), warehouse.export, ",", single_file)
 
 
 def publish_lookup(
@@ -101,8 +130,7 @@ def publish_lookup(
     require_columns(zones, [*ZONE_COLUMNS, "zone_ord"], "zones")
     if as_of is not None:
         readings = in_time_range(readings, TimeRange.trailing_day(as_of))
-    # Computed first, so that a failure on the way leaves the earlier lookup in place.
-    write_csv(checkpoint(sensor_lookup(readings, zones)), warehouse.lookup)
+    write_csv(sensor_lookup(readings, zones), warehouse.lookup)
     publish_zones(zones, warehouse)
 
 
@@ -114,7 +142,11 @@ def publish_zones(zones: DataFrame, warehouse: Warehouse) -> None:
 def backfill(source: Source, warehouse: Warehouse, first: DateLike, last: DateLike) -> None:
     """Store the run dates from ``first`` to ``last`` in one pass over the source."""
     days = date_range(first, last)
-    warehouse.write_clean(_fetch(source, days), days)
+    if isinstance(source, DownloadSource):
+        land_raw(source, warehouse, days)
+        landing.store_records(warehouse, days)
+    else:
+        warehouse.write_clean(_fetch(source, days), days)
 
 
 def catch_up(source: Source, warehouse: Warehouse, first: DateLike, last: DateLike) -> list[date]:
@@ -123,7 +155,7 @@ def catch_up(source: Source, warehouse: Warehouse, first: DateLike, last: DateLi
     if unfinished:
         log.info("catching up on %d run dates, from %s on", len(unfinished), unfinished[0])
         land_raw(source, warehouse, unfinished)
-        store_landed(warehouse, unfinished)
+        _storing(source)(warehouse, unfinished)
     return unfinished
 
 
@@ -148,23 +180,18 @@ def add_late_readings(readings: DataFrame, warehouse: Warehouse, batch_id: Batch
 
 
 def store_downloads(exports: DataFrame, warehouse: Warehouse) -> list[date]:
-    """Store every record of each feed's newest good daily file; return the run dates replaced.
-
-    Unknown columns are kept in ``other_fields``. Downloads that can't be read, such as those that
-    lack a required column, are reported in the warehouse's ``rejected`` table.
-    """
-    inspected = downloads.inspect_readings(exports)
-    verdicts = downloads.verdicts_of(inspected)
-    winners = downloads.latest_good(verdicts, downloads.DAILY_FILE)
-    days = sorted(downloads.good(verdicts).agg(F.collect_set("run_date")).first()[0])
-    rows = downloads.records(downloads.among(inspected, winners), FEED_COLUMNS, keep_others=True)
-    warehouse.write_clean(rows.select("feed_id", *FEED_COLUMNS, "other_fields", "run_date"), days)
-    rejected = downloads.bad_downloads(verdicts, "run_date").hint("rebalance", "run_date")
-    overwrite_partitions(rejected.write.format("parquet"), warehouse.rejected, ["run_date"])
+    """Land a table of downloads and store every run date that it has a good one for; return those."""
+    verdicts = landing.land(exports, warehouse)
+    days = sorted(good(verdicts).agg(F.collect_set("run_date")).first()[0])
+    landing.store_records(warehouse, days)
     return days
 
 
-def _fetch(source: Source, days: Sequence[date]) -> DataFrame:
+def _storing(source: Source) -> Callable[[Warehouse, Sequence[date]], None]:
+    return landing.store_records if isinstance(source, DownloadSource) else store_landed
+
+
+def _fetch(source: TableSource, days: Sequence[date]) -> DataFrame:
     readings = source(TimeRange.of_runs(min(days), max(days)))
     require_columns(readings, READING_COLUMNS, "readings")
     return with_run_date(readings).where(F.col("run_date").isin(*days))

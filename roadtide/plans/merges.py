@@ -48,18 +48,18 @@ def upsert_readings(readings: DataFrame, table: PartitionedTable, batch_id: Batc
     def latest(stored: DataFrame, new: DataFrame) -> DataFrame:
         return first_per_key(stored.unionByName(new), READING_KEY, precedence)
 
-    table.merge(versions, latest, batch_id)
+    table.merge(versions, READING_KEY, latest, batch_id)
 
 
 def merge_revisions(delivery: Delivery, table: PartitionedTable, batch_id: BatchId) -> DataFrame:
     """Let downloaded measures override the latest versions.
 
     Returns each downloaded key with ``k_before`` and its ``outcome``: ``inserted``, ``updated`` or
-    ``unchanged``. Only days on which something changes are rewritten.
+    ``unchanged``. Only files in which something changes are rewritten.
     """
     is_pending = table.is_pending(batch_id)
     usable = timed(measured(delivery.unbroken().where("iu_ac IS NOT NULL")))
-    incoming, days = table.touched_by(
+    incoming = checkpoint(
         first_per_key(usable, READING_KEY, [*newest_first(), F.desc("record_no")]).select(
             *READING_KEY,
             F.col("measure").alias("k"),
@@ -68,7 +68,8 @@ def merge_revisions(delivery: Delivery, table: PartitionedTable, batch_id: Batch
             times.utc_date("ts").alias("reading_date"),
         )
     )
-    stored = table.read(days).select(*READING_KEY, F.struct("k", "received_at").alias("before"))
+    stored = table.matching(incoming.select(*READING_KEY, "reading_date"))
+    stored = stored.select(*READING_KEY, F.struct("k", "received_at").alias("before"))
     compared = checkpoint(
         incoming.join(stored, READING_KEY, "left").withColumns(
             {
@@ -80,7 +81,7 @@ def merge_revisions(delivery: Delivery, table: PartitionedTable, batch_id: Batch
     )
     if is_pending:
         changes = compared.where("outcome != 'unchanged'").select(*incoming.columns)
-        table.upsert(changes, READING_KEY, batch_id)
+        table.replace(changes.select(*READING_KEY, "reading_date"), changes, batch_id)
     return compared.select(*READING_KEY, "k_before", "outcome")
 
 
@@ -151,7 +152,7 @@ def update_congestion(
             )
         )
 
-    table.merge(additions, add_up, batch_id)
+    table.merge(additions, ["c_qu", "hour_start"], add_up, batch_id)
 
 
 def congestion_changes(table: PartitionedTable, batch_id: BatchId) -> DataFrame:

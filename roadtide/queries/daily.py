@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadtide.functions.times import date_from_parts
+from roadtide.functions.text import quoted
+from roadtide.functions.times import date_from_parts, written_date
+from roadtide.operators.columns import header_name
 from roadtide.operators.zoning import ZONE_ATTRIBUTES, ZONE_COLUMNS
 from roadtide.periods import DateLike, date_range, to_date, to_instant
 from roadtide.plans import daily
 from roadtide.session import checkpoint, new_workspace
 from roadtide.sources.csv_files import read_csv
-from roadtide.sources.portal import FEED_COLUMNS
+from roadtide.sources.downloads import DAILY_FILE
+from roadtide.sources.portal import FEED_COLUMNS, DownloadSource
 from roadtide.sources.stored import no_rows
 from roadtide.sources.tables import read_table, readings_and_zones
 from roadtide.sources.warehouse import DATE_PARTS, Warehouse
@@ -42,6 +48,44 @@ def ingest_daily(
     return warehouse.read_raw([to_date(run_date)])
 
 
+def land_raw_downloads(
+    spark: SparkSession, tables: str, run_dates: Sequence[DateLike] = (), root: str | None = None
+) -> DataFrame:
+    """Land the downloads of these run dates, by default all; return the size and digest of each kept copy."""
+    exports, warehouse = read_table(spark, tables, "reading_exports"), open_warehouse(spark, root)
+    days = _chosen_or_all(run_dates, exports)
+    daily.land_raw(DownloadSource.of_archive(exports), warehouse, days)
+    copies = warehouse.read_downloads(days).selectExpr(
+        *DAILY_FILE, "fetch_id", "good", "bigint(length(body)) AS n_bytes", "sha2(body, 256) AS sha256"
+    )
+    asked = exports.select("feed_id", written_date("execution_date").alias("run_date")).distinct()
+    return asked.where(F.col("run_date").isin(days)).join(copies, list(DAILY_FILE), "left")
+
+
+def export_from_downloads(
+    spark: SparkSession, tables: str, run_dates: Sequence[DateLike] = (), root: str | None = None
+) -> DataFrame:
+    """Land, store and export the downloads of these run dates, by default all; return the exports.
+
+    The files have a column for each further column of a feed. Here those are listed in ``other_fields``.
+    """
+    exports, warehouse = read_table(spark, tables, "reading_exports"), open_warehouse(spark, root)
+    days = _chosen_or_all(run_dates, exports)
+    daily.load_downloads(DownloadSource.of_archive(exports), warehouse, days, read_table(spark, tables, "zones"))
+
+    typed = {"feed_id": "bigint", "record_no": "int", "broken": "boolean"}
+    known = [*typed, *FEED_COLUMNS, *DATE_PARTS, *ZONE_COLUMNS]
+    rows = warehouse.read_export(*days) if days else no_rows(spark, ", ".join(f"{name} string" for name in known))
+    further = (F.concat(F.lit(f"{header_name(c)}="), F.col(quoted(c))) for c in rows.columns if c not in known)
+    return rows.select(
+        *(F.col(name).cast(kind) for name, kind in typed.items()),
+        *FEED_COLUMNS,
+        F.sort_array(F.array_compact(F.array(*further))).cast("array<string>").alias("other_fields"),
+        *DATE_PARTS,
+        *ZONE_COLUMNS,
+    )
+
+
 def clean_daily(spark: SparkSession, tables: str, root: str | None = None) -> DataFrame:
     """Store the records of all daily downloads as Parquet by run date; return the stored rows."""
     warehouse = open_warehouse(spark, root)
@@ -126,6 +170,11 @@ def open_warehouse(spark: SparkSession, root: str | None = None) -> Warehouse:
     return Warehouse(spark, root or new_workspace(spark, "warehouse"))
 
 
+def _chosen_or_all(run_dates: Sequence[DateLike], exports: DataFrame) -> list[date]:
+    run_dates = run_dates or exports.agg(F.collect_set(written_date("execution_date"))).first()[0]
+    return sorted(set(map(to_date, run_dates)))
+
+
 def _rows_per_run_date(warehouse: Warehouse, name: str) -> DataFrame:
     if not warehouse.has_clean_rows():
         return no_rows(warehouse.spark, f"run_date date, {name} bigint")

@@ -1 +1,3 @@
-SELECT iu_ac, t_1h, k, geo_point_2d, year, month, day FROM stored
+SELECT iu_ac, road_name, t_1h, flow, k, geo_point_2d, note, received_at,
+       strftime(run_date, '%Y') AS year, strftime(run_date, '%m') AS month, strftime(run_date, '%d') AS day
+FROM typed

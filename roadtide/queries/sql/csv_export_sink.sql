@@ -1,2 +1,3 @@
-SELECT iu_ac, c_qu, l_qu, zone_register.c_ar, geom, geom_x_y
-FROM lookup LEFT JOIN zone_register USING (c_qu) WHERE iu_ac IS NOT NULL
+SELECT raw.*, c_qu, l_qu, c_ar, geom, geom_x_y
+FROM raw LEFT JOIN (SELECT iu_ac, c_qu FROM lookup) USING (iu_ac)
+LEFT JOIN zone_register USING (c_qu)

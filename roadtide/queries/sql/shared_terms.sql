@@ -62,7 +62,10 @@ records AS (
            texts[list_position(header, 'l_qu')] AS l_qu,
            texts[list_position(header, 'c_ar')] AS c_ar,
            texts[list_position(header, 'geom')] AS geom,
-           texts[list_position(header, 'geom_x_y')] AS geom_x_y
+           texts[list_position(header, 'geom_x_y')] AS geom_x_y,
+           list_sort([field[1] || '=' || field[2] FOR field IN list_zip(header, texts)
+                      IF field[1] NOT IN ('iu_ac', 'road_name', 't_1h', 'flow', 'k', 'geo_point_2d', 'note')
+                      AND field[2] IS NOT NULL]) AS other_fields
     FROM judged JOIN line_fields USING (kind, fetch_id)
     WHERE verdict = 'good' AND record_no > 0
 ),

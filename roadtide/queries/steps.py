@@ -20,18 +20,13 @@ from roadtide.operators.readings import (
     timed,
     with_instant,
 )
-from roadtide.operators.zoning import (
-    ZONE_COLUMNS,
-    containing_zones,
-    with_coordinates,
-    zone_rings,
-)
+from roadtide.operators.zoning import containing_zones, with_coordinates, zone_rings
 from roadtide.periods import DateLike, TimeRange, date_range, to_date
 from roadtide.plans import daily, maps
 from roadtide.plans.congestion import hourly_zone_means
 from roadtide.queries.daily import AS_OF, open_warehouse
 from roadtide.session import new_workspace
-from roadtide.sources.csv_files import read_csv, write_csv
+from roadtide.sources.csv_files import read_csv, restore_arrival_time, write_csv
 from roadtide.sources.tables import read_table, readings_and_zones
 from roadtide.sources.warehouse import with_date_parts
 
@@ -75,13 +70,12 @@ def lookup_csv_sink(spark: SparkSession, tables: str) -> DataFrame:
     return read_csv(spark, warehouse.lookup)
 
 
-def csv_export_sink(spark: SparkSession, tables: str) -> DataFrame:
-    """Every sensor position with its zone's attributes, exported as comma CSV."""
+def csv_export_sink(spark: SparkSession, tables: str, single_file: bool = False) -> DataFrame:
+    """All readings with their zones' attributes, exported as comma CSV."""
     readings, zones = readings_and_zones(spark, tables)
-    folder = new_workspace(spark, "sensors")
-    sensors = placement.described_sensors(placement.sensor_lookup(readings, zones), zones)
-    write_csv(sensors.rows.select("iu_ac", *ZONE_COLUMNS), folder, ",")
-    return read_csv(spark, folder, ",")
+    folder = new_workspace(spark, "enriched")
+    write_csv(placement.enrich(readings, placement.sensor_lookup(readings, zones), zones), folder, ",", single_file)
+    return restore_arrival_time(read_csv(spark, folder, ","))
 
 
 def project_columns(spark: SparkSession, tables: str) -> DataFrame:
@@ -90,8 +84,9 @@ def project_columns(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def add_partition_columns(spark: SparkSession, tables: str) -> DataFrame:
-    """Each reading with the year, month and day of the run that loads it."""
-    return with_date_parts(daily.with_run_date(_readings(spark, tables)))
+    """Each reading with the year, month and day of the run that loads it; null if it has no instant."""
+    readings = with_instant(read_table(spark, tables, "readings"))
+    return readings.withColumns(times.date_parts(times.run_date_of("ts"))).drop("ts")
 
 
 def filter_trailing_24h(spark: SparkSession, tables: str, as_of: DateLike = AS_OF) -> DataFrame:

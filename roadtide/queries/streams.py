@@ -20,7 +20,7 @@ def stream_hourly_congestion(
     path = path or new_workspace(spark, "zone-hours")
     stream = stream_table(spark, tables, "readings")
     drain(aggregates.keep_zone_hours(stream, *readings_and_zones(spark, lookup_from or tables), path))
-    return aggregates.zone_hours_table(spark, path).read().drop("reading_date")
+    return aggregates.zone_hours_table(spark, path).read().drop("total", "reading_date")
 
 
 def stream_trailing_day_mean(
@@ -30,14 +30,14 @@ def stream_trailing_day_mean(
     path = path or new_workspace(spark, "trailing-days")
     stream = stream_table(spark, tables, "readings")
     drain(aggregates.keep_trailing_days(stream, *readings_and_zones(spark, lookup_from or tables), path))
-    return aggregates.trailing_days_table(spark, path).read().drop("start_date")
+    return aggregates.trailing_days_table(spark, path).read().drop("total", "start_date")
 
 
 def stream_sensor_status(spark: SparkSession, tables: str, path: str | None = None) -> DataFrame:
     """Every sensor's latest usable value and when it was last heard from."""
     path = path or new_workspace(spark, "sensor-status")
     drain(aggregates.keep_sensor_status(stream_table(spark, tables, "readings"), path))
-    return aggregates.sensor_status_table(spark, path).read().drop("bucket")
+    return aggregates.read_sensor_status(spark, path)
 
 
 def stream_dedup_readings(spark: SparkSession, tables: str, path: str | None = None) -> DataFrame:

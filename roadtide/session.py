@@ -14,11 +14,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.autoBroadcastJoinThreshold": "32m",
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # A reading compresses to under ten bytes, so the default of 4 MB is seconds of parsing for one core.
+    "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Checkpoints are written row by row, which Kryo does about a third faster than the default.
     "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
@@ -41,16 +38,6 @@ def build_session(
     return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def split_small_files(spark: SparkSession) -> None:
-    """Let scans split files more finely than Spark's 4 MB, unless the session has its own setting.
-
-    A reading compresses to under ten bytes, so 4 MB are several seconds of parsing for one core.
-    """
-    setting = "spark.sql.files.openCostInBytes"
-    if spark.conf.get(setting, None) is None:
-        spark.conf.set(setting, "256k")
-
-
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
@@ -85,6 +72,13 @@ def checkpoint_with(rows: DataFrame, **figures: Column) -> tuple[DataFrame, dict
     return checkpoint(observed), observation.get
 
 
+def staged(rows: DataFrame, purpose: str) -> DataFrame:
+    """Compute ``rows`` once into Parquet in the shared folder, for several readers of a few columns each."""
+    folder = new_workspace(rows.sparkSession, purpose)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def parallelism(spark: SparkSession) -> int:
     """How many tasks it takes to keep the session busy."""
     cores = spark.sparkContext.defaultParallelism

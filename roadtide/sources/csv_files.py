@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import csv
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from roadtide.functions.delimited import BYTE_ORDER_MARK
 from roadtide.functions.text import quoted
 from roadtide.functions.times import format_instant
-from roadtide.sources.files import ANY_FILE_AGE
+from roadtide.sources.files import ANY_FILE_AGE, COMPLETE_MARKER, STAGED, Files, literal
 
 # Quotes are doubled, as other tools expect. By default, backslash and NUL would act as escapes.
 _DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
@@ -28,6 +32,8 @@ _UNNAMED_FIRST = "_c0"
 # A file with line breaks in its values can't be split, so its size sets that of a reading task.
 ROWS_PER_FILE = 1_000_000
 
+_HEADERS_AT_ONCE = 16
+
 
 def csv_writer(rows: DataFrame, separator: str = ";") -> DataFrameWriter:
     """A writer of CSV with a header. Timestamps become ISO text with all their digits."""
@@ -44,15 +50,31 @@ def csv_writer(rows: DataFrame, separator: str = ";") -> DataFrameWriter:
 
 
 def write_csv(rows: DataFrame, path: str, separator: str = ";", single_file: bool = False) -> None:
-    """Replace the folder ``path`` with CSV files.
+    """Publish CSV files as the folder ``path``. The earlier copy stays there until all are written.
 
     ``single_file`` sends all rows through one task, which only suits small exports.
     """
-    if single_file:
-        writer = csv_writer(rows.repartition(1), separator).option("maxRecordsPerFile", 0)
-    else:
-        writer = csv_writer(rows, separator)
-    writer.mode("overwrite").save(path)
+    files = Files(rows.sparkSession, path)
+    with files.scratch_folder(f"{files.parent(path)}/{STAGED}") as staged:
+        writer = csv_writer(rows.repartition(1) if single_file else rows, separator)
+        writer.save(f"{staged}/rows", maxRecordsPerFile=0 if single_file else ROWS_PER_FILE)
+        files.swap_in(f"{staged}/rows", path)
+
+
+def write_csv_by(
+    rows: DataFrame, column: str, values: Sequence[str], path: str, separator: str = ";", single_file: bool = False
+) -> None:
+    """Like :func:`write_csv`, in one job, for the folder ``path/value`` of each of a column's ``values``."""
+    files = Files(rows.sparkSession, path)
+    with files.scratch_folder(f"{path}/{STAGED}") as staged:
+        writer = csv_writer(rows.repartition(column) if single_file else rows, separator).partitionBy(column)
+        writer.save(f"{staged}/rows", maxRecordsPerFile=0 if single_file else ROWS_PER_FILE)
+        for value in values:
+            part = f"{staged}/rows/{column}={value}"
+            if not files.exists(part):
+                csv_writer(rows.drop(column).limit(0), separator).save(part)
+            files.touch(f"{part}/{COMPLETE_MARKER}")
+            files.swap_in(part, f"{path}/{value}")
 
 
 def read_csv(
@@ -67,21 +89,46 @@ def read_csv(
     return rows
 
 
-def stream_csv(
-    spark: SparkSession, path: str, columns: Sequence[str], files_per_batch: int = 10_000
-) -> DataFrame:
-    """Read the ``;`` CSV files that appear under ``path`` as a stream, all fields as text."""
-    schema = T.StructType([T.StructField(name, T.StringType()) for name in columns])
+def stream_paths(spark: SparkSession, folder: str, files_per_batch: int = 10_000) -> DataFrame:
+    """The ``path`` of each file that appears under ``folder``, as a stream. No content is read."""
     return (
-        spark.readStream.schema(schema)
-        .options(sep=";", recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch, **_READING)
-        .options(**ANY_FILE_AGE)
-        .csv(path)
+        spark.readStream.format("binaryFile")
+        .schema("path string, modificationTime timestamp, length bigint, content binary")
+        .options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch, **ANY_FILE_AGE)
+        .load(folder)
+        .select("path")
     )
 
 
+def group_by_header(spark: SparkSession, paths: Sequence[str]) -> dict[tuple[str, ...], list[str]]:
+    """The ``;`` CSV files of one file system by the names in their headers."""
+    groups = defaultdict(list)
+    if paths:
+        with ThreadPoolExecutor(_HEADERS_AT_ONCE) as pool:
+            for path, line in zip(paths, pool.map(Files(spark, paths[0]).first_line, paths)):
+                groups[_header_names(line)].append(path)
+    return groups
+
+
+def read_with_header(
+    spark: SparkSession, paths: Sequence[str], header: Sequence[str], renamed: Mapping[str, str]
+) -> DataFrame:
+    """The named columns, as text, of ``;`` CSV files that all have this header."""
+    columns = [renamed.get(name, name) or f"_c{place}" for place, name in enumerate(header)]
+    schema = T.StructType([T.StructField(name, T.StringType()) for name in columns])
+    rows = spark.read.schema(schema).options(sep=";", **_READING).csv(list(map(literal, paths)), enforceSchema=True)
+    return rows.drop(*(column for column, name in zip(columns, header) if not name))
+
+
 def restore_arrival_time(rows: DataFrame) -> DataFrame:
     """Make ``received_at``, the readings' only column that isn't text, a timestamp again."""
     if "received_at" not in rows.columns:
         return rows
     return rows.withColumn("received_at", F.col("received_at").try_cast("timestamp"))
+
+
+def _header_names(line: str) -> tuple[str, ...]:
+    try:
+        return tuple(next(csv.reader([line.removeprefix(BYTE_ORDER_MARK)], delimiter=";")))
+    except csv.Error:
+        return ()

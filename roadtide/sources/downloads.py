@@ -7,7 +7,7 @@ verdict first, and a good one is read by its own header.
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -20,7 +20,7 @@ from roadtide.operators.joins import Dimension
 from roadtide.operators.ordering import first_per_key
 from roadtide.operators.readings import READING_COLUMNS, timed
 from roadtide.operators.zoning import ZONE_COLUMNS
-from roadtide.session import checkpoint, is_small, over_all_cores
+from roadtide.session import checkpoint, is_small, over_all_cores, staged
 
 log = logging.getLogger(__name__)
 
@@ -75,7 +75,7 @@ def verdicts_of(inspected: DataFrame) -> DataFrame:
 
     Downloads are chosen and reported from this light table, so their bodies needn't be shuffled.
     """
-    return checkpoint(inspected.drop("header").withColumn("body", F.expr("IF(verdict = 'good', NULL, body)")))
+    return checkpoint(inspected.withColumn("body", F.expr("IF(verdict = 'good', NULL, body)")))
 
 
 def latest_good(verdicts: DataFrame, per: Sequence[str]) -> DataFrame:
@@ -83,18 +83,23 @@ def latest_good(verdicts: DataFrame, per: Sequence[str]) -> DataFrame:
     return first_per_key(good(verdicts).dropna(subset=list(per)), per, newest_first())
 
 
-def among(inspected: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The good downloads whose ``fetch_id`` is among the chosen."""
-    return good(inspected).join(Dimension(chosen.select("fetch_id")).hinted(), "fetch_id", "semi")
+def with_bodies(chosen: DataFrame, downloads: DataFrame) -> DataFrame:
+    """Some of the verdicts with their bodies again, which aren't inspected a second time."""
+    return downloads.select("fetch_id", "body").join(Dimension(chosen.drop("body")).hinted(), "fetch_id")
 
 
-def records(downloads: DataFrame, columns: Sequence[str], keep_others: bool = False) -> DataFrame:
+def unanswered(requests: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The requests, by feed and run date if they have one, that got no good download."""
+    keys = [name for name in DAILY_FILE if name in requests.columns]
+    return requests.join(good(verdicts).select(*keys).distinct(), keys, "anti")
+
+
+def records(downloads: DataFrame, columns: Sequence[str], renamed: Mapping[str, str] | None = None) -> DataFrame:
     """One row per record of these inspected, good downloads.
 
     It has the download's identifying columns, ``record_no`` from 1, the named fields as untrimmed
     text, and ``broken``: a quote stays open, or the field count isn't the header's. A broken record
-    also keeps its ``broken_line``. With ``keep_others``, the map ``other_fields`` holds all further
-    named columns, so that the schema doesn't depend on what a portal sends.
+    also keeps its ``broken_line``. ``renamed`` gives some fields a column name of their own.
     """
     identity = [c for c in ("fetch_id", "feed_id", "run_date", "fetched_at") if c in downloads.columns]
     rows = _record_lines(downloads, identity, columns)
@@ -106,13 +111,9 @@ def records(downloads: DataFrame, columns: Sequence[str], keep_others: bool = Fa
         broken=_is_broken(F.col("fields")),
     )
     selected = [
-        F.expr(f"nullif(get(values, places[{place}] - 1), '') AS {quoted(name)}")
+        F.expr(f"nullif(get(values, places[{place}] - 1), '') AS {quoted((renamed or {}).get(name, name))}")
         for place, name in enumerate(columns)
     ]
-    if keep_others:
-        entries = F.expr("transform(header, (name, i) -> struct(name, nullif(get(values, i), '')))")
-        unknown = F.filter(entries, lambda entry: ~entry["name"].isin(*columns))
-        selected.append(F.map_from_entries(unknown).alias("other_fields"))
     broken_line = F.expr("IF(broken, line, NULL) AS broken_line")
     return rows.select(*identity, "record_no", *selected, "broken", broken_line)
 
@@ -169,17 +170,15 @@ class Delivery:
         superseded: bool = False,
     ) -> Delivery:
         """Read the newest good download of each feed and run date, or also the superseded ones."""
-        inspected = inspect_readings(downloads)
-        verdicts = verdicts_of(inspected)
-        chosen = good(inspected) if superseded else among(inspected, latest_good(verdicts, DAILY_FILE))
-        return cls(verdicts, checkpoint(records(chosen, columns)))
+        verdicts = verdicts_of(inspect_readings(downloads))
+        chosen = good(verdicts) if superseded else latest_good(verdicts, DAILY_FILE)
+        return cls(verdicts, staged(records(with_bodies(chosen, downloads), columns), "records"))
 
     @classmethod
     def of_zones(cls, downloads: DataFrame) -> Delivery:
         """Read the newest good download of each feed."""
-        inspected = inspect(downloads, ZONE_COLUMNS)
-        verdicts = verdicts_of(inspected)
-        chosen = among(inspected, latest_good(verdicts, ["feed_id"]))
+        verdicts = verdicts_of(inspect(downloads, ZONE_COLUMNS))
+        chosen = with_bodies(latest_good(verdicts, ["feed_id"]), downloads)
         return cls(verdicts, checkpoint(records(chosen, ZONE_COLUMNS)))
 
     def unbroken(self) -> DataFrame:
@@ -204,8 +203,7 @@ class Delivery:
 
     def unanswered(self, requests: DataFrame) -> DataFrame:
         """The requests, by feed and run date if they have one, that got no good download."""
-        keys = [name for name in DAILY_FILE if name in requests.columns]
-        return requests.join(good(self.verdicts).select(*keys).distinct(), keys, "anti")
+        return unanswered(requests, self.verdicts)
 
 
 def report(problems: DataFrame, path: str, what: str) -> None:
@@ -216,11 +214,10 @@ def report(problems: DataFrame, path: str, what: str) -> None:
         log.warning("%d %s are listed in %s", seen.get["n"], what, path)
 
 
-def bad_downloads(inspected: DataFrame, *columns: str) -> DataFrame:
-    """The downloads that can't be read, with the verdict as ``reason`` and any further columns."""
-    return inspected.where("verdict != 'good'").selectExpr(
-        "fetch_id", "feed_id", "verdict AS reason", "body AS content", *columns
-    )
+def bad_downloads(inspected: DataFrame) -> DataFrame:
+    """The downloads that can't be read, with the verdict as ``reason``."""
+    bad = inspected.where("verdict != 'good'")
+    return bad.selectExpr("fetch_id", "feed_id", "verdict AS reason", "body AS content")
 
 
 def own_day_readings(delivery: Delivery) -> DataFrame:

@@ -2,18 +2,29 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cached_property
+from typing import Any
 
 from pyspark.sql import SparkSession
 
 COMPLETE_MARKER = "_SUCCESS"
 
+# Folders that Spark doesn't read: for output on its way in, and for what that output has superseded.
+STAGED, REPLACED = "_staged", "_replaced"
+
 # By default, a file stream skips a file that is dated a week before the newest one it has seen.
 ANY_FILE_AGE = {"maxFileAge": "36500d"}
 
 
+def literal(path: str) -> str:
+    """A pattern for Spark's readers that matches just this path."""
+    return re.sub(r"[*?{}\[\]]", r"\\\g<0>", str(path))
+
+
 class Files:
     """The file system (local, HDFS or an object store) that holds ``root``."""
 
@@ -26,12 +37,22 @@ class Files:
         """Whether there is a file or folder at ``path``."""
         return self._system.exists(self._path(path))
 
-    def names(self, folder: str) -> list[str]:
-        """The sorted entries of a folder that Spark would read; none if the folder is absent."""
+    def entries(self, folder: str) -> list[str]:
+        """The sorted entries of a folder; none if the folder is absent."""
         if not self.exists(folder):
             return []
-        entries = (entry.getPath().getName() for entry in self._system.listStatus(self._path(folder)))
-        return sorted(name for name in entries if not name.startswith(("_", ".")))
+        return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path(folder)))
+
+    def names(self, folder: str) -> list[str]:
+        """Those entries that Spark would read."""
+        return [name for name in self.entries(folder) if not name.startswith(("_", "."))]
+
+    def nested_names(self, folder: str, depth: int) -> list[str]:
+        """The paths, from ``folder`` on, of the entries that many levels below it."""
+        found = self.names(folder)
+        for _ in range(depth - 1):
+            found = [f"{upper}/{name}" for upper in found for name in self.names(f"{folder}/{upper}")]
+        return found
 
     def touch(self, path: str) -> None:
         """Create an empty file, and the folders above it."""
@@ -55,6 +76,37 @@ class Files:
         finally:
             stream.close()
 
+    def first_line(self, path: str) -> str:
+        """The first line of a text file, which may be compressed, that isn't empty; the rest is not read."""
+        file, io = self._path(path), self._jvm.java.io
+        stream = self._system.open(file)
+        try:
+            if codec := self._codecs.getCodec(file):
+                stream = codec.createInputStream(stream)
+            lines = io.BufferedReader(io.InputStreamReader(stream, "UTF-8"))
+            return next(filter(None, iter(lines.readLine, None)), "")
+        finally:
+            stream.close()
+
+    @cached_property
+    def _codecs(self) -> Any:
+        return self._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(self._system.getConf())
+
+    def parent(self, path: str) -> str:
+        """The folder that holds ``path``."""
+        return self._system.makeQualified(self._path(path)).getParent().toString()
+
+    def swap_in(self, finished: str, target: str) -> None:
+        """Make a finished folder the ``target``. An earlier one is kept beside it, under ``_replaced``."""
+        earlier = f"{self.parent(target)}/{REPLACED}/{self._path(target).getName()}-{uuid.uuid4().hex}"
+        if self.exists(target):
+            self.move(target, earlier)
+        try:
+            self.move(finished, target)
+        finally:
+            if not self.exists(target) and self.exists(earlier):
+                self.move(earlier, target)
+
     def move(self, source: str, target: str) -> None:
         """Move a file to a path that is not yet taken."""
         destination = self._path(target)

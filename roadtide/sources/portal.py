@@ -6,7 +6,8 @@ portals from the executors; :func:`archive_fetcher` replays stored downloads, wi
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -17,9 +18,9 @@ from roadtide.operators.joins import Dimension
 from roadtide.operators.ordering import number_rows
 from roadtide.operators.readings import READING_COLUMNS, in_time_range
 from roadtide.periods import TimeRange
-from roadtide.session import checkpoint
+from roadtide.session import checkpoint, new_workspace
 from roadtide.sources.downloads import DAILY_FILE, Delivery, own_day_readings, zone_edition
-from roadtide.sources.transport import Transport, get_over_http, responses
+from roadtide.sources.transport import Parameters, Transport, get_over_http, responses
 
 Fetcher = Callable[[DataFrame], DataFrame]
 
@@ -63,15 +64,15 @@ def archive_fetcher(downloads: DataFrame) -> Fetcher:
 
 
 def http_fetcher(
-    parameters: Mapping[str, str] | None = None,
+    parameters: Parameters | None = None,
     transport: Transport = get_over_http,
     connections: int = 16,
 ) -> Fetcher:
     """A fetcher that asks each request's ``url``, over at most ``connections`` at a time.
 
     A request's ``range_query`` is sent as ``q``. Further ``parameters``, such as ``sort``,
-    ``facet`` or ``limit``, go to the portal as they are. The answers are checkpointed, since a
-    portal asked again may answer otherwise.
+    ``facet`` or ``limit``, go to the portal as they are, a list once per item. The answers are
+    checkpointed, since a portal asked again may answer otherwise.
     """
 
     def fetch(requests: DataFrame) -> DataFrame:
@@ -106,27 +107,45 @@ def fetch_readings(
     return readings.select("feed_id", "ts", *columns), delivery.unanswered(requests)
 
 
-def portal_source(
-    feeds: DataFrame, fetch: Fetcher, columns: Sequence[str] = FEED_COLUMNS
-) -> Callable[[TimeRange], DataFrame]:
-    """The portals as a source for the daily jobs. It fails rather than deliver part of a day."""
+@dataclass(frozen=True)
+class DownloadSource:
+    """Where the daily jobs get the raw responses for some run dates. Each of ``feeds``, if given, must deliver."""
 
-    def read(period: TimeRange) -> DataFrame:
-        readings, unanswered = fetch_readings(feeds, period, fetch, columns)
-        _require_answers(unanswered)
-        return readings.select(*columns)
+    fetch: Callable[[Sequence[date]], DataFrame]
+    feeds: DataFrame | None = None
 
-    return read
+    @classmethod
+    def of_portals(cls, feeds: DataFrame, fetch: Fetcher) -> DownloadSource:
+        """Ask every feed for every run date."""
+        return cls(lambda run_dates: fetch(daily_requests(feeds, run_dates)), feeds)
+
+    @classmethod
+    def of_archive(cls, downloads: DataFrame) -> DownloadSource:
+        """Take whatever a table of downloads has for the run dates, and those that have none."""
+        run_date = times.written_date("execution_date")
+        return cls(lambda run_dates: downloads.where(run_date.isNull() | run_date.isin(*run_dates)))
+
+
+def fetch_period(feeds: DataFrame, period: TimeRange, fetch: Fetcher) -> DataFrame:
+    """A period's readings for an analysis that stores none of them. It fails rather than miss a feed's day.
+
+    Broken records can't be trusted; they are set aside in the shared folder, with a warning.
+    """
+    requests = daily_requests(feeds, period.run_dates())
+    delivery = Delivery.of_readings(fetch(requests)).set_aside(new_workspace(feeds.sparkSession, "rejects"))
+    require_answers(delivery.unanswered(requests))
+    return in_time_range(own_day_readings(delivery), period).select(*READING_COLUMNS)
 
 
 def fetch_zones(feeds: DataFrame, fetch: Fetcher) -> DataFrame:
-    """The zone table of all feeds, one row per code. It fails rather than deliver part of the map."""
-    delivery = Delivery.of_zones(fetch(feeds))
-    _require_answers(delivery.unanswered(feeds))
+    """The zone table of all feeds, one row per code. It fails and sets aside as :func:`fetch_period` does."""
+    delivery = Delivery.of_zones(fetch(feeds)).set_aside(new_workspace(feeds.sparkSession, "rejects"))
+    require_answers(delivery.unanswered(feeds))
     return number_rows(zone_edition(delivery), "zone_ord", ["file_order"]).drop("file_order")
 
 
-def _require_answers(unanswered: DataFrame) -> None:
+def require_answers(unanswered: DataFrame) -> None:
+    """Fail if there is any unanswered request."""
     if request := unanswered.head():
         what = request.asDict().get("run_date", "its zones")
         raise OSError(f"feed {request.feed_id} gave no good answer for {what}")

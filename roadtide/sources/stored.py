@@ -9,13 +9,14 @@ import json
 from collections.abc import Callable, Sequence
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from roadtide.functions.text import quoted
-from roadtide.session import checkpoint_with
-from roadtide.sources.files import COMPLETE_MARKER, Files
+from roadtide.operators.joins import Dimension
+from roadtide.session import checkpoint
+from roadtide.sources.files import COMPLETE_MARKER, REPLACED, STAGED, Files
 
 BatchId = str | int
 
@@ -35,8 +36,11 @@ def overwrite_partitions(writer: DataFrameWriter, path: str, partition_by: Seque
 class PartitionedTable:
     """A partitioned Parquet folder that takes each named batch exactly once.
 
-    A batch's outcome is first written whole under ``_staged`` and only then put in place, after
-    which ``_applied`` remembers the batch. The next writer finishes whatever a stop interrupted.
+    A batch's outcome is written once, under ``_staged``, and then moved into place, after which
+    ``_applied`` remembers the batch. The next writer finishes whatever a stop interrupted.
+
+    A change rewrites only the files that hold one of its keys, without shuffling their other rows.
+    Those files move to ``_replaced``, for a retention policy to expire.
     """
 
     def __init__(
@@ -52,97 +56,113 @@ class PartitionedTable:
         self._partition_by = list(partition_by)
         self._files = Files(spark, path)
 
-    def read(self, partitions: Sequence[str] | None = None) -> DataFrame:
-        """The whole table, or those of the named partition folders that exist."""
-        names = self._files.names(self._path) if partitions is None else self._existing(partitions)
+    def read(self, parts: Sequence[str] | None = None) -> DataFrame:
+        """The whole table, or those of the named partition folders or files that exist."""
+        names = self._files.names(self._path) if parts is None else self._existing(parts)
         if not names:
             return no_rows(self._spark, self._schema)
         reader = self._spark.read.schema(self._schema).option("basePath", self._path)
         return reader.parquet(*(f"{self._path}/{name}" for name in names))
 
+    def matching(self, keys: DataFrame) -> DataFrame:
+        """The stored rows that agree with one of ``keys``, whose columns include the partition columns."""
+        if self._is_new():
+            return self.read()
+        wanted = self._measured(keys.distinct())
+        return wanted.join_to(self.read(wanted.figures["folders"]), keys.columns, "semi")
+
     def is_pending(self, batch_id: BatchId) -> bool:
         """Finish any interrupted batch, then tell whether this one still has to be applied."""
-        for name in self._files.names(f"{self._path}/_staged"):
-            staged = f"{self._path}/_staged/{name}"
+        self.recover()
+        return not self._files.exists(self._receipt(batch_id))
+
+    def recover(self) -> None:
+        """Finish any batch that was staged whole when a stop interrupted it."""
+        for name in self._files.names(f"{self._path}/{STAGED}"):
+            staged = f"{self._path}/{STAGED}/{name}"
             if self._files.exists(f"{staged}/batch.json"):
                 batch = json.loads(self._files.read_text(f"{staged}/batch.json"))
                 if not self._files.exists(self._receipt(batch["id"])):
                     self._put_in_place(staged, batch["id"], batch["replaces"])
-        return not self._files.exists(self._receipt(batch_id))
 
-    def append(self, rows: DataFrame, batch_id: BatchId) -> list[str]:
+    def arranged(self, rows: DataFrame) -> DataFrame:
+        """The rows dealt out so that each partition gets few files, none of them too large."""
+        return rows.hint("rebalance", *self._partition_by).sortWithinPartitions(*self._partition_by)
+
+    def append(self, rows: DataFrame, batch_id: BatchId, is_arranged: bool = False) -> list[str]:
         """Add rows without touching stored files; return the partition folders written to."""
-        return self._commit(rows, batch_id, []) if self.is_pending(batch_id) else []
+        if not self.is_pending(batch_id):
+            return []
+        return self._commit(rows if is_arranged else self.arranged(rows), batch_id, [])
 
-    def replace(self, partitions: Sequence[str], rows: DataFrame, batch_id: BatchId) -> None:
-        """Make ``rows`` the whole content of these partition folders."""
-        if partitions and self.is_pending(batch_id):
-            self._commit(rows, batch_id, self._existing(partitions))
+    def replace(self, keys: DataFrame, rows: DataFrame, batch_id: BatchId) -> None:
+        """Take out the stored rows :meth:`matching` these keys, and put in ``rows``."""
+        if self.is_pending(batch_id):
+            self._rewrite(keys, lambda _: rows, batch_id)
 
     def merge(
         self,
         changes: DataFrame,
+        key: Sequence[str],
         combine: Callable[[DataFrame, DataFrame], DataFrame],
         batch_id: BatchId,
     ) -> None:
-        """Rewrite the partitions that ``changes`` fall into as ``combine(stored, changes)``."""
-        if not self.is_pending(batch_id):
-            return
-        if self._files.names(self._path):
-            changes, touched = self.touched_by(changes)
-            self.replace(touched, combine(self.read(touched), changes), batch_id)
-        else:
-            self.append(combine(self.read(), changes), batch_id)
-
-    def upsert(self, rows: DataFrame, key: Sequence[str], batch_id: BatchId) -> None:
-        """Insert rows with a new key and replace stored rows with an equal one."""
-        self.merge(rows, lambda stored, new: stored.join(new, list(key), "anti").unionByName(new), batch_id)
+        """Replace the stored rows with the ``key`` and partition of a change by ``combine(those, changes)``."""
+        if self.is_pending(batch_id):
+            changes = changes if self._is_new() else checkpoint(changes)
+            self._rewrite(changes.select(*key, *self._partition_by), lambda old: combine(old, changes), batch_id)
 
     def insert_new(self, rows: DataFrame, batch_id: BatchId) -> None:
         """Append those of the distinct rows that aren't stored yet. Nulls count as equal."""
-        if not self.is_pending(batch_id):
-            return
-        if self._files.names(self._path):
-            rows, touched = self.touched_by(rows)
-            stored = self.read(touched)
-            rows = rows.join(stored, [rows[name].eqNullSafe(stored[name]) for name in rows.columns], "anti")
+        if self.is_pending(batch_id) and not self._is_new():
+            whole = F.struct(*rows.columns).alias("_row")
+            batch = self._measured(rows)
+            stored = self.read(batch.figures["folders"]).select(whole)
+            known = stored.join(batch.hinted().select(whole), "_row", "semi")
+            rows = batch.rows.select(whole).join(known, "_row", "anti").select("_row.*")
         self.append(rows, batch_id)
 
-    def touched_by(self, rows: DataFrame) -> tuple[DataFrame, list[str]]:
-        """The rows, computed once, and the partition folders that they fall into."""
-        parts = (F.concat(F.lit(f"{name}="), F.col(name).cast("string")) for name in self._partition_by)
-        rows, figures = checkpoint_with(rows, folders=F.collect_set(F.concat_ws("/", *parts)))
-        return rows, sorted(figures["folders"])
+    def _rewrite(self, keys: DataFrame, successors: Callable[[DataFrame], DataFrame], batch_id: BatchId) -> None:
+        if self._is_new():
+            self._commit(self.arranged(successors(self.read())), batch_id, [])
+            return
+        wanted = self._measured(keys.distinct())
+        file = F.concat_ws("/", self._folder(), F.substring_index(F.input_file_name(), "/", -1))
+        located = self.read(wanted.figures["folders"]).select(*keys.columns, file.alias("_file"))
+        files = sorted(wanted.join_to(located, keys.columns, "semi").agg(F.collect_set("_file")).first()[0])
+        stored = self.read(files)
+        changed = self.arranged(successors(wanted.join_to(stored, keys.columns, "semi")))
+        self._commit(changed.unionByName(wanted.join_to(stored, keys.columns, "anti")), batch_id, files)
 
     def _commit(self, rows: DataFrame, batch_id: BatchId, replaces: list[str]) -> list[str]:
-        with self._files.scratch_folder(f"{self._path}/_staged") as staged:
-            writer = rows.hint("rebalance", *self._partition_by).write
-            writer.partitionBy(*self._partition_by).parquet(f"{staged}/rows")
+        with self._files.scratch_folder(f"{self._path}/{STAGED}") as staged:
+            rows.write.partitionBy(*self._partition_by).parquet(f"{staged}/rows")
             batch = json.dumps({"id": batch_id, "replaces": replaces})
             self._files.write_text(f"{staged}/batch.json", batch)
             return self._put_in_place(staged, batch_id, replaces)
 
     def _put_in_place(self, staged: str, batch_id: BatchId, replaces: list[str]) -> list[str]:
         """Publish a staged batch. Doing so a second time, or after half a time, is harmless."""
-        source = f"{staged}/rows"
-        written = self._files.names(source)
-        for _ in self._partition_by[1:]:
-            written = [f"{a}/{b}" for a in written for b in self._files.names(f"{source}/{a}")]
-        if replaces:
-            rows = self._spark.read.schema(self._schema).parquet(source)
-            overwrite_partitions(rows.write.format("parquet"), self._path, self._partition_by)
-            nothing = rows.drop(*self._partition_by).limit(0)
-            for emptied in set(replaces) - set(written):
-                nothing.write.parquet(f"{self._path}/{emptied}", mode="overwrite")
-        else:
-            for folder in written:
-                for name in self._files.names(f"{source}/{folder}"):
-                    self._files.move(f"{source}/{folder}/{name}", f"{self._path}/{folder}/{name}")
+        for file in self._existing(replaces):
+            self._files.move(f"{self._path}/{file}", f"{self._path}/{REPLACED}/{file}")
+        for file in self._files.nested_names(f"{staged}/rows", len(self._partition_by) + 1):
+            self._files.move(f"{staged}/rows/{file}", f"{self._path}/{file}")
         self._files.touch(self._receipt(batch_id))
-        return written
+        return self._files.nested_names(f"{staged}/rows", len(self._partition_by))
+
+    def _measured(self, rows: DataFrame) -> Dimension:
+        """The rows, computed once, with the partition ``folders`` that they fall into."""
+        return Dimension(rows, folders=F.collect_set(self._folder()))
+
+    def _folder(self) -> Column:
+        parts = (F.concat(F.lit(f"{name}="), F.col(name).cast("string")) for name in self._partition_by)
+        return F.concat_ws("/", *parts)
+
+    def _is_new(self) -> bool:
+        return not self._files.names(self._path)
 
-    def _existing(self, partitions: Sequence[str]) -> list[str]:
-        return [name for name in partitions if self._files.exists(f"{self._path}/{name}")]
+    def _existing(self, parts: Sequence[str]) -> list[str]:
+        return [name for name in parts if self._files.exists(f"{self._path}/{name}")]
 
     def _receipt(self, batch_id: BatchId) -> str:
         return f"{self._path}/_applied/batch-{quote(str(batch_id), safe='')}"

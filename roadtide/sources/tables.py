@@ -2,15 +2,12 @@
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 
 from roadtide.operators.columns import require_columns
 from roadtide.operators.readings import READING_COLUMNS
 from roadtide.operators.zoning import ZONE_COLUMNS
-from roadtide.session import split_small_files
-from roadtide.sources.files import ANY_FILE_AGE
+from roadtide.sources.files import ANY_FILE_AGE, literal
 
 _DOWNLOAD_COLUMNS = ("fetch_id", "feed_id", "fetched_at", "http_status", "body")
 
@@ -27,7 +24,6 @@ BYTES_PER_BATCH = 64 * 2**30
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read an input table as it is, failing if it lacks a required column."""
-    split_small_files(spark)
     rows = spark.read.parquet(f"{folder}/{name}.parquet")
     return require_columns(rows, REQUIRED_COLUMNS[name], name)
 
@@ -42,9 +38,8 @@ def stream_table(
 ) -> DataFrame:
     """Read an input table as a stream of its files, oldest first, in batches of bounded size."""
     # A file stream takes a folder or a pattern; as a pattern, the path may also be a single file.
-    literal_folder = re.sub(r"[*?{}\[\]]", r"\\\g<0>", str(folder))
     return (
         spark.readStream.schema(read_table(spark, folder, name).schema)
         .options(maxBytesPerTrigger=bytes_per_batch, **ANY_FILE_AGE)
-        .parquet(f"{literal_folder}/{{{name}.parquet}}")
+        .parquet(f"{literal(folder)}/{{{name}.parquet}}")
     )

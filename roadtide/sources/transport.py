@@ -1,6 +1,6 @@
 """Sending HTTP requests from the executors."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from http.client import HTTPException
 from urllib.error import HTTPError
 from urllib.parse import urlencode
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 Response = tuple[int | None, bytes | None]
 Transport = Callable[[str], Response]
+Parameters = Mapping[str, str | Sequence[str]]
 
 TIMEOUT_SECONDS = 300
 
@@ -26,15 +27,13 @@ def get_over_http(url: str) -> Response:
         return None, None
 
 
-def responses(
-    url: Column, query: Column, parameters: Mapping[str, str], transport: Transport
-) -> Column:
+def responses(url: Column, query: Column, parameters: Parameters, transport: Transport) -> Column:
     """The column ``response``, a ``struct<http_status, body>`` for each URL and optional query."""
 
     # Not batched through Arrow: the time goes into waiting, and a batch of bodies could be huge.
     @F.udf("http_status int, body binary", useArrow=False)
     def ask(address: str, range_query: str | None) -> Response:
-        sent = urlencode({**parameters, **({"q": range_query} if range_query else {})})
+        sent = urlencode({**parameters, **({"q": range_query} if range_query else {})}, doseq=True)
         return transport(f"{address}{'&' if '?' in address else '?'}{sent}" if sent else address)
 
     return ask.asNondeterministic()(url, query).alias("response")

@@ -2,15 +2,18 @@
 
 ::
 
-    raw/run_date=2024-01-15/             readings as fetched, ``;`` CSV
-    clean/year=2024/month=01/day=15/     the same as Parquet
+    downloads/run_date=2024-01-15/       each feed's response byte for byte, in Parquet
+    raw/run_date=2024-01-15/             or the readings of a source that is a table, ``;`` CSV
+    clean/year=2024/month=01/day=15/     the landed records as Parquet
     lookup/, zones/                      sensor lookup and zone table, ``;`` CSV
     export/2024-01-15/                   readings with their zones, comma CSV
-    rejected/run_date=2024-01-15/        downloads that could not be used
+    rejected/reason=bad_header/          downloads that could not be used
+    _stored/                             which landing each run date's partition was built from
 """
 
 from __future__ import annotations
 
+import hashlib
 import math
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -19,6 +22,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from roadtide.functions.times import date_from_parts, date_parts
+from roadtide.operators.zoning import ZONE_COLUMNS
 from roadtide.session import parallelism
 from roadtide.sources.csv_files import csv_writer, read_csv, restore_arrival_time
 from roadtide.sources.files import COMPLETE_MARKER, Files
@@ -26,6 +30,12 @@ from roadtide.sources.stored import BatchId, PartitionedTable, overwrite_partiti
 
 DATE_PARTS = ("year", "month", "day")
 
+# What the jobs add to a feed's own columns on the way from the download to the export.
+ADDED_COLUMNS = (
+    *("fetch_id", "feed_id", "fetched_at", "received_at", "record_no", "broken", "broken_line"),
+    *("ts", "run_date", "output", *DATE_PARTS, *ZONE_COLUMNS),
+)
+
 _SHARES_PER_TASK = 4
 
 
@@ -38,8 +48,18 @@ class Warehouse:
         self.clean = f"{root}/clean"
         self.lookup = f"{root}/lookup"
         self.zones = f"{root}/zones"
-        self.rejected = f"{root}/rejected"
-        self._export = f"{root}/export"
+        self.export = f"{root}/export"
+        attempt = "fetch_id bigint, feed_id bigint, fetched_at timestamp"
+        self.downloads = PartitionedTable(
+            spark,
+            f"{root}/downloads",
+            f"{attempt}, good boolean, header array<string>, body binary, run_date date",
+            ["run_date"],
+        )
+        self.rejected = PartitionedTable(
+            spark, f"{root}/rejected", f"{attempt}, execution_date string, body binary, reason string", ["reason"]
+        )
+        self._root = root
         self._files = Files(spark, self.raw)
 
     def raw_folder(self, run_date: date) -> str:
@@ -52,7 +72,7 @@ class Warehouse:
 
     def export_folder(self, run_date: date) -> str:
         """The folder of a run date's export."""
-        return f"{self._export}/{run_date}"
+        return f"{self.export}/{run_date}"
 
     def write_raw(self, readings: DataFrame, run_dates: Sequence[date]) -> None:
         """Make these readings, which have a ``run_date``, the raw files of the run dates."""
@@ -82,22 +102,35 @@ class Warehouse:
     def read_clean(self, run_dates: Sequence[date] | None = None) -> DataFrame:
         """The partitions of these run dates, without listing any others; by default all."""
         folders = [self.clean] if run_dates is None else map(self.clean_folder, run_dates)
-        rows = self.spark.read.options(basePath=self.clean, mergeSchema=True).parquet(*folders)
-        # Spark takes a folder named month=01 for the number 1.
-        return rows.withColumns(date_parts(date_from_parts()))
+        return read_by_date_parts(self.spark, self.clean, list(folders))
+
+    def read_downloads(self, run_dates: Sequence[date]) -> DataFrame:
+        """The landed responses of these run dates."""
+        return self.downloads.read([f"run_date={run_date}" for run_date in run_dates])
 
-    def read_export(self, run_date: date) -> DataFrame:
-        """A run date's export."""
-        return restore_arrival_time(read_csv(self.spark, self.export_folder(run_date), ","))
+    def read_export(self, *run_dates: date) -> DataFrame:
+        """The export of one run date, or of several that have the same columns."""
+        return restore_arrival_time(read_csv(self.spark, list(map(self.export_folder, run_dates)), ","))
 
     def has_clean_rows(self) -> bool:
         """Whether any run date has been stored."""
         return bool(self._files.names(self.clean))
 
+    def mark_stored(self, run_dates: Sequence[date]) -> None:
+        """Note that the partitions of these run dates were built from what is landed now."""
+        for run_date in run_dates:
+            self._files.touch(self._receipt(run_date))
+
     def is_finished(self, run_date: date) -> bool:
-        """Whether both the raw files and the partition of a run date were written to the end."""
-        folders = (self.raw_folder(run_date), self.clean_folder(run_date))
-        return all(self._files.exists(f"{folder}/{COMPLETE_MARKER}") for folder in folders)
+        """Whether a run date's partition is complete, and was built from its present landing."""
+        marker = f"{self.clean_folder(run_date)}/{COMPLETE_MARKER}"
+        return self._files.exists(marker) and self._files.exists(self._receipt(run_date))
+
+    def _receipt(self, run_date: date) -> str:
+        """Every write gives its files new names, so the names tell one landing from the next."""
+        folders = (self.raw_folder(run_date), f"{self._root}/downloads/run_date={run_date}")
+        names = "/".join(name for folder in folders for name in self._files.names(folder))
+        return f"{self._root}/_stored/{run_date}-{hashlib.sha256(names.encode()).hexdigest()}"
 
     def _replace(
         self,
@@ -109,9 +142,10 @@ class Warehouse:
     ) -> None:
         earlier = {folder: self._files.names(folder) for folder in folders}
         # The fewer dates there are, the more tasks share each. Rebalancing then merges the small
-        # shares into few files and splits any that are still too large.
+        # shares into few files and splits any that are still too large. Hour and measure are
+        # hashed too, so that a flooding sensor's day is spread like any other rows.
         shares = math.ceil(_SHARES_PER_TASK * parallelism(self.spark) / max(len(folders), 1))
-        shared = rows.withColumn("_share", F.expr(f"pmod(hash(iu_ac), {shares})"))
+        shared = rows.withColumn("_share", F.expr(f"pmod(hash(iu_ac, t_1h, k), {shares})"))
         balanced = shared.hint("rebalance", *partition_by, "_share").drop("_share")
         overwrite_partitions(writer(balanced), path, partition_by)
         for folder in folders:
@@ -126,5 +160,12 @@ def with_date_parts(readings: DataFrame) -> DataFrame:
     return readings.withColumns(date_parts("run_date")).drop("run_date")
 
 
+def read_by_date_parts(spark: SparkSession, table: str, folders: Sequence[str]) -> DataFrame:
+    """Some folders of a Parquet table that is partitioned by year, month and day, with all their columns."""
+    rows = spark.read.options(basePath=table, mergeSchema=True).parquet(*folders)
+    # Spark takes a folder named month=01 for the number 1.
+    return rows.withColumns(date_parts(date_from_parts()))
+
+
 def _parquet_writer(rows: DataFrame) -> DataFrameWriter:
     return rows.write.format("parquet")

@@ -1,8 +1,7 @@
 """Running aggregates of a stream of readings, upserted into a stored table after each batch.
 
-Spark's state store holds the running totals and emits those that a batch changed. Readings can be
-weeks late, so by default no state is ever dropped. ``max_lateness`` (such as ``"30 days"``) sets a
-watermark that bounds the state, at the price of ignoring anything later than that.
+Readings count however late they come, so Spark's state store could never drop a total. The streams
+keep no state instead: each batch is summed up by itself, and added to the stored rows with its keys.
 
 The lookup is built from a ``history`` of readings when a stream starts, and then stands still. A
 restart with a longer history places new readings by it, but doesn't move those already counted.
@@ -10,80 +9,92 @@ restart with a longer history places new readings by it, but doesn't move those
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from roadtide.functions import times
+from roadtide.functions.levels import mean_level
 from roadtide.functions.text import parse_measure
-from roadtide.operators.placement import placements, weighted_totals, with_level
+from roadtide.operators.placement import area_totals, placements, with_level
 from roadtide.operators.readings import hourly_measures, with_instant
 from roadtide.sources.stored import PartitionedTable
 from roadtide.streaming.running import each_batch
 
 SENSOR_BUCKETS = 16
 
+_MEASURED = ["iu_ac", "t_1h", "k"]
+
 
 def zone_hours_table(spark: SparkSession, path: str) -> PartitionedTable:
     """The table kept by :func:`keep_zone_hours`."""
-    schema = "c_qu string, hour_start timestamp, n bigint, k double, risk int, reading_date date"
-    return PartitionedTable(spark, path, schema, ["reading_date"])
+    columns = "c_qu string, hour_start timestamp, n bigint, total decimal(38,6), k double, risk int"
+    return PartitionedTable(spark, path, f"{columns}, reading_date date", ["reading_date"])
 
 
-def keep_zone_hours(
-    stream: DataFrame, history: DataFrame, zones: DataFrame, path: str, max_lateness: str | None = None
-) -> DataStreamWriter:
+def keep_zone_hours(stream: DataFrame, history: DataFrame, zones: DataFrame, path: str) -> DataStreamWriter:
     """Keep each zone's hourly mean and class current. ``history`` gives the sensors' positions."""
-    totals = (
-        _placed(stream, history, zones, "c_qu", max_lateness)
-        .groupBy("c_qu", F.window("ts", "1 hour"))
-        .agg(*weighted_totals())
-    )
-    changes = with_level(totals).select(
-        "c_qu",
-        F.col("window.start").alias("hour_start"),
-        "n",
-        "k",
-        "risk",
-        times.utc_date("window.start").alias("reading_date"),
-    )
+    placed, key = placements(history, zones), ["c_qu", "hour_start"]
+
+    def summarise(readings: DataFrame) -> DataFrame:
+        totals = area_totals(hourly_measures(readings), placed, "hour")
+        return totals.withColumns({"hour_start": times.hour_start(), "reading_date": times.date_of_hour()})
+
+    def add_up(totals: DataFrame) -> DataFrame:
+        sums = (F.sum(name).alias(name) for name in ("n", "total"))
+        return with_level(totals.groupBy(*key, "reading_date").agg(*sums))
+
     table = zone_hours_table(stream.sparkSession, path)
-    return _upserting(changes, path, table, ["c_qu", "hour_start"])
+    return _accumulating(stream.select(*_MEASURED), path, table, key, summarise, add_up)
 
 
 def trailing_days_table(spark: SparkSession, path: str) -> PartitionedTable:
     """The table kept by :func:`keep_trailing_days`."""
     columns = "c_ar string, window_start timestamp, window_end timestamp"
-    schema = f"{columns}, n bigint, k double, max_k double, start_date date"
+    schema = f"{columns}, n bigint, total decimal(38,6), k double, max_k double, start_date date"
     return PartitionedTable(spark, path, schema, ["start_date"])
 
 
-def keep_trailing_days(
-    stream: DataFrame, history: DataFrame, zones: DataFrame, path: str, max_lateness: str | None = None
-) -> DataStreamWriter:
+def keep_trailing_days(stream: DataFrame, history: DataFrame, zones: DataFrame, path: str) -> DataStreamWriter:
     """Keep each district's mean current, in windows of 24 hours that start every six."""
-    totals = (
-        _placed(stream, history, zones, "c_ar", max_lateness)
-        .groupBy("c_ar", F.window("ts", "24 hours", "6 hours"))
-        .agg(*weighted_totals())
-    )
-    changes = with_level(totals).select(
-        "c_ar",
-        F.col("window.start").alias("window_start"),
-        F.col("window.end").alias("window_end"),
-        "n",
-        "k",
-        F.col("peak").cast("double").alias("max_k"),
-        times.utc_date("window.start").alias("start_date"),
-    )
+    placed, key = placements(history, zones, ["c_ar"]), ["c_ar", "window_start"]
+
+    def summarise(readings: DataFrame) -> DataFrame:
+        totals = area_totals(hourly_measures(readings), placed, "hour").withColumn("ts", times.hour_start())
+        return totals.withColumn("window", F.window("ts", "24 hours", "6 hours")).select(
+            "c_ar",
+            F.col("window.start").alias("window_start"),
+            F.col("window.end").alias("window_end"),
+            "n",
+            "total",
+            F.col("peak").cast("double").alias("max_k"),
+            times.utc_date("window.start").alias("start_date"),
+        )
+
+    def add_up(totals: DataFrame) -> DataFrame:
+        return (
+            totals.groupBy(*key, "window_end", "start_date")
+            .agg(F.sum("n").alias("n"), F.sum("total").alias("total"), F.max("max_k").alias("max_k"))
+            .withColumn("k", mean_level())
+        )
+
     table = trailing_days_table(stream.sparkSession, path)
-    return _upserting(changes, path, table, ["c_ar", "window_start"])
+    return _accumulating(stream.select(*_MEASURED), path, table, key, summarise, add_up)
 
 
 def sensor_status_table(spark: SparkSession, path: str) -> PartitionedTable:
     """The table kept by :func:`keep_sensor_status`."""
-    columns = "iu_ac string, n_rows bigint, last_received timestamp"
-    return PartitionedTable(spark, path, f"{columns}, last_ts timestamp, last_k double, bucket int", ["bucket"])
+    latest = "struct<ts timestamp, received_at timestamp, measure decimal(18,6)>"
+    schema = f"iu_ac string, n_rows bigint, last_received timestamp, latest {latest}, bucket int"
+    return PartitionedTable(spark, path, schema, ["bucket"])
+
+
+def read_sensor_status(spark: SparkSession, path: str) -> DataFrame:
+    """The board, with the instant and measure of each sensor's latest usable reading."""
+    board = sensor_status_table(spark, path).read()
+    return board.selectExpr("* EXCEPT (latest, bucket)", "latest.ts AS last_ts", "double(latest.measure) AS last_k")
 
 
 def keep_sensor_status(stream: DataFrame, path: str) -> DataStreamWriter:
@@ -91,42 +102,32 @@ def keep_sensor_status(stream: DataFrame, path: str) -> DataStreamWriter:
 
     "Latest" goes by the instant of the reading, so a late delivery never replaces a newer value.
     """
-    usable = "IF(ts IS NULL OR measure IS NULL, NULL, struct(ts, received_at, measure))"
-    changes = (
-        with_instant(stream.where("iu_ac != ''"))
-        .withColumn("measure", parse_measure("k"))
-        .groupBy("iu_ac")
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.max("received_at").alias("last_received"),
-            F.expr(f"max({usable}) AS latest"),
-        )
-        .selectExpr(
-            "* EXCEPT (latest)",
-            "latest.ts AS last_ts",
-            "double(latest.measure) AS last_k",
-            f"pmod(hash(iu_ac), {SENSOR_BUCKETS}) AS bucket",
-        )
-    )
-    table = sensor_status_table(stream.sparkSession, path)
-    return _upserting(changes, path, table, ["iu_ac"])
 
+    def summarise(readings: DataFrame) -> DataFrame:
+        usable = "IF(ts IS NULL OR measure IS NULL, NULL, struct(ts, received_at, measure))"
+        typed = with_instant(readings).withColumn("measure", parse_measure("k"))
+        return add_up(typed.selectExpr("iu_ac", "1L AS n_rows", "received_at AS last_received", f"{usable} AS latest"))
+
+    def add_up(rows: DataFrame) -> DataFrame:
+        latest = (F.max(name).alias(name) for name in ("last_received", "latest"))
+        board = rows.groupBy("iu_ac").agg(F.sum("n_rows").alias("n_rows"), *latest)
+        return board.withColumn("bucket", F.expr(f"pmod(hash(iu_ac), {SENSOR_BUCKETS})"))
 
-def _upserting(changes: DataFrame, path: str, table: PartitionedTable, key: list[str]) -> DataStreamWriter:
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        if table.is_pending(batch_id):
-            table.upsert(batch, key, batch_id)
-        else:
-            # The table got this batch before a stop, but the state store has yet to count it.
-            batch.write.format("noop").mode("overwrite").save()
+    readings = stream.where("iu_ac != ''").select(*_MEASURED, "received_at")
+    return _accumulating(readings, path, sensor_status_table(stream.sparkSession, path), ["iu_ac"], summarise, add_up)
 
-    return each_batch(changes, path, upsert)
 
+def _accumulating(
+    stream: DataFrame,
+    path: str,
+    table: PartitionedTable,
+    key: Sequence[str],
+    summarise: Callable[[DataFrame], DataFrame],
+    add_up: Callable[[DataFrame], DataFrame],
+) -> DataStreamWriter:
+    """A writer that summarises each batch, and adds that up with the stored rows of the same keys."""
+
+    def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
+        return add_up(stored.unionByName(new, allowMissingColumns=True))
 
-def _placed(
-    stream: DataFrame, history: DataFrame, zones: DataFrame, area: str, max_lateness: str | None
-) -> DataFrame:
-    measures = hourly_measures(stream)
-    if max_lateness:
-        measures = measures.withWatermark("ts", max_lateness)
-    return placements(history, zones, [area]).join_to(measures, ["iu_ac"], history=history)
+    return each_batch(stream, path, lambda batch, batch_id: table.merge(summarise(batch), key, combine, batch_id))

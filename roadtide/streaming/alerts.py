@@ -3,7 +3,7 @@
 A *jam* is a chain of one sensor's red readings, each at most an hour after the one before. A late
 reading can lengthen a jam or join two, which a session window could only do by holding back its
 output. So the jams, including those still too short for an alert, are kept in a stored table, and
-each batch is chained onto them.
+each batch is chained onto just those jams that one of its readings comes within an hour of.
 """
 
 from __future__ import annotations
@@ -14,8 +14,9 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from roadtide.functions import times
 from roadtide.functions.levels import JAMMED_LEVEL
+from roadtide.operators.joins import Dimension
 from roadtide.operators.readings import measured, timed
-from roadtide.session import checkpoint_with
+from roadtide.session import checkpoint
 from roadtide.sources.stored import BatchId, PartitionedTable
 from roadtide.streaming.running import each_batch
 
@@ -47,7 +48,7 @@ def _extend_jams(red: DataFrame, table: PartitionedTable, batch_id: BatchId) ->
     if not table.is_pending(batch_id):
         return
     # Readings of one clock hour are always linked, so a flooding sensor shrinks to a row per hour.
-    spans, figures = checkpoint_with(
+    spans = Dimension(
         red.groupBy("iu_ac", times.hour_number("ts").alias("hour"))
         .agg(
             F.min("ts").alias("first_ts"),
@@ -57,18 +58,20 @@ def _extend_jams(red: DataFrame, table: PartitionedTable, batch_id: BatchId) ->
         .drop("hour"),
         since=F.min(times.utc_date(times.add_hours("first_ts", -LINK_HOURS))).cast("string"),
     )
-    within_reach = table.read().where(F.col("end_date") >= F.lit(figures["since"]).cast("date"))
-    jams, figures = checkpoint_with(
-        _chain(within_reach.unionByName(spans, allowMissingColumns=True)),
-        changed=F.collect_set(F.when(F.col("has_changed"), F.col("end_dates"))),
+    recent = table.read().where(F.col("end_date") >= F.lit(spans.figures["since"]).cast("date"))
+    reaches = spans.hinted().select(
+        F.col("iu_ac").alias("sensor"),
+        times.add_hours("first_ts", -LINK_HOURS).alias("earliest"),
+        times.add_hours("last_ts", LINK_HOURS).alias("latest"),
     )
-    days = sorted({day for dates in figures["changed"] for day in dates})
-    rows = jams.where(F.col("end_date").cast("string").isin(days)).drop("has_changed", "end_dates")
-    table.replace([f"end_date={day}" for day in days], rows, batch_id)
+    is_linked = F.expr("iu_ac = sensor AND last_ts >= earliest AND first_ts <= latest")
+    linked = checkpoint(recent.join(reaches, is_linked, "semi"))
+    jams = _chain(linked.select(*spans.rows.columns).union(spans.rows))
+    table.replace(linked.select("iu_ac", "first_ts", "end_date"), jams, batch_id)
 
 
 def _chain(spans: DataFrame) -> DataFrame:
-    """Join stored jams and new spans, noting which jams changed and on which days their parts end."""
+    """Join stored jams and new spans into jams."""
     in_time = Window.partitionBy("iu_ac").orderBy("first_ts", "last_ts")
     reached = F.max("last_ts").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
     return (
@@ -79,8 +82,6 @@ def _chain(spans: DataFrame) -> DataFrame:
             F.min("first_ts").alias("first_ts"),
             F.max("last_ts").alias("last_ts"),
             F.max("peak_k").alias("peak_k"),
-            F.bool_or(F.col("end_date").isNull()).alias("has_changed"),
-            F.array_sort(F.collect_set(times.utc_date("last_ts").cast("string"))).alias("end_dates"),
         )
         .withColumns(
             {

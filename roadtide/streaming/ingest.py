@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,64 +11,85 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from roadtide.functions import times
 from roadtide.functions.levels import mean_level
-from roadtide.functions.text import parse_measure
-from roadtide.operators.columns import require_columns
-from roadtide.operators.joins import Dimension
+from roadtide.functions.text import parse_measure, quoted
+from roadtide.operators.columns import free_names, require_columns
 from roadtide.operators.ordering import first_per_key
-from roadtide.operators.placement import described_sensors
+from roadtide.operators.placement import SensorZones
 from roadtide.operators.readings import READING_COLUMNS, timed, with_instant
+from roadtide.operators.zoning import ZONE_COLUMNS
 from roadtide.session import checkpoint
 from roadtide.sources import downloads
-from roadtide.sources.csv_files import restore_arrival_time, stream_csv
+from roadtide.sources.csv_files import group_by_header, read_with_header, restore_arrival_time, stream_paths
+from roadtide.sources.files import Files
 from roadtide.sources.portal import FEED_COLUMNS
-from roadtide.sources.stored import BatchId, PartitionedTable
-from roadtide.sources.warehouse import DATE_PARTS
+from roadtide.sources.stored import BatchId, PartitionedTable, no_rows
+from roadtide.sources.warehouse import ADDED_COLUMNS, DATE_PARTS, read_by_date_parts
 from roadtide.streaming.running import each_batch
 
+log = logging.getLogger(__name__)
+
 
 class RawFileIngest:
-    """Cleans and enriches each raw ``;`` CSV file under ``landing`` exactly once.
+    """Cleans and enriches each raw ``;`` CSV file under ``landing`` exactly once, in one pass.
 
-    Readings go to ``path/enriched``, partitioned by run date, and those without an instant to
-    ``path/undated``. Both are file sinks, whose logs hide the files of an unfinished batch. If the
-    lookup is too large to broadcast, ``history`` (earlier readings) shows which sensors to salt.
+    Every file is read by its own header. The tables have the ``columns`` given, and any further named
+    ones that files bring. Readings go to ``path/readings/output=enriched``, partitioned by run date,
+    or without an instant to ``output=undated``. A file that lacks a required column or names one twice
+    stays where it is and is listed in ``unusable``, and the stream goes on.
     """
 
-    def __init__(
-        self,
-        landing: str,
-        columns: Sequence[str],
-        lookup: DataFrame,
-        zones: DataFrame,
-        path: str,
-        history: DataFrame | None = None,
-    ) -> None:
-        self._spark = lookup.sparkSession
-        self._path = path
-        raw = require_columns(stream_csv(self._spark, landing, columns), READING_COLUMNS, "readings")
-        readings = with_instant(restore_arrival_time(raw))
-        dated = readings.where("ts IS NOT NULL").withColumns(times.date_parts(times.run_date_of("ts")))
-        sensors = described_sensors(lookup, zones)
-        self._enriched = sensors.join_to(dated.drop("ts"), ["iu_ac"], "left", history)
-        self._undated = readings.where("ts IS NULL").drop("ts")
-
-    def writers(self) -> list[DataStreamWriter]:
-        """The two writers, to be started side by side."""
-        enriched = self._writer(self._enriched, "enriched").partitionBy(*DATE_PARTS)
-        return [enriched, self._writer(self._undated, "undated")]
+    def __init__(self, landing: str, columns: Sequence[str], lookup: DataFrame, zones: DataFrame, path: str) -> None:
+        self._spark, self._landing, self._path = lookup.sparkSession, landing, path
+        schema = ", ".join(f"{quoted(name)} string" for name in columns)
+        self._nothing = require_columns(no_rows(self._spark, schema), READING_COLUMNS, "readings")
+        self._zones = SensorZones(lookup, zones)
+        self._readings = PartitionedTable(self._spark, f"{path}/readings", schema, ["output", *DATE_PARTS])
+        self.unusable = PartitionedTable(self._spark, f"{path}/unusable", "path string, reason string", ["reason"])
+
+    def writer(self) -> DataStreamWriter:
+        """A writer that ingests the files as they appear."""
+        return each_batch(stream_paths(self._spark, self._landing), self._path, self._ingest)
 
     def read_enriched(self) -> DataFrame:
         """The readings stored so far, with their run date's parts and their zones."""
-        return self._spark.read.schema(self._enriched.schema).parquet(f"{self._path}/enriched")
+        folder = f"{self._path}/readings/output=enriched"
+        if Files(self._spark, folder).exists(folder):
+            rows = read_by_date_parts(self._spark, folder, [folder])
+            return rows.select(*map(quoted, rows.drop(*ZONE_COLUMNS).columns), *ZONE_COLUMNS)
+        return self._zones.add_to(_with_output(self._nothing)).drop("output")
 
     def read_undated(self) -> DataFrame:
         """The readings set aside so far."""
-        return self._spark.read.schema(self._undated.schema).parquet(f"{self._path}/undated")
-
-    def _writer(self, rows: DataFrame, name: str) -> DataStreamWriter:
-        return rows.writeStream.format("parquet").options(
-            path=f"{self._path}/{name}", checkpointLocation=f"{self._path}/_checkpoint/{name}"
-        )
+        folder = f"{self._path}/readings/output=undated"
+        if Files(self._spark, folder).exists(folder):
+            return self._spark.read.parquet(folder, mergeSchema=True, recursiveFileLookup=True).drop(*ZONE_COLUMNS)
+        return restore_arrival_time(self._nothing)
+
+    def _ingest(self, files: DataFrame, batch_id: BatchId) -> None:
+        readings, known, unusable = self._nothing, self._nothing.columns, []
+        for header, paths in group_by_header(self._spark, [file.path for file in files.collect()]).items():
+            names = list(filter(None, header))
+            if set(READING_COLUMNS) <= set(names) and len(set(names)) == len(names):
+                further = free_names(set(names) - set(known), [*known, *ADDED_COLUMNS])
+                more = read_with_header(self._spark, paths, header, further)
+                readings = readings.unionByName(more, allowMissingColumns=True)
+            else:
+                unusable += [(path, "bad_header") for path in paths]
+        if unusable:
+            log.warning("%d files can't be read, and are listed in %s/unusable", len(unusable), self._path)
+            self.unusable.append(self._spark.createDataFrame(unusable, "path string, reason string"), batch_id)
+
+        # Broadcast joins keep rows in place, so these can be arranged before outlines make them wide.
+        rows, early = _with_output(readings), self._zones.fits_broadcast
+        enriched = self._zones.add_to(self._readings.arranged(rows) if early else rows, F.expr("output = 'enriched'"))
+        self._readings.append(enriched, batch_id, is_arranged=early)
+
+
+def _with_output(raw: DataFrame) -> DataFrame:
+    """Add the columns that decide where a reading is stored."""
+    output = F.expr("IF(ts IS NULL, 'undated', 'enriched')")
+    parts = times.date_parts(times.run_date_of("ts"))
+    return with_instant(restore_arrival_time(raw)).withColumns({"output": output, **parts}).drop("ts")
 
 
 def distinct_readings_table(spark: SparkSession, path: str) -> PartitionedTable:
@@ -79,7 +101,7 @@ def distinct_readings_table(spark: SparkSession, path: str) -> PartitionedTable:
 def keep_distinct_readings(stream: DataFrame, path: str) -> DataStreamWriter:
     """Append each reading to a stored table once, however far apart its copies arrive.
 
-    The table itself is the memory: a batch is compared with just the days it touches. Streaming
+    The table itself is the memory: the days that a batch touches are scanned for its rows. Streaming
     ``dropDuplicates`` would keep every reading in its state for ever, and would shuffle all copies
     of a reading to one task, where a batch's ``distinct`` merges them first.
     """
@@ -117,14 +139,11 @@ class DownloadLanding:
 
     def land(self, batch: DataFrame, batch_id: BatchId) -> None:
         """Land one batch. Each table takes it once, so a stop between two of them does no harm."""
-        inspected = downloads.inspect_readings(batch)
-        verdicts = downloads.verdicts_of(inspected)
-        won, days = self.records.touched_by(self._settle_winners(verdicts, batch_id))
-        records = checkpoint(downloads.records(downloads.among(inspected, won), FEED_COLUMNS))
+        verdicts = downloads.verdicts_of(downloads.inspect_readings(batch))
+        won = checkpoint(self._settle_winners(verdicts, batch_id))
+        records = checkpoint(downloads.records(downloads.with_bodies(won, batch), FEED_COLUMNS))
         delivery = downloads.Delivery(verdicts, records)
-        if self.records.is_pending(batch_id):
-            other_feeds = Dimension(won).join_to(self.records.read(days), downloads.DAILY_FILE, "anti")
-            self.records.replace(days, other_feeds.union(delivery.unbroken().select(*other_feeds.columns)), batch_id)
+        self.records.replace(won.select(*downloads.DAILY_FILE), delivery.unbroken().drop("fetched_at"), batch_id)
         self.rejects.append(delivery.rejects(), batch_id)
 
     def _settle_winners(self, verdicts: DataFrame, batch_id: BatchId) -> DataFrame:
@@ -134,8 +153,8 @@ class DownloadLanding:
         def newest(stored: DataFrame, new: DataFrame) -> DataFrame:
             return first_per_key(stored.unionByName(new), downloads.DAILY_FILE, downloads.newest_first())
 
-        self.winners.merge(claims, newest, batch_id)
-        return claims.join(self.winners.read(), ["run_date", "fetch_id"], "semi")
+        self.winners.merge(claims, ["feed_id"], newest, batch_id)
+        return verdicts.join(self.winners.matching(claims.select("run_date", "fetch_id")), "fetch_id", "semi")
 
     def summary(self) -> DataFrame:
         """Per feed and run date: the winning download, its stored records and their mean measure."""

@@ -15,21 +15,19 @@ from pyspark.sql.streaming import DataStreamWriter
 def each_batch(
     stream: DataFrame, path: str, apply: Callable[[DataFrame, int], None]
 ) -> DataStreamWriter:
-    """A writer that hands each batch's new or changed rows to ``apply``.
+    """A writer that hands each batch to ``apply``.
 
     The checkpoint lives inside the output folder: a table remembers batches by their number, so the
     two only make sense together.
     """
-    writer = stream.writeStream.outputMode("update").foreachBatch(apply)
+    writer = stream.writeStream.foreachBatch(apply)
     return writer.option("checkpointLocation", f"{path}/_checkpoint")
 
 
-def drain(*writers: DataStreamWriter) -> None:
+def drain(writer: DataStreamWriter) -> None:
     """Process everything that has arrived so far, then stop."""
-    queries = [writer.trigger(availableNow=True).start() for writer in writers]
+    query = writer.trigger(availableNow=True).start()
     try:
-        for query in queries:
-            query.awaitTermination()
+        query.awaitTermination()
     finally:
-        for query in queries:
-            query.stop()
+        query.stop()

@@ -54,6 +54,10 @@ def plan_of(rows: DataFrame) -> str:
 
 def _in_order(rows: DataFrame | pa.Table) -> pa.Table:
     table = rows.toArrow() if isinstance(rows, DataFrame) else rows
+    for place, field in enumerate(table.schema):
+        # Arrow can't sort lists, so they are compared as text.
+        if pa.types.is_list(field.type):
+            table = table.set_column(place, field.name, pa.array(map(repr, table[place].to_pylist()), pa.string()))
     plain = [
         (field.name, pa.timestamp("us") if pa.types.is_timestamp(field.type) else field.type)
         for field in table.schema

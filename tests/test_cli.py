@@ -1,11 +1,15 @@
 """The command line, from the lookup to the maps."""
 
-from datetime import date
+from datetime import UTC, date, datetime
+from urllib.parse import parse_qs, urlsplit
 
 import pytest
 
 from roadtide.cli import main
+from roadtide.sources.csv_files import read_csv
 from roadtide.sources.warehouse import Warehouse
+from tests.comparing import tuples
+from tests.made_up import HOUR, box, polygon, reading, write_tables
 
 
 def test_a_day_in_the_life(spark, sample_tables, tmp_path):
@@ -21,6 +25,49 @@ def test_a_day_in_the_life(spark, sample_tables, tmp_path):
     assert list(tmp_path.glob("labels/*/*.json"))
 
 
+def test_no_record_or_column_is_lost_between_a_portal_and_the_export(spark, tmp_path):
+    # A made-up portal, whose export has moved columns, an unknown one, and a short and a long record.
+    readings = b"k;lanes;iu_ac;geo_point_2d;t_1h\r\n1;2;a;0.5, 0.5;2024-01-14T08:00:00Z\r\n2;3;a\r\n3;4;b;;;surplus\r\n"
+    zones = f"c_qu;l_qu;c_ar;geom;geom_x_y\nz;Zed;1;{polygon(box(0, 0))};".encode()
+
+    def transport(url):
+        asked = parse_qs(urlsplit(url).query)
+        if "zones" in url:
+            return 200, zones
+        as_wished = (asked["sort"], asked["facet"]) == (["-t_1h"], ["iu_ac", "t_1h"]) and "limit" not in asked
+        return (200, readings) if as_wished else (400, b"")
+
+    feeds = tmp_path / "feeds.csv"
+    feeds.write_text("feed_id,readings_url,zones_url\n1,https://portal.invalid/counts,https://portal.invalid/zones\n")
+    where = ["--feeds", str(feeds), "--root", str(tmp_path), "--sort=-t_1h", "--facet", "iu_ac", "--facet", "t_1h"]
+    main(["lookup", *where, "--as-of", "2024-01-14T12:00:00Z"], spark, transport)
+    main(["daily-run", *where, "--date", "2024-01-15"], spark, transport)
+
+    warehouse, day = Warehouse(spark, str(tmp_path)), date(2024, 1, 15)
+    assert tuples(warehouse.read_downloads([day]).select("body")) == [(readings,)]
+    assert tuples(warehouse.read_export(day).select("k", "lanes", "broken", "l_qu")) == [
+        ("1", "2", "false", "Zed"),
+        ("2", "3", "true", "Zed"),
+        ("3", "4", "true", None),
+    ]
+    assert warehouse.is_finished(day)
+    main(["ingest", *where, "--date", "2024-01-15"], spark, transport)
+    assert not warehouse.is_finished(day)
+
+
+def test_the_lookup_is_as_of_now_by_default(spark, tmp_path):
+    ages = {"recent": 2, "stale": 30}
+    rows = [reading(sensor, (datetime.now(UTC) - hours * HOUR).isoformat(), 1) for sensor, hours in ages.items()]
+    main(["lookup", "--tables", write_tables(tmp_path / "in", readings=rows), "--root", str(tmp_path)], spark)
+    assert tuples(read_csv(spark, f"{tmp_path}/lookup").select("iu_ac")) == [("recent",)]
+
+
+def test_a_query_takes_its_own_options(spark, sample_tables, tmp_path):
+    days = ["--first", "2024-01-03", "--last", "2024-01-04"]
+    main(["query", "daily_request_manifest", "--tables", sample_tables, "--output", f"{tmp_path}/out", *days], spark)
+    assert {row.run_date.day for row in spark.read.parquet(f"{tmp_path}/out").collect()} == {3, 4}
+
+
 def test_a_query_is_shown(spark, sample_tables, capsys):
     main(["query", "table_shape", "--tables", sample_tables], spark)
     assert "geo_point_2d" in capsys.readouterr().out

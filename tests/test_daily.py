@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 from roadtide.plans import daily, quality
 from roadtide.queries import daily as queries
 from roadtide.queries import steps
+from roadtide.sources import csv_files
+from roadtide.sources.portal import DownloadSource
 from roadtide.sources.warehouse import Warehouse
-from tests.comparing import plan_of
-from tests.made_up import ODD_TEXTS, START, box, download, frame, read_rows, reading, zone
+from tests.comparing import plan_of, tuples
+from tests.made_up import ODD_TEXTS, START, box, download, frame, read_rows, reading, write_tables, zone
 
 SECOND, THIRD, FOURTH = (date(2024, 1, day) for day in (2, 3, 4))
 TWO_DAYS = [reading("a", 0, 1), reading("a", 23, 2), reading("a", 24, 3), reading("b", 30, "")]
@@ -156,15 +158,85 @@ def test_late_readings_are_added_once_and_only_to_their_dates(spark, warehouse):
     assert files_in(warehouse.clean_folder(THIRD)) == untouched
 
 
-def test_downloads_keep_unknown_columns_and_bad_ones_are_reported(spark, warehouse):
+def test_downloads_keep_unknown_columns_up_to_the_export_and_bad_ones_are_reported(spark, warehouse, zones):
     header = "k;lanes;;iu_ac;t_1h;geo_point_2d\n"
     first = [download(1, header + "1;2;0;a;;"), download(2, header + "5;;0;a;;", run_date="2024-01-03")]
     second = [download(3, header + "7;4;0;a;;"), download(4, "iu_ac;t_1h\na;b", feed=2)]
     assert daily.store_downloads(frame(spark, "reading_exports", first), warehouse) == [SECOND, THIRD]
     assert daily.store_downloads(frame(spark, "reading_exports", second), warehouse) == [SECOND]
-    rows = warehouse.read_clean().select("day", "k", "other_fields").orderBy("day").collect()
-    assert rows == [("02", "7", {"lanes": "4"}), ("03", "5", {"lanes": None})]
-    assert spark.read.parquet(warehouse.rejected).select("fetch_id", "reason").collect() == [(4, "bad_header")]
+    rows = warehouse.read_clean().select("day", "k", "lanes").orderBy("day").collect()
+    assert rows == [("02", "7", "4"), ("03", "5", None)]
+    assert warehouse.rejected.read().select("fetch_id", "reason").collect() == [(4, "bad_header")]
+
+    daily.publish_lookup(frame(spark, "readings", TWO_DAYS), zones, warehouse)
+    daily.export_enriched(warehouse, SECOND)
+    assert warehouse.read_export(SECOND).select("k", "lanes", "c_qu").collect() == [("7", "4", "z")]
+
+
+def test_a_landed_body_gives_way_only_to_a_better_one_of_its_feed(spark, warehouse):
+    # Made-up bodies: two that can be read, an error page, and bytes that aren't UTF-8.
+    old, new = (f"\ufeffiu_ac;t_1h;k;geo_point_2d\r\n\r\na;;{k}".encode() for k in (1, 2))
+    page, garbled = b"<html>Sorry", b"\xff\x00"
+
+    def landed_after(*downloads):
+        daily.land_raw(DownloadSource.of_archive(frame(spark, "reading_exports", downloads)), warehouse, [SECOND])
+        return tuples(warehouse.downloads.read().select("feed_id", "body"))
+
+    first = [download(1, old, minute=5), download(2, garbled, feed=2), download(3, new, run_date="soon")]
+    assert landed_after(*first) == [(1, old), (2, garbled)]
+    worse = [download(4, page, minute=9), download(5, new, minute=1), download(6, new, minute=9, status=500)]
+    assert landed_after(*first, *worse) == [(1, old), (2, garbled)]
+    assert landed_after(download(7, new, minute=5)) == [(1, new), (2, garbled)]
+    reasons = [(2, "bad_encoding"), (3, "no_run_date"), (4, "bad_header"), (6, "http_error")]
+    assert tuples(warehouse.rejected.read().select("fetch_id", "reason")) == reasons
+
+
+def test_further_columns_may_have_any_name(spark, tmp_path):
+    names = ["K", "year", "c_qu", "_salt", "a b.`c`,d", "x", "X", "x~2", "received_at"]
+    body = f"iu_ac;t_1h;k;geo_point_2d;{';'.join(names)}\na;;1;;{';'.join(map(str, range(len(names))))}"
+    (row,) = queries.export_from_downloads(spark, write_tables(tmp_path, reading_exports=[download(1, body)])).collect()
+    assert (row.k, row.year, row.c_qu) == ("1", "2024", None)
+    assert row.other_fields == sorted(f"{name}={number}" for number, name in enumerate(names))
+
+
+def test_a_date_landed_again_but_not_stored_is_caught_up(spark, warehouse):
+    assert daily.catch_up(source(spark, TWO_DAYS[:1]), warehouse, SECOND, SECOND) == [SECOND]
+    daily.land_raw(source(spark, TWO_DAYS), warehouse, [SECOND])
+    assert daily.catch_up(source(spark, TWO_DAYS), warehouse, SECOND, SECOND) == [SECOND]
+    assert daily.stored_counts(warehouse, [SECOND]).collect() == [(SECOND, 2, 2, 1)]
+
+
+def test_a_failed_publish_leaves_lookup_zones_and_export_readable(spark, warehouse, zones, monkeypatch):
+    readings = frame(spark, "readings", TWO_DAYS)
+    daily.publish_lookup(readings, zones, warehouse)
+    daily.run_day(daily.table_source(readings), warehouse, SECOND)
+    folders = (warehouse.lookup, warehouse.zones, warehouse.export_folder(SECOND))
+    before, writer = list(map(files_in, folders)), csv_files.csv_writer
+
+    failure = F.raise_error("made-up failure").cast("string")
+    monkeypatch.setattr(csv_files, "csv_writer", lambda rows, sep: writer(rows.withColumn("c_qu", failure), sep))
+    for publish in (
+        lambda: daily.publish_lookup(readings, zones, warehouse),
+        lambda: daily.publish_zones(zones, warehouse),
+        lambda: daily.export_enriched(warehouse, SECOND),
+    ):
+        with pytest.raises(Exception, match="made-up failure"):
+            publish()
+    assert all(before) and list(map(files_in, folders)) == before
+
+
+def test_every_reading_is_stamped_and_exported(spark, tmp_path):
+    rows = [reading("a", 23, 1, note="kept"), reading("a", "never", 2), reading(None, 24, 3)]
+    tables = write_tables(tmp_path, readings=rows, zones=[zone("z", 1, box(0, 0))])
+    stamped = steps.add_partition_columns(spark, tables).select("k", "note", "year", "month", "day")
+    assert tuples(stamped) == [("1", "kept", "2024", "01", "02"), ("2", *[None] * 4), ("3", None, "2024", "01", "03")]
+    exported = steps.csv_export_sink(spark, tables, single_file=True)
+    assert len(exported.inputFiles()) == 1
+    assert tuples(exported.select("k", "geo_point_2d", "c_qu")) == [
+        ("1", "0.5, 0.5", "z"),
+        ("2", "0.5, 0.5", "z"),
+        ("3", "0.5, 0.5", None),
+    ]
 
 
 def test_the_published_zone_table_reads_back_intact(spark, odd_tables, sample_tables, tmp_path):

@@ -1,6 +1,5 @@
 """Stored tables take each batch once, touch little, and recover from a stop at any point."""
 
-import shutil
 from pathlib import Path
 
 import pytest
@@ -44,20 +43,24 @@ def table(spark, tmp_path):
 
 @pytest.mark.parametrize("point", ["before staging ends", "while replacing", "before the receipt"])
 def test_a_merge_that_stopped_counts_once_after_a_restart(spark, table, tmp_path, monkeypatch, point):
-    def lose_partition(*_):
-        shutil.rmtree(tmp_path / "part=1")
-        stop()
+    move = Files.move
+
+    def stop_with_the_old_file_gone(files, source, target):
+        if "/rows/" in source:
+            assert not files_in(tmp_path / "part=1")
+            stop()
+        move(files, source, target)
 
     faults = {
         "before staging ends": (Files, "write_text", stop),
-        "while replacing": (stored, "overwrite_partitions", lose_partition),
+        "while replacing": (Files, "move", stop_with_the_old_file_gone),
         "before the receipt": (Files, "touch", stop),
     }
     batch = counts(spark, (10, 1), (10, 3))
     with monkeypatch.context() as patch, pytest.raises(Stop):
         patch.setattr(*faults[point])
-        table.merge(batch, add_up, "second")
-    table.merge(batch, add_up, "second")
+        table.merge(batch, [], add_up, "second")
+    table.merge(batch, [], add_up, "second")
     assert tuples(table.read()) == [(1, 2), (10, 3), (11, 1)]
 
 
@@ -72,11 +75,29 @@ def test_an_append_that_stopped_half_way_is_finished(spark, table, monkeypatch):
 
 
 def test_a_partition_can_be_replaced_by_nothing(spark, table, tmp_path):
-    table.replace(["part=1"], counts(spark), "second")
+    table.replace(counts(spark, (0, 1)).select("part"), counts(spark), "second")
     assert tuples(table.read()) == [(1, 2)]
     assert not files_in(tmp_path / "_staged")
 
 
+@pytest.mark.parametrize("broadcasts", [True, False])
+def test_a_merge_sees_only_its_keys_and_rewrites_only_their_files(spark, request, tmp_path, broadcasts):
+    if not broadcasts:
+        request.getfixturevalue("no_broadcast")
+    table = stored.PartitionedTable(spark, str(tmp_path), "n bigint, part int", ["part"])
+    table.append(counts(spark, (1, 1), (2, 1)), "first")
+    (without_the_key,) = files_in(tmp_path / "part=1")
+    table.append(counts(spark, (3, 1), (4, 1)), "second")
+
+    def tenfold(old, new):
+        assert tuples(old.select("n")) == [(3,)]
+        return new.withColumn("n", F.col("n") * 10)
+
+    table.merge(counts(spark, (3, 1), (5, 1)), ["n"], tenfold, "third")
+    assert tuples(table.read().select("n")) == [(1,), (2,), (4,), (30,), (50,)]
+    assert without_the_key.exists() and len(files_in(tmp_path / "_replaced")) == 1
+
+
 def test_latest_versions_depend_on_neither_order_nor_repeats(spark, tmp_path):
     old = [reading("a", 0, 5), reading("a", 30, 6)]
     new = [reading("a", "2024-01-01T01:00:00+01:00", "", received_at=START + HOUR), reading("b", 0, 7)]

@@ -6,9 +6,11 @@ from urllib.parse import parse_qs, urlsplit
 import pytest
 
 from roadtide.periods import TimeRange
+from roadtide.plans import daily
 from roadtide.queries import feeds as queries
 from roadtide.sources import portal
 from roadtide.sources.transport import get_over_http
+from roadtide.sources.warehouse import Warehouse
 
 
 @pytest.fixture
@@ -43,11 +45,19 @@ def test_only_the_touched_days_are_requested_and_no_midnight_doubles(feeds):
     assert sorted(unanswered.select("feed_id", "run_date").collect()) == [(2, date(2024, 1, 2)), (2, date(2024, 1, 3))]
 
 
-def test_the_daily_source_refuses_a_day_with_a_silent_feed(feeds):
+def test_an_analysis_refuses_a_day_with_a_silent_feed(feeds):
     fetch, day = portal.http_fetcher(transport=echoing_portal()), TimeRange.between("2024-01-01", "2024-01-02")
-    assert portal.portal_source(feeds.where("feed_id = 1"), fetch)(day).count() == 1
+    assert portal.fetch_period(feeds.where("feed_id = 1"), day, fetch).count() == 1
     with pytest.raises(OSError, match="feed 2 gave no good answer for 2024-01-02"):
-        portal.portal_source(feeds, fetch)(day)
+        portal.fetch_period(feeds, day, fetch)
+
+
+def test_landing_keeps_what_came_and_fails_for_a_silent_feed(spark, feeds, tmp_path):
+    source = portal.DownloadSource.of_portals(feeds, portal.http_fetcher(transport=echoing_portal(), connections=2))
+    warehouse = Warehouse(spark, str(tmp_path))
+    with pytest.raises(OSError, match="feed 2 gave no good answer for 2024-01-02"):
+        daily.land_raw(source, warehouse, ["2024-01-02"])
+    assert warehouse.downloads.read().select("feed_id").collect() == [(1,)]
 
 
 def test_zones_are_fetched_in_file_order(spark, tmp_path):

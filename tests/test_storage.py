@@ -15,8 +15,8 @@ def test_all_short_texts_of_awkward_characters_read_back_unchanged(spark, tmp_pa
     awkward = 'a"\\\n\r ;,\0#\ufeff'
     texts = [None, *("".join(chars) for n in range(1, 5) for chars in itertools.product(awkward, repeat=n))]
     rows = spark.createDataFrame([(text, text) for text in texts], "first string, last string")
-    write_csv(rows, str(tmp_path), separator)
-    assert_same_rows(read_csv(spark, str(tmp_path), separator), rows)
+    write_csv(rows, f"{tmp_path}/texts", separator)
+    assert_same_rows(read_csv(spark, f"{tmp_path}/texts", separator), rows)
 
 
 def test_files_with_different_headers_are_never_read_by_position(spark, tmp_path):

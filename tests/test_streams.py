@@ -1,5 +1,6 @@
 """The streams give the batch result, whatever the split into batches and however often they stop."""
 
+import gzip
 import inspect
 import random
 from functools import partial
@@ -15,14 +16,14 @@ from roadtide.queries import streams
 from roadtide.queries.sql import statements
 from roadtide.sources.csv_files import write_csv
 from roadtide.sources.files import Files
-from roadtide.sources.tables import readings_and_zones, stream_table
+from roadtide.sources.tables import readings_and_zones
 from roadtide.sources.warehouse import with_date_parts
-from roadtide.streaming import aggregates
+from roadtide.streaming import alerts
 from roadtide.streaming.ingest import RawFileIngest
 from roadtide.streaming.running import drain
 from tests import made_up
 from tests.comparing import assert_same_rows, run_sql, tuples
-from tests.made_up import box, download, reading, zone
+from tests.made_up import box, download, frame, reading, zone
 
 
 def arrive(tables, name, rows):
@@ -95,14 +96,46 @@ def test_a_corrected_file_replaces_only_its_own_feed_and_day(spark, tmp_path):
     assert tuples(rejects) == [(1, "broken_record"), (4, "bad_header")]
 
 
-def test_a_watermark_drops_what_is_later_than_allowed(spark, tmp_path):
+def test_a_reading_decades_late_counts_and_no_state_is_kept(spark, tmp_path):
     tables, path = str(tmp_path), f"{tmp_path}/out"
     arrive(tables, "zones", [zone("z", 1, box(0, 0))])
-    for hours in ([100], [0, 90]):
-        arrive(tables, "readings", [reading("a", hour, hour) for hour in hours])
-        stream = stream_table(spark, tables, "readings")
-        drain(aggregates.keep_zone_hours(stream, *readings_and_zones(spark, tables), path, "1 day"))
-    assert tuples(aggregates.zone_hours_table(spark, path).read().select("k")) == [(90.0,), (100.0,)]
+    for rows in ([reading("a", "2000-01-01", 10), reading("a", 100, 5)], [reading("a", "2000-01-01", 30)]):
+        arrive(tables, "readings", rows)
+        hours = streams.stream_hourly_congestion(spark, tables, path)
+    assert tuples(hours.select("n", "k")) == [(1, 5.0), (2, 20.0)]
+    assert Path(path, "_checkpoint/offsets").exists() and not Path(path, "_checkpoint/state").exists()
+
+
+def test_a_red_reading_from_a_reset_clock_rechains_no_other_jam(spark, tmp_path, monkeypatch):
+    run = partial(streams.stream_congestion_alerts, spark, str(tmp_path), f"{tmp_path}/out")
+    arrive(tmp_path, "readings", [reading(sensor, hour, 60) for sensor in "ab" for hour in (1, 2, 3)])
+    run()
+    files, chain, chained = list(tmp_path.glob("out/end_date=*/part-*")), alerts._chain, []
+    monkeypatch.setattr(alerts, "_chain", lambda spans: chained.extend(tuples(spans)) or chain(spans))
+    arrive(tmp_path, "readings", [reading("a", "2000-01-01", 90)])
+    assert run().count() == 2
+    assert [(sensor, first.year) for sensor, first, *_ in chained] == [("a", 2000)]
+    assert files and all(file.exists() for file in files)
+
+
+def test_each_raw_file_is_read_by_its_own_header_and_a_bad_one_stops_nothing(spark, no_broadcast, tmp_path):
+    zones = frame(spark, "zones", [zone("z", 1, box(0, 0))])
+    lookup = spark.createDataFrame([("a", "z"), ("a", None)], "iu_ac string, c_qu string")
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    ingest = RawFileIngest(str(landing), ["iu_ac", "t_1h", "k", "geo_point_2d"], lookup, zones, f"{tmp_path}/out")
+
+    moved = "\ufeffk;lanes;;geo_point_2d;t_1h;iu_ac\n1;2;x;;2024-01-01;a\n2;;;;never;a\n"
+    (landing / "moved [1].csv").write_text(moved, encoding="utf-8")
+    (landing / "without k.csv").write_text("iu_ac;t_1h;geo_point_2d\na;2024-01-01;\n")
+    drain(ingest.writer())
+    (landing / "later.csv.gz").write_bytes(gzip.compress(b"iu_ac;t_1h;k;geo_point_2d\nb;2024-01-02;3;\n"))
+    drain(ingest.writer())
+
+    enriched = ingest.read_enriched().select("iu_ac", "k", "lanes", "day", "c_qu")
+    assert tuples(enriched) == [("a", "1", "2", "02", "z"), ("a", "1", "2", "02", None), ("b", "3", None, "03", None)]
+    assert tuples(ingest.read_undated().select("iu_ac", "t_1h", "k")) == [("a", "never", "2")]
+    assert [Path(path).name for path, _ in tuples(ingest.unusable.read())] == ["without k.csv"]
 
 
 def test_raw_files_are_ingested_exactly_once(spark, odd_tables, tmp_path):
@@ -111,7 +144,7 @@ def test_raw_files_are_ingested_exactly_once(spark, odd_tables, tmp_path):
     for number, part in enumerate(["k < '3'", "k >= '3' OR k IS NULL", "false"]):
         write_csv(readings.where(part), f"{landing}/{number}")
         ingest = RawFileIngest(landing, readings.columns, lookup, zones, f"{tmp_path}/out")
-        drain(*ingest.writers())
+        drain(ingest.writer())
 
     dated = with_run_date(readings)
     assert_same_rows(ingest.read_enriched(), enrich(with_date_parts(dated), lookup, zones))
