@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from roadtide.functions.text import quoted
-from roadtide.session import checkpoint_with, parallelism
+from roadtide.session import checkpoint_with, parallelism, size_setting
 
 HOT_KEY_SHARE = 0.002
 MAX_SALTS = 1024
@@ -33,9 +32,10 @@ class Dimension:
         self.rows, self.figures = checkpoint_with(
             rows, n_bytes=F.expr(f"coalesce(sum(8L + {row_bytes}), 0)"), **figures
         )
-        self.is_empty = self.figures["n_bytes"] == 0
-        self.fits_broadcast = self.figures["n_bytes"] <= _broadcast_limit(rows.sparkSession)
-        per_task = self.figures["n_bytes"] / int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        n_bytes, spark = self.figures["n_bytes"], rows.sparkSession
+        self.is_empty = n_bytes == 0
+        self.fits_broadcast = n_bytes <= size_setting(spark, "spark.sql.autoBroadcastJoinThreshold")
+        per_task = n_bytes / int(spark.conf.get("spark.sql.shuffle.partitions"))
         self._shuffled = "shuffle_hash" if per_task <= MAX_HASHED_BYTES else "merge"
 
     def hinted(self) -> DataFrame:
@@ -94,9 +94,3 @@ def _bytes_of(value: str, data_type: T.DataType) -> str:
     if isinstance(data_type, T.MapType | T.VariantType):
         return _bytes_of(f"to_json({value})", T.StringType())
     return "24" if isinstance(data_type, T.DecimalType) else "8"
-
-
-def _broadcast_limit(spark: SparkSession) -> int:
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
-    return int(amount) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)

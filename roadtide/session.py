@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 from collections.abc import Mapping
@@ -88,6 +89,12 @@ def parallelism(spark: SparkSession) -> int:
     return max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def size_setting(spark: SparkSession, name: str) -> int:
+    """The bytes that a setting such as ``"128m"`` stands for."""
+    amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", spark.conf.get(name).strip().lower()).groups()
+    return int(amount) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
+
+
 def over_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
     """Spread rows by their keys ahead of work that costs much time per byte, such as geometry.
 
