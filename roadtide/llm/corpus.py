@@ -10,12 +10,11 @@ from pyspark.sql import functions as F
 
 from roadtide.functions.text import ColumnOrName
 from roadtide.operators.joins import MAX_SALTS
-from roadtide.session import checkpoint_with, parallelism, without_estimates
+from roadtide.session import checkpoint_with, parallelism, size_setting, without_estimates
 
 NO_ID = 2**63 - 1
 IDENTITY = ["id", "version"]
 
-_BYTES_PER_TASK = 32 * 2**20
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -93,8 +92,12 @@ def with_group_figures(
 
 
 def tasks_for(spark: SparkSession, n_bytes: int) -> int:
-    """How many partitions keep all cores busy and each task's share of ``n_bytes`` small."""
-    return max(parallelism(spark), math.ceil(n_bytes / _BYTES_PER_TASK))
+    """How many partitions keep all cores busy, and give each task no more text than a scan would.
+
+    A scan's splits are measured in compressed bytes, which hold about twice as much text.
+    """
+    per_task = 2 * size_setting(spark, "spark.sql.files.maxPartitionBytes")
+    return max(parallelism(spark), math.ceil(n_bytes / per_task))
 
 
 def in_blocks(rows: DataFrame, n_bytes: int, block_bytes: int) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadtide.llm.arrays import run_offsets
-from roadtide.llm.corpus import IDENTITY, identity, record, releasing_shuffles, text_or_empty
+from roadtide.llm.corpus import IDENTITY, identity, record, releasing_shuffles, tasks_for, text_or_empty
 from roadtide.operators.joins import Dimension
 
 BUCKET_BYTES = 32 * 2**20
@@ -54,11 +54,15 @@ def shuffle_into_shards(docs: DataFrame, shards: int, seed: int = 0, bucket_byte
     # One row per bucket passes through this window.
     before = F.sum("count").over(Window.orderBy("bucket")) - F.col("count")
     extents = Dimension(rows.groupBy("bucket").count().withColumn("before", before))
-    scattered = extents.join_to(rows, ["bucket"]).repartitionById(buckets, "bucket")
+
+    # A task takes consecutive buckets one after the other, so that its files continue those of the task before.
+    tasks = min(buckets, tasks_for(docs.sparkSession, n_bytes or 0))
+    task = F.expr(f"int(bucket * {tasks}L div {buckets})")
+    scattered = extents.join_to(rows, ["bucket"]).withColumn("task", task).repartitionById(tasks, "task")
 
     total = max(n_rows, 1)
     return (
-        scattered.withColumn("rank", F.row_number().over(Window.partitionBy("bucket").orderBy(*IDENTITY)) - 1)
+        scattered.withColumn("rank", F.row_number().over(Window.partitionBy("task", "bucket").orderBy(*IDENTITY)) - 1)
         .withColumn("position", F.col("before") + _place_in_bucket(seed))
         .withColumn("shard", F.expr(f"int(position * {shards} div {total})"))
         .withColumn("slot", F.expr(f"position - (shard * {total}L + {shards - 1}) div {shards}"))
