@@ -5,9 +5,10 @@ and sends each of its sets to the child for its value of each. So a pair at the
 child on average, and less similar pairs soon part. Small nodes are compared exhaustively: first by
 signature, then on the full sets. There are as many independent trees as the target recall takes.
 
-Only connectivity matters, so nodes give a spanning forest instead of all their links. A large group of
-near copies, which no branching would split, is first connected in linear time; from then on its
-members are compared only with outsiders. Nodes that are still large at the last level are compared in
+Spark branches a node, three levels per shuffle, until it fits in a task, which finishes its subtree.
+Only connectivity matters, so comparisons give a spanning forest instead of all their links. A large
+group of near copies, which no branching would split, is first connected in linear time; from then on
+its members are compared only with outsiders. Whatever is still large at the last level is compared in
 tiles, so no candidate is dropped.
 """
 
@@ -20,7 +21,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadtide.llm.arrays import (
@@ -42,9 +43,9 @@ from roadtide.operators.components import smallest_reachable, with_component
 from roadtide.operators.joins import Dimension
 from roadtide.operators.ordering import top_per_key
 
-_PASSES, _LEVELS_PER_PASS = 3, 3
+_LEVELS, _LEVELS_PER_PASS = 9, 3
 _SHINGLES_PER_WEIGHT = 2048
-_NODES_PER_GROUP = 8
+_NODES_PER_TILE = 8
 _SCREENED_BYTES = 4 * 2**20
 
 
@@ -53,13 +54,15 @@ class ChosenPathJoin:
     """Links sets of ``shingle_words``-word shingles whose Jaccard similarity is at least ``threshold``.
 
     ``recall`` is the chance of finding a pair right at the threshold in the worst case; more similar
-    pairs are found far more surely. A node is small up to ``small_node`` sets, a long text counting as several.
+    pairs are found far more surely. A node is small up to ``small_node`` sets, and fits in a task up to
+    ``task_node``. Where texts are shipped, a long one counts as several sets.
     """
 
     shingle_words: int = 5
     threshold: float = 0.8
     recall: float = 0.9999
     small_node: int = 128
+    task_node: int = 8192
     seed: int = 0
 
     def __post_init__(self) -> None:
@@ -79,7 +82,7 @@ class ChosenPathJoin:
         agreement = np.arange(self.min_agreement, SIGNATURE_TOKENS + 1) / SIGNATURE_TOKENS
         extra, sure = math.modf(1 / self.threshold)
         together = np.ones(len(agreement))
-        for _ in range(_PASSES * _LEVELS_PER_PASS):
+        for _ in range(_LEVELS):
             together = 1 - (1 - agreement * together) ** sure * (1 - extra * agreement * together)
         odds = self._agreement_odds()[self.min_agreement :]
         return next(trees for trees in count(1) if odds @ (1 - together) ** trees <= (1 - self.recall) / 2)
@@ -93,33 +96,51 @@ class ChosenPathJoin:
         weight = F.least(F.ceil(F.col("n_shingles") / _SHINGLES_PER_WEIGHT), F.lit(self.small_node // 2))
         sets = sketches.select("member", F.col("member").alias("component"), weight.alias("weight"), "signature")
         roots = F.array(*(F.xxhash64(F.lit(self.seed), F.lit(tree)) for tree in range(self.trees)))
-        small, large = self._descend(sets.withColumn("nodes", roots))
+        nodes, largest = self._descend(sets.withColumn("nodes", roots))
 
-        involved = sketches.join((small if large is None else small.union(large)).select("member").distinct(), "member")
+        involved = sketches.join(nodes.select("member").distinct(), "member")
         texts = texts.join(Dimension(involved.select(*IDENTITY, "member")).hinted(), IDENTITY)
         texts = settle(texts.select("member", "text").dropDuplicates(["member"]))
 
-        links, leaves = [], [small]
-        if large is not None:
-            links.append(settle(self._confirm(self._chunks(large), texts)))
+        links = []
+        if largest > self.small_node:
+            links.append(settle(self._confirm(self._chunks(nodes.where(F.col("size") > self.small_node)), texts)))
             sets = with_component(sets, "component", links[0])
-        while large is not None and len(leaves) < _PASSES:
-            paths = large.groupBy("member").agg(F.collect_list("node").alias("nodes"))
-            small, large = self._descend(paths.join(sets, "member"))
-            leaves.append(small)
 
-        compared = reduce(DataFrame.union, leaves).join(sets, "member").withColumn("tile", F.lit(0).cast("long"))
-        if large is not None:
-            compared = compared.unionByName(self._tiles(large.join(sets, "member")))
-        return reduce(DataFrame.union, [*links, self._confirm(self._screen(compared), texts)])
+        groups, found = settle_with(self._candidate_groups(nodes, largest, sets), largest=F.max("size"))
+        compared = groups.where(F.col("size") <= self._tile_size).select("group", "member")
+        if (found["largest"] or 0) > self._tile_size:
+            compared = compared.union(self._tiles(groups.where(F.col("size") > self._tile_size).join(sets, "member")))
+        return reduce(DataFrame.union, [*links, self._confirm(compared, texts)])
+
+    @property
+    def _tile_size(self) -> int:
+        return _NODES_PER_TILE * self.small_node
 
     def _agreement_odds(self) -> np.ndarray:
         """How likely a pair at the threshold is to agree in each number of tokens."""
         n, p = SIGNATURE_TOKENS, float(self.threshold)
         return np.array([math.comb(n, k) * p**k * (1 - p) ** (n - k) for k in range(n + 1)])
 
-    def _descend(self, sets: DataFrame) -> tuple[DataFrame, DataFrame | None]:
-        """Branch from each set's ``nodes``. Returns the members of small nodes, and of large ones if there are any.
+    def _candidate_groups(self, nodes: DataFrame, largest: int, sets: DataFrame) -> DataFrame:
+        """Follow the trees down from ``nodes``, to the ``member`` and ``size`` of each ``group`` worth comparing."""
+        fits, levels_left = F.col("size") <= self.task_node, _LEVELS - _LEVELS_PER_PASS
+        subtrees = nodes.where(fits).withColumn("levels_left", F.lit(levels_left))
+        while largest > self.task_node and levels_left:
+            paths = nodes.where(~fits).groupBy("member").agg(F.collect_list("node").alias("nodes"))
+            nodes, largest = self._descend(paths.join(sets, "member"))
+            levels_left -= _LEVELS_PER_PASS
+            subtrees = subtrees.union(nodes.where(fits).withColumn("levels_left", F.lit(levels_left)))
+
+        groups = self._screen(subtrees.join(sets, "member"))
+        if largest <= self.task_node:
+            return groups
+        # Sets that went all the way together need no screening, and each tree has found much the same crowd.
+        crowds = nodes.where(~fits).select(F.xxhash64("lowest").alias("group"), "member").distinct()
+        return groups.union(crowds.withColumn("size", F.lit(self._tile_size + 1)))
+
+    def _descend(self, sets: DataFrame) -> tuple[DataFrame, int]:
+        """Branch from each set's ``nodes``. Returns the members of the nodes reached, and the largest ``size``.
 
         A node whose members are all known to be connected has nothing to give, and ends here.
         """
@@ -129,19 +150,21 @@ class ChosenPathJoin:
         figures = {"size": (F.sum, "weight"), "lowest": (F.min, "component"), "highest": (F.max, "component")}
         mixed = with_group_figures(children, ["node"], "member", **figures).where("lowest < highest")
         nodes, found = settle_with(mixed.select("node", "member", "size", "lowest"), largest=F.max("size"))
-        is_small = F.col("size") <= self.small_node
-        return nodes.where(is_small), nodes.where(~is_small) if (found["largest"] or 0) > self.small_node else None
+        return nodes, found["largest"] or 0
 
     def _branch(self, sets: pa.RecordBatch) -> pa.RecordBatch:
         tokens = _tokens(sets["signature"])
         row, node = owners(sets["nodes"].offsets.to_numpy()), sets["nodes"].flatten().to_numpy().view(np.uint64)
         for _ in range(_LEVELS_PER_PASS):
-            selected = (1 / self.threshold + (mix(node) >> 11) / 2**53).astype(np.int64)
-            row = np.repeat(row, selected)
-            edge = extend(np.repeat(node, selected), ranges(0, selected).view(np.uint64))
-            node = extend(edge, tokens[row, edge % SIGNATURE_TOKENS])
+            node, row = self._children(node, row, tokens)
         return sets.select(["member", "component", "weight"]).take(row).add_column(0, "node", node.view(np.int64))
 
+    def _children(self, node: np.ndarray, row: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Move sets one level down. A node's hash decides which tokens it selects, and whether one more."""
+        selected = (1 / self.threshold + (mix(node) >> 11) / 2**53).astype(np.int64)
+        edge, row = extend(np.repeat(node, selected), ranges(0, selected).view(np.uint64)), np.repeat(row, selected)
+        return extend(edge, tokens[row, edge % SIGNATURE_TOKENS]), row
+
     def _chunks(self, large: DataFrame) -> DataFrame:
         """Groups that connect near copies cheaply: each set joins one chunk of each of its two largest nodes.
 
@@ -155,80 +178,89 @@ class ChosenPathJoin:
         )
 
     def _tiles(self, members: DataFrame) -> DataFrame:
-        """Cover the pairs of large nodes with pairs of chunks, leaving out those inside a node's main component."""
-
-        def chunks(weight: Column) -> Column:
-            # Powers of two cut similar nodes alike, so that their tiles can be merged later.
-            return F.pow(2, F.ceil(F.log2(F.ceil(weight / self.small_node)))).cast("long")
-
+        """Cover the pairs of large groups with pairs of chunks, leaving out those inside a group's main component."""
+        chunk_size = self._tile_size / 2
         layout = (
-            members.groupBy("node", "component")
+            members.groupBy("group", "component")
             .agg(F.sum("weight").alias("weight"))
-            .groupBy("node")
+            .groupBy("group")
             .agg(
                 F.max(F.struct("weight", "component"))["component"].alias("main"),
-                chunks(F.max("weight")).alias("inner"),
-                chunks(F.sum("weight") - F.max("weight")).alias("outer"),
+                F.ceil(F.max("weight") / chunk_size).alias("inner"),
+                F.ceil((F.sum("weight") - F.max("weight")) / chunk_size).alias("outer"),
             )
         )
         is_inner, draw, outer = F.col("component") == F.col("main"), F.xxhash64("member"), F.col("outer")
+        tile = F.xxhash64("group", F.least("chunk", "partner"), F.greatest("chunk", "partner"))
         return (
-            members.join(Dimension(layout).hinted(), "node")
+            Dimension(layout)
+            .join_to(members, ["group"])
             .withColumn("chunk", F.when(is_inner, outer + F.pmod(draw, "inner")).otherwise(F.pmod(draw, outer)))
             .withColumn("partners", F.when(is_inner, outer).otherwise(outer + F.col("inner")))
             .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("partners") - 1)))
             .where("partner != chunk")
-            .withColumn("tile", F.xxhash64(F.least("chunk", "partner"), F.greatest("chunk", "partner")))
-            .select(*members.columns, "tile")
+            .select(tile.alias("group"), "member")
         )
 
-    def _screen(self, members: DataFrame) -> DataFrame:
-        """Narrow nodes and tiles to the groups of sets that their signatures can't tell apart.
+    def _screen(self, subtrees: DataFrame) -> DataFrame:
+        """Finish subtrees in tasks, and narrow them to the groups of sets that their signatures can't tell apart.
 
-        The trees find much the same groups. Those with the same first member are merged while that
-        stays small, so that a text is sent to few comparisons.
+        The trees find much the same groups. Those with the same first member are merged if that stays
+        small or saves comparisons, so that a text is shipped to few of them.
         """
         lists = (
-            members.withColumn("leaf", F.xxhash64("node", "tile"))
-            .select("leaf", "tile", "member", "component", "weight", "signature")
-            .repartition("leaf")
-            .sortWithinPartitions("leaf", "member")
+            subtrees.select("node", "levels_left", "member", "component", "weight", "signature")
+            .repartition("node")
+            .sortWithinPartitions("node", "member")
             .mapInArrow(
-                lambda batches: map(self._lookalikes, whole_groups(batches, "leaf", _SCREENED_BYTES)),
-                "tile long, weight long, members array<long>",
+                lambda batches: map(self._lookalikes, whole_groups(batches, "node", _SCREENED_BYTES)),
+                "weight long, members array<long>",
             )
-            .groupBy("tile", F.get("members", 0))
+            .groupBy(F.get("members", 0))
             .agg(F.collect_set("members").alias("lists"), F.max("weight").alias("weight"))
+            .withColumn("merged", F.sort_array(F.array_distinct(F.flatten("lists"))))
+        )
+        pays = F.expr(
+            f"""size(merged) <= {self.small_node}
+                OR pow(size(merged), 2) <= aggregate(lists, 0D, (pairs, members) -> pairs + pow(size(members), 2))"""
         )
-        merged = F.sort_array(F.array_distinct(F.flatten("lists")))
-        fits = F.size(merged) * F.col("weight") <= _NODES_PER_GROUP * self.small_node
-        groups = lists.select(F.explode(F.when(fits, F.array(merged)).otherwise(F.col("lists"))).alias("members"))
-        return groups.withColumn("group", F.xxhash64("members")).select("group", F.explode("members").alias("member"))
-
-    def _lookalikes(self, leaves: pa.Table) -> pa.RecordBatch:
-        """Compare all signatures within each leaf, and list the members that close signatures connect."""
-        leaf, tile, member, component, weight = numbers(leaves, "leaf", "tile", "member", "component", "weight")
-        tokens, needed = _tokens(leaves["signature"]), self.min_agreement
-        edges = run_offsets(leaf)
-        leaf_end, row = np.repeat(edges[1:], np.diff(edges)), np.arange(len(leaf))
-        close = [np.empty((2, 0), np.int64)]
-        for lag in range(1, np.diff(edges).max()):
-            row = row[row + lag < leaf_end[row]]
-            apart = row[component[row] != component[row + lag]]
-            alike = apart[(tokens[apart] == tokens[apart + lag]).sum(axis=1, dtype=np.uint8) >= needed]
-            close.append([alike, alike + lag])
-
-        leader = smallest_reachable(len(leaf), *np.hstack(close))
+        return (
+            lists.withColumn("members", F.explode(F.when(pays, F.array("merged")).otherwise(F.col("lists"))))
+            .selectExpr("xxhash64(members) AS group", "members", "size(members) * weight AS size")
+            .select("group", F.explode("members").alias("member"), "size")
+        )
+
+    def _lookalikes(self, subtrees: pa.Table) -> pa.RecordBatch:
+        """The lists of members that close signatures connect within the leaves of these subtrees."""
+        member, component, weight = numbers(subtrees, "member", "component", "weight")
+        tokens, needed, leader = _tokens(subtrees["signature"]), self.min_agreement, np.arange(len(member))
+        for a, b in self._pairs_in_leaves(*numbers(subtrees, "node", "levels_left"), tokens):
+            is_open = (component[a] != component[b]) & (leader[a] != leader[b])
+            a, b = a[is_open], b[is_open]
+            if (alike := (tokens[a] == tokens[b]).sum(axis=1, dtype=np.uint8) >= needed).any():
+                leader = smallest_reachable(len(leader), leader[a[alike]], leader[b[alike]])[leader]
+
         row = np.flatnonzero(np.bincount(leader)[leader] > 1)
         row = row[np.argsort(leader[row], kind="stable")]
         groups = run_offsets(leader[row])
-        return pa.record_batch(
-            {
-                "tile": tile[row[groups[:-1]]],
-                "weight": np.maximum.reduceat(weight[row], groups[:-1]),
-                "members": pa.ListArray.from_arrays(groups.astype(np.int32), member[row]),
-            }
-        )
+        members = pa.ListArray.from_arrays(groups.astype(np.int32), member[row])
+        return pa.record_batch({"weight": np.maximum.reduceat(weight[row], groups[:-1]), "members": members})
+
+    def _pairs_in_leaves(
+        self, node: np.ndarray, levels_left: np.ndarray, tokens: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Branch until nodes are small or at the last level, and yield the pairs of rows in those, few at a time."""
+        node, row, level = node.view(np.uint64), np.arange(len(node)), 0
+        while len(row):
+            order = np.argsort(node, kind="stable")
+            node, row = node[order], row[order]
+            sizes = np.diff(run_offsets(node))
+            is_leaf = (np.repeat(sizes, sizes) <= self.small_node) | (levels_left[row] == level)
+            place, earlier = np.flatnonzero(is_leaf), ranges(0, sizes)
+            for lag in range(1, earlier[place].max(initial=0) + 1):
+                place = place[earlier[place] >= lag]
+                yield row[place], row[place - lag]
+            (node, row), level = self._children(node[~is_leaf], row[~is_leaf], tokens), level + 1
 
     def _confirm(self, groups: DataFrame, texts: DataFrame) -> DataFrame:
         """Compare the full sets within each ``group``, and link each member to the first one it reaches."""

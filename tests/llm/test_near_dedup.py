@@ -51,11 +51,12 @@ def test_threshold_chains_and_odd_rows(spark):
     assert {(2, 85, 1), (4, 84, 4), (30, 100, 19)} <= set(found)
 
 
-def test_families_much_larger_than_a_small_node(spark, no_broadcast):
+@pytest.mark.parametrize("task_node", [24, 1000])
+def test_families_much_larger_than_a_small_node(spark, no_broadcast, task_node):
     first = prose("family", 150)
     second = edited(first, "cousin", 5)
     rows = [(n, edited(second if n % 3 else first, n, n % 8)) for n in range(240)]
-    found = near_duplicate_classes(documents(spark, rows), ChosenPathJoin(3, 0.85, small_node=8))
+    found = near_duplicate_classes(documents(spark, rows), ChosenPathJoin(3, 0.85, small_node=8, task_node=task_node))
     assert bag(found, "*") == labelled(brute_force(rows, 3, 85))
 
 
