@@ -45,8 +45,8 @@ def _daily_run(spark: SparkSession, args: Arguments) -> None:
 
 
 def _ingest(spark: SparkSession, args: Arguments) -> None:
-    """Only land one run date, unchanged."""
-    daily.land_raw(_source(spark, args), Warehouse(spark, args.root), [args.date])
+    """Only land some run dates, unchanged."""
+    daily.land_raw(_source(spark, args), Warehouse(spark, args.root), args.date)
 
 
 def _backfill(spark: SparkSession, args: Arguments) -> None:
@@ -153,8 +153,8 @@ def _parser() -> argparse.ArgumentParser:
     daily_run, map_job = job("daily-run", _daily_run), job("maps", _maps)
     daily_run.add_argument("--single-file", action="store_true", help="export as one file")
     map_job.add_argument("--title-prefix", default=maps.TITLE_PREFIX)
-    for options in (daily_run, job("ingest", _ingest)):
-        options.add_argument("--date", required=True, type=to_date, help="the ISO run date")
+    daily_run.add_argument("--date", required=True, type=to_date, help="the ISO run date")
+    job("ingest", _ingest).add_argument("--date", required=True, type=to_date, nargs="+", help="the ISO run dates")
     for options in (map_job, job("lookup", _lookup)):
         options.add_argument("--as-of", default=datetime.now(UTC), type=to_instant, help="an ISO time; by default now")
     for options in (job("backfill", _backfill), job("catch-up", _catch_up), job("load", _load, tables=False)):

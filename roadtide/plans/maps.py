@@ -44,7 +44,8 @@ def publish_hourly_layers(
         "risk",
         class_colour().alias("colour"),
     )
-    outlines = with_computed(zones, parsed=geojson.parse_object("geom")).select(
+    shown = zones.join(features.select("c_qu").distinct(), "c_qu", "semi")
+    outlines = with_computed(shown, parsed=geojson.parse_object("geom")).select(
         "c_qu", geojson.drawable_polygon("parsed").alias("geometry")
     )
     properties = ["c_qu", "k", "risk", "colour"]

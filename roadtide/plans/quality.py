@@ -14,7 +14,7 @@ from roadtide.operators.columns import blanks_to_null, require_columns, with_com
 from roadtide.operators.placement import sensor_lookup
 from roadtide.operators.readings import READING_COLUMNS, text_order, timed, with_instant
 from roadtide.periods import DateLike, date_range
-from roadtide.session import parallelism
+from roadtide.session import over_all_cores
 from roadtide.sources import downloads
 from roadtide.sources.portal import daily_requests
 
@@ -30,9 +30,12 @@ def preview(readings: DataFrame, count: int = 20) -> DataFrame:
 
 def newest(readings: DataFrame, count: int = 10_000) -> DataFrame:
     """The readings with the latest instants, and the same ones on every run."""
-    # Each task passes on its own first rows, so their number must not grow with the table.
-    rows = timed(readings).select("ts", *READING_COLUMNS).coalesce(parallelism(readings.sparkSession))
-    return rows.orderBy(F.desc("ts"), *text_order()).limit(count)
+    rows, hour = timed(readings).select("ts", *READING_COLUMNS), times.hour_number("ts")
+    n_newer = F.sum("count").over(Window.orderBy(F.desc("hour"))) - F.col("count")
+    hours = rows.groupBy(hour.alias("hour")).count().withColumn("n_newer", n_newer)
+    oldest_needed = hours.where(F.col("n_newer") < count).agg(F.min("hour")).first()[0]
+    # Each task passes on its own first rows, so the tasks that do must not grow in number with the table.
+    return over_all_cores(rows.where(hour >= oldest_needed)).orderBy(F.desc("ts"), *text_order()).limit(count)
 
 
 def request_windows(readings: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from roadtide.cli import main
 from roadtide.sources.csv_files import read_csv
 from roadtide.sources.warehouse import Warehouse
 from tests.comparing import tuples
-from tests.made_up import HOUR, box, polygon, reading, write_tables
+from tests.made_up import HOUR, box, download, polygon, reading, write_tables
 
 
 def test_a_day_in_the_life(spark, sample_tables, tmp_path):
@@ -55,6 +55,21 @@ def test_no_record_or_column_is_lost_between_a_portal_and_the_export(spark, tmp_
     assert not warehouse.is_finished(day)
 
 
+def test_loading_an_archive_again_replaces_only_its_own_run_dates(spark, tmp_path):
+    header = "iu_ac;t_1h;k;geo_point_2d"
+    bodies = [download(day, f"{header}\na;;{day};0.5, 0.5", run_date=f"2024-01-0{day}") for day in (2, 3)]
+    zones = [download(1, f"c_qu;l_qu;c_ar;geom;geom_x_y\nz;;;{polygon(box(0, 0))};")]
+    archive = write_tables(tmp_path / "in", reading_exports=bodies, zone_exports=zones)
+    load = ["load", "--archive", archive, "--root", str(tmp_path), "--last", "2024-01-04", "--first"]
+    main([*load, "2024-01-02"], spark)
+    untouched = list(tmp_path.glob("export/2024-01-02/*.csv"))
+    main([*load, "2024-01-03"], spark)
+
+    exported = Warehouse(spark, str(tmp_path)).read_export(*(date(2024, 1, day) for day in (2, 3, 4)))
+    assert tuples(exported.select("day", "k", "c_qu")) == [("02", "2", "z"), ("03", "3", "z")]
+    assert untouched and all(file.exists() for file in untouched)
+
+
 def test_the_lookup_is_as_of_now_by_default(spark, tmp_path):
     ages = {"recent": 2, "stale": 30}
     rows = [reading(sensor, (datetime.now(UTC) - hours * HOUR).isoformat(), 1) for sensor, hours in ages.items()]

@@ -59,6 +59,9 @@ def test_when_nothing_fits_a_broadcast(spark, no_broadcast, odd_tables, name):
     [
         "daily_run",
         "clean_daily",
+        "land_raw_downloads",
+        "export_from_downloads",
+        "latest_n_readings",
         "hourly_map_layers",
         "table_shape",
         "refresh_late_partitions",
