@@ -104,14 +104,14 @@ def in_blocks(rows: DataFrame, n_bytes: int, block_bytes: int) -> DataFrame:
     """Deal rows with ``n_bytes`` of ``text`` in all into blocks of about ``block_bytes``, numbered in ``block``.
 
     The other columns must identify the text. They alone decide the block, so every run and retry makes
-    the same blocks. Repeated rows become one, with their number in ``copies``.
+    the same blocks, and each task gets equally many. Repeated rows become one, with their number in ``copies``.
     """
     keys = [name for name in rows.columns if name != "text"]
     tasks = tasks_for(rows.sparkSession, n_bytes)
-    blocks = max(2 * tasks, math.ceil(n_bytes / block_bytes))
+    blocks = tasks * (1 + n_bytes // (tasks * block_bytes))
     return (
-        rows.withColumn("block", F.pmod(F.xxhash64(*keys), F.lit(blocks)))
-        .repartition(tasks, "block")
+        rows.withColumn("block", F.pmod(F.xxhash64(*keys), F.lit(blocks)).cast("int"))
+        .repartitionById(tasks, "block")
         .groupBy("block", *keys)
         .agg(F.first("text").alias("text"), F.count("*").alias("copies"))
     )

@@ -94,7 +94,8 @@ def fit_suffix_tree(
                 events, _ = tally(*map(np.concatenate, zip(events, _events(more, tree))))
             yield _as_row(bucket, tree.with_suffixes(events))
 
-    partial = texts.mapInArrow(count, _COUNTS).repartition(tasks_for(docs.sparkSession, n_bytes), "bucket")
+    tasks = tasks_for(docs.sparkSession, n_bytes)
+    partial = texts.mapInArrow(count, _COUNTS).repartitionById(tasks, F.col("bucket").cast("int"))
     counts = settle(partial.sortWithinPartitions("bucket").mapInArrow(add_up, _COUNTS))
     smoothing, is_frequent = _smoothing(counts, tree, min_share, min_count)
     diverges = _divergences(counts, smoothing) >= min_divergence * smoothing.totals
@@ -156,15 +157,15 @@ def score_texts(docs: DataFrame, model: SuffixTreeModel, block_bytes: int = BLOC
     n_bytes = _text_bytes(texts)
     tasks = tasks_for(docs.sparkSession, n_bytes)
     blocks = in_blocks(texts, n_bytes, block_bytes).groupBy("block")
-    questions = blocks.applyInArrow(ask, "bucket long, symbol binary, node binary, block long")
+    questions = blocks.applyInArrow(ask, "bucket long, symbol binary, node binary, block int")
     answers = (
         model.counts.mapInArrow(prune, _COUNTS)
         .withColumn("block", F.lit(_NO_BLOCK))
         .unionByName(questions, allowMissingColumns=True)
-        .repartition(max(tasks, tasks_for(docs.sparkSession, n_buckets * block_bytes)), "bucket")
+        .repartitionById(tasks_for(docs.sparkSession, n_buckets * block_bytes), F.col("bucket").cast("int"))
         .sortWithinPartitions("bucket", "block")
-        .mapInArrow(answer, "block long, bucket long, unigram binary, log_probability binary")
-        .repartition(tasks, "block")
+        .mapInArrow(answer, "block int, bucket long, unigram binary, log_probability binary")
+        .repartitionById(tasks, "block")
     )
     return blocks.cogroup(answers.groupBy("block")).applyInArrow(add_up, _SCORES)
 

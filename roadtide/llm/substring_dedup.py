@@ -8,7 +8,7 @@ string inside it. Equal windows have equal anchors, so a window whose anchor is
 1. Whole stretches of shared anchors go to the shard of their smallest one. Copies mostly land together,
    and each byte is sorted once.
 2. Windows that came first in their shard go to the shard of their own anchor, which decides them.
-3. An anchor too frequent for one shard is dealt over several. Its survivors go round again with the
+3. An anchor too frequent for one shard is dealt over several. Its survivors are routed again with the
    whole window as anchor, and dwindle to one per shard each time.
 
 Hashes only route; every repeat is established on the bytes, so the result is exact.
@@ -108,7 +108,7 @@ def _overlapping_pieces(docs: DataFrame, length: int, windows: int) -> DataFrame
 
 @dataclass(frozen=True)
 class _Pass:
-    """One round of routing pieces to shards and sorting those; see the module's description."""
+    """Routes pieces to shards and sorts those, once; see the module's description."""
 
     number: int
     length: int
@@ -119,10 +119,10 @@ class _Pass:
         tasks = tasks_for(pieces.sparkSession, n_bytes)
         blocks = in_blocks(pieces, n_bytes, _BLOCK_BYTES).groupBy("block")
         shared = (
-            blocks.applyInArrow(lambda block: self._count_anchors(block), "block long, anchor long, count long")
+            blocks.applyInArrow(lambda block: self._count_anchors(block), "block int, anchor long, count long")
             .withColumn("count", F.sum("count").over(Window.partitionBy("anchor")))
             .where("count > 1")
-            .repartition(tasks, "block")
+            .repartitionById(tasks, "block")
         )
         return (
             blocks.cogroup(shared.groupBy("block"))
