@@ -50,7 +50,7 @@ class VectorIndex:
 def build_index(
     vectors: DataFrame,
     k: int = 10,
-    recall: float = 0.97,
+    recall: float = 0.98,
     tables: int = 8,
     probes: int = 256,
     sample_rows: int = SAMPLE_ROWS,

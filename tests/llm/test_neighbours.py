@@ -54,7 +54,7 @@ def test_recall_with_a_crowd_copies_and_an_outlier(spark, no_broadcast):
     vectors[0] = 1e6
     rows = embeddings(spark, enumerate(vectors.tolist()))
     index = build_index(rows, cell_bytes=30_000)
-    assert index.sample_recall >= 0.97
+    assert index.sample_recall >= 0.98
     assert recall_of(search(index, rows.where("vec_id % 7 = 0")), vectors, range(0, 1500, 7)) >= 0.93
 
 
