@@ -184,7 +184,7 @@ def _visit(index: VectorIndex, probes: DataFrame) -> DataFrame:
     merged = (
         entries.unionByName(probes, allowMissingColumns=True)
         .withColumn("is_query", F.col("bucket").isNull())
-        .repartition(2 * index.n_cells, "cell", "slice")
+        .repartitionById(index.n_cells, (F.col("cell") + F.col("slice")).cast("int"))
         .sortWithinPartitions("cell", "slice", "is_query", "bucket")
         .mapInArrow(rerank, "query_id long, vec_id long, score double")
         .groupBy("query_id", "vec_id")
@@ -200,6 +200,7 @@ class _Cell:
     def __init__(self, entries: pa.Table, dimensions: int) -> None:
         self.ids, self.buckets = entries["id"].to_numpy(), entries["bucket"].to_numpy()
         self.vectors = _matrix(entries["vector"], dimensions)
+        self.most_per_id = np.unique(self.ids, return_counts=True)[1].max()
 
     def nearest(self, queries: pa.RecordBatch, k: int) -> pa.RecordBatch:
         """The ``k`` nearest ids in each query's buckets."""
@@ -207,7 +208,12 @@ class _Cell:
         for own, vector, probes in zip(queries["id"].to_numpy(), vectors, queries["probes"]):
             entry = self._entries_in(probes.values.to_numpy()) if probes.is_valid else np.arange(len(self.ids))
             entry = entry[self.ids[entry] != own]
-            ids, distances = self.ids[entry], np.sqrt(np.square(self.vectors[entry] - vector).sum(axis=1))
+            differences = self.vectors.take(entry, axis=0)
+            differences -= vector
+            ids, distances = self.ids[entry], np.sqrt(np.square(differences, out=differences).sum(axis=1))
+            if len(entry) > (enough := k * self.most_per_id):
+                is_near = distances <= np.partition(distances, enough)[enough]
+                ids, distances = ids[is_near], distances[is_near]
             order = np.lexsort((ids, distances))
             best = order[np.sort(np.unique(ids[order], return_index=True)[1])[:k]]
             found.append((np.full(len(best), own), ids[best], distances[best]))
