@@ -24,6 +24,7 @@ from roadtide.llm.arrays import (
     mix,
     numbers,
     owners,
+    portions,
     run_offsets,
     text_portions,
     text_slices,
@@ -39,6 +40,7 @@ _FEATURE_BITS = 20
 _N_FEATURES = 2**_FEATURE_BITS
 _WORD_ORDER, _SHAPE_ORDER = 2, 3
 _MIN_DOCUMENTS = 2
+_SCALED_AT_ONCE = 2**18
 _BYTE_CLASSES = np.frombuffer(
     bytes.maketrans(
         (ascii_lowercase + ascii_uppercase + digits).encode() + bytes(range(128, 256)),
@@ -59,8 +61,11 @@ class QualityModel:
 
     def margins(self, features: pa.ListArray) -> np.ndarray:
         """The decision value of each set of features."""
-        feature, offsets, value = _scaled(features, self.ratios)
-        return np.bincount(owners(offsets), value * self.weights[feature], len(features)) + self.weights[-1]
+        sums = [
+            np.bincount(owners(offsets), value * self.weights[feature], len(offsets) - 1)
+            for feature, offsets, value in _scaled(features, self.ratios)
+        ]
+        return np.concatenate(sums) + self.weights[-1]
 
 
 def fit_quality_model(
@@ -223,8 +228,11 @@ def _log_count_ratios(examples: DataFrame, n_good: int, n_rows: int) -> np.ndarr
 def _fit_weights(examples: DataFrame, n_rows: int, ratios: np.ndarray, cost: float, parts: int) -> np.ndarray:
     def solve(part: pa.Table) -> pa.Table:
         part = part.sort_by("id")
-        feature, offsets, value = _scaled(part["features"].combine_chunks(), ratios)
-        rows = [(feature[start:stop], value[start:stop]) for start, stop in pairwise(offsets)]
+        rows = [
+            (feature[start:stop], value[start:stop])
+            for feature, offsets, value in _scaled(part["features"].combine_chunks(), ratios)
+            for start, stop in pairwise(offsets)
+        ]
         weights = dual_coordinate_descent(rows, 2.0 * part["label"].to_numpy() - 1, _N_FEATURES, cost * parts)
         used = np.flatnonzero(weights)
         return pa.table({"feature": used, "weight": weights[used] * len(part) / n_rows})
@@ -236,13 +244,13 @@ def _fit_weights(examples: DataFrame, n_rows: int, ratios: np.ndarray, cost: flo
     return np.bincount(feature, weight, _N_FEATURES + 1).astype(np.float32)
 
 
-def _scaled(features: pa.ListArray, ratios: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All features end to end, the offsets between texts, and the ratios scaled to unit length per text."""
-    feature, offsets = features.flatten().to_numpy(), features.offsets.to_numpy()
-    value, text = ratios[feature].astype(np.float64), owners(offsets)
-    lengths = np.sqrt(np.bincount(text, value**2, len(features)))
-    value /= np.where(lengths > 0, lengths, 1)[text]
-    return feature, offsets - offsets[0], value
+def _scaled(features: pa.ListArray, ratios: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For a few texts at a time: their features end to end, the offsets between them, and the ratios at unit length."""
+    for some in (features[portion] for portion in portions(features.value_lengths().to_numpy(), _SCALED_AT_ONCE)):
+        feature, offsets = some.flatten().to_numpy(), some.offsets.to_numpy()
+        value, text = ratios[feature].astype(np.float64), owners(offsets)
+        lengths = np.sqrt(np.bincount(text, value**2, len(some)))
+        yield feature, offsets - offsets[0], value / np.where(lengths > 0, lengths, 1)[text]
 
 
 def _sigmoid(values: np.ndarray) -> np.ndarray:
