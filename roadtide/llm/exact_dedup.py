@@ -13,8 +13,9 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadtide.llm.corpus import record, settle, text_or_empty, with_group_figures
+from roadtide.llm.corpus import record, text_or_empty, with_group_figures
 from roadtide.operators.ordering import first_per_key
+from roadtide.session import checkpoint
 
 PREFIX_CHARS = 128
 FILTER_WORDS = 2**21
@@ -32,7 +33,7 @@ def mark_exact_copies(docs: DataFrame, prefix_chars: int = PREFIX_CHARS, filter_
     count, and are all ``kept`` if they carry that id. ``keep_id`` is null only if all ids of a group are.
     """
     rows = _with_suspicion(docs.drop("keep_id", "group_size", "kept"), prefix_chars, filter_words)
-    rows = settle(
+    rows = checkpoint(
         rows.select(
             F.col("record").dropFields("text").alias("record"),
             F.when(F.col("suspect"), text_digest(F.col("text"))).alias("digest"),
@@ -73,7 +74,7 @@ def _refine(rows: DataFrame, filter_words: int) -> DataFrame:
     word = F.pmod(F.shiftright("key", 18), F.lit(filter_words))
     bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(key, {shift}) & 63))" for shift in (0, 6, 12)))
     shared = rows.where("suspect").groupBy("key").count().where("count > 1")
-    bloom = settle(shared.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("bits")))
+    bloom = checkpoint(shared.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("bits")))
     passes = F.coalesce(F.col("bits").bitwiseAND(bits) == bits, F.lit(False))
     tested = rows.join(F.broadcast(bloom), word == F.col("word"), "left")
     return tested.select("record", "text", passes.alias("suspect"))
