@@ -5,6 +5,7 @@ perturbed ones, and the candidates of all tables are merged and ranked by their
 
 Buckets are hashed into cells of bounded size, and a query travels once to each cell that holds one of
 its probes. A cell that crowded buckets overfill is cut into slices, which its queries all visit.
+The tables are searched a few at a time, so that the disk never holds a copy of the vectors for each.
 """
 
 import math
@@ -13,12 +14,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadtide.llm.arrays import portions, ranges, run_offsets, sorted_groups
+from roadtide.llm.arrays import portions, run_offsets, sorted_groups
 from roadtide.llm.corpus import settle, settle_with
+from roadtide.llm.reranking import Cell, matrix_of
 from roadtide.llm.stable_hashing import StableHashes
 from roadtide.operators.joins import Dimension
 from roadtide.operators.ordering import top_per_key
@@ -35,7 +36,8 @@ _ROWS_AT_ONCE = 256
 class VectorIndex:
     """Rows of ``id``, ``vector`` and ``buckets``, ready for searches of the ``k`` nearest.
 
-    ``sample_recall`` is the share of the sample's true neighbours that its probes reach.
+    ``sample_recall`` is the share of the sample's true neighbours that its probes reach. Each of the
+    ``passes`` is some tables, whose buckets share ``n_cells`` cells.
     """
 
     rows: DataFrame
@@ -43,6 +45,7 @@ class VectorIndex:
     dimensions: int
     hashes: StableHashes
     sample_recall: float
+    passes: list[range]
     n_cells: int
     rows_per_cell: int
 
@@ -55,12 +58,14 @@ def build_index(
     probes: int = 256,
     sample_rows: int = SAMPLE_ROWS,
     cell_bytes: int = CELL_BYTES,
+    tables_per_pass: int = 2,
     seed: int = 0,
 ) -> VectorIndex:
     """Index the rows of ``vec_id`` and ``embedding``, for ``probes`` visits to each of ``tables`` tables.
 
     The true neighbours of at most ``sample_rows`` rows are found by brute force among all rows. They
     set the slot width, and the keys get as many hashes as still reach ``recall`` on them.
+    ``tables_per_pass`` trades a search's shuffle space against its number of jobs, and changes no result.
 
     Rows without an id take no part, nor do vectors that are null or zero, hold null or non-finite
     components, or differ in length from the most common one. Repeated rows count once. Of equal
@@ -89,14 +94,15 @@ def build_index(
 
     @F.arrow_udf("array<long>")
     def buckets(vector: pa.Array) -> pa.Array:
-        found = hashes.buckets(_matrix(vector, dimensions))
+        found = hashes.buckets(matrix_of(vector, dimensions))
         return pa.ListArray.from_arrays(np.arange(len(found) + 1, dtype=np.int32) * tables, found.ravel())
 
     rows_per_cell = max(1, cell_bytes // (8 * dimensions))
     cores = vectors.sparkSession.sparkContext.defaultParallelism
-    n_cells = max(cores, math.ceil(figures["n"] * tables / rows_per_cell))
-    rows = settle(rows.withColumn("buckets", buckets("vector")))
-    return VectorIndex(rows, k, dimensions, hashes, sample_recall, n_cells, rows_per_cell)
+    passes = [range(tables)[first : first + tables_per_pass] for first in range(0, tables, tables_per_pass)]
+    n_cells = max(cores, math.ceil(figures["n"] * len(passes[0]) / rows_per_cell))
+    rows = rows.withColumn("buckets", buckets("vector"))
+    return VectorIndex(rows, k, dimensions, hashes, sample_recall, passes, n_cells, rows_per_cell)
 
 
 def search(index: VectorIndex, queries: DataFrame) -> DataFrame:
@@ -107,13 +113,18 @@ def search(index: VectorIndex, queries: DataFrame) -> DataFrame:
     an id with several vectors counts by the nearest.
     """
     queries = settle(_usable(queries).where(F.size("vector") == index.dimensions).distinct())
-    found = settle(_visit(index, _probes(index, queries)))
+    slices, found = _slices(index), None
+    for tables in index.passes:
+        candidates = _visit(index, tables, slices, _probes(index, tables, queries))
+        found = settle(_ranked(candidates if found is None else candidates.union(found.drop("rank")), index.k))
+
     complete = found.where(F.col("rank") == index.k).select(F.col("query_id").alias("id"))
     short, figures = settle_with(queries.join(complete, "id", "anti"), n=F.count("*"))
     if not figures["n"]:
         return found
     everywhere = short.withColumn("cell", F.explode(F.sequence(F.lit(0), F.lit(index.n_cells - 1))))
-    exhaustive = _visit(index, everywhere.withColumn("probes", F.lit(None).cast("array<long>")))
+    everywhere = everywhere.withColumn("probes", F.lit(None).cast("array<long>"))
+    exhaustive = _ranked(_visit(index, range(1), slices, everywhere), index.k)
     return found.join(short, F.col("query_id") == F.col("id"), "anti").union(exhaustive)
 
 
@@ -127,11 +138,11 @@ def _usable(vectors: DataFrame) -> DataFrame:
 
 def _true_neighbours(rows: DataFrame, sample: pa.Table, dimensions: int, k: int) -> tuple[np.ndarray, ...]:
     """The sample's vectors, and for each of their ``k`` nearest the number of its sample row and its vector."""
-    centres, centre_ids = _matrix(sample["vector"], dimensions), sample["id"].to_numpy()
+    centres, centre_ids = matrix_of(sample["vector"], dimensions), sample["id"].to_numpy()
 
     def nearest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            vectors = _matrix(batch["vector"], dimensions)
+            vectors = matrix_of(batch["vector"], dimensions)
             # The squared distance, less a term that is the same for all rows.
             remoteness = (vectors**2).sum(axis=1) - 2 * centres @ vectors.T
             remoteness[centre_ids[:, None] == batch["id"].to_numpy()] = np.inf
@@ -143,86 +154,71 @@ def _true_neighbours(rows: DataFrame, sample: pa.Table, dimensions: int, k: int)
 
     candidates = rows.mapInArrow(nearest, f"centre long, remoteness double, vector {dict(rows.dtypes)['vector']}")
     found = top_per_key(candidates.where(F.col("remoteness") < math.inf), ["centre"], ["remoteness"], k).toArrow()
-    return centres, found["centre"].to_numpy(), _matrix(found["vector"], dimensions)
+    return centres, found["centre"].to_numpy(), matrix_of(found["vector"], dimensions)
 
 
-def _probes(index: VectorIndex, queries: DataFrame) -> DataFrame:
-    """One row per query and ``cell``, with the buckets to visit there as ``probes``."""
+def _probes(index: VectorIndex, tables: range, queries: DataFrame) -> DataFrame:
+    """One row per query and ``cell`` of these tables, with the buckets to visit there as ``probes``."""
     hashes, dimensions, n_cells = index.hashes, index.dimensions, index.n_cells
 
     def by_cell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for some in (batch[portion] for portion in portions(np.ones(len(batch), np.int64), _ROWS_AT_ONCE)):
-                buckets = hashes.probes(_matrix(some["vector"], dimensions)).reshape(len(some), -1)
+                buckets = hashes.probes(matrix_of(some["vector"], dimensions))[:, tables].reshape(len(some), -1)
                 visit = (np.arange(len(some))[:, None] * n_cells + buckets % n_cells).ravel()
                 order = np.argsort(visit, kind="stable")
                 offsets = run_offsets(visit[order])
                 row, cell = np.divmod(visit[order[offsets[:-1]]], n_cells)
+                cell += tables.start * n_cells
                 probes = pa.ListArray.from_arrays(offsets.astype(np.int32), buckets.ravel()[order])
                 yield some.take(row).append_column("cell", cell).append_column("probes", probes)
 
     return queries.mapInArrow(by_cell, f"{queries.schema.toDDL()}, cell long, probes array<long>")
 
 
-def _visit(index: VectorIndex, probes: DataFrame) -> DataFrame:
-    """Bring probes to their cells, and merge what each query finds. Null ``probes`` visit the whole cell."""
+def _places(index: VectorIndex, tables: range) -> list[Column]:
+    """A row's ``bucket`` and ``cell`` in each table of one pass."""
+    first_cell, buckets = F.lit(tables.start * index.n_cells), (F.col("buckets")[table] for table in tables)
+    return [
+        F.struct(bucket.alias("bucket"), (first_cell + F.pmod(bucket, F.lit(index.n_cells))).alias("cell"))
+        for bucket in buckets
+    ]
+
+
+def _slices(index: VectorIndex) -> Dimension:
+    """Into how many ``slices`` each ``cell`` that holds anything is cut."""
+    places = F.array(*(place for tables in index.passes for place in _places(index, tables)))
+    slices = F.ceil(F.count("*") / (2 * index.rows_per_cell))
+    return Dimension(index.rows.select(F.inline(places)).groupBy("cell").agg(slices.alias("slices")))
+
+
+def _visit(index: VectorIndex, tables: range, slices: Dimension, probes: DataFrame) -> DataFrame:
+    """Bring probes to their cells, and list the nearest that they find in each. Null ``probes`` visit a whole cell."""
     k, dimensions = index.k, index.dimensions
 
     def rerank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         loaded = None
         for (*place, is_query), rows in sorted_groups(batches, "cell", "slice", "is_query"):
             if not is_query:
-                loaded, cell = place, _Cell(pa.Table.from_batches(rows), dimensions)
+                loaded, cell = place, Cell(pa.Table.from_batches(rows), dimensions)
             elif place == loaded:
-                yield from (cell.nearest(queries, k) for queries in rows)
+                for queries in rows:
+                    yield from cell.nearest(queries, k)
 
-    entries = index.rows.select("id", "vector", F.explode("buckets").alias("bucket"))
-    entries = entries.withColumn("cell", F.pmod("bucket", F.lit(index.n_cells)))
-    slices = Dimension(entries.groupBy("cell").agg(F.ceil(F.count("*") / (2 * index.rows_per_cell)).alias("slices")))
+    entries = index.rows.select("id", "vector", F.inline(F.array(*_places(index, tables))))
     entries = slices.join_to(entries, ["cell"]).withColumn("slice", F.pmod(F.xxhash64("id"), "slices"))
     probes = slices.join_to(probes, ["cell"]).withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
-    merged = (
+    return (
         entries.unionByName(probes, allowMissingColumns=True)
         .withColumn("is_query", F.col("bucket").isNull())
         .repartitionById(index.n_cells, (F.col("cell") + F.col("slice")).cast("int"))
         .sortWithinPartitions("cell", "slice", "is_query", "bucket")
         .mapInArrow(rerank, "query_id long, vec_id long, score double")
-        .groupBy("query_id", "vec_id")
-        .agg(F.min("score").alias("score"))
     )
-    ranked = top_per_key(merged, ["query_id"], ["score", "vec_id"], k)
-    return ranked.select("query_id", F.col("rank_no").alias("rank"), "vec_id", "score")
 
 
-class _Cell:
-    """The entries of one cell or slice, sorted by bucket."""
-
-    def __init__(self, entries: pa.Table, dimensions: int) -> None:
-        self.ids, self.buckets = entries["id"].to_numpy(), entries["bucket"].to_numpy()
-        self.vectors = _matrix(entries["vector"], dimensions)
-        self.most_per_id = np.unique(self.ids, return_counts=True)[1].max()
-
-    def nearest(self, queries: pa.RecordBatch, k: int) -> pa.RecordBatch:
-        """The ``k`` nearest ids in each query's buckets."""
-        vectors, found = _matrix(queries["vector"], self.vectors.shape[1]), []
-        for own, vector, probes in zip(queries["id"].to_numpy(), vectors, queries["probes"]):
-            entry = self._entries_in(probes.values.to_numpy()) if probes.is_valid else np.arange(len(self.ids))
-            entry = entry[self.ids[entry] != own]
-            differences = self.vectors.take(entry, axis=0)
-            differences -= vector
-            ids, distances = self.ids[entry], np.sqrt(np.square(differences, out=differences).sum(axis=1))
-            if len(entry) > (enough := k * self.most_per_id):
-                is_near = distances <= np.partition(distances, enough)[enough]
-                ids, distances = ids[is_near], distances[is_near]
-            order = np.lexsort((ids, distances))
-            best = order[np.sort(np.unique(ids[order], return_index=True)[1])[:k]]
-            found.append((np.full(len(best), own), ids[best], distances[best]))
-        return pa.record_batch([np.concatenate(column) for column in zip(*found)], ["query_id", "vec_id", "score"])
-
-    def _entries_in(self, buckets: np.ndarray) -> np.ndarray:
-        starts = np.searchsorted(self.buckets, buckets)
-        return ranges(starts, np.searchsorted(self.buckets, buckets, "right") - starts)
-
-
-def _matrix(vectors: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:
-    return pc.list_flatten(vectors).to_numpy().astype(np.float64).reshape(-1, dimensions)
+def _ranked(candidates: DataFrame, k: int) -> DataFrame:
+    """Merge what each query found in several cells and tables."""
+    merged = candidates.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
+    ranked = top_per_key(merged, ["query_id"], ["score", "vec_id"], k)
+    return ranked.select("query_id", F.col("rank_no").alias("rank"), "vec_id", "score")

@@ -3,11 +3,13 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from roadtide.llm import queries
 from roadtide.llm.neighbours import build_index, search
+from roadtide.llm.reranking import Cell
 from roadtide.llm.stable_hashing import StableHashes, likeliest_perturbations
 
 
@@ -58,6 +60,34 @@ def test_recall_with_a_crowd_copies_and_an_outlier(spark, no_broadcast):
     assert recall_of(search(index, rows.where("vec_id % 7 = 0")), vectors, range(0, 1500, 7)) >= 0.93
 
 
+@pytest.mark.parametrize(("scale", "shift"), [(1, 0), (0.1, 1e9), (1e-162, 0), (1e200, 0)])
+def test_a_cell_ranks_exactly_despite_ties_and_rounding(scale, shift):
+    random = np.random.default_rng(2)
+    vectors = random.integers(-2, 3, (600, 4)) * float(scale) + shift * (np.arange(600) % 2)[:, None]
+    ids, buckets = random.permutation(600) // 2, np.repeat([1, 2, 3, 4], [350, 5, 240, 5])
+    probes = [[1, 2], [3, 9, 1], [4], [9], None] * 8
+    cell = Cell(pa.table({"id": ids, "vector": vectors.tolist(), "bucket": buckets}), 4)
+    asked = pa.record_batch({"id": np.arange(40), "vector": vectors[:40].tolist(), "probes": probes})
+
+    expected = []
+    with np.errstate(all="ignore"):
+        found = pa.Table.from_batches(cell.nearest(asked, 10, candidates_at_once=2000))
+        for query, visited in enumerate(probes):
+            distances, nearest = np.sqrt(((vectors - vectors[query]) ** 2).sum(axis=1)), {}
+            for entry in np.lexsort((ids, distances)):
+                if ids[entry] != query and (visited is None or buckets[entry] in visited):
+                    nearest.setdefault(ids[entry], distances[entry])
+            expected += [(query, *pair) for pair in nearest.items()][:10]
+    assert sorted(zip(*found.to_pydict().values())) == sorted(expected)
+
+
+def test_the_number_of_passes_changes_no_result(spark):
+    rows = embeddings(spark, enumerate(np.random.default_rng(3).standard_normal((600, 16)).tolist()))
+    indexes = (build_index(rows, recall=0.7, tables=3, tables_per_pass=count) for count in (2, 3))
+    in_two, in_one = (sorted(search(index, rows.where("vec_id < 50")).collect()) for index in indexes)
+    assert in_two == in_one and len(in_one) == 500
+
+
 def test_odd_rows_and_fewer_candidates_than_asked_for(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0], [1.0, 2.0, 3.0]]
     usable = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (3, [1.0, 2.0]), (2, [1.0, -2.0]), (4, [4.0, 4.0]), (4, [9.0, 9.0])]
