@@ -6,27 +6,25 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadtide.operators.joins import Dimension
-from roadtide.sources.files import COMPLETE_MARKER, Files
-from roadtide.sources.stored import overwrite_partitions
+from roadtide.sources.files import Files
+from roadtide.sources.stored import PartitionedTable
 from roadtide.sources.warehouse import DATE_PARTS, read_by_date_parts
 
 ROWS_PER_FILE = 1_000_000
 
-_SPARK_STAGING = ".spark-staging-"
-_RECOVERED_MARKER = "_RECOVERED"
-
 
 def compact(spark: SparkSession, table: str, rows_per_file: int = ROWS_PER_FILE) -> list[str]:
     """Bring each run date of ``table`` to the fewest files of at most ``rows_per_file``; return the folders rewritten.
 
-    Run dates that are compact already stay untouched. Spark exchanges the others' folders, and drops
-    their old files, only once all new files are written. So a stop neither loses nor doubles a row,
-    and the next call does what is left. Nothing else may write to the table meanwhile.
+    Run dates that are compact already stay untouched. The others' files leave for ``_replaced`` only once
+    all new ones are written. After a stop at any point, :func:`read_by_date_parts` reads every row exactly
+    once, and the next writer does what is left. Nothing else may write to the table meanwhile.
     """
     if rows_per_file < 1:
         raise ValueError("a file must hold at least one row")
     files = Files(spark, table)
-    _finish_exchange(files, table)
+    partitions = PartitionedTable(spark, table, ", ".join(f"{part} string" for part in DATE_PARTS), DATE_PARTS)
+    partitions.recover()
     n_files = file_counts(spark, table)
     if not any(n_files.values()):
         return []
@@ -39,7 +37,7 @@ def compact(spark: SparkSession, table: str, rows_per_file: int = ROWS_PER_FILE)
     if not untidy:
         return []
 
-    markers = [marker for folder in untidy if files.exists(marker := f"{table}/{folder}/{COMPLETE_MARKER}")]
+    replaced = [f"{folder}/{name}" for folder in untidy for name in files.names(f"{table}/{folder}")]
     stored = _located(read_by_date_parts(spark, table, [f"{table}/{folder}" for folder in untidy]))
     # A row's place in its file numbers it within its run date, so new files fill up exactly, without a sort.
     dealt = (
@@ -47,9 +45,7 @@ def compact(spark: SparkSession, table: str, rows_per_file: int = ROWS_PER_FILE)
         .repartition(2 * sum(untidy.values()), "_folder", F.expr(f"(_before + _place) div {rows_per_file}"))
         .drop(*sizes.rows.columns, "_place")
     )
-    overwrite_partitions(dealt.write.format("parquet").option("maxRecordsPerFile", rows_per_file), table, DATE_PARTS)
-    for marker in markers:
-        files.touch(marker)
+    partitions.exchange(replaced, dealt, rows_per_file)
     return sorted(untidy)
 
 
@@ -64,13 +60,3 @@ def _located(rows: DataFrame) -> DataFrame:
     return rows.withColumns(
         {"_folder": folder, "_file": F.col("_metadata.file_name"), "_place": F.col("_metadata.row_index")}
     )
-
-
-def _finish_exchange(files: Files, table: str) -> None:
-    """Put in the new folder of a run date whose old one Spark had just dropped when it was stopped."""
-    for staging in (f"{table}/{name}" for name in files.entries(table) if name.startswith(_SPARK_STAGING)):
-        if files.exists(f"{staging}/{COMPLETE_MARKER}") and not files.exists(f"{staging}/{_RECOVERED_MARKER}"):
-            for folder in files.nested_names(staging, len(DATE_PARTS)):
-                if not files.exists(f"{table}/{folder}"):
-                    files.move(f"{staging}/{folder}", f"{table}/{folder}")
-            files.touch(f"{staging}/{_RECOVERED_MARKER}")

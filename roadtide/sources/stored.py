@@ -6,6 +6,7 @@ Each table expects one writer at a time.
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Callable, Sequence
 from urllib.parse import quote
 
@@ -33,6 +34,23 @@ def overwrite_partitions(writer: DataFrameWriter, path: str, partition_by: Seque
     writer.partitionBy(*partition_by).save(path, mode="overwrite", partitionOverwriteMode="dynamic")
 
 
+def current_paths(spark: SparkSession, table: str, folders: Sequence[str], depth: int) -> dict[str, list[str]]:
+    """What to read, by base path, for some folders of a :class:`PartitionedTable` with ``depth`` partition columns.
+
+    A batch that a stop left half in place counts as a whole, wherever its files lie. Nothing is changed.
+    """
+    files = Files(spark, table)
+    batches, paths = _interrupted_batches(files, table), {}
+    if batches:
+        replaced = {file for batch in batches.values() for file in batch["replaces"]}
+        wanted = tuple(f"{folder}/" for folder in folders)
+        for base in (table, *(f"{staged}/rows" for staged in batches)):
+            for file in files.nested_names(base, depth + 1):
+                if file not in replaced and f"{table}/{file}".startswith(wanted):
+                    paths.setdefault(base, []).append(f"{base}/{file}")
+    return paths or {table: list(folders)}
+
+
 class PartitionedTable:
     """A partitioned Parquet folder that takes each named batch exactly once.
 
@@ -74,16 +92,12 @@ class PartitionedTable:
     def is_pending(self, batch_id: BatchId) -> bool:
         """Finish any interrupted batch, then tell whether this one still has to be applied."""
         self.recover()
-        return not self._files.exists(self._receipt(batch_id))
+        return not self._files.exists(_receipt(self._path, batch_id))
 
     def recover(self) -> None:
         """Finish any batch that was staged whole when a stop interrupted it."""
-        for name in self._files.names(f"{self._path}/{STAGED}"):
-            staged = f"{self._path}/{STAGED}/{name}"
-            if self._files.exists(f"{staged}/batch.json"):
-                batch = json.loads(self._files.read_text(f"{staged}/batch.json"))
-                if not self._files.exists(self._receipt(batch["id"])):
-                    self._put_in_place(staged, batch["id"], batch["replaces"])
+        for staged, batch in _interrupted_batches(self._files, self._path).items():
+            self._put_in_place(staged, batch["id"], batch["replaces"])
 
     def arranged(self, rows: DataFrame) -> DataFrame:
         """The rows dealt out so that each partition gets few files, none of them too large."""
@@ -122,6 +136,10 @@ class PartitionedTable:
             rows = batch.rows.select(whole).join(known, "_row", "anti").select("_row.*")
         self.append(rows, batch_id)
 
+    def exchange(self, files: Sequence[str], rows: DataFrame, rows_per_file: int) -> None:
+        """Put ``rows``, as they are arranged and at most so many to a file, in the place of these stored files."""
+        self._commit(rows, f"exchange-{uuid.uuid4().hex}", list(files), maxRecordsPerFile=rows_per_file)
+
     def _rewrite(self, keys: DataFrame, successors: Callable[[DataFrame], DataFrame], batch_id: BatchId) -> None:
         if self._is_new():
             self._commit(self.arranged(successors(self.read())), batch_id, [])
@@ -134,9 +152,9 @@ class PartitionedTable:
         changed = self.arranged(successors(wanted.join_to(stored, keys.columns, "semi")))
         self._commit(changed.unionByName(wanted.join_to(stored, keys.columns, "anti")), batch_id, files)
 
-    def _commit(self, rows: DataFrame, batch_id: BatchId, replaces: list[str]) -> list[str]:
+    def _commit(self, rows: DataFrame, batch_id: BatchId, replaces: list[str], **options: int) -> list[str]:
         with self._files.scratch_folder(f"{self._path}/{STAGED}") as staged:
-            rows.write.partitionBy(*self._partition_by).parquet(f"{staged}/rows")
+            rows.write.options(**options).partitionBy(*self._partition_by).parquet(f"{staged}/rows")
             batch = json.dumps({"id": batch_id, "replaces": replaces})
             self._files.write_text(f"{staged}/batch.json", batch)
             return self._put_in_place(staged, batch_id, replaces)
@@ -147,7 +165,7 @@ class PartitionedTable:
             self._files.move(f"{self._path}/{file}", f"{self._path}/{REPLACED}/{file}")
         for file in self._files.nested_names(f"{staged}/rows", len(self._partition_by) + 1):
             self._files.move(f"{staged}/rows/{file}", f"{self._path}/{file}")
-        self._files.touch(self._receipt(batch_id))
+        self._files.touch(_receipt(self._path, batch_id))
         return self._files.nested_names(f"{staged}/rows", len(self._partition_by))
 
     def _measured(self, rows: DataFrame) -> Dimension:
@@ -164,9 +182,6 @@ class PartitionedTable:
     def _existing(self, parts: Sequence[str]) -> list[str]:
         return [name for name in parts if self._files.exists(f"{self._path}/{name}")]
 
-    def _receipt(self, batch_id: BatchId) -> str:
-        return f"{self._path}/_applied/batch-{quote(str(batch_id), safe='')}"
-
 
 class VersionedTable:
     """A table that is rewritten whole, each time into a new numbered folder.
@@ -196,3 +211,15 @@ class VersionedTable:
 
     def _versions(self) -> list[int]:
         return sorted(int(name.removeprefix("version=")) for name in self._files.names(self._path))
+
+
+def _interrupted_batches(files: Files, table: str) -> dict[str, dict]:
+    """By staging folder, the ``id`` of each batch that is staged whole but not applied, and what it ``replaces``."""
+    folders = (f"{table}/{STAGED}/{name}" for name in files.names(f"{table}/{STAGED}"))
+    whole = (staged for staged in folders if files.exists(f"{staged}/batch.json"))
+    batches = {staged: json.loads(files.read_text(f"{staged}/batch.json")) for staged in whole}
+    return {staged: batch for staged, batch in batches.items() if not files.exists(_receipt(table, batch["id"]))}
+
+
+def _receipt(table: str, batch_id: BatchId) -> str:
+    return f"{table}/_applied/batch-{quote(str(batch_id), safe='')}"

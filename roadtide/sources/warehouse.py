@@ -17,6 +17,7 @@ import hashlib
 import math
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +27,7 @@ from roadtide.operators.zoning import ZONE_COLUMNS
 from roadtide.session import parallelism
 from roadtide.sources.csv_files import csv_writer, read_csv, restore_arrival_time
 from roadtide.sources.files import COMPLETE_MARKER, Files
-from roadtide.sources.stored import BatchId, PartitionedTable, overwrite_partitions
+from roadtide.sources.stored import BatchId, PartitionedTable, current_paths, overwrite_partitions
 
 DATE_PARTS = ("year", "month", "day")
 
@@ -81,8 +82,10 @@ class Warehouse:
 
     def write_clean(self, readings: DataFrame, run_dates: Sequence[date]) -> None:
         """Make these readings, which have a ``run_date``, the partitions of the run dates."""
-        folders = [self.clean_folder(run_date) for run_date in run_dates]
-        self._replace(with_date_parts(readings), _parquet_writer, self.clean, DATE_PARTS, folders)
+        rows, folders = with_date_parts(readings), [self.clean_folder(run_date) for run_date in run_dates]
+        # Finished later, an interrupted append or compaction would bring back rows that these replace.
+        PartitionedTable(self.spark, self.clean, rows.schema, DATE_PARTS).recover()
+        self._replace(rows, _parquet_writer, self.clean, DATE_PARTS, folders)
 
     def append_clean(self, readings: DataFrame, batch_id: BatchId) -> list[str]:
         """Add a batch of readings to their partitions, once; return the ISO dates written to."""
@@ -162,7 +165,11 @@ def with_date_parts(readings: DataFrame) -> DataFrame:
 
 def read_by_date_parts(spark: SparkSession, table: str, folders: Sequence[str]) -> DataFrame:
     """Some folders of a Parquet table that is partitioned by year, month and day, with all their columns."""
-    rows = spark.read.options(basePath=table, mergeSchema=True).parquet(*folders)
+    parts = (
+        spark.read.options(basePath=base, mergeSchema=True).parquet(*paths)
+        for base, paths in current_paths(spark, table, folders, len(DATE_PARTS)).items()
+    )
+    rows = reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)
     # Spark takes a folder named month=01 for the number 1.
     return rows.withColumns(date_parts(date_from_parts()))
 

@@ -1,5 +1,7 @@
 """Compaction keeps every row, touches only what is fragmented, and recovers from a stop."""
 
+from datetime import date
+from itertools import count
 from pathlib import Path
 
 import pytest
@@ -7,6 +9,7 @@ from pyspark.sql import functions as F
 
 from roadtide.cli import main
 from roadtide.plans import compaction, daily
+from roadtide.sources.files import Files
 from roadtide.sources.warehouse import Warehouse
 from tests.comparing import assert_same_rows
 from tests.made_up import frame, reading
@@ -48,11 +51,41 @@ def test_a_failed_write_changes_nothing_and_a_restart_finishes(spark, warehouse,
     assert len(files_in(warehouse, SECOND)) == 1 and warehouse.read_clean().count() == 18
 
 
-def test_a_stop_in_the_middle_of_exchanging_folders_is_mended(spark, warehouse):
-    # A made-up state: the old folder is gone, and the new one still lies in Spark's staging folder.
-    staging = Path(warehouse.clean, ".spark-staging-1")
-    (staging / THIRD).parent.mkdir(parents=True)
-    Path(warehouse.clean, THIRD).rename(staging / THIRD)
-    (staging / "_SUCCESS").touch()
+def stop_compacting(warehouse, monkeypatch, after_moves):
+    """The first move records the batch, three more take out the old files, and the fifth puts in the new one."""
+    moves, move = count(), Files.move
+
+    def move_or_stop(files, source, target):
+        if next(moves) == after_moves:
+            raise OSError("made-up stop")
+        move(files, source, target)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up stop"):
+        patch.setattr(Files, "move", move_or_stop)
+        compaction.compact(warehouse.spark, warehouse.clean)
+
+
+@pytest.mark.parametrize("after_moves", [0, 2, 4])
+def test_every_row_is_read_once_after_a_stop_and_after_the_restart(spark, warehouse, monkeypatch, after_moves):
+    before = warehouse.read_clean().toArrow()
+    stop_compacting(warehouse, monkeypatch, after_moves)
+    assert_same_rows(warehouse.read_clean().select(*before.column_names), before)
+    assert [warehouse.read_clean([date(2024, 1, day)]).count() for day in (2, 3)] == [7, 2]
+
+    compaction.compact(spark, warehouse.clean)
+    assert compaction.file_counts(spark, warehouse.clean) == {SECOND: 1, THIRD: 1, FOURTH: 1}
+    assert spark.read.parquet(warehouse.clean).count() == 18
+
+
+def test_late_rows_between_a_stop_and_the_restart_displace_nothing(spark, warehouse, monkeypatch):
+    stop_compacting(warehouse, monkeypatch, after_moves=4)
+    daily.add_late_readings(frame(spark, "readings", [reading("b", 2, 1)]), warehouse, "late")
+    compaction.compact(spark, warehouse.clean)
+    assert len(files_in(warehouse, SECOND)) == 1 and warehouse.read_clean().count() == 19
+
+
+def test_a_run_date_replaced_after_a_stop_stays_replaced(spark, warehouse, monkeypatch):
+    stop_compacting(warehouse, monkeypatch, after_moves=2)
+    warehouse.write_clean(daily.with_run_date(frame(spark, "readings", [reading("b", 2, 1)])), [date(2024, 1, 2)])
     compaction.compact(spark, warehouse.clean)
-    assert warehouse.read_clean().count() == 18
+    assert [row.iu_ac for row in warehouse.read_clean([date(2024, 1, 2)]).collect()] == ["b"]
