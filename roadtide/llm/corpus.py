@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadtide.functions.text import ColumnOrName
-from roadtide.operators.joins import MAX_SALTS
+from roadtide.operators.joins import MAX_SALTS, Dimension
+from roadtide.operators.ordering import number_rows
 from roadtide.session import checkpoint_with, parallelism, size_setting, without_estimates
 
 NO_ID = 2**63 - 1
@@ -36,6 +37,11 @@ def record() -> Column:
     return F.struct("*").alias("record")
 
 
+def fingerprint(fields: Column) -> Column:
+    """A hash of a struct whose fields may have any type, maps included."""
+    return F.xxhash64(F.to_json(fields, {"timeZone": "UTC"}))
+
+
 def in_fold(folds: int, fold: int) -> Column:
     """Whether the CRC-32 of ``doc_id`` as text leaves this remainder. A null id is in no fold."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == fold, F.lit(False))
@@ -91,6 +97,21 @@ def with_group_figures(
     return salted.join(totals, [*keys, "_salt"]).drop("_salt")
 
 
+def with_occurrence(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Tell apart rows that share their ``keys``: ``occurrence`` numbers them from 1, and is null in all others.
+
+    They are numbered in the order of a hash of their ``record``, so partitions decide nothing, and
+    in slices, so a group may have any size. Keys must not be null.
+    """
+
+    def number(repeats: DataFrame) -> DataFrame:
+        order = {"_content": fingerprint(F.col("record")), "_row": F.monotonically_increasing_id()}
+        with releasing_shuffles(rows.sparkSession):
+            return number_rows(settle(repeats.withColumns(order)), "occurrence", list(order), keys).drop(*order)
+
+    return _on_repeats(rows.withColumn("occurrence", F.lit(None).cast("long")), keys, number)
+
+
 def tasks_for(spark: SparkSession, n_bytes: int) -> int:
     """How many partitions keep all cores busy, and give each task no more text than a scan would.
 
@@ -115,3 +136,12 @@ def in_blocks(rows: DataFrame, n_bytes: int, block_bytes: int) -> DataFrame:
         .groupBy("block", *keys)
         .agg(F.first("text").alias("text"), F.count("*").alias("copies"))
     )
+
+
+def _on_repeats(rows: DataFrame, keys: Sequence[str], step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply ``step`` to just the rows that share their ``keys``. Finding those reads no other column."""
+    with releasing_shuffles(rows.sparkSession):
+        shared = Dimension(rows.groupBy(*keys).count().where("count > 1").select(*keys))
+    if shared.is_empty:
+        return rows
+    return shared.join_to(rows, keys, "anti").unionByName(step(shared.join_to(rows, keys, "semi")))

@@ -14,8 +14,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from roadtide.functions.text import quoted
 from roadtide.llm.arrays import run_offsets
-from roadtide.llm.corpus import IDENTITY, identity, record, releasing_shuffles, tasks_for, text_or_empty
+from roadtide.llm.corpus import (
+    IDENTITY,
+    fingerprint,
+    identity,
+    record,
+    releasing_shuffles,
+    tasks_for,
+    text_or_empty,
+    with_occurrence,
+)
 from roadtide.operators.joins import Dimension
 
 BUCKET_BYTES = 32 * 2**20
@@ -41,15 +51,14 @@ def write_shards(docs: DataFrame, path: str, shards: int, seed: int = 0, bucket_
 def shuffle_into_shards(docs: DataFrame, shards: int, seed: int = 0, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
     """Every row, with its ``slot`` from 0 without gaps within its ``shard``.
 
-    The order depends on the rows and the arguments, not on partitions or the cluster. Repeated rows
-    get a slot each. With fewer rows than shards, some shards stay empty.
+    The order depends on the rows and the arguments, not on partitions or the cluster. Repeated rows, such
+    as the copies in a mix, are scattered independently. With fewer rows than shards, some shards stay empty.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
     n_rows, n_bytes = docs.agg(F.count("*"), F.sum(record_size())).first()
     buckets = max(shards, math.ceil((n_bytes or 0) / bucket_bytes))
-    bucket = F.pmod(F.xxhash64(F.lit(seed), *IDENTITY), F.lit(buckets)).cast("int")
-    rows = docs.drop("slot", "shard").select(record(), *identity()).withColumn("bucket", bucket)
+    rows = _with_draws(docs.drop("slot", "shard"), seed).withColumn("bucket", F.pmod("draw", buckets).cast("int"))
 
     # One row per bucket passes through this window.
     before = F.sum("count").over(Window.orderBy("bucket")) - F.col("count")
@@ -62,7 +71,7 @@ def shuffle_into_shards(docs: DataFrame, shards: int, seed: int = 0, bucket_byte
 
     total = max(n_rows, 1)
     return (
-        scattered.withColumn("rank", F.row_number().over(Window.partitionBy("task", "bucket").orderBy(*IDENTITY)) - 1)
+        scattered.withColumn("rank", F.row_number().over(Window.partitionBy("task", "bucket").orderBy("draw")) - 1)
         .withColumn("position", F.col("before") + _place_in_bucket(seed))
         .withColumn("shard", F.expr(f"int(position * {shards} div {total})"))
         .withColumn("slot", F.expr(f"position - (shard * {total}L + {shards - 1}) div {shards}"))
@@ -79,6 +88,16 @@ def fisher_yates(count: int, random: np.random.Generator) -> np.ndarray:
     return np.array(places, np.int64)
 
 
+def _with_draws(docs: DataFrame, seed: int) -> DataFrame:
+    """Each ``record`` with a seeded hash of its own as ``draw``.
+
+    Copies that some column besides the text tells apart, such as their number in a mix, cost no extra shuffle.
+    """
+    details = fingerprint(F.struct(*map(quoted, docs.drop("text").columns))).alias("details")
+    rows = with_occurrence(docs.select(record(), *identity(), details), ["id", "details"])
+    return rows.select("record", F.xxhash64(F.lit(seed), *IDENTITY, "details", "occurrence").alias("draw"))
+
+
 def _place_in_bucket(seed: int) -> Column:
     """Where its bucket's shuffle moves the row of each ``rank``. The records themselves stay in the JVM."""
 

@@ -5,6 +5,7 @@ from collections import Counter
 
 import numpy as np
 import pyarrow.parquet as pq
+import pytest
 
 from roadtide.llm import queries
 from roadtide.llm.sharding import fisher_yates, shuffle_into_shards, write_shards
@@ -36,6 +37,15 @@ def test_files_hold_every_row_once_in_order_of_slot(spark, tmp_path):
     assert bag(again, "doc_id", "shard", "slot", "bucket") == bag(written, "doc_id", "shard", "slot", "bucket")
 
 
+@pytest.mark.parametrize("tag", ["map('copy', id)", "map('copy', 0)"], ids=["numbered", "identical"])
+def test_copies_of_one_document_spread_over_all_shards(spark, no_broadcast, tag):
+    docs = spark.range(6000).selectExpr("IF(id % 3 = 0, -1, id) AS doc_id", "'same' AS text", f"{tag} AS tags")
+    placed = shuffle_into_shards(docs, 10).select("doc_id", "shard", "slot").toPandas()
+    assert sorted(zip(placed.shard, placed.slot)) == [(shard, slot) for shard in range(10) for slot in range(600)]
+    copies = Counter(placed[placed.doc_id == -1].shard)
+    assert copies.total() == 2000 and all(abs(copies[shard] - 200) < 50 for shard in range(10))
+
+
 def test_empty_table(no_documents, tmp_path):
     assert write_shards(no_documents, str(tmp_path / "shards"), 3).count() == 0
 
