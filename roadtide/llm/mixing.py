@@ -10,11 +10,12 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadtide.llm.corpus import identity, record, settle_with, text_or_empty
+from roadtide.llm.corpus import IDENTITY, identity, record, settle_with, text_or_empty, with_occurrence
 from roadtide.operators.joins import Dimension
 
 _COPIES_PER_ARRAY = 4096
 _TAIL_DEVIATIONS = 9
+_ROW = [*IDENTITY, "occurrence"]
 
 
 def repetition_rates(
@@ -41,11 +42,11 @@ def mix_sources(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
 
     Each copy has all columns of its document, ``rate``, ``copy`` from 0, and ``shuffle_key``, by which
     the result is sorted. A document that draws zero, or whose source has no positive rate, is absent.
-    Repeated rows draw the same number, and each is replicated.
+    Repeated rows each draw for themselves, and their copies are shuffled apart like any others.
     """
     # Inside a struct, a null source joins like any other.
     source = F.struct("source").alias("source")
-    rows = docs.drop("rate", "copy", "shuffle_key").select(record(), source, *identity())
+    rows = with_occurrence(docs.drop("rate", "copy", "shuffle_key").select(record(), source, *identity()), ["id"])
     tables = Dimension(_poisson_tables(rates.where("rate > 0").select(source, "rate")))
     drawn = tables.join_to(rows.withColumn("draw", _uniform(seed)), ["source"]).withColumn(
         "copies", F.col("fewest") + F.size(F.filter("cumulative", lambda mass: mass <= F.col("draw")))
@@ -55,7 +56,7 @@ def mix_sources(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
         drawn.where("copies > 0")
         .withColumn("first", F.explode(F.sequence(F.lit(0), last, F.lit(_COPIES_PER_ARRAY))))
         .withColumn("copy", F.explode(F.sequence("first", F.least(F.col("first") + _COPIES_PER_ARRAY - 1, last))))
-        .select("record.*", "rate", "copy", F.xxhash64(F.lit(seed), "copy", "id", "version").alias("shuffle_key"))
+        .select("record.*", "rate", "copy", F.xxhash64(F.lit(seed), "copy", *_ROW).alias("shuffle_key"))
         .orderBy("shuffle_key")
     )
 
@@ -81,7 +82,7 @@ def _poisson_tables(rates: DataFrame) -> DataFrame:
 
 
 def _uniform(seed: int) -> Column:
-    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), "id", "version"), 11) / 2.0**53
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *_ROW), 11) / 2.0**53
 
 
 def _weight_of(source: Column, weights: Mapping[str | None, float]) -> Column:

@@ -34,6 +34,14 @@ def test_copies_are_poisson_distributed_and_shuffled(spark, no_broadcast):
     assert (mixed.doc_id.diff() == 0).mean() < 0.002
 
 
+def test_repeated_rows_draw_independently_and_are_shuffled_apart(spark):
+    docs = documents(spark, [(n if n % 3 else -1, "same", None, "web") for n in range(9000)])
+    rates = spark.createDataFrame([("web", 0.5)], "source string, rate double")
+    mixed = mix_sources(docs, rates).select("doc_id", "shuffle_key").toPandas()
+    assert abs((mixed.doc_id == -1).sum() - 1500) < 160 and mixed.shuffle_key.is_unique
+    assert all(abs(stretch.mean() - 1 / 3) < 0.1 for stretch in np.array_split(mixed.doc_id.to_numpy() == -1, 10))
+
+
 def test_a_rate_at_which_the_first_term_underflows(spark):
     rates = spark.createDataFrame([("rare", 10_000.0)], "source string, rate double")
     copies = sorted(copy for (copy,) in bag(mix_sources(documents(spark, [(1, "a", None, "rare")]), rates), "copy"))
