@@ -112,6 +112,19 @@ def with_occurrence(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return _on_repeats(rows.withColumn("occurrence", F.lit(None).cast("long")), keys, number)
 
 
+def distinct_documents(docs: DataFrame) -> DataFrame:
+    """Each ``doc_id`` and ``text`` once, with its identity and the number of its rows as ``copies``.
+
+    Only rows whose id repeats are shuffled, and those after each task has merged its own.
+    """
+    texts = docs.select(F.col("doc_id").cast("long"), *identity(), text_or_empty().alias("text"))
+
+    def merge(repeats: DataFrame) -> DataFrame:
+        return repeats.groupBy("doc_id", *IDENTITY).agg(F.first("text").alias("text"), F.count("*").alias("copies"))
+
+    return _on_repeats(texts.withColumn("copies", F.lit(1).cast("long")), ["id"], merge)
+
+
 def tasks_for(spark: SparkSession, n_bytes: int) -> int:
     """How many partitions keep all cores busy, and give each task no more text than a scan would.
 
@@ -124,18 +137,14 @@ def tasks_for(spark: SparkSession, n_bytes: int) -> int:
 def in_blocks(rows: DataFrame, n_bytes: int, block_bytes: int) -> DataFrame:
     """Deal rows with ``n_bytes`` of ``text`` in all into blocks of about ``block_bytes``, numbered in ``block``.
 
-    The other columns must identify the text. They alone decide the block, so every run and retry makes
-    the same blocks, and each task gets equally many. Repeated rows become one, with their number in ``copies``.
+    The other columns must tell the rows apart. They alone decide the block, so every run and retry makes
+    the same blocks, and each task gets equally many.
     """
     keys = [name for name in rows.columns if name != "text"]
     tasks = tasks_for(rows.sparkSession, n_bytes)
     blocks = tasks * (1 + n_bytes // (tasks * block_bytes))
-    return (
-        rows.withColumn("block", F.pmod(F.xxhash64(*keys), F.lit(blocks)).cast("int"))
-        .repartitionById(tasks, "block")
-        .groupBy("block", *keys)
-        .agg(F.first("text").alias("text"), F.count("*").alias("copies"))
-    )
+    block = F.pmod(F.xxhash64(*keys), F.lit(blocks)).cast("int")
+    return rows.withColumn("block", block).repartitionById(tasks, "block")
 
 
 def _on_repeats(rows: DataFrame, keys: Sequence[str], step: Callable[[DataFrame], DataFrame]) -> DataFrame:

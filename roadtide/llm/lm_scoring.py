@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from roadtide.llm.arrays import binaries, bytes_of, numbers, run_offsets, sorted_groups, text_slices
 from roadtide.llm.context_tree import ROOT, ContextTree, Events, frequent_contexts, tally, tokens_of
-from roadtide.llm.corpus import IDENTITY, identity, in_blocks, settle, tasks_for, text_or_empty
+from roadtide.llm.corpus import IDENTITY, distinct_documents, in_blocks, settle, tasks_for, text_or_empty
 
 BLOCK_BYTES = 6 * 2**20
 
@@ -153,7 +153,7 @@ def score_texts(docs: DataFrame, model: SuffixTreeModel, block_bytes: int = BLOC
         scores = pa.table({"doc_id": block["doc_id"], "n_tokens": np.diff(offsets)} | sums)
         return scores.take(np.repeat(np.arange(len(block)), block["copies"].to_numpy()))
 
-    texts = docs.select(F.col("doc_id").cast("long"), *identity(), text_or_empty().alias("text"))
+    texts = distinct_documents(docs)
     n_bytes = _text_bytes(texts)
     tasks = tasks_for(docs.sparkSession, n_bytes)
     blocks = in_blocks(texts, n_bytes, block_bytes).groupBy("block")

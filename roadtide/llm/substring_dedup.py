@@ -37,7 +37,7 @@ from roadtide.llm.arrays import (
     text_portions,
     whole_groups,
 )
-from roadtide.llm.corpus import IDENTITY, identity, in_blocks, record, settle_with, tasks_for, text_or_empty
+from roadtide.llm.corpus import IDENTITY, distinct_documents, identity, in_blocks, record, settle_with, tasks_for
 from roadtide.llm.suffix_array import permuted_common_prefixes, suffix_array
 from roadtide.operators.joins import Dimension
 
@@ -61,7 +61,8 @@ def remove_repeats(docs: DataFrame, length: int = 100, shard_bytes: int = SHARD_
     removed = spans.groupBy(*IDENTITY).agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("removed"))
     rows = docs.drop("removed", "kept_bytes").select(record(), *identity())
     return (
-        rows.join(Dimension(removed).hinted(), IDENTITY, "left")
+        Dimension(removed)
+        .join_to(rows, IDENTITY, "left")
         .selectExpr("record", "coalesce(removed, array()) AS removed", "binary(coalesce(record.text, '')) AS text")
         .selectExpr(
             "record.*",
@@ -77,8 +78,9 @@ def repeated_spans(docs: DataFrame, length: int = 100, shard_bytes: int = SHARD_
     """The maximal runs of repeated bytes: the document's ``id`` and ``version``, ``start`` and ``stop``."""
     if not 8 <= length <= shard_bytes // 32 or shard_bytes > 2**_PLACE_BITS:
         raise ValueError("length must be at least 8, and shard_bytes between 32 times that and 64 MiB")
-    pieces = _overlapping_pieces(docs, length, shard_bytes // 8)
-    n_bytes = docs.agg(F.sum(F.octet_length(text_or_empty()))).first()[0] or 0
+    texts = distinct_documents(docs).select(*IDENTITY, F.col("text").cast("binary"))
+    pieces = _overlapping_pieces(texts.where(F.length("text") >= length), length, shard_bytes // 8)
+    n_bytes = texts.agg(F.sum(F.length("text"))).first()[0] or 0
     repeats = []
     while n_bytes or not repeats:
         verdicts, figures = settle_with(
@@ -98,9 +100,8 @@ def repeated_spans(docs: DataFrame, length: int = 100, shard_bytes: int = SHARD_
     )
 
 
-def _overlapping_pieces(docs: DataFrame, length: int, windows: int) -> DataFrame:
-    """Texts as pieces of at most that many windows, with each window in exactly one piece."""
-    texts = docs.select(*identity(), text_or_empty().cast("binary").alias("text")).where(F.length("text") >= length)
+def _overlapping_pieces(texts: DataFrame, length: int, windows: int) -> DataFrame:
+    """Texts of a window or more as pieces of at most that many windows, with each window in exactly one piece."""
     starts = F.explode(F.sequence(F.lit(0), F.length("text") - length, F.lit(windows)))
     piece = F.substring("text", F.col("start") + 1, F.lit(windows + length - 1))
     return texts.withColumn("start", starts).select(*IDENTITY, F.col("start").cast("long"), piece.alias("text"))
