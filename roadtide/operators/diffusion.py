@@ -4,17 +4,19 @@ of those around it.
 Averaging step by step would take one Spark pass per step, and thousands of steps. But observed zones
 divide each day's map into *voids* that don't influence each other. Voids are dealt into tiles of bounded
 size, and a task settles one tile outright while all levels outside it stand still. A void within one
-tile is then done. Larger ones go on through shifted tilings, so that no seam stays a seam (the Schwarz
-alternating method), and each pass carries only the voids that still moved in the one before.
+tile is then done. A larger one is first solved on a coarse map of patches that fits a tile, which carries
+levels across it at once. From that guess it goes through shifted tilings, so that no seam stays a seam
+(the Schwarz alternating method), and each pass carries only the voids that still moved in the one before.
 """
 
 import itertools
+import math
 from collections.abc import Callable
 from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadtide.operators.components import with_component
@@ -26,6 +28,7 @@ ZONES_PER_TILE = 50_000
 TOLERANCE = 0.005
 
 _SHIFTS = (0, 1 / 3, 2 / 3)
+_ESTIMATES = "cell bigint, hops int, k double"
 
 
 def diffuse(
@@ -37,8 +40,7 @@ def diffuse(
     ``neighbours`` are weighted pairs of zones, and ``anchors`` puts each zone at a place ``x, y``.
     """
     numbered = checkpoint(cells.withColumn("cell", F.monotonically_increasing_id()))
-    state = _with_tiles(_empty_cells(numbered, neighbours), anchors, zones_per_tile)
-    state, settled = state.selectExpr("*", "int(NULL) AS hops", "double(NULL) AS k"), []
+    state, settled = _first_state(_empty_cells(numbered, neighbours), anchors, zones_per_tile), []
     for tiling in itertools.cycle(range(len(_SHIFTS))):
         outside = state.where("is_cut").selectExpr("cell AS other", "hops AS other_hops", "k AS other_k")
         changes = (
@@ -48,7 +50,7 @@ def diffuse(
             .withColumn("other_k", F.coalesce("border_k", "other_k"))
             .transform(over_all_cores, "tile")
             .groupBy("tile")
-            .applyInPandas(_settle_tile, "cell bigint, hops int, k double")
+            .applyInPandas(_settle_tile, _ESTIMATES)
             .select("cell", F.struct("hops", "k").alias("new"))
         )
         state, figures = checkpoint_with(
@@ -84,8 +86,12 @@ def _empty_cells(cells: DataFrame, neighbours: DataFrame) -> DataFrame:
     return with_component(empty.withColumn("void", F.col("cell")), "void", links)
 
 
-def _with_tiles(cells: DataFrame, anchors: DataFrame, zones_per_tile: int) -> DataFrame:
-    """Add each cell's ``tiles`` in all tilings. A void that exceeds a tile ``is_cut``; smaller ones share tiles."""
+def _first_state(cells: DataFrame, anchors: DataFrame, zones_per_tile: int) -> DataFrame:
+    """Add each cell's ``tiles`` in all tilings, and its ``hops`` and ``k`` so far.
+
+    A void that exceeds a tile ``is_cut``, and starts from coarse levels; smaller ones share tiles.
+    """
+    cells = cells.selectExpr("*", "int(NULL) AS hops", "double(NULL) AS k")
     sizes = Dimension(cells.groupBy("void").agg(F.count("*").alias("size")), largest=F.max("size"), total=F.sum("size"))
     cells = sizes.join_to(cells, ["void"]).withColumn("is_cut", F.col("size") > zones_per_tile)
     shared_tiles = max(parallelism(cells.sparkSession), (sizes.figures["total"] or 0) // zones_per_tile)
@@ -98,15 +104,41 @@ def _with_tiles(cells: DataFrame, anchors: DataFrame, zones_per_tile: int) -> Da
     cut = cut.withColumn("tiles", F.array().cast("array<bigint>"))
     tiles_per_side = F.sqrt(F.col("size") / zones_per_tile)
     for shift in _SHIFTS:
-        # Cuts go by shares, not counts: in a narrow outer strip, counts would undo the shift.
-        strips = cut.withColumn("strip", F.floor(F.col("northwards") / F.col("size") * tiles_per_side + shift))
-        eastwards = number_rows(strips, "place", ["x", "c_qu"], within=["void", "strip"])
-        sized = Dimension(strips.groupBy("void", "strip").count()).join_to(eastwards, ["void", "strip"])
-        tile = F.xxhash64("void", "strip", F.floor(F.col("place") / F.col("count") * tiles_per_side + shift))
-        cut = without_estimates(sized.withColumn("tiles", F.array_append("tiles", tile)).select(*cut.columns))
+        cut = _with_square(cut, tiles_per_side, shift).withColumn("tiles", F.array_append("tiles", F.col("square")))
+    cut = _with_coarse_levels(cut, patches_per_side=math.isqrt(zones_per_tile))
     return whole.union(cut.select(*whole.columns))
 
 
+def _with_square(cells: DataFrame, per_side: Column | int, shift: float = 0) -> DataFrame:
+    """Cut each void into strips and each strip into squares of equally many cells, and set each cell's ``square``."""
+    # Cuts go by shares, not counts: in a narrow outer strip, counts would undo the shift.
+    strips = cells.withColumn("strip", F.floor((F.col("northwards") - 1) / F.col("size") * per_side + shift))
+    eastwards = number_rows(strips, "place", ["x", "c_qu"], within=["void", "strip"])
+    sized = Dimension(strips.groupBy("void", "strip").count()).join_to(eastwards, ["void", "strip"])
+    square = F.xxhash64("void", "strip", F.floor((F.col("place") - 1) / F.col("count") * per_side + shift))
+    return without_estimates(sized.withColumn("square", square).drop("strip", "place", "count"))
+
+
+def _with_coarse_levels(cells: DataFrame, patches_per_side: int) -> DataFrame:
+    """Merge the cells of each void into patches, solve those like zones, and give each cell its patch's ``k``."""
+    cells = _with_square(cells, patches_per_side).withColumnRenamed("square", "patch").drop("k")
+    # Patches n zones wide touch through n links but lie n steps apart, so they pull no harder than two zones.
+    weight = F.expr(f"IF(border_k IS NULL, weight * {patches_per_side} / sqrt(size), weight)")
+    levels = (
+        cells.selectExpr("void", "size", "patch AS cell", "inline(around)")
+        .join(cells.selectExpr("cell AS other", "patch"), "other", "left")
+        .where("NOT cell <=> patch")
+        .groupBy("void", "cell", "patch")
+        .agg(F.sum(weight).alias("weight"), F.expr("sum(weight * border_k) / sum(weight)").alias("other_k"))
+        .withColumns({"other": F.coalesce("patch", F.lit(-1)), "other_hops": F.expr("IF(patch IS NULL, 0, NULL)")})
+        .selectExpr("* EXCEPT (patch)", "int(NULL) AS hops", "double(NULL) AS k")
+        .transform(over_all_cores, "void")
+        .groupBy("void")
+        .applyInPandas(_settle_tile, _ESTIMATES)
+    )
+    return Dimension(levels.selectExpr("cell AS patch", "k")).join_to(cells, ["patch"], "left")
+
+
 def _settle_tile(pairs: pd.DataFrame) -> pd.DataFrame:
     """New hops and levels of one tile's unobserved zones, or no rows if it is settled already."""
     zone, codes = pd.factorize(pairs["cell"])
@@ -119,29 +151,31 @@ def _settle_tile(pairs: pd.DataFrame) -> pd.DataFrame:
     hops = old_hops.copy()
     while ((via := np.where(in_tile, hops[other], outer_hops) + 1) < hops[zone]).any():
         np.minimum.at(hops, zone, via)
-    free, fixed = np.isfinite(via) & in_tile, np.isfinite(via) & ~in_tile
+    fixed = ~in_tile & pairs["other_k"].notna().to_numpy()
     changed = np.zeros(len(codes), bool)
     k = pairs["k"].to_numpy(float)[first_row]
 
     if fixed.any():
         known = pairs["other_k"].to_numpy(float)[fixed]
         weight = pairs["weight"].to_numpy(float)
-        degree = np.bincount(zone, weight * (free | fixed))
+        degree = np.bincount(zone, weight * (in_tile | fixed))
         pull = np.bincount(zone[fixed], weight[fixed] * known, len(codes))
-        sources, targets, weights = other[free], zone[free], weight[free]
+        sources, targets, weights = other[in_tile], zone[in_tile], weight[in_tile]
 
         def laplacian(levels: np.ndarray) -> np.ndarray:
             return degree * levels - np.bincount(targets, weights * levels[sources], len(codes))
 
         by_void = pairs[fixed].groupby("void")["other_k"].agg(["min", "mean", "max"])
-        lowest, typical, highest = by_void.reindex(pairs["void"].iloc[first_row], fill_value=0).to_numpy().T
+        voids = pairs["void"].iloc[first_row]
+        lowest, typical, highest = by_void.reindex(voids, fill_value=0).to_numpy().T
         k = np.where(np.isnan(k), typical, k)
         tolerance = max(TOLERANCE, 1e-14 * np.abs(known).max())
         if (hops < old_hops).any() or (np.abs(pull - laplacian(k)) > tolerance * degree).any():
             k = np.clip(_conjugate_gradients(laplacian, pull, k), lowest, highest)
-            changed = np.isfinite(hops)
+            changed = voids.isin(by_void.index).to_numpy()
 
-    return pd.DataFrame({"cell": codes[changed], "hops": hops[changed].astype("int32"), "k": k[changed]})
+    hops = pd.array(np.where(np.isfinite(hops), hops, np.nan), "Int32")
+    return pd.DataFrame({"cell": codes, "hops": hops, "k": k})[changed]
 
 
 def _conjugate_gradients(

@@ -6,6 +6,7 @@ from datetime import timedelta
 
 import pytest
 
+from roadtide.operators.diffusion import _with_coarse_levels
 from roadtide.plans import spread
 from roadtide.queries import geography, trends
 from tests import brute_force
@@ -83,6 +84,20 @@ def test_levels_spread_across_tiles(spark):
     corners = [*itertools.product(range(7), repeat=2), (20, 20), (21, 20)]
     zones = [zone(f"{x} {y}", number, box(x, y)) for number, (x, y) in enumerate(corners)]
     readings = [reading("a", 0, 10, "0.5, 0.5"), reading("b", 0, 12, "6.5, 3.5"), reading("b", 24, 7, "6.5, 3.5")]
-    inputs = frame(spark, "readings", readings), frame(spark, "zones", zones)
+    only_on_the_island = reading("c", 48, 9, "20.5, 20.5")
+    inputs = frame(spark, "readings", [*readings, only_on_the_island]), frame(spark, "zones", zones)
     filled = spread.fill_empty_zones(*inputs, zones_per_tile=30)
     assert_is_filled(filled.collect(), zones)
+
+
+def test_coarse_levels_follow_the_slope_between_two_observed_edges(spark):
+    def around(x, y):
+        steps = [(x - 1, y), (x + 1, y), (x, y - 1), (x, y + 1)]
+        return [(100 * (b + 1) + a, 1, None if 0 <= a < 24 else float(a)) for a, b in steps if 0 <= b < 24]
+
+    cells = spark.createDataFrame(
+        [(100 * (y + 1) + x, f"{x} {y}", x, 24 * y + x + 1, around(x, y)) for x in range(24) for y in range(24)],
+        "cell long, c_qu string, x int, northwards long, around array<struct<other long, weight int, border_k double>>",
+    )
+    guessed = _with_coarse_levels(cells.selectExpr("*", "0L AS void", "576L AS size"), patches_per_side=6).collect()
+    assert len(guessed) == 576 and all(abs(row.k - row.x) < 3 for row in guessed)
