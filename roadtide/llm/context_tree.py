@@ -1,124 +1,167 @@
-"""The part of a probabilistic suffix tree that every task holds: its contexts, without their next symbols."""
+"""What one block of texts does to learn a probabilistic suffix tree, or to be scored by it.
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+Both are walks in the sense of :mod:`roadtide.llm.exchange`, whose keys are hashed n-grams. An n-gram is
+an event, its last token after the others, and also the context of the next token, so its count is that
+context's total. ``END`` before a text's first word stands for its start, and no context reaches beyond it.
+"""
+
+from collections.abc import Generator
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-from roadtide.llm.arrays import extend, offsets_of, text_portions, words_of
+from roadtide.llm.arrays import bytes_of, extend, offsets_of, text_portions, words_of
+from roadtide.llm.exchange import PACKED, Keys, pack_integers, unpack_integers
 
 END = np.uint64(0)
-ROOT = 0
 
+BLOCKS = "keys binary, values binary, doc_ids array<long>, lengths binary, n_tokens long"
+GRAMS = f"{PACKED}, depth long, n_contexts long"
+SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
-class Events(NamedTuple):
-    """Distinct pairs of a symbol and the node of the context before it, with a count each."""
+# Divergences are added up as integers, so that they don't depend on how the texts fall into blocks.
+_UNITS_PER_NAT = 2**24
 
-    symbol: np.ndarray
-    node: np.ndarray
-    count: np.ndarray
 
+class Smoothing(NamedTuple):
+    """The training tokens, how many of them are distinct, and what an event gives up at each depth from zero."""
+
+    n_tokens: int
+    n_symbols: int
+    discounts: list[float]
+
+    def unigram_probability(self, count: np.ndarray, left_out: int = 0) -> np.ndarray:
+        """Add-one smoothing, with one more symbol for all unknown ones."""
+        return (count - left_out + 1) / (self.n_tokens - left_out + self.n_symbols + 1)
+
+    def probability(
+        self, depth: int, count: np.ndarray, total: np.ndarray, followers: np.ndarray, shorter: np.ndarray
+    ) -> np.ndarray:
+        """Absolute discounting towards the probability in the ``shorter`` context."""
+        discount = self.discounts[depth]
+        return (np.maximum(count - discount, 0) + discount * followers * shorter) / total
 
-def tally(symbol: np.ndarray, node: np.ndarray, count: np.ndarray | None = None) -> tuple[Events, np.ndarray]:
-    """Add up equal pairs, in order of first appearance, and tell which event each pair became."""
-    code, symbols = pd.factorize(symbol)
-    event, keys = pd.factorize(code << 32 | node)
-    totals = np.bincount(event, count).astype(np.int64)
-    return Events(symbols[keys >> 32], keys.astype(node.dtype), totals), event
 
+class _Level(NamedTuple):
+    """The tokens with a frequent context of one depth. Of all that make the same n-gram, one is its ``owner``."""
 
-def tokens_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The hashed words of all texts, each text followed by ``END``, and the offsets between texts."""
-    tokens, counts = [], []
-    for words in (words_of(texts[some]) for some in text_portions(texts)):
+    position: np.ndarray
+    total: np.ndarray
+    grams: Keys
+    count: np.ndarray
+    owner: np.ndarray
+
+
+def as_block(docs: pa.RecordBatch) -> pa.RecordBatch:
+    """One row with the hashed words of all texts, each text followed by ``END``, coded by a vocabulary."""
+    tokens, lengths = [], []
+    for words in (words_of(docs["text"][some]) for some in text_portions(docs["text"])):
         tokens.append(np.insert(words.hashes, words.offsets[1:], END))
-        counts.append(np.diff(words.offsets) + 1)
-    return np.concatenate(tokens), offsets_of(np.concatenate(counts))
-
-
-def frequent_contexts(tokens: np.ndarray, max_depth: int, min_count: float) -> Iterator[pa.RecordBatch]:
-    """Per depth, each context that precedes at least ``min_count`` of these tokens, with its suffix and count."""
-    position, suffix = np.arange(len(tokens)), np.zeros(len(tokens), np.uint64)
-    for depth in range(1, max_depth + 1):
-        earliest = tokens[position - depth]
-        code, contexts = pd.factorize(extend(suffix, earliest))
-        counts, suffixes = np.bincount(code), np.empty_like(contexts)
-        suffixes[code] = suffix
-        frequent = counts >= min_count
-        columns = {"context": contexts, "suffix": suffixes, "depth": np.full(len(counts), depth), "count": counts}
-        yield pa.record_batch({name: values[frequent].view(np.int64) for name, values in columns.items()})
-        goes_on = frequent[code] & (earliest != END)
-        position, suffix = position[goes_on], contexts[code[goes_on]]
-
-
-@dataclass(frozen=True)
-class ContextTree:
-    """Hashed contexts as nodes, each with its longest proper suffix as parent; the root is the empty context.
-
-    ``END`` before a text's first word stands for its start, and no context reaches back beyond it.
-    Nodes have the narrowest integer type that fits, because one is shuffled with every count.
+        lengths.append(np.diff(words.offsets) + 1)
+    code, vocabulary = pd.factorize(np.concatenate(tokens))
+    return pa.record_batch(
+        {
+            "keys": [vocabulary.tobytes()],
+            "values": pack_integers(code, np.array([0, len(code)])),
+            "doc_ids": pa.ListArray.from_arrays([0, len(docs)], docs["doc_id"]),
+            "lengths": pack_integers(np.concatenate(lengths), np.array([0, len(docs)])),
+            "n_tokens": [len(code)],
+        }
+    )
+
+
+def learn(
+    block: pa.RecordBatch,
+    n_buckets: int,
+    max_depth: int,
+    min_count: int,
+    min_divergence: float,
+    smoothing: Smoothing | None = None,
+) -> Generator:
+    """Ask for the counts at each depth, then for the contexts' followers, divergences and retention.
+
+    ``smoothing`` follows from the counts and is needed only after them. The result is the block's share of ``GRAMS``.
     """
-
-    contexts: pd.Index
-    parent: np.ndarray
-    depth: np.ndarray
-
-    @classmethod
-    def of(cls, context: np.ndarray, suffix: np.ndarray, depth: np.ndarray) -> "ContextTree":
-        """The tree of contexts that include all their suffixes."""
-        contexts = pd.Index(np.append(0, context).view(np.uint64))
-        parent = contexts.get_indexer(np.append(0, suffix).view(np.uint64))
-        return cls(contexts, parent.astype(np.min_scalar_type(len(parent))), np.append(0, depth))
-
-    def no_events(self) -> Events:
-        """Empty columns of the types that events have in this tree."""
-        return Events(np.empty(0, np.uint64), np.empty(0, self.parent.dtype), np.empty(0, np.int64))
-
-    def states(self, tokens: np.ndarray) -> np.ndarray:
-        """For each token, the node of the longest context that precedes it."""
-        state = np.full(len(tokens), ROOT, self.parent.dtype)
-        position, context = np.arange(len(tokens)), np.zeros(len(tokens), np.uint64)
-        for depth in range(1, self.depth.max() + 1):
-            earliest = tokens[position - depth]
-            node = self.contexts.get_indexer(context := extend(context, earliest))
-            state[position[node >= 0]] = node[node >= 0]
-            goes_on = (node >= 0) & (earliest != END)
-            position, context = position[goes_on], context[goes_on]
-        return state
-
-    def as_context(self, symbol: np.ndarray) -> np.ndarray:
-        """The node of the context that consists of just this symbol; -1 unless the symbol is frequent."""
-        return self.contexts.get_indexer(extend(np.zeros_like(symbol), symbol))
-
-    def buckets(self, events: Events, n_buckets: int) -> np.ndarray:
-        """Where each event's count is kept: always with the counts of its symbol after shorter contexts.
-
-        A frequent symbol is split further, by the word before it, so that it can't flood one bucket.
-        """
-        last_word = self.nearest(self.depth <= 1)[events.node].astype(np.uint64)
-        key = extend(events.symbol, last_word * (self.as_context(events.symbol) >= 0))
-        return (key % n_buckets).view(np.int64)
-
-    def with_suffixes(self, events: Events) -> Events:
-        """Count each event for all suffixes of its context too."""
-        parts = [events]
-        while (deep := events.node != ROOT).any():
-            parts.append(events := Events(events.symbol[deep], self.parent[events.node[deep]], events.count[deep]))
-        return tally(*map(np.concatenate, zip(*parts)))[0]
-
-    def with_ancestors(self, chosen: np.ndarray) -> np.ndarray:
-        """A choice of nodes, widened by the root and all their suffixes."""
-        chosen = chosen | (self.depth == 0)
-        for _ in range(self.depth.max()):
-            chosen[self.parent[chosen]] = True
-        return chosen
-
-    def nearest(self, chosen: np.ndarray) -> np.ndarray:
-        """For each node, its longest suffix among the chosen nodes, which may be itself."""
-        node = np.arange(len(chosen), dtype=self.parent.dtype)
-        for _ in range(self.depth.max()):
-            node = np.where(chosen[node], node, self.parent[node])
-        return node
+    tokens, levels, contexts = _tokens(block), [], []
+    position, context = np.arange(len(tokens), dtype=np.int32), np.zeros(len(tokens), np.uint64)
+    total = np.empty(0, np.int64)
+    for depth in range(max_depth + 1):
+        symbol = tokens[position]
+        grams = Keys(gram := extend(context, symbol), n_buckets)
+        counts, owned = yield grams, grams.sums(1)
+        levels.append(_Level(position, total, grams, count := counts[grams.place], grams.one_of_each(owned)))
+        goes_on = (count >= min_count) & ((symbol != END) | (depth == 0))
+        position, context, total = (position[goes_on] + 1) % len(tokens), gram[goes_on], count[goes_on]
+        contexts.append(context)
+
+    contexts, deep = Keys(np.concatenate(contexts[:-1]), n_buckets), levels[1:]
+    places = np.split(contexts.place, np.cumsum([len(level.position) for level in deep[:-1]], dtype=np.int64))
+    followers, _ = yield contexts, contexts.sums(np.concatenate([level.owner for level in deep]))
+
+    probability, excess = smoothing.unigram_probability(levels[0].count, left_out=1), np.zeros_like(followers)
+    for depth, (level, place) in enumerate(zip(deep, places), 1):
+        shorter, others = probability[level.position], followers[place] - (level.count == 1)
+        own = smoothing.probability(depth, level.count - 1, level.total - 1, others, shorter)
+        np.add.at(excess, place, np.rint((np.log(own / shorter) - min_divergence) * _UNITS_PER_NAT).astype(np.int64))
+        probability[level.position] = own
+    excess, _ = yield contexts, excess
+
+    wanted, below = excess >= 0, np.zeros(len(tokens), bool)
+    for level, place in zip(deep[::-1], places[::-1]):
+        wanted[place[below[level.position]]] = True
+        below[level.position] = wanted[place]
+    votes, _ = yield contexts, wanted.astype(np.int64)
+
+    def retained_followers(depth: int) -> np.ndarray:
+        """Per token, the followers of its context of this depth; zero unless that is retained."""
+        found = np.zeros(len(tokens), np.int64)
+        if depth <= max_depth:
+            found[levels[depth].position] = (followers * (votes > 0))[places[depth - 1]]
+        return found
+
+    def share(depth: int, level: _Level) -> pa.RecordBatch:
+        ahead = np.roll(retained_followers(depth + 1), -1)[level.position]
+        is_event = retained_followers(depth)[level.position] > 0 if depth else True
+        kept = level.owner & (is_event | (ahead > 0))
+        keys = Keys(level.grams.distinct[level.grams.place[kept]], n_buckets)
+        rows = keys.packed(np.column_stack([keys.sums(level.count[kept]), keys.sums(ahead[kept])]))
+        buckets = (keys.distinct[keys.place[ahead[kept] > 0]] % n_buckets).view(np.int64)
+        n_contexts = np.bincount(buckets, minlength=n_buckets)[rows["bucket"].to_numpy()]
+        rows = rows.append_column("depth", pa.array(np.full(len(rows), depth)))
+        return rows.append_column("n_contexts", pa.array(n_contexts))
+
+    yield (share(depth, level) for depth, level in enumerate(levels))
+
+
+def score(block: pa.RecordBatch, n_buckets: int, smoothing: Smoothing) -> Generator:
+    """Ask at each depth for the n-grams that extend a retained context at either end. The result is ``SCORES``."""
+    tokens, lengths = _tokens(block), unpack_integers(block["lengths"])
+    context, retained = np.zeros(len(tokens), np.uint64), np.ones(len(tokens), bool)
+    found = np.zeros((2, len(tokens)), np.int64)
+    for depth in range(len(smoothing.discounts)):
+        total, followers = np.roll(found, 1, axis=1)
+        asked = retained | (np.roll(retained, -1) & (depth + 1 < len(smoothing.discounts)))
+        grams = Keys((gram := extend(context, tokens))[asked], n_buckets)
+        answers, _ = yield grams, np.zeros((len(grams.distinct), 2), np.int64)
+        count, ahead = found = np.zeros_like(found)
+        count[asked], ahead[asked] = (column[grams.place] for column in answers.T)
+        if depth == 0:
+            unigram, probability = count, smoothing.unigram_probability(count)
+        else:
+            terms = (column[retained] for column in (count, total, followers, probability))
+            probability[retained] = smoothing.probability(depth, *terms)
+        context, retained = np.roll(gram, 1), np.roll(ahead > 0, 1)
+
+    terms = {
+        "n_known": (unigram > 0).astype(np.int64),
+        "base_score": np.log10(smoothing.unigram_probability(unigram)),
+        "score": np.log10(probability),
+    }
+    sums = {name: np.add.reduceat(values, offsets_of(lengths)[:-1]) for name, values in terms.items()}
+    yield [pa.record_batch({"doc_id": block["doc_ids"].flatten(), "n_tokens": lengths} | sums)]
+
+
+def _tokens(block: pa.RecordBatch) -> np.ndarray:
+    return bytes_of(block["keys"])[0].view(np.uint64)[unpack_integers(block["values"])]

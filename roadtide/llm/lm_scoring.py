@@ -1,105 +1,81 @@
 """Scoring texts with a probabilistic suffix tree over words (Ron, Singer and Tishby, 1996).
 
-Candidate contexts are those that precede a minimum share of the training tokens, which bounds their
-number whatever the corpus size. One is retained if its next-symbol distribution diverges from its
-suffix's. The divergence is measured with each occurrence left out of the counts, since with a large
-vocabulary every raw distribution looks different. Distributions are smoothed by absolute discounting
-towards the suffix's, down to add-one unigrams. A token is scored in its longest retained context.
-
-Next-symbol counts cover the whole corpus and stay spread over buckets. A block of documents asks the
-buckets once for each of its distinct (state, symbol) pairs, so frequent words don't make hot keys.
-Words are known by 64-bit hashes.
+Every context that precedes a fixed number of training tokens is a candidate, so the tree grows with the
+corpus. One is retained if its next-symbol distribution diverges from its suffix's. The divergence is
+measured with each occurrence left out of the counts, since with a large vocabulary every raw
+distribution looks different. Distributions are smoothed by absolute discounting towards the suffix's,
+down to add-one unigrams. A token is scored in its longest retained context.
+
+No process holds the tree. Contexts and next-symbol counts stay spread over buckets by their hash, and
+blocks of documents ask for those they need, depth by depth. Words and n-grams are known by 64-bit hashes.
 """
 
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
-import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadtide.llm.arrays import binaries, bytes_of, numbers, run_offsets, sorted_groups, text_slices
-from roadtide.llm.context_tree import ROOT, ContextTree, Events, frequent_contexts, tally, tokens_of
-from roadtide.llm.corpus import IDENTITY, distinct_documents, in_blocks, settle, tasks_for, text_or_empty
+from roadtide.llm.arrays import text_slices
+from roadtide.llm.context_tree import BLOCKS, GRAMS, SCORES, Smoothing, as_block, learn, score
+from roadtide.llm.corpus import settle_with, tasks_for, text_or_empty
+from roadtide.llm.exchange import Exchange, rebucketed
+from roadtide.session import new_workspace, shared_folder
+from roadtide.sources.files import Files
 
 BLOCK_BYTES = 6 * 2**20
 
-_COUNTS = "bucket long, symbol binary, node binary, count binary"
-_SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
-_NO_BLOCK = -1
-
-
-@dataclass(frozen=True)
-class Smoothing:
-    """Per context: the tokens that follow it, how many of them are distinct, and what each gives up."""
-
-    tree: ContextTree
-    totals: np.ndarray
-    followers: np.ndarray
-    discounts: np.ndarray
-
-    def unigram_probability(self, count: np.ndarray, left_out: int = 0) -> np.ndarray:
-        """Add-one smoothing, with one more symbol for all unknown ones."""
-        return (count - left_out + 1) / (self.totals[ROOT] - left_out + self.followers[ROOT] + 1)
-
 
 @dataclass(frozen=True)
 class SuffixTreeModel:
-    """The contexts with their smoothing, which of them are ``retained``, and the counts with a row per bucket."""
+    """The tree's n-grams, packed by depth and bucket, and how many contexts it retains, the empty one included.
+
+    Each n-gram has its count and, if it is a retained context, the number of distinct tokens that follow it.
+    """
 
     smoothing: Smoothing
-    retained: np.ndarray
-    counts: DataFrame
+    grams: DataFrame
     n_buckets: int
+    n_retained: int
 
     @property
     def n_tokens(self) -> int:
         """The number of training tokens."""
-        return int(self.smoothing.totals[ROOT])
+        return self.smoothing.n_tokens
 
 
 def fit_suffix_tree(
     docs: DataFrame,
     max_depth: int = 3,
-    min_share: float = 5e-5,
     min_count: int = 8,
     min_divergence: float = 0.02,
     block_bytes: int = BLOCK_BYTES,
 ) -> SuffixTreeModel:
     """Learn from every row's ``text``: its words with A-Z lower-cased, and one end token.
 
-    A context of up to ``max_depth`` words is retained, with its suffixes, if it precedes ``min_share`` of
-    the tokens and at least ``min_count``, and diverges from its suffix by ``min_divergence`` nats per
-    token. Repeated rows count each time. Without rows, every token is unknown and has probability one.
+    A context of up to ``max_depth`` words is retained, with its suffixes, if it precedes at least
+    ``min_count`` tokens and diverges from its suffix by ``min_divergence`` nats per token. Repeated rows
+    count each time. Without rows, every token is unknown and has probability one.
     """
-    if not (max_depth >= 1 and 0 < min_share <= 1 and min_count >= 2):
-        raise ValueError("need max_depth >= 1, min_share in (0, 1] and min_count >= 2")
-    texts = docs.select(text_or_empty().alias("text"))
-    n_bytes = _text_bytes(texts)
-    n_buckets = max(docs.sparkSession.sparkContext.defaultParallelism, math.ceil(n_bytes / block_bytes))
-    tree = _candidates(texts, max_depth, min_share, min_count, block_bytes)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, block_bytes):
-            tokens, _ = tokens_of(batch["text"])
-            yield _by_bucket(tally(tokens, tree.states(tokens))[0], tree, n_buckets)[0]
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for (bucket,), rows in sorted_groups(batches, "bucket"):
-            events = tree.no_events()
-            for more in rows:
-                events, _ = tally(*map(np.concatenate, zip(events, _events(more, tree))))
-            yield _as_row(bucket, tree.with_suffixes(events))
-
-    tasks = tasks_for(docs.sparkSession, n_bytes)
-    partial = texts.mapInArrow(count, _COUNTS).repartitionById(tasks, F.col("bucket").cast("int"))
-    counts = settle(partial.sortWithinPartitions("bucket").mapInArrow(add_up, _COUNTS))
-    smoothing, is_frequent = _smoothing(counts, tree, min_share, min_count)
-    diverges = _divergences(counts, smoothing) >= min_divergence * smoothing.totals
-    return SuffixTreeModel(smoothing, tree.with_ancestors(is_frequent & diverges), counts, n_buckets)
+    if not (max_depth >= 1 and min_count >= 2):
+        raise ValueError("need max_depth >= 1 and min_count >= 2")
+    spark, texts = docs.sparkSession, docs.select(F.lit(0).cast("long").alias("doc_id"), text_or_empty().alias("text"))
+    n_buckets, shared = _n_blocks(texts, block_bytes), shared_folder(spark)
+    walk = partial(learn, n_buckets=n_buckets, max_depth=max_depth, min_count=min_count, min_divergence=min_divergence)
+    with Files(spark, shared).scratch_folder(shared) as folder:
+        exchange = _exchange(texts, folder, n_buckets, block_bytes)
+        counted = [_sums(exchange.step(walk)) for _ in range(max_depth + 1)]
+        # Each depth's discount follows from the rarest events of its candidates (Ney et al., 1994).
+        discounts = [(once + 1) / (once + 2 * twice + 2) for _, once, twice in counted]
+        smoothing = Smoothing(*_sums(exchange.blocks.select("n_tokens")), counted[0][0], discounts)
+        walk = partial(walk, smoothing=smoothing)
+        for _ in ("followers", "divergences", "retention"):
+            exchange.step(walk)
+        grams, figures = settle_with(exchange.result(walk, GRAMS), n_contexts=F.sum("n_contexts"))
+    return SuffixTreeModel(smoothing, grams.drop("n_contexts"), n_buckets, 1 + (figures["n_contexts"] or 0))
 
 
 def score_texts(docs: DataFrame, model: SuffixTreeModel, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -108,190 +84,29 @@ def score_texts(docs: DataFrame, model: SuffixTreeModel, block_bytes: int = BLOC
     ``base_score`` is the same under the add-one unigrams alone. An empty text is just its end token.
     Repeated rows each get a result.
     """
-    smoothing, retained, n_buckets = model.smoothing, model.retained, model.n_buckets
-    tree = smoothing.tree
-    state_of = tree.nearest(retained)
-
-    def read(block: pa.Table) -> tuple[pa.Table, pa.RecordBatch, np.ndarray, np.ndarray]:
-        """The block in a fixed order, its questions, each token's place among them, and the texts' offsets."""
-        block = block.sort_by([(name, "ascending") for name in (*IDENTITY, "doc_id")])
-        tokens, offsets = tokens_of(block["text"].combine_chunks())
-        events, event = tally(tokens, state_of[tree.states(tokens)])
-        questions, place = _by_bucket(events, tree, n_buckets)
-        return block, questions, place[event], offsets
-
-    def ask(block: pa.Table) -> pa.Table:
-        questions = read(block)[1].drop_columns("count")
-        return pa.table(questions.append_column("block", pa.repeat(block["block"][0], len(questions))))
-
-    def prune(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for bucket, events in _stored_events(batches, tree):
-            yield _as_row(bucket, Events(*(column[retained[events.node]] for column in events)))
-
-    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, group in sorted_groups(batches, "bucket"):
-            known = _Bucket(tree.no_events(), smoothing)
-            for rows in group:
-                if rows["block"][0].as_py() == _NO_BLOCK:
-                    known, rows = _Bucket(_events(rows[:1], tree), smoothing), rows[1:]
-                (symbol, offsets), (node, _) = bytes_of(rows["symbol"]), bytes_of(rows["node"])
-                code, unigram = known.look_up(symbol.view(np.uint64))
-                scores = np.log10(known.probability(code, unigram, node.view(tree.parent.dtype))).astype(np.float32)
-                found = {"unigram": binaries(unigram, offsets // 8), "log_probability": binaries(scores, offsets // 8)}
-                yield pa.record_batch({"block": rows["block"], "bucket": rows["bucket"]} | found)
-
-    def add_up(block: pa.Table, answers: pa.Table) -> pa.Table:
-        block, _, place, offsets = read(block)
-        answers = answers.sort_by("bucket")
-        unigram = bytes_of(answers["unigram"])[0].view(np.int64)
-        terms = {
-            "n_known": (unigram > 0).astype(np.int64),
-            "base_score": np.log10(smoothing.unigram_probability(unigram)),
-            "score": bytes_of(answers["log_probability"])[0].view(np.float32).astype(np.float64),
-        }
-        sums = {name: np.add.reduceat(values[place], offsets[:-1]) for name, values in terms.items()}
-        scores = pa.table({"doc_id": block["doc_id"], "n_tokens": np.diff(offsets)} | sums)
-        return scores.take(np.repeat(np.arange(len(block)), block["copies"].to_numpy()))
-
-    texts = distinct_documents(docs)
-    n_bytes = _text_bytes(texts)
-    tasks = tasks_for(docs.sparkSession, n_bytes)
-    blocks = in_blocks(texts, n_bytes, block_bytes).groupBy("block")
-    questions = blocks.applyInArrow(ask, "bucket long, symbol binary, node binary, block int")
-    answers = (
-        model.counts.mapInArrow(prune, _COUNTS)
-        .withColumn("block", F.lit(_NO_BLOCK))
-        .unionByName(questions, allowMissingColumns=True)
-        .repartitionById(tasks_for(docs.sparkSession, n_buckets * block_bytes), F.col("bucket").cast("int"))
-        .sortWithinPartitions("bucket", "block")
-        .mapInArrow(answer, "block int, bucket long, unigram binary, log_probability binary")
-        .repartitionById(tasks, "block")
-    )
-    return blocks.cogroup(answers.groupBy("block")).applyInArrow(add_up, _SCORES)
-
-
-class _Bucket:
-    """The smoothed probabilities that one bucket's counts determine."""
-
-    def __init__(self, events: Events, smoothing: Smoothing) -> None:
-        code, symbols = pd.factorize(events.symbol)
-        self.symbols, self.keys = pd.Index(symbols), pd.Index(code << 32 | events.node)
-        # What is not found has index -1, and so this last count.
-        self.counts, self.smoothing = np.append(events.count, 0), smoothing
-
-    def look_up(self, symbol: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each symbol's code in this bucket, and its count in the whole corpus."""
-        code, node = self.symbols.get_indexer(symbol), self.smoothing.tree.as_context(symbol)
-        return code, np.where(node >= 0, self.smoothing.totals[node], self._count(code, ROOT))
-
-    def probability(self, code: np.ndarray, unigram: np.ndarray, node: np.ndarray, left_out: int = 0) -> np.ndarray:
-        """The probability of each symbol in its context, as if ``left_out`` of its occurrences there were unseen."""
-        smoothing = self.smoothing
-        probability = smoothing.unigram_probability(unigram, left_out)
-        if (deep := node != ROOT).any():
-            code, node = code[deep], node[deep]
-            count, discount = self._count(code, node), smoothing.discounts[node]
-            followers = smoothing.followers[node] - left_out * (count == 1)
-            shorter = self.probability(code, unigram[deep], smoothing.tree.parent[node], left_out)
-            mass = np.maximum(count - left_out - discount, 0) + discount * followers * shorter
-            probability[deep] = mass / (smoothing.totals[node] - left_out)
-        return probability
-
-    def _count(self, code: np.ndarray, node: np.ndarray | int) -> np.ndarray:
-        return self.counts[self.keys.get_indexer(code << 32 | node)]
-
-
-def _candidates(texts: DataFrame, max_depth: int, min_share: float, min_count: int, block_bytes: int) -> ContextTree:
-    """All frequent contexts, and a few more: at most ``2 / min_share`` per depth.
-
-    Blocks report what has half the share in them. A frequent context loses less than half of its
-    count that way, so it has half the share in the sum of the reports.
-    """
-
-    def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, block_bytes):
-            tokens, _ = tokens_of(batch["text"])
-            yield pa.record_batch({"context": [0], "suffix": [0], "depth": [0], "count": [len(tokens)]})
-            yield from frequent_contexts(tokens, max_depth, len(tokens) * min_share / 2)
-
-    reports = texts.mapInArrow(report, "context long, suffix long, depth long, count long")
-    sums = settle(reports.groupBy("context", "suffix", "depth").agg(F.sum("count").alias("count")))
-    n_tokens = sums.where("depth = 0").agg(F.sum("count")).first()[0] or 0
-    found = sums.where((F.col("depth") > 0) & (F.col("count") >= max(min_count, n_tokens * min_share) / 2))
-    return ContextTree.of(*numbers(found.toArrow().sort_by("context"), "context", "suffix", "depth"))
-
-
-def _smoothing(counts: DataFrame, tree: ContextTree, min_share: float, min_count: int) -> tuple[Smoothing, np.ndarray]:
-    """Exact figures per context, and which contexts are truly frequent.
-
-    Each depth's discount follows from the rarest events of its frequent contexts (Ney et al., 1994).
-    """
-
-    def terms(events: Events) -> list[np.ndarray]:
-        # A frequent symbol has root counts in many buckets, so it is counted from the tree instead.
-        is_whole = (events.node != ROOT) | (tree.as_context(events.symbol) < 0)
-        return [events.count, is_whole, events.count == 1, events.count == 2]
-
-    totals, followers, once, twice = _sum_by_node(counts, tree, 4, terms).round().astype(np.int64)
-    followers[ROOT] += np.count_nonzero(tree.depth == 1)
-    is_frequent = totals >= max(min_count, min_share * totals[ROOT])
-    once, twice = np.bincount(tree.depth, once * is_frequent), np.bincount(tree.depth, twice * is_frequent)
-    return Smoothing(tree, totals, followers, ((once + 1) / (once + 2 * twice + 2))[tree.depth]), is_frequent
-
-
-def _divergences(counts: DataFrame, smoothing: Smoothing) -> np.ndarray:
-    """Per context, the nats by which it predicts its tokens better than its suffix does, each left out in turn."""
-
-    def terms(events: Events) -> list[np.ndarray]:
-        bucket, gains = _Bucket(events, smoothing), np.zeros(len(events.node))
-        tested = (events.node != ROOT) & (smoothing.totals[events.node] > 1)
-        (code, unigram), node = bucket.look_up(events.symbol[tested]), events.node[tested]
-        own, shorter = (bucket.probability(code, unigram, n, left_out=1) for n in (node, smoothing.tree.parent[node]))
-        gains[tested] = events.count[tested] * np.log(own / shorter)
-        return [gains]
-
-    return _sum_by_node(counts, smoothing.tree, 1, terms)[0]
-
-
-def _sum_by_node(counts: DataFrame, tree: ContextTree, n_terms: int, terms: Callable[[Events], list]) -> np.ndarray:
-    """Sum some terms of each event over all buckets; a row per term and a column per node."""
-    n_nodes = len(tree.parent)
-
-    def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((n_terms, n_nodes))
-        for _, events in _stored_events(batches, tree):
-            sums += [np.bincount(events.node, term, n_nodes) for term in terms(events)]
-        yield pa.record_batch({"cell": np.flatnonzero(sums), "sum": sums[sums != 0]})
-
-    totals = counts.mapInArrow(partial, "cell long, sum double").groupBy("cell").agg(F.sum("sum").alias("sum"))
-    return np.bincount(*numbers(totals.toArrow(), "cell", "sum"), n_terms * n_nodes).reshape(n_terms, n_nodes)
-
-
-def _by_bucket(events: Events, tree: ContextTree, n_buckets: int) -> tuple[pa.RecordBatch, np.ndarray]:
-    """Events packed into a row per bucket, in order of bucket, and each event's place in those rows end to end."""
-    bucket = tree.buckets(events, n_buckets)
-    # Equal symbols side by side compress well.
-    order = np.argsort(bucket << 32 | events.symbol.astype(np.uint32), kind="stable")
-    bucket, place = bucket[order], np.empty_like(order)
-    place[order] = np.arange(len(order))
-    offsets = run_offsets(bucket)
-    columns = [bucket[offsets[:-1]], *(binaries(column[order], offsets) for column in events)]
-    return pa.record_batch(columns, ["bucket", *Events._fields]), place
-
+    texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
+    n_buckets = max(model.n_buckets, _n_blocks(texts, block_bytes))
+    exchange = _exchange(texts, new_workspace(docs.sparkSession, "scores"), n_buckets, block_bytes)
+    walk = partial(score, n_buckets=n_buckets, smoothing=model.smoothing)
+    for depth in range(len(model.smoothing.discounts)):
+        grams = model.grams.where(F.col("depth") == depth).drop("depth")
+        exchange.step(walk, grams if n_buckets == model.n_buckets else rebucketed(grams, n_buckets))
+    return exchange.result(walk, SCORES)
 
-def _as_row(bucket: int, events: Events) -> pa.RecordBatch:
-    order = np.argsort(events.symbol, kind="stable")
-    return pa.record_batch([[bucket], *([column[order].tobytes()] for column in events)], ["bucket", *Events._fields])
 
+def _exchange(texts: DataFrame, folder: str, n_buckets: int, block_bytes: int) -> Exchange:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return map(as_block, text_slices(batches, block_bytes))
 
-def _events(rows: pa.RecordBatch, tree: ContextTree) -> Events:
-    return Events(*(bytes_of(rows[name])[0].view(like.dtype) for name, like in tree.no_events()._asdict().items()))
+    tasks = min(n_buckets, tasks_for(texts.sparkSession, n_buckets * block_bytes))
+    return Exchange(texts.mapInArrow(cut, BLOCKS), folder, tasks)
 
 
-def _stored_events(batches: Iterable[pa.RecordBatch], tree: ContextTree) -> Iterator[tuple[int, Events]]:
-    return ((bucket, _events(row, tree)) for (bucket,), rows in sorted_groups(batches, "bucket") for row in rows)
+def _n_blocks(texts: DataFrame, block_bytes: int) -> int:
+    """How many blocks the texts would fill, with an allowance per row for its end token; at least one per core."""
+    (n_bytes,) = _sums(texts.select((F.octet_length("text") + 16).alias("n_bytes")))
+    return max(texts.sparkSession.sparkContext.defaultParallelism, math.ceil(n_bytes / block_bytes))
 
 
-def _text_bytes(texts: DataFrame) -> int:
-    """The size of the texts, with an allowance per row so that blocks of empty texts stay small too."""
-    return texts.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 0
+def _sums(figures: DataFrame) -> list[int]:
+    return [total or 0 for total in figures.agg(*map(F.sum, figures.columns)).first()]

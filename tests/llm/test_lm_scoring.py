@@ -10,7 +10,7 @@ from roadtide.llm import queries
 from roadtide.llm.lm_scoring import fit_suffix_tree, score_texts
 from tests.llm.made_up import documents, odd_rows, words
 
-DEPTH, MIN_SHARE, MIN_COUNT, MIN_DIVERGENCE = 3, 0.002, 4, 0.02
+DEPTH, MIN_COUNT, MIN_DIVERGENCE = 3, 4, 0.02
 
 
 class PlainTree:
@@ -21,8 +21,7 @@ class PlainTree:
         for context, token in (event for text in texts for event in self.events(text)):
             for depth in range(len(context) + 1):
                 self.counts[context[:depth]][token] += 1
-        needed = max(MIN_COUNT, MIN_SHARE * self.counts[()].total())
-        frequent = [context for context, counts in self.counts.items() if context and counts.total() >= needed]
+        frequent = [context for context, counts in self.counts.items() if context and counts.total() >= MIN_COUNT]
         rare = Counter((len(context), n) for context in frequent for n in self.counts[context].values())
         self.discounts = [(rare[d, 1] + 1) / (rare[d, 1] + 2 * rare[d, 2] + 2) for d in range(DEPTH + 1)]
         self.totals = {context: self.counts[context].total() for context in [(), *frequent]}
@@ -73,9 +72,9 @@ def test_scores_equal_those_of_the_plain_tree(spark):
     training = [*((n, babble(n)) for n in range(150)), *odd_rows(2000)]
     rows = [*training, *((n, babble(n)) for n in range(200, 230))]
     plain = PlainTree(text for _, text in training)
-    model = fit_suffix_tree(documents(spark, training), DEPTH, MIN_SHARE, MIN_COUNT, MIN_DIVERGENCE, block_bytes=9000)
+    model = fit_suffix_tree(documents(spark, training), DEPTH, MIN_COUNT, MIN_DIVERGENCE, block_bytes=9000)
     assert model.n_tokens == plain.totals[()]
-    assert model.retained.sum() == len(plain.retained)
+    assert model.n_retained == len(plain.retained)
     assert plain.n_pruned > 0 and (b"wine", b"red", b"old") in plain.retained
 
     def in_order(scored):
@@ -88,6 +87,17 @@ def test_scores_equal_those_of_the_plain_tree(spark):
     assert [row[4] for row in found] == pytest.approx([row[4] for row in expected], rel=1e-6)
 
 
+def test_a_rare_context_is_retained_however_large_the_corpus(spark):
+    # Made-up texts: a phrase that occurs eight times among 400,000 other tokens.
+    training = [*((n, "a b " * 2000) for n in range(100)), *((n, "quince jelly") for n in range(100, 108))]
+    model = fit_suffix_tree(documents(spark, training))
+    # The same words after an unknown one, so only the rare contexts can tell the two apart.
+    rows = [(1, "new quince jelly"), (2, "new jelly quince")]
+    seen, swapped = score_texts(documents(spark, rows), model).orderBy("doc_id").collect()
+    assert seen.base_score == pytest.approx(swapped.base_score)
+    assert seen.score > swapped.score + 8
+
+
 def test_every_state_is_a_distribution():
     plain = PlainTree(map(babble, range(60)))
     for state in plain.retained:
