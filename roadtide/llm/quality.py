@@ -7,14 +7,14 @@ model is fitted by dual coordinate descent (Hsieh et al., 2008), and a sigmoid t
 probability (Platt, 1999).
 """
 
-import math
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from itertools import pairwise
 from string import ascii_lowercase, ascii_uppercase, digits
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,7 +30,7 @@ from roadtide.llm.arrays import (
     text_slices,
     words_of,
 )
-from roadtide.llm.corpus import identity, settle_with, text_or_empty
+from roadtide.llm.corpus import identity, releasing_shuffles, settle_with, text_or_empty
 from roadtide.operators.ordering import first_per_key
 
 SAMPLE_ROWS = 20_000
@@ -40,6 +40,7 @@ _FEATURE_BITS = 20
 _N_FEATURES = 2**_FEATURE_BITS
 _WORD_ORDER, _SHAPE_ORDER = 2, 3
 _MIN_DOCUMENTS = 2
+_TOLERANCE = 0.01
 _SCALED_AT_ONCE = 2**18
 _BYTE_CLASSES = np.frombuffer(
     bytes.maketrans(
@@ -79,27 +80,22 @@ def fit_quality_model(
 
     The sample is chosen by a hash of the id, one text per id. Null ids, other labels and ids with both
     labels are ignored. With one class or none, all texts get the same score: its smoothed share, or 0.5.
-    A sample beyond ``features_per_part`` is solved in parts of that size, whose weights are averaged.
+    The weights are the whole sample's optimum; ``features_per_part`` only bounds what a task solves at a time.
     """
+    if cost <= 0:
+        raise ValueError("cost must be positive")
     examples, figures = settle_with(
         _sample(docs, labels, sample_rows).mapInArrow(_featurise, "id long, label int, features array<int>"),
-        n_features=F.sum(F.size("features")),
         n_rows=F.count("*"),
         n_good=F.sum("label"),
     )
     if not figures["n_rows"]:
         return QualityModel(np.zeros(_N_FEATURES, np.float32), np.zeros(_N_FEATURES + 1, np.float32))
-    ratios = _log_count_ratios(examples, figures["n_good"], figures["n_rows"])
-    parts = max(1, math.ceil(figures["n_features"] / features_per_part))
-    model = QualityModel(ratios, _fit_weights(examples, figures["n_rows"], ratios, cost, parts))
-
-    @F.arrow_udf("double")
-    def margin(features: pa.Array) -> pa.Array:
-        return pa.array(model.margins(features), pa.float64())
-
-    fitted = examples.select("id", margin("features").alias("margin"), "label").toArrow().sort_by("id")
-    slope, intercept = fit_sigmoid(*numbers(fitted, "margin", "label"))
-    return replace(model, slope=slope, intercept=intercept)
+    with releasing_shuffles(docs.sparkSession):
+        ratios = _log_count_ratios(examples, figures["n_good"], figures["n_rows"])
+        shared_ratios = docs.sparkSession.sparkContext.broadcast(ratios)
+        weights, margins, classes = _fit_weights(examples, shared_ratios, cost, features_per_part)
+    return QualityModel(ratios, weights, *fit_sigmoid(margins, classes))
 
 
 def quality_score(model: QualityModel) -> Column:
@@ -146,16 +142,18 @@ def dual_coordinate_descent(
     signs: np.ndarray,
     n_features: int,
     cost: float,
-    tolerance: float = 0.01,
+    tolerance: float = _TOLERANCE,
     max_epochs: int = 100,
+    start: tuple[np.ndarray, list[float]] | None = None,
 ) -> np.ndarray:
     """The weights, bias last, that minimise ``|w|² / 2 + cost * hinge loss`` on rows of (features, values).
 
     Each step solves the dual problem for one row's multiplier. It ends when no step within an epoch
-    had a projected gradient beyond ``tolerance``.
+    had a projected gradient beyond ``tolerance``. ``start`` resumes from earlier weights and these rows'
+    multipliers, which are updated in place.
     """
-    weights, bias = np.zeros(n_features), 0.0
-    multipliers, signs = [0.0] * len(rows), signs.tolist()
+    earlier, multipliers = start or (np.zeros(n_features + 1), [0.0] * len(rows))
+    weights, bias, signs = earlier[:-1].astype(np.float64), float(earlier[-1]), signs.tolist()
     curvatures = [float(values @ values) + 1 for _, values in rows]
     random = np.random.default_rng(0)
     for _ in range(max_epochs):
@@ -225,23 +223,61 @@ def _log_count_ratios(examples: DataFrame, n_good: int, n_rows: int) -> np.ndarr
     return ratios
 
 
-def _fit_weights(examples: DataFrame, n_rows: int, ratios: np.ndarray, cost: float, parts: int) -> np.ndarray:
+def _fit_weights(
+    examples: DataFrame, ratios: Broadcast, cost: float, features_per_part: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The weights at which every example meets the tolerance, and the examples' margins and labels.
+
+    This is decomposition (Joachims, 1999): all examples are tested against the shared weights, and a part
+    with those that miss the tolerance, filled up with the nearest others, descends from where it stands.
+    """
+    listed = examples.select("id", "label", F.size("features").alias("size")).toArrow().sort_by("id")
+    ids, labels, sizes = numbers(listed, "id", "label", "size")
+    weights, multipliers, margins = np.zeros(_N_FEATURES + 1, np.float32), np.zeros(len(ids)), np.zeros(len(ids))
+    random = np.random.default_rng(0)
+    while True:
+        gradients = (2 * labels - 1) * margins - 1
+        violations = np.select([multipliers == 0, multipliers == cost], [-gradients, gradients], np.abs(gradients))
+        if violations.max() < _TOLERANCE:
+            return weights, margins, labels
+        # Misses go in random order, as the worst ones tend to be of one class and would swing the bias.
+        order = np.lexsort((random.random(len(ids)), -np.minimum(violations, _TOLERANCE)))
+        chosen = np.sort(order[next(portions(sizes[order], features_per_part))])
+        wanted = examples.sparkSession.createDataFrame(pa.table({"id": ids[chosen]}))
+        part = examples.join(F.broadcast(wanted), "id", "semi")
+        weights, multipliers[chosen] = _descend(part, ratios, cost, weights, multipliers[chosen])
+        margins = _margins(examples, ratios, weights)
+
+
+def _descend(
+    part: DataFrame, ratios: Broadcast, cost: float, weights: np.ndarray, multipliers: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The weights and the part's multipliers, in order of id, at their optimum with all other multipliers fixed."""
+
     def solve(part: pa.Table) -> pa.Table:
         part = part.sort_by("id")
         rows = [
             (feature[start:stop], value[start:stop])
-            for feature, offsets, value in _scaled(part["features"].combine_chunks(), ratios)
+            for feature, offsets, value in _scaled(part["features"].combine_chunks(), ratios.value)
             for start, stop in pairwise(offsets)
         ]
-        weights = dual_coordinate_descent(rows, 2.0 * part["label"].to_numpy() - 1, _N_FEATURES, cost * parts)
-        used = np.flatnonzero(weights)
-        return pa.table({"feature": used, "weight": weights[used] * len(part) / n_rows})
-
-    by_part = examples.withColumn("part", F.pmod(F.hash("id"), F.lit(parts))).repartitionById(parts, "part")
-    solved = by_part.groupBy("part").applyInArrow(solve, "feature long, weight double")
-    summed = solved.groupBy("feature").agg(F.sum("weight").alias("weight"))
-    feature, weight = numbers(summed.toArrow(), "feature", "weight")
-    return np.bincount(feature, weight, _N_FEATURES + 1).astype(np.float32)
+        signs, moved = 2.0 * part["label"].to_numpy() - 1, multipliers.tolist()
+        solved = dual_coordinate_descent(rows, signs, _N_FEATURES, cost, start=(weights, moved)).astype(np.float32)
+        return pa.table({"weights": [solved.tobytes()], "multipliers": [np.array(moved, np.float64).tobytes()]})
+
+    whole = part.withColumn("part", F.lit(0)).groupBy("part")
+    (solution,) = whole.applyInArrow(solve, "weights binary, multipliers binary").collect()
+    return np.frombuffer(solution.weights, np.float32), np.frombuffer(solution.multipliers)
+
+
+def _margins(examples: DataFrame, ratios: Broadcast, weights: np.ndarray) -> np.ndarray:
+    """The examples' decision values, in order of id."""
+
+    @F.arrow_udf("double")
+    def margin(features: pa.Array) -> pa.Array:
+        return pa.array(QualityModel(ratios.value, weights).margins(features), pa.float64())
+
+    return examples.select("id", margin("features").alias("margin")).toArrow().sort_by("id")["margin"].to_numpy()
 
 
 def _scaled(features: pa.ListArray, ratios: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:

@@ -49,6 +49,18 @@ def test_junk_is_recognised_in_words_never_seen(spark):
     assert all((score >= 0.5) == (n % 4 > 0) for n, score in scores if n in range(200, 300))
 
 
+def test_a_sample_solved_in_parts_reaches_the_optimum_of_the_whole(spark):
+    rows = [(n, spoiled(n) if n % 4 == 0 else prose(n, 40)) for n in range(120)]
+    # Every ninth label is wrong on purpose, so that parts solved on their own disagree.
+    labels = labels_of(spark, [(n, int((n % 4 > 0) != (n % 9 == 0))) for n, _ in rows])
+    features = features_of(pa.array([text for _, text in rows]))
+    whole, in_parts = (
+        fit_quality_model(documents(spark, rows), labels, features_per_part=len(features.flatten()) // parts)
+        for parts in (1, 3)
+    )
+    assert in_parts.margins(features) == pytest.approx(whole.margins(features), abs=0.03)
+
+
 @pytest.mark.parametrize(("labels", "expected"), [([], 0.5), ([(1, 1), (2, 1)], 0.75), ([(1, 0), (2, 0)], 0.25)])
 def test_fewer_than_two_classes(spark, labels, expected):
     docs = documents(spark, [(1, "a b"), (2, "a c"), (3, None)])
