@@ -1,8 +1,6 @@
-"""Joining the boundary pieces of :mod:`roadtide.functions.sweep` into a GeoJSON MultiPolygon."""
+"""Turning one closed walk around a boundary into simple rings."""
 
-import json
 import math
-from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -10,100 +8,72 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from roadtide.functions.sweep import HIGH, LOW, SAME_X, STEP, as_matrix, x_at
-
 Vertex = tuple[float, float]
 
+_RING = pa.struct(
+    {
+        "ring": pa.list_(pa.struct({"x": pa.float64(), "y": pa.float64()})),
+        "area": pa.float64(),
+        "point": pa.struct({"lon": pa.float64(), "lat": pa.float64()}),
+    }
+)
 
-def multipolygon_json(pieces: Column) -> Column:
-    """GeoJSON text of the region that an array of boundary pieces encloses."""
-
-    @F.arrow_udf("string")
-    def stitch_outlines(boundaries: pa.Array) -> pa.Array:
-        outlines = (polygons(as_matrix(boundaries[i : i + 1])) for i in range(len(boundaries)))
-        texts = [json.dumps({"type": "MultiPolygon", "coordinates": each}) for each in outlines]
-        return pa.array(texts, pa.string())
-
-    return stitch_outlines(pieces)
-
-
-def polygons(pieces: np.ndarray) -> list:
-    """MultiPolygon coordinates: each anticlockwise shell, followed by its clockwise holes."""
-    exits = _segments(pieces)
-    junctions = {vertex for vertex, targets in exits.items() if len(targets) > 1}
-    rings = [_straightened(loop, junctions) for loop in _loops(exits)]
-    rings = [ring for ring in rings if len(ring) > 3]
-    shells = sorted((ring for ring in rings if _area(ring) > 0), key=_area)
-    boxes = np.array([[*shell.min(0), *shell.max(0)] for shell in shells]).reshape(-1, 4)
-    result = [[shell.tolist()] for shell in shells]
-    for hole in (ring for ring in rings if _area(ring) < 0):
-        longest = np.argmax(np.hypot(*np.diff(hole, axis=0).T))
-        probe = hole[longest : longest + 2].mean(0)
-        around = np.flatnonzero(((boxes[:, :2] <= probe) & (probe <= boxes[:, 2:])).all(1))
-        smallest = next((i for i in around if _encloses(shells[i], *probe)), None)
-        if smallest is not None:
-            result[smallest].append(hole.tolist())
-    return result
-
-
-def _segments(pieces: np.ndarray) -> dict[Vertex, list[Vertex]]:
-    """Where the boundary goes from each vertex, with the region on its left."""
-    exits = defaultdict(list)
-    if not len(pieces):
-        return exits
-    southwards = pieces[:, [STEP]] > 0
-    y = np.where(southwards, pieces[:, [HIGH, LOW]], pieces[:, [LOW, HIGH]]).ravel()
-    x = x_at(np.repeat(pieces, 2, axis=0), y)
-    order = np.lexsort((x, y))
-    is_new = np.r_[True, (np.diff(y[order]) != 0) | (np.diff(x[order]) > SAME_X)]
-    vertices = list(zip(x[order][is_new].tolist(), y[order][is_new].tolist()))
-    starts, ends = (np.cumsum(is_new) - 1)[np.argsort(order)].reshape(-1, 2).T
-    for start, end in zip(starts, ends):
-        exits[vertices[start]].append(vertices[end])
-
-    # Pieces are never level. Level stretches lead from where they end to where others start.
-    carried = np.cumsum(np.bincount(ends, None, len(vertices)) - np.bincount(starts, None, len(vertices)))
-    for west in np.flatnonzero(carried):
-        start, end = (west, west + 1) if carried[west] > 0 else (west + 1, west)
-        exits[vertices[start]] += [vertices[end]] * abs(carried[west])
-    return exits
-
-
-def _loops(exits: dict[Vertex, list[Vertex]]) -> Iterator[list[Vertex]]:
-    """Walk the boundary, keeping left at junctions, and cut off a loop at each repeated vertex."""
-    for start in list(exits):
-        path, place, came_from = [start], {start: 0}, start
-        while exits[here := path[-1]]:
-            ahead = max(exits[here], key=lambda target: _turn(came_from, here, target))
-            exits[here].remove(ahead)
-            came_from = here
-            if ahead in place:
-                yield path[place[ahead] :]
-                while path[-1] != ahead:
-                    del place[path.pop()]
-            else:
-                place[ahead] = len(path)
-                path.append(ahead)
-
-
-def _turn(a: Vertex, b: Vertex, c: Vertex) -> float:
-    ux, uy, vx, vy = b[0] - a[0], b[1] - a[1], c[0] - b[0], c[1] - b[1]
-    return math.atan2(ux * vy - uy * vx, ux * vx + uy * vy)
 
+def walk_rings(turns: Column) -> Column:
+    """Each ``ring`` of a walk, with its signed ``area`` and the ``point`` halfway along its longest edge.
 
-def _straightened(loop: list[Vertex], junctions: set[Vertex]) -> np.ndarray:
-    """The loop as a closed ring, without the vertices at which it goes straight on."""
-    triples = zip(loop[-1:] + loop, loop, loop[1:] + loop[:1])
-    corners = [b for a, b, c in triples if b in junctions or abs(_turn(a, b, c)) > 1e-10]
-    return np.array(corners + corners[:1])
+    A turn leads from segment ``a`` to segment ``b`` at the vertex ``x, y``, and tells if that ``is_junction``.
+    """
+    fields = "ring: array<struct<x: double, y: double>>, area: double, point: struct<lon: double, lat: double>"
+
+    @F.arrow_udf(f"array<struct<{fields}>>")
+    def straighten_walks(walks: pa.Array) -> pa.Array:
+        return pa.array([list(_described_rings(walk.as_py())) for walk in walks], pa.list_(_RING))
+
+    return straighten_walks(turns)
+
+
+def rings_of(walk: list[Vertex], junctions: set[Vertex]) -> Iterator[np.ndarray]:
+    """Cut a ring off a closed walk at each repeated vertex."""
+    path, place = [], {}
+    for vertex in walk + walk[:1]:
+        if vertex in place:
+            if len(ring := _straightened(path[place[vertex] :], junctions)) > 3:
+                yield ring
+            while path[-1] != vertex:
+                del place[path.pop()]
+        else:
+            place[vertex] = len(path)
+            path.append(vertex)
 
 
-def _area(ring: np.ndarray) -> float:
+def turn(a: Vertex, b: Vertex, c: Vertex) -> float:
+    """The angle by which the way from ``a`` to ``c`` bends to the left at ``b``."""
+    ux, uy, vx, vy = b[0] - a[0], b[1] - a[1], c[0] - b[0], c[1] - b[1]
+    return math.atan2(ux * vy - uy * vx, ux * vx + uy * vy)
+
+
+def signed_area(ring: np.ndarray) -> float:
+    """The area of a closed ring; negative if it runs clockwise."""
     x, y = (ring - ring[0]).T
     return float(x[:-1] @ y[1:] - x[1:] @ y[:-1]) / 2
 
 
-def _encloses(ring: np.ndarray, x: float, y: float) -> bool:
-    edges = np.hstack([ring[:-1], ring[1:]])
-    crossing = edges[(edges[:, 1] > y) != (edges[:, 3] > y)]
-    return np.count_nonzero(x_at(crossing, y) > x) % 2 == 1
+def _described_rings(turns: list[dict]) -> Iterator[tuple]:
+    following = {each["a"]: each["b"] for each in turns}
+    vertices = {each["a"]: (each["x"], each["y"]) for each in turns}
+    # Starting from the least vertex makes the rings independent of how the segments are numbered.
+    walk, segment = [], min(following, key=lambda a: (vertices[a], vertices[following[a]]))
+    for _ in turns:
+        walk.append(vertices[segment])
+        segment = following[segment]
+    for ring in rings_of(walk, {vertices[each["a"]] for each in turns if each["is_junction"]}):
+        longest = np.argmax(np.hypot(*np.diff(ring, axis=0).T))
+        yield list(map(tuple, ring.tolist())), signed_area(ring), tuple(ring[longest : longest + 2].mean(0))
+
+
+def _straightened(loop: list[Vertex], junctions: set[Vertex]) -> np.ndarray:
+    """The loop as a closed ring, without the vertices at which it goes straight on."""
+    triples = zip(loop[-1:] + loop, loop, loop[1:] + loop[:1])
+    corners = [b for a, b, c in triples if b in junctions or abs(turn(a, b, c)) > 1e-10]
+    return np.array(corners + corners[:1])

@@ -32,9 +32,10 @@ def with_component(
     tasks = math.ceil(figures["n"] / links_per_task)
     if not tasks:
         return rows
+    # Nothing is merged after a single task, so that one has to see every link.
+    dealt = links.repartitionByRange(tasks, "a", "b") if tasks > 1 else links.repartition(1)
     leaders = Dimension(
-        links.repartitionByRange(tasks, "a", "b")
-        .select("a", "b", *(F.xxhash64(end, F.lit(seed)) for end in "ab"))
+        dealt.select("a", "b", *(F.xxhash64(end, F.lit(seed)) for end in "ab"))
         .mapInArrow(_local_leaders, "_node long, _leader long, rank long")
         .groupBy("_node")
         .agg(F.min_by("_leader", "rank").alias("_leader"))

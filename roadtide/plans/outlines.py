@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from roadtide.functions import geojson, planar
 from roadtide.functions.crossing import crosses_itself
 from roadtide.functions.globe import distance_metres
-from roadtide.functions.stitching import multipolygon_json
 from roadtide.functions.sweep import area_term
 from roadtide.functions.text import parse_point
 from roadtide.functions.thinning import thinned
 from roadtide.operators.borders import outline_rings, pairs_of_zones, shared_edges
 from roadtide.operators.columns import with_computed
 from roadtide.operators.overlay import PIECES_PER_STRIP, shared_areas, union_boundary
+from roadtide.operators.rings import multipolygons
 from roadtide.operators.zoning import with_geometry, zone_rings
 from roadtide.session import checkpoint, over_all_cores
 
@@ -82,16 +82,17 @@ def overlaps(zones: DataFrame, smallest: float = SMALLEST_OVERLAP) -> DataFrame:
 def dissolve_districts(zones: DataFrame, pieces_per_strip: int = PIECES_PER_STRIP) -> DataFrame:
     """Each district's area and outline, as a MultiPolygon without inner borders.
 
-    The only rows gathered per district are the pieces of its finished outline, which is one value.
+    The only rows gathered per district are the finished rings of its outline, which is one value.
     """
     rings = checkpoint(zone_rings(zones.where("c_ar != ''"), "c_ar"))
+    pieces = checkpoint(union_boundary(rings, "c_ar", pieces_per_strip))
+    geom = "to_json(named_struct('type', 'MultiPolygon', 'coordinates', coalesce(coordinates, array()))) AS geom"
     outlines = (
-        union_boundary(rings, "c_ar", pieces_per_strip)
-        .transform(over_all_cores, "c_ar")
-        .groupBy("c_ar")
-        .agg(F.sum(area_term("piece")).alias("area"), F.collect_list("piece").alias("pieces"))
+        pieces.groupBy("c_ar")
+        .agg(F.sum(area_term("piece")).alias("area"))
         .where(F.col("area") >= planar.SMALLEST_AREA)
-        .select("c_ar", "area", multipolygon_json(F.array_sort("pieces")).alias("geom"))
+        .join(multipolygons(pieces, "c_ar"), "c_ar", "left")
+        .selectExpr("c_ar", "area", geom)
     )
     districts = rings.groupBy("c_ar").agg(F.count("*").cast("int").alias("n_zones"))
     return districts.join(outlines, "c_ar", "left")

@@ -12,11 +12,13 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from roadtide.functions import crossing, stitching, sweep, thinning
-from roadtide.operators.zoning import containing_zones
+from roadtide.functions import crossing, sweep, thinning
+from roadtide.operators.overlay import union_boundary
+from roadtide.operators.rings import closed_walks
+from roadtide.operators.zoning import containing_zones, zone_rings
 from roadtide.plans import outlines
 from roadtide.queries import geography
-from tests import brute_force, made_up
+from tests import brute_force, made_up, plain_outlines
 
 # Vertices on a coarse grid make shared edges, touching corners and crossings the normal case.
 grid_rings = st.lists(st.tuples(st.integers(0, 5), st.integers(0, 5)), min_size=3, max_size=7)
@@ -58,7 +60,7 @@ def traced_union(rings):
     edges = [(i, sorted(edge, key=lambda v: v[1])) for i, ring in enumerate(rings) for edge in brute_force.edges(ring)]
     rows = np.array([[i, *a, *b, a[1], b[1], 1] for i, (a, b) in edges if a[1] < b[1]]).reshape(-1, 8)
     _, own = sweep.trace(rows[:, 0], rows[:, 1:], lambda depth: depth % 2 == 1)
-    return stitching.polygons(sweep.trace(np.zeros(len(own)), own, lambda depth: depth > 0)[1])
+    return plain_outlines.polygons(sweep.trace(np.zeros(len(own)), own, lambda depth: depth > 0)[1])
 
 
 @settings(max_examples=400, deadline=None, derandomize=True)
@@ -100,6 +102,26 @@ def test_districts_are_the_union_of_their_zones(spark, pieces_per_strip):
     assert [[len(ring) for ring in polygon] for polygon in pieces] == [[5], [5, 5]]
 
 
+def test_a_scattered_district_is_stitched_ring_by_ring(spark):
+    squares = [made_up.box(x, y) for x in range(8) for y in range(8) if (x + y) % 2]
+    zones = made_up.frame(spark, "zones", [made_up.zone(f"s{i}", i, ring) for i, ring in enumerate(squares)])
+    walks = closed_walks(union_boundary(zone_rings(zones, "c_ar"), "c_ar"), "c_ar").collect()
+    assert [len(walk.turns) for walk in walks] == [4] * len(squares)
+
+
+def test_districts_of_any_rings_are_their_union(spark):
+    chance = random.Random(3)
+    rings = [
+        on_the_map([(chance.randint(0, 5), chance.randint(0, 5)) for _ in range(chance.randint(4, 7))])
+        for _ in range(450)
+    ]
+    zones = [made_up.zone(f"z{i}", i, ring, str(i % 150)) for i, ring in enumerate(rings)]
+    districts = outlines.dissolve_districts(made_up.frame(spark, "zones", zones)).collect()
+    assert len(districts) == 150
+    for row in districts:
+        assert_is_union(json.loads(row.geom)["coordinates"], rings[int(row.c_ar) :: 150])
+
+
 def test_overlaps_are_found_with_their_areas(spark):
     zones = sorted(made_up.odd_world()["zones"] + tangled_zones(), key=lambda zone: zone["zone_ord"])
     rings = {zone["c_qu"]: ring for zone in zones if (ring := brute_force.ring_of(zone["geom"]))}
