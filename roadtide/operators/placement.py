@@ -113,7 +113,6 @@ class SensorZones:
         sensors = blanks_to_null(lookup, "iu_ac", "c_qu").where("iu_ac IS NOT NULL")
         attributes = blanks_to_null(zones, *ZONE_COLUMNS)
         self._sensors = Dimension(sensors.withColumnRenamed("iu_ac", "_sensor").join(attributes, "c_qu", "left"))
-        self.fits_broadcast = self._sensors.fits_broadcast
 
     def add_to(self, readings: DataFrame, only: Column | None = None, within: Sequence[str] = ()) -> DataFrame:
         """Add the zone and its attributes from each of the sensor's lookup rows. No reading is lost.

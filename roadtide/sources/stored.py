@@ -21,6 +21,9 @@ from roadtide.sources.files import COMPLETE_MARKER, REPLACED, STAGED, Files
 
 BatchId = str | int
 
+# In a large territory, positions and outlines outgrow Parquet's dictionaries and are stored as plain text.
+PARQUET_CODEC = "zstd"
+
 
 def no_rows(spark: SparkSession, schema: T.StructType | str) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
@@ -154,7 +157,8 @@ class PartitionedTable:
 
     def _commit(self, rows: DataFrame, batch_id: BatchId, replaces: list[str], **options: int) -> list[str]:
         with self._files.scratch_folder(f"{self._path}/{STAGED}") as staged:
-            rows.write.options(**options).partitionBy(*self._partition_by).parquet(f"{staged}/rows")
+            writer = rows.write.options(compression=PARQUET_CODEC, **options)
+            writer.partitionBy(*self._partition_by).parquet(f"{staged}/rows")
             batch = json.dumps({"id": batch_id, "replaces": replaces})
             self._files.write_text(f"{staged}/batch.json", batch)
             return self._put_in_place(staged, batch_id, replaces)

@@ -28,9 +28,11 @@ from roadtide.streaming.running import each_batch
 
 log = logging.getLogger(__name__)
 
+_OUTPUT_PARTS = ("output", *DATE_PARTS)
+
 
 class RawFileIngest:
-    """Cleans and enriches each raw ``;`` CSV file under ``landing`` exactly once, in one pass.
+    """Cleans and enriches each raw ``;`` CSV file under ``landing`` exactly once.
 
     Every file is read by its own header. The tables have the ``columns`` given, and any further named
     ones that files bring. Readings go to ``path/readings/output=enriched``, partitioned by run date,
@@ -43,7 +45,7 @@ class RawFileIngest:
         schema = ", ".join(f"{quoted(name)} string" for name in columns)
         self._nothing = require_columns(no_rows(self._spark, schema), READING_COLUMNS, "readings")
         self._zones = SensorZones(lookup, zones)
-        self._readings = PartitionedTable(self._spark, f"{path}/readings", schema, ["output", *DATE_PARTS])
+        self._readings = PartitionedTable(self._spark, f"{path}/readings", schema, _OUTPUT_PARTS)
         self.unusable = PartitionedTable(self._spark, f"{path}/unusable", "path string, reason string", ["reason"])
 
     def writer(self) -> DataStreamWriter:
@@ -79,10 +81,8 @@ class RawFileIngest:
             log.warning("%d files can't be read, and are listed in %s/unusable", len(unusable), self._path)
             self.unusable.append(self._spark.createDataFrame(unusable, "path string, reason string"), batch_id)
 
-        # Broadcast joins keep rows in place, so these can be arranged before outlines make them wide.
-        rows, early = _with_output(readings), self._zones.fits_broadcast
-        enriched = self._zones.add_to(self._readings.arranged(rows) if early else rows, F.expr("output = 'enriched'"))
-        self._readings.append(enriched, batch_id, is_arranged=early)
+        enriched = self._zones.add_to(_with_output(readings), F.expr("output = 'enriched'"), _OUTPUT_PARTS)
+        self._readings.append(enriched, batch_id, is_arranged=True)
 
 
 def _with_output(raw: DataFrame) -> DataFrame:

@@ -1,10 +1,16 @@
 """What the jobs shuffle, sort and store, which decides how large an input they can take."""
 
+import re
 from pathlib import Path
 
 import pytest
 
+from roadtide.operators.placement import sensor_lookup
 from roadtide.queries import steps
+from roadtide.sources.csv_files import write_csv
+from roadtide.sources.tables import readings_and_zones
+from roadtide.streaming.ingest import RawFileIngest
+from roadtide.streaming.running import drain
 from tests.made_up import reading, wavy_circle, write_tables, zone
 
 SENSORS, HOURS = 40, 48
@@ -18,6 +24,15 @@ def town(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("town"), readings=readings, zones=zones)
 
 
+def steps_of_write(spark, path):
+    """The names of the steps that ran for the latest write under ``path``, from the writer down to the scans."""
+    spark._jsc.sc().listenerBus().waitUntilEmpty()
+    runs = spark._jsparkSession.sharedState().statusStore().executionsList()
+    plans = (runs.apply(i).physicalPlanDescription() for i in reversed(range(runs.size())))
+    plan = next(plan for plan in plans if f"Arguments: file:{path}" in plan)
+    return re.findall(r"(\w+)[\w ]* \(\d+\)", re.split("== Initial Plan ==|\n\n", plan)[0])
+
+
 def stored_bytes(rows):
     return sum(Path(file.removeprefix("file:")).stat().st_size for file in rows.inputFiles())
 
@@ -30,3 +45,13 @@ def test_an_export_does_not_pay_for_an_outline_in_every_row(spark, town):
     export = steps.csv_export_sink(spark, town)
     assert export.count() == SENSORS * HOURS
     assert stored_bytes(export) < text_bytes(export, "geom") / 20
+
+
+def test_ingested_readings_are_neither_shuffled_nor_sorted_with_their_outlines(spark, no_broadcast, town, tmp_path):
+    readings, zones = readings_and_zones(spark, town)
+    write_csv(readings, f"{tmp_path}/in")
+    ingest = RawFileIngest(f"{tmp_path}/in", readings.columns, sensor_lookup(readings, zones), zones, f"{tmp_path}/out")
+    drain(ingest.writer())
+    ran = steps_of_write(spark, tmp_path / "out")
+    assert not {"Exchange", "Sort"} & set(ran[: ran.index("ShuffledHashJoin")])
+    assert ingest.read_enriched().where("geom IS NOT NULL").count() == SENSORS * HOURS
