@@ -14,9 +14,10 @@ from roadtide.operators.columns import blanks_to_null, require_columns, with_com
 from roadtide.operators.placement import sensor_lookup
 from roadtide.operators.readings import READING_COLUMNS, text_order, timed, with_instant
 from roadtide.periods import DateLike, date_range
-from roadtide.session import over_all_cores
+from roadtide.session import over_all_cores, writing_unsorted
 from roadtide.sources import downloads
 from roadtide.sources.portal import daily_requests
+from roadtide.sources.stored import PARQUET_CODEC
 
 LATE_AFTER_HOURS = 24
 
@@ -92,7 +93,8 @@ def validate(readings: DataFrame, path: str) -> DataFrame:
     Returns both as read back.
     """
     rows = with_verdict(readings).selectExpr("*", "IF(verdict = 'ok', 'typed', 'quarantine') AS output")
-    rows.write.parquet(path, partitionBy="output")
+    with writing_unsorted(readings.sparkSession):
+        rows.write.parquet(path, partitionBy="output", compression=PARQUET_CODEC)
     return readings.sparkSession.read.schema(rows.schema).parquet(path)
 
 

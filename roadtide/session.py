@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import re
 import tempfile
+import threading
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import AbstractContextManager, contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -26,8 +28,14 @@ SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+MAX_OPEN_FILES = 32
+
 _BYTES_PER_TASK = 128 * 2**20
 
+# Per session and overridden setting: its own value, and how many blocks are running with the other.
+_overridden: dict[tuple[SparkSession, str], tuple[str, int]] = {}
+_overriding = threading.Lock()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -95,6 +103,32 @@ def size_setting(spark: SparkSession, name: str) -> int:
     return int(amount) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
 
 
+@contextmanager
+def overridden(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a setting for a block. The session's own value is back once no thread is in such a block."""
+    with _overriding:
+        own, n_blocks = _overridden.get((spark, name), (spark.conf.get(name), 0))
+        spark.conf.set(name, value)
+        _overridden[spark, name] = own, n_blocks + 1
+    try:
+        yield
+    finally:
+        with _overriding:
+            own, n_blocks = _overridden.pop((spark, name))
+            if n_blocks > 1:
+                _overridden[spark, name] = own, n_blocks - 1
+            else:
+                spark.conf.set(name, own)
+
+
+def writing_unsorted(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have the tasks of a partitioned write keep a file open per partition, instead of sorting all their rows.
+
+    A task that meets ``MAX_OPEN_FILES`` partitions sorts the rest of its rows after all.
+    """
+    return overridden(spark, "spark.sql.maxConcurrentOutputFileWriters", str(MAX_OPEN_FILES))
+
+
 def over_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
     """Spread rows by their keys ahead of work that costs much time per byte, such as geometry.
 

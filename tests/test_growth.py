@@ -6,9 +6,10 @@ from pathlib import Path
 import pytest
 
 from roadtide.operators.placement import sensor_lookup
+from roadtide.plans import quality
 from roadtide.queries import steps
 from roadtide.sources.csv_files import write_csv
-from roadtide.sources.tables import readings_and_zones
+from roadtide.sources.tables import read_table, readings_and_zones
 from roadtide.streaming.ingest import RawFileIngest
 from roadtide.streaming.running import drain
 from tests.made_up import reading, wavy_circle, write_tables, zone
@@ -55,3 +56,10 @@ def test_ingested_readings_are_neither_shuffled_nor_sorted_with_their_outlines(s
     ran = steps_of_write(spark, tmp_path / "out")
     assert not {"Exchange", "Sort"} & set(ran[: ran.index("ShuffledHashJoin")])
     assert ingest.read_enriched().where("geom IS NOT NULL").count() == SENSORS * HOURS
+
+
+def test_validation_writes_both_outputs_without_a_sort(spark, town, tmp_path):
+    assert quality.validate(read_table(spark, town, "readings"), f"{tmp_path}/out").count() == SENSORS * HOURS
+    ran = steps_of_write(spark, tmp_path)
+    assert "WriteFiles" in ran and "Sort" not in ran
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
