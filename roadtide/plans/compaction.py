@@ -2,23 +2,31 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadtide.operators.joins import Dimension
-from roadtide.sources.files import Files
+from roadtide.session import overridden, writing_unsorted
+from roadtide.sources.files import Files, literal
 from roadtide.sources.stored import PartitionedTable
 from roadtide.sources.warehouse import DATE_PARTS, read_by_date_parts
 
 ROWS_PER_FILE = 1_000_000
 
+# Each new file is a branch of the plan, so a job takes no further run date once it has this many.
+FILES_PER_JOB = 64
+
 
 def compact(spark: SparkSession, table: str, rows_per_file: int = ROWS_PER_FILE) -> list[str]:
     """Bring each run date of ``table`` to the fewest files of at most ``rows_per_file``; return the folders rewritten.
 
-    Run dates that are compact already stay untouched. The others' files leave for ``_replaced`` only once
-    all new ones are written. After a stop at any point, :func:`read_by_date_parts` reads every row exactly
+    Run dates that are compact already stay untouched. Another's files leave for ``_replaced`` only once
+    all its new ones are written. After a stop at any point, :func:`read_by_date_parts` reads every row exactly
     once, and the next writer does what is left. Nothing else may write to the table meanwhile.
+
+    A task copies the rows of one new file straight from the old ones, so none is shuffled or sorted.
     """
     if rows_per_file < 1:
         raise ValueError("a file must hold at least one row")
@@ -29,24 +37,30 @@ def compact(spark: SparkSession, table: str, rows_per_file: int = ROWS_PER_FILE)
     if not any(n_files.values()):
         return []
 
-    sizes = _located(read_by_date_parts(spark, table, [table])).groupBy("_folder", "_file").count()
-    before = F.sum("count").over(Window.partitionBy("_folder").orderBy("_file")) - F.col("count")
-    sizes = Dimension(sizes.select("_folder", "_file", F.col("count").alias("_rows"), before.alias("_before")))
-    days = sizes.rows.groupBy("_folder").agg(F.ceil(F.sum("_rows") / rows_per_file), F.max("_rows")).collect()
-    untidy = {folder: needed for folder, needed, largest in days if n_files[folder] > needed or largest > rows_per_file}
-    if not untidy:
-        return []
+    stored, sizes = read_by_date_parts(spark, table, [table]), defaultdict(dict)
+    for folder, name, n_rows in sorted(_located(stored).groupBy("_folder", "_file").count().collect()):
+        sizes[folder][name] = n_rows
+    shares = {folder: _shares(old, rows_per_file) for folder, old in sizes.items()}
+    untidy = [day for day in sizes if n_files[day] > len(shares[day]) or max(sizes[day].values()) > rows_per_file]
+
+    def rows_of(folder: str, share: Mapping[str, range]) -> DataFrame:
+        reader = spark.read.schema(stored.schema).option("basePath", table)
+        rows = _located(reader.parquet(*(literal(f"{table}/{folder}/{name}") for name in share)))
+        for name, places in share.items():
+            if len(places) < sizes[folder][name]:
+                rows = rows.where((F.col("_file") != name) | F.col("_place").between(places[0], places[-1]))
+        return rows.drop("_folder", "_file", "_place").coalesce(1)
 
-    replaced = [f"{folder}/{name}" for folder in untidy for name in files.names(f"{table}/{folder}")]
-    stored = _located(read_by_date_parts(spark, table, [f"{table}/{folder}" for folder in untidy]))
-    # A row's place in its file numbers it within its run date, so new files fill up exactly, without a sort.
-    dealt = (
-        sizes.join_to(stored, ["_folder", "_file"])
-        .repartition(2 * sum(untidy.values()), "_folder", F.expr(f"(_before + _place) div {rows_per_file}"))
-        .drop(*sizes.rows.columns, "_place")
-    )
-    partitions.exchange(replaced, dealt, rows_per_file)
-    return sorted(untidy)
+    replaced, new_files = [], []
+    for folder in untidy:
+        replaced += [f"{folder}/{name}" for name in files.names(f"{table}/{folder}")]
+        new_files += [rows_of(folder, share) for share in shares[folder]]
+        if len(new_files) >= FILES_PER_JOB or folder == untidy[-1]:
+            # Spark would otherwise run a union of single partitions as a single task.
+            with writing_unsorted(spark), overridden(spark, "spark.sql.unionOutputPartitioning", "false"):
+                partitions.exchange(replaced, _union(new_files), rows_per_file)
+            replaced, new_files = [], []
+    return untidy
 
 
 def file_counts(spark: SparkSession, table: str) -> dict[str, int]:
@@ -55,8 +69,26 @@ def file_counts(spark: SparkSession, table: str) -> dict[str, int]:
     return {folder: len(files.names(f"{table}/{folder}")) for folder in files.nested_names(table, len(DATE_PARTS))}
 
 
+def _shares(sizes: Mapping[str, int], rows_per_file: int) -> list[dict[str, range]]:
+    """For each new file, the places of its rows in the old files, which have these numbers of rows."""
+    shares, room = [], 0
+    for name, n_rows in sizes.items():
+        left = range(n_rows)
+        while left:
+            if not room:
+                shares.append({})
+                room = rows_per_file
+            shares[-1][name], left = left[:room], left[room:]
+            room -= len(shares[-1][name])
+    return shares
+
+
+def _union(parts: Sequence[DataFrame]) -> DataFrame:
+    half = len(parts) // 2
+    return _union(parts[:half]).union(_union(parts[half:])) if half else parts[0]
+
+
 def _located(rows: DataFrame) -> DataFrame:
     folder = F.format_string("year=%s/month=%s/day=%s", *DATE_PARTS)
-    return rows.withColumns(
-        {"_folder": folder, "_file": F.col("_metadata.file_name"), "_place": F.col("_metadata.row_index")}
-    )
+    name = F.expr("url_decode(replace(_metadata.file_name, '+', '%2B'))")
+    return rows.withColumns({"_folder": folder, "_file": name, "_place": F.col("_metadata.row_index")})

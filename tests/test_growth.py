@@ -6,12 +6,14 @@ from pathlib import Path
 import pytest
 
 from roadtide.operators.placement import sensor_lookup
-from roadtide.plans import quality
+from roadtide.plans import compaction, daily, quality
 from roadtide.queries import steps
 from roadtide.sources.csv_files import write_csv
 from roadtide.sources.tables import read_table, readings_and_zones
+from roadtide.sources.warehouse import Warehouse
 from roadtide.streaming.ingest import RawFileIngest
 from roadtide.streaming.running import drain
+from tests.comparing import assert_same_rows
 from tests.made_up import reading, wavy_circle, write_tables, zone
 
 SENSORS, HOURS = 40, 48
@@ -63,3 +65,18 @@ def test_validation_writes_both_outputs_without_a_sort(spark, town, tmp_path):
     ran = steps_of_write(spark, tmp_path)
     assert "WriteFiles" in ran and "Sort" not in ran
     assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
+def test_compaction_gives_each_new_file_a_task_and_shuffles_nothing(spark, town, tmp_path, monkeypatch):
+    monkeypatch.setattr(compaction, "FILES_PER_JOB", 2)
+    warehouse = Warehouse(spark, str(tmp_path))
+    for batch in range(2):
+        daily.add_late_readings(read_table(spark, town, "readings"), warehouse, batch)
+    odd = next(tmp_path.rglob("part-*"))
+    odd.rename(odd.with_name("a b+c%20.parquet"))
+    before = warehouse.read_clean().toArrow()
+    days = compaction.compact(spark, warehouse.clean, rows_per_file=700)
+    assert not {"Exchange", "Sort"} & set(steps_of_write(spark, tmp_path))
+    tasks = [{file.name.split("-")[1] for file in Path(warehouse.clean, day).glob("*.parquet")} for day in days]
+    assert list(map(len, tasks)) == [3, 3]
+    assert_same_rows(warehouse.read_clean(), before)
