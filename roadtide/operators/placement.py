@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from roadtide.functions.levels import congestion_class, mean_level
 from roadtide.functions.text import quoted
 from roadtide.operators.columns import blanks_to_null
-from roadtide.operators.joins import Dimension
+from roadtide.operators.joins import Dimension, census
 from roadtide.operators.readings import hourly_measures
 from roadtide.operators.zoning import ZONE_COLUMNS, first_zones, locate
 
@@ -69,17 +69,28 @@ def area_totals(measures: DataFrame, placed: Dimension, *by: str) -> DataFrame:
     sensor would be multiplied by many areas, the readings are first summed up per sensor, which
     leaves no hot key for the join.
     """
-    keys = [*(name for name in placed.rows.columns if name not in ("iu_ac", "weight")), *by]
-    if placed.fits_broadcast and placed.figures["most_areas"] <= MAX_FAN_OUT:
+    keys = [*_areas(placed), *by]
+    if _joins_in_place(placed):
         return placed.join_to(measures, ["iu_ac"]).groupBy(*keys).agg(*weighted_totals())
-    per_sensor = measures.groupBy("iu_ac", *by).agg(
-        F.expr("count(*) AS n"), F.expr("sum(measure) AS total"), F.expr("max(measure) AS peak")
-    )
-    return (
-        per_sensor.join(placed.hinted(), "iu_ac")
-        .groupBy(*keys)
-        .agg(F.expr("sum(n * weight) AS n"), F.expr("sum(total * weight) AS total"), F.expr("max(peak) AS peak"))
-    )
+    per_sensor = _summed(_as_totals(measures, by), "iu_ac", *by)
+    return _summed(_weighted(per_sensor.join(placed.hinted(), "iu_ac")), *keys)
+
+
+def hourly_area_totals(measures: DataFrame, placed: Dimension, hour: str) -> DataFrame:
+    """The :func:`area_totals` per ``hour``, in tasks whose number follows that of the readings.
+
+    Most sensors report once an hour, so summing them up ahead of a shuffle would hold all of a task's rows in
+    memory and save none. Only flooding sensors are summed up first.
+    """
+    if _joins_in_place(placed):
+        return area_totals(measures, placed, hour)
+    n_tasks, is_hot = census(measures, ["iu_ac"])
+    singles, keys = _as_totals(measures, [hour]), [*_areas(placed), hour]
+    floods = _summed(singles.where(is_hot), "iu_ac", hour)
+    per_sensor = singles.where(~is_hot).unionByName(floods).repartition(n_tasks, "iu_ac")
+    if placed.figures["most_areas"] > MAX_FAN_OUT:
+        per_sensor = _summed(per_sensor, "iu_ac", hour)
+    return _summed(_weighted(per_sensor.join(placed.hinted(), "iu_ac")).repartition(n_tasks, *keys), *keys)
 
 
 def with_level(totals: DataFrame) -> DataFrame:
@@ -128,3 +139,23 @@ class SensorZones:
 def enrich(readings: DataFrame, lookup: DataFrame, zones: DataFrame) -> DataFrame:
     """The readings, with empty text as null, and their zones as in :meth:`SensorZones.add_to`."""
     return SensorZones(lookup, zones).add_to(blanks_to_null(readings))
+
+
+def _areas(placed: Dimension) -> list[str]:
+    return [name for name in placed.rows.columns if name not in ("iu_ac", "weight")]
+
+
+def _joins_in_place(placed: Dimension) -> bool:
+    return placed.fits_broadcast and placed.figures["most_areas"] <= MAX_FAN_OUT
+
+
+def _as_totals(measures: DataFrame, by: Sequence[str]) -> DataFrame:
+    return measures.selectExpr("iu_ac", *by, "1L AS n", "measure AS total", "measure AS peak")
+
+
+def _weighted(totals: DataFrame) -> DataFrame:
+    return totals.withColumns({"n": F.expr("n * weight"), "total": F.expr("IF(weight = 1, total, total * weight)")})
+
+
+def _summed(totals: DataFrame, *keys: str) -> DataFrame:
+    return totals.groupBy(*keys).agg(F.expr("sum(n) AS n"), F.expr("sum(total) AS total"), F.expr("max(peak) AS peak"))

@@ -12,7 +12,7 @@ from roadtide.functions.levels import CLASS_COLOURS, exact_level, mean_level
 from roadtide.functions.text import blank_to_null
 from roadtide.operators.columns import blanks_to_null, with_computed
 from roadtide.operators.ordering import top_per_key
-from roadtide.operators.placement import area_totals, placements, with_level
+from roadtide.operators.placement import area_totals, hourly_area_totals, placements, with_level
 from roadtide.operators.quantiles import exact_quantiles
 from roadtide.operators.readings import hourly_measures, measured, with_point
 from roadtide.operators.zoning import locate_rows, with_coordinates
@@ -22,7 +22,7 @@ from roadtide.sources.downloads import Delivery, own_day_readings, zone_edition
 def hourly_zone_means(readings: DataFrame, zones: DataFrame) -> DataFrame:
     """``n``, ``total``, ``k`` and ``risk`` per zone and hour, the hour being ``t_1h`` as text."""
     placed = placements(readings, zones, ["c_qu", "c_ar"])
-    return with_level(area_totals(measured(readings.where("t_1h != ''")), placed, "t_1h"))
+    return with_level(hourly_area_totals(measured(readings.where("t_1h != ''")), placed, "t_1h"))
 
 
 def hourly_congestion(readings: DataFrame, zones: DataFrame) -> DataFrame:
@@ -39,11 +39,8 @@ def hourly_congestion(readings: DataFrame, zones: DataFrame) -> DataFrame:
 
 def hourly_means_with_coordinates(readings: DataFrame, zones: DataFrame) -> DataFrame:
     """The mean of every zone and hour, with the zone's bare coordinates."""
-    return (
-        hourly_zone_means(readings, zones)
-        .join(with_coordinates(zones).select("c_qu", "geom_custom"), "c_qu")
-        .select("t_1h", "c_qu", "c_ar", "k", "geom_custom")
-    )
+    means = _with_shapes(hourly_zone_means(readings, zones), with_coordinates(zones).select("c_qu", "geom_custom"))
+    return means.select("t_1h", "c_qu", "c_ar", "k", "geom_custom")
 
 
 def congestion_from_downloads(readings: Delivery, zones: Delivery) -> DataFrame:
@@ -149,3 +146,8 @@ def tile_congestion(readings: DataFrame, zooms: Sequence[int] = (10, 12, 14)) ->
         .agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
     )
     return with_level(tiles).drop("total")
+
+
+def _with_shapes(means: DataFrame, shapes: DataFrame) -> DataFrame:
+    """A merge join brings out a zone's hours one after another, so that the copies of its shape compress well."""
+    return means.join(shapes.hint("merge"), "c_qu")

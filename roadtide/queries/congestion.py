@@ -46,11 +46,16 @@ def zone_label_layer(spark: SparkSession, tables: str, folder: str | None = None
     return maps.publish_labels(*readings_and_zones(spark, tables), folder)
 
 
-def join_geometry_after_agg(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
-    """Export the hourly zone means with bare coordinates as CSV to a new ``folder``; return the export."""
+def join_geometry_after_agg(
+    spark: SparkSession, tables: str, folder: str | None = None, compression: str = "gzip"
+) -> DataFrame:
+    """Export the hourly zone means with bare coordinates as CSV to a new ``folder``; return the export.
+
+    Every row repeats its zone's coordinates, so the files are compressed unless ``compression`` is ``none``.
+    """
     folder = folder or new_workspace(spark, "zone-means")
     means = congestion.hourly_means_with_coordinates(*readings_and_zones(spark, tables))
-    csv_writer(means, ",").save(folder)
+    csv_writer(means, ",").save(folder, compression=compression)
     return read_csv(spark, folder, ",").withColumn("k", F.col("k").cast("double"))
 
 

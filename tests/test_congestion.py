@@ -1,5 +1,6 @@
 """The hourly analysis on a worked example, its plan, and what it writes for maps."""
 
+import gzip
 import json
 
 from roadtide.operators.placement import POSITION_KEY, add_zone, sensor_lookup
@@ -122,4 +123,5 @@ def test_exported_means_carry_their_zones_coordinates(spark, odd_tables, tmp_pat
     outlines = {row["c_qu"]: row["geom"] for row in read_rows(odd_tables, "zones")}
     for code, coordinates in export.select("c_qu", "geom_custom").distinct().collect():
         assert json.loads(coordinates) == json.loads(outlines[code])["coordinates"]
-    assert next(tmp_path.glob("export/*.csv")).read_text().startswith("t_1h,c_qu,c_ar,k,geom_custom\n")
+    text = gzip.decompress(next(tmp_path.glob("export/*.csv.gz")).read_bytes()).decode()
+    assert text.startswith("t_1h,c_qu,c_ar,k,geom_custom\n")

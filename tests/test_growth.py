@@ -7,7 +7,7 @@ import pytest
 
 from roadtide.operators.placement import sensor_lookup
 from roadtide.plans import compaction, daily, quality
-from roadtide.queries import steps
+from roadtide.queries import congestion, steps
 from roadtide.sources.csv_files import write_csv
 from roadtide.sources.tables import read_table, readings_and_zones
 from roadtide.sources.warehouse import Warehouse
@@ -80,3 +80,11 @@ def test_compaction_gives_each_new_file_a_task_and_shuffles_nothing(spark, town,
     tasks = [{file.name.split("-")[1] for file in Path(warehouse.clean, day).glob("*.parquet")} for day in days]
     assert list(map(len, tasks)) == [3, 3]
     assert_same_rows(warehouse.read_clean(), before)
+
+
+def test_exported_means_are_compressed_unless_plain_text_is_asked_for(spark, town):
+    export = congestion.join_geometry_after_agg(spark, town)
+    assert stored_bytes(export) < text_bytes(export, "geom_custom") / 20
+    plain = congestion.join_geometry_after_agg(spark, town, compression="none")
+    assert all(file.endswith(".csv") for file in plain.inputFiles())
+    assert_same_rows(export, plain)
