@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from roadtide.functions.text import ColumnOrName
 from roadtide.functions.times import hour_start
-from roadtide.operators.joins import Dimension
+from roadtide.operators.joins import Dimension, census
 from roadtide.session import checkpoint
 
 
@@ -30,6 +30,16 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOr
     return top_per_key(rows, keys, order, 1).drop("rank_no")
 
 
+def sorted_first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
+    """The first row of each key, sorted by key over tasks of bounded size.
+
+    One shuffle both picks the rows and arranges them for a writer. Only hot keys are sorted ahead of it.
+    """
+    n_tasks, is_hot = census(rows, keys)
+    thinned = rows.where(~is_hot).unionByName(first_per_key(rows.where(is_hot), keys, order))
+    return first_per_key(thinned.repartitionByRange(n_tasks, *keys), keys, order)
+
+
 def number_rows(
     rows: DataFrame, name: str, order: Sequence[str], within: Sequence[str] = ()
 ) -> DataFrame:

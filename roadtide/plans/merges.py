@@ -12,7 +12,7 @@ from roadtide.functions import times
 from roadtide.functions.text import parse_measure
 from roadtide.operators.columns import blanks_to_null
 from roadtide.operators.joins import Dimension
-from roadtide.operators.ordering import first_per_key, number_rows
+from roadtide.operators.ordering import first_per_key, number_rows, sorted_first_per_key
 from roadtide.operators.placement import POSITION_KEY, area_totals, sensor_positions, with_level
 from roadtide.operators.readings import hourly_measures, measured, timed
 from roadtide.operators.zoning import ZONE_ATTRIBUTES, ZONE_COLUMNS, locate
@@ -46,9 +46,9 @@ def upsert_readings(readings: DataFrame, table: PartitionedTable, batch_id: Batc
     )
 
     def latest(stored: DataFrame, new: DataFrame) -> DataFrame:
-        return first_per_key(stored.unionByName(new), READING_KEY, precedence)
+        return sorted_first_per_key(stored.unionByName(new), ["reading_date", *READING_KEY], precedence)
 
-    table.merge(versions, READING_KEY, latest, batch_id)
+    table.merge(versions, READING_KEY, latest, batch_id, is_arranged=True)
 
 
 def merge_revisions(delivery: Delivery, table: PartitionedTable, batch_id: BatchId) -> DataFrame:

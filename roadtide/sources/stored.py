@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from roadtide.functions.text import quoted
 from roadtide.operators.joins import Dimension
-from roadtide.session import checkpoint
+from roadtide.session import checkpoint, writing_unsorted
 from roadtide.sources.files import COMPLETE_MARKER, REPLACED, STAGED, Files
 
 BatchId = str | int
@@ -115,7 +115,7 @@ class PartitionedTable:
     def replace(self, keys: DataFrame, rows: DataFrame, batch_id: BatchId) -> None:
         """Take out the stored rows :meth:`matching` these keys, and put in ``rows``."""
         if self.is_pending(batch_id):
-            self._rewrite(keys, lambda _: rows, batch_id)
+            self._rewrite(keys, lambda _: self.arranged(rows), batch_id)
 
     def merge(
         self,
@@ -123,11 +123,19 @@ class PartitionedTable:
         key: Sequence[str],
         combine: Callable[[DataFrame, DataFrame], DataFrame],
         batch_id: BatchId,
+        is_arranged: bool = False,
     ) -> None:
-        """Replace the stored rows with the ``key`` and partition of a change by ``combine(those, changes)``."""
+        """Replace the stored rows with the ``key`` and partition of a change by ``combine(those, changes)``.
+
+        With ``is_arranged``, what ``combine`` returns is written as it lies.
+        """
+
+        def successors(old: DataFrame) -> DataFrame:
+            return combine(old, changes) if is_arranged else self.arranged(combine(old, changes))
+
         if self.is_pending(batch_id):
             changes = changes if self._is_new() else checkpoint(changes)
-            self._rewrite(changes.select(*key, *self._partition_by), lambda old: combine(old, changes), batch_id)
+            self._rewrite(changes.select(*key, *self._partition_by), successors, batch_id)
 
     def insert_new(self, rows: DataFrame, batch_id: BatchId) -> None:
         """Append those of the distinct rows that aren't stored yet. Nulls count as equal."""
@@ -145,15 +153,21 @@ class PartitionedTable:
 
     def _rewrite(self, keys: DataFrame, successors: Callable[[DataFrame], DataFrame], batch_id: BatchId) -> None:
         if self._is_new():
-            self._commit(self.arranged(successors(self.read())), batch_id, [])
+            self._commit(successors(self.read()), batch_id, [])
             return
         wanted = self._measured(keys.distinct())
         file = F.concat_ws("/", self._folder(), F.substring_index(F.input_file_name(), "/", -1))
         located = self.read(wanted.figures["folders"]).select(*keys.columns, file.alias("_file"))
-        files = sorted(wanted.join_to(located, keys.columns, "semi").agg(F.collect_set("_file")).first()[0])
+        hits = wanted.join_to(located, keys.columns, "semi")
+        if not wanted.fits_broadcast:
+            # The keys that are stored may be few enough for a broadcast, which leaves whole rows where they are.
+            hits = checkpoint(hits.distinct())
+            wanted = Dimension(hits.drop("_file"))
+        files = sorted(hits.agg(F.collect_set("_file")).first()[0])
         stored = self.read(files)
-        changed = self.arranged(successors(wanted.join_to(stored, keys.columns, "semi")))
-        self._commit(changed.unionByName(wanted.join_to(stored, keys.columns, "anti")), batch_id, files)
+        changed = successors(wanted.join_to(stored, keys.columns, "semi"))
+        with writing_unsorted(changed.sparkSession):
+            self._commit(changed.unionByName(wanted.join_to(stored, keys.columns, "anti")), batch_id, files)
 
     def _commit(self, rows: DataFrame, batch_id: BatchId, replaces: list[str], **options: int) -> list[str]:
         with self._files.scratch_folder(f"{self._path}/{STAGED}") as staged:

@@ -5,8 +5,9 @@ from pathlib import Path
 
 import pytest
 
+from roadtide.operators import joins
 from roadtide.operators.placement import sensor_lookup
-from roadtide.plans import compaction, daily, quality
+from roadtide.plans import compaction, daily, merges, quality
 from roadtide.queries import congestion, steps
 from roadtide.sources.csv_files import write_csv
 from roadtide.sources.tables import read_table, readings_and_zones
@@ -14,7 +15,7 @@ from roadtide.sources.warehouse import Warehouse
 from roadtide.streaming.ingest import RawFileIngest
 from roadtide.streaming.running import drain
 from tests.comparing import assert_same_rows
-from tests.made_up import reading, wavy_circle, write_tables, zone
+from tests.made_up import frame, reading, wavy_circle, write_tables, zone
 
 SENSORS, HOURS = 40, 48
 
@@ -27,6 +28,13 @@ def town(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("town"), readings=readings, zones=zones)
 
 
+@pytest.fixture
+def small_tasks(monkeypatch):
+    """Make a few hundred rows as much as a task should take."""
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 200)
+    monkeypatch.setattr(joins, "FEW_ROWS", 50)
+
+
 def steps_of_write(spark, path):
     """The names of the steps that ran for the latest write under ``path``, from the writer down to the scans."""
     spark._jsc.sc().listenerBus().waitUntilEmpty()
@@ -88,3 +96,12 @@ def test_exported_means_are_compressed_unless_plain_text_is_asked_for(spark, tow
     plain = congestion.join_geometry_after_agg(spark, town, compression="none")
     assert all(file.endswith(".csv") for file in plain.inputFiles())
     assert_same_rows(export, plain)
+
+
+def test_latest_versions_are_picked_and_arranged_by_one_shuffle(spark, small_tasks, town, tmp_path):
+    table = merges.latest_readings_table(spark, str(tmp_path))
+    merges.upsert_readings(read_table(spark, town, "readings"), table, 1)
+    ran = steps_of_write(spark, tmp_path)
+    assert ran.count("Exchange") == 1 and "Sort" not in ran[ran.index("Exchange") :]
+    merges.upsert_readings(frame(spark, "readings", [reading("s0", 0, k) for k in range(900)]), table, 2)
+    assert table.read().selectExpr("count(*)", "max(k)").first() == (SENSORS * HOURS, 899)
