@@ -3,7 +3,7 @@
 ::
 
     downloads/run_date=2024-01-15/       each feed's response byte for byte, in Parquet
-    raw/run_date=2024-01-15/             or the readings of a source that is a table, ``;`` CSV
+    raw/run_date=2024-01-15/             or the readings of a source that is a table, ``;`` CSV in gzip
     clean/year=2024/month=01/day=15/     the landed records as Parquet
     lookup/, zones/                      sensor lookup and zone table, ``;`` CSV
     export/2024-01-15/                   readings with their zones, comma CSV
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from roadtide.functions.times import date_from_parts, date_parts
 from roadtide.operators.zoning import ZONE_COLUMNS
-from roadtide.session import parallelism
+from roadtide.session import MAX_OPEN_FILES, parallelism, writing_unsorted
 from roadtide.sources.csv_files import csv_writer, read_csv, restore_arrival_time
 from roadtide.sources.files import COMPLETE_MARKER, Files
 from roadtide.sources.stored import BatchId, PartitionedTable, current_paths, overwrite_partitions
@@ -78,7 +78,7 @@ class Warehouse:
     def write_raw(self, readings: DataFrame, run_dates: Sequence[date]) -> None:
         """Make these readings, which have a ``run_date``, the raw files of the run dates."""
         folders = [self.raw_folder(run_date) for run_date in run_dates]
-        self._replace(readings, csv_writer, self.raw, ["run_date"], folders)
+        self._replace(readings, _raw_writer, self.raw, ["run_date"], folders)
 
     def write_clean(self, readings: DataFrame, run_dates: Sequence[date]) -> None:
         """Make these readings, which have a ``run_date``, the partitions of the run dates."""
@@ -144,13 +144,11 @@ class Warehouse:
         folders: Sequence[str],
     ) -> None:
         earlier = {folder: self._files.names(folder) for folder in folders}
-        # The fewer dates there are, the more tasks share each. Rebalancing then merges the small
-        # shares into few files and splits any that are still too large. Hour and measure are
-        # hashed too, so that a flooding sensor's day is spread like any other rows.
-        shares = math.ceil(_SHARES_PER_TASK * parallelism(self.spark) / max(len(folders), 1))
-        shared = rows.withColumn("_share", F.expr(f"pmod(hash(iu_ac, t_1h, k), {shares})"))
-        balanced = shared.hint("rebalance", *partition_by, "_share").drop("_share")
-        overwrite_partitions(writer(balanced), path, partition_by)
+        if len(folders) < MAX_OPEN_FILES:
+            with writing_unsorted(rows.sparkSession):
+                overwrite_partitions(writer(rows), path, partition_by)
+        else:
+            overwrite_partitions(writer(_by_date(rows, partition_by, len(folders))), path, partition_by)
         for folder in folders:
             received_no_rows = self._files.names(folder) == earlier[folder]
             if received_no_rows:
@@ -174,5 +172,18 @@ def read_by_date_parts(spark: SparkSession, table: str, folders: Sequence[str])
     return rows.withColumns(date_parts(date_from_parts()))
 
 
+def _by_date(rows: DataFrame, partition_by: Sequence[str], n_dates: int) -> DataFrame:
+    # The fewer dates there are, the more tasks share each. Rebalancing then merges the small
+    # shares into few files and splits any that are still too large. Hour and measure are
+    # hashed too, so that a flooding sensor's day is spread like any other rows.
+    shares = math.ceil(_SHARES_PER_TASK * parallelism(rows.sparkSession) / n_dates)
+    shared = rows.withColumn("_share", F.expr(f"pmod(hash(iu_ac, t_1h, k), {shares})"))
+    return shared.hint("rebalance", *partition_by, "_share").drop("_share")
+
+
+def _raw_writer(rows: DataFrame) -> DataFrameWriter:
+    return csv_writer(rows).option("compression", "gzip")
+
+
 def _parquet_writer(rows: DataFrame) -> DataFrameWriter:
     return rows.write.format("parquet")

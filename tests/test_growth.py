@@ -7,6 +7,7 @@ import pytest
 
 from roadtide.operators import joins
 from roadtide.operators.placement import sensor_lookup
+from roadtide.periods import date_range
 from roadtide.plans import compaction, daily, merges, quality
 from roadtide.queries import congestion, steps
 from roadtide.sources.csv_files import write_csv
@@ -105,3 +106,11 @@ def test_latest_versions_are_picked_and_arranged_by_one_shuffle(spark, small_tas
     assert ran.count("Exchange") == 1 and "Sort" not in ran[ran.index("Exchange") :]
     merges.upsert_readings(frame(spark, "readings", [reading("s0", 0, k) for k in range(900)]), table, 2)
     assert table.read().selectExpr("count(*)", "max(k)").first() == (SENSORS * HOURS, 899)
+
+
+def test_raw_readings_land_compressed_and_straight_from_their_source(spark, town, tmp_path):
+    warehouse, days = Warehouse(spark, str(tmp_path)), date_range("2024-01-02", "2024-01-03")
+    daily.land_raw(daily.table_source(read_table(spark, town, "readings")), warehouse, days)
+    assert not {"Exchange", "Sort"} & set(steps_of_write(spark, tmp_path))
+    landed = warehouse.read_raw(days)
+    assert landed.count() == SENSORS * HOURS and stored_bytes(landed) < text_bytes(landed, "t_1h")
