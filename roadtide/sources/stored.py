@@ -89,7 +89,7 @@ class PartitionedTable:
         """The stored rows that agree with one of ``keys``, whose columns include the partition columns."""
         if self._is_new():
             return self.read()
-        wanted = self._measured(keys.distinct())
+        wanted = self._stored_among(keys)
         return wanted.join_to(self.read(wanted.figures["folders"]), keys.columns, "semi")
 
     def is_pending(self, batch_id: BatchId) -> bool:
@@ -131,6 +131,8 @@ class PartitionedTable:
         """
 
         def successors(old: DataFrame) -> DataFrame:
+            # Arranging rows may take several passes, which should not each search the table.
+            old = checkpoint(old) if is_arranged and not self._is_new() else old
             return combine(old, changes) if is_arranged else self.arranged(combine(old, changes))
 
         if self.is_pending(batch_id):
@@ -155,7 +157,7 @@ class PartitionedTable:
         if self._is_new():
             self._commit(successors(self.read()), batch_id, [])
             return
-        wanted = self._measured(keys.distinct())
+        wanted = self._stored_among(keys)
         file = F.concat_ws("/", self._folder(), F.substring_index(F.input_file_name(), "/", -1))
         located = self.read(wanted.figures["folders"]).select(*keys.columns, file.alias("_file"))
         hits = wanted.join_to(located, keys.columns, "semi")
@@ -186,6 +188,11 @@ class PartitionedTable:
         self._files.touch(_receipt(self._path, batch_id))
         return self._files.nested_names(f"{staged}/rows", len(self._partition_by))
 
+    def _stored_among(self, keys: DataFrame) -> Dimension:
+        """The distinct keys that may be stored. Those of new partitions can't be, and are not shuffled."""
+        in_stored_folder = self._folder().isin(self._files.nested_names(self._path, len(self._partition_by)))
+        return self._measured(keys.where(in_stored_folder).distinct())
+
     def _measured(self, rows: DataFrame) -> Dimension:
         """The rows, computed once, with the partition ``folders`` that they fall into."""
         return Dimension(rows, folders=F.collect_set(self._folder()))

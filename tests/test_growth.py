@@ -114,3 +114,16 @@ def test_raw_readings_land_compressed_and_straight_from_their_source(spark, town
     assert not {"Exchange", "Sort"} & set(steps_of_write(spark, tmp_path))
     landed = warehouse.read_raw(days)
     assert landed.count() == SENSORS * HOURS and stored_bytes(landed) < text_bytes(landed, "t_1h")
+
+
+def test_an_upsert_does_not_look_for_the_keys_of_new_days(spark, town, tmp_path, monkeypatch):
+    table, sought, join_to = merges.latest_readings_table(spark, str(tmp_path)), [], joins.Dimension.join_to
+
+    def counting(keys, *arguments):
+        sought.append(keys.rows.count())
+        return join_to(keys, *arguments)
+
+    merges.upsert_readings(frame(spark, "readings", [reading("s0", 0, 1)]), table, 1)
+    monkeypatch.setattr(joins.Dimension, "join_to", counting)
+    merges.upsert_readings(read_table(spark, town, "readings"), table, 2)
+    assert max(sought) == SENSORS * 24 and table.read().count() == SENSORS * HOURS
