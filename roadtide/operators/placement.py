@@ -136,9 +136,9 @@ class SensorZones:
         return zoned.select(*map(quoted, readings.columns), *ZONE_COLUMNS)
 
 
-def enrich(readings: DataFrame, lookup: DataFrame, zones: DataFrame) -> DataFrame:
+def enrich(readings: DataFrame, lookup: DataFrame, zones: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """The readings, with empty text as null, and their zones as in :meth:`SensorZones.add_to`."""
-    return SensorZones(lookup, zones).add_to(blanks_to_null(readings))
+    return SensorZones(lookup, zones).add_to(blanks_to_null(readings), within=within)
 
 
 def _areas(placed: Dimension) -> list[str]:

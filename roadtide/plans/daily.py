@@ -23,7 +23,6 @@ from roadtide.operators.readings import READING_COLUMNS, in_time_range, timed
 from roadtide.operators.zoning import ZONE_COLUMNS, with_coordinates
 from roadtide.periods import DateLike, TimeRange, date_range, to_date
 from roadtide.plans import landing
-from roadtide.session import is_small, over_all_cores
 from roadtide.sources.csv_files import read_csv, write_csv, write_csv_by
 from roadtide.sources.downloads import good
 from roadtide.sources.portal import DownloadSource
@@ -114,11 +113,7 @@ def export_run_dates(warehouse: Warehouse, days: Sequence[date], single_file: bo
     lookup = require_columns(read_csv(warehouse.spark, warehouse.lookup), ["iu_ac", "c_qu"], "lookups")
     zones = require_columns(read_csv(warehouse.spark, warehouse.zones), ZONE_COLUMNS, "zones")
     readings = warehouse.read_clean(days).withColumn("run_date", date_from_parts())
-    if is_small(readings):
-        # With an outline in every row, the export is a hundred times the size of these files.
-        readings = over_all_cores(readings)
-    # Sorted while the rows are still narrow, or the writer would sort them with their outlines.
-    enriched = enrich(readings.sortWithinPartitions("run_date"), lookup, zones).selectExpr("c_qu", "* EXCEPT (c_qu)")
+    enriched = enrich(readings, lookup, zones, within=["run_date"]).selectExpr("c_qu", "* EXCEPT (c_qu)")
     write_csv_by(enriched, "run_date", list(map(str, days)), warehouse.export, ",", single_file)
 
 

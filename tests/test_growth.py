@@ -127,3 +127,15 @@ def test_an_upsert_does_not_look_for_the_keys_of_new_days(spark, town, tmp_path,
     monkeypatch.setattr(joins.Dimension, "join_to", counting)
     merges.upsert_readings(read_table(spark, town, "readings"), table, 2)
     assert max(sought) == SENSORS * 24 and table.read().count() == SENSORS * HOURS
+
+
+def test_a_daily_export_shuffles_its_readings_once_and_before_they_get_outlines(spark, no_broadcast, town, tmp_path):
+    warehouse, days = Warehouse(spark, str(tmp_path)), date_range("2024-01-02", "2024-01-03")
+    readings, zones = readings_and_zones(spark, town)
+    daily.publish_lookup(readings, zones, warehouse)
+    daily.backfill(daily.table_source(readings), warehouse, *days)
+    daily.export_run_dates(warehouse, days)
+    ran = steps_of_write(spark, warehouse.export)
+    assert not {"Exchange", "Sort"} & set(ran[: ran.index("ShuffledHashJoin")])
+    assert ran[: ran.index("Scan")].count("Exchange") == 1
+    assert warehouse.read_export(*days).where("geom IS NOT NULL").count() == SENSORS * HOURS
