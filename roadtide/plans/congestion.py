@@ -30,11 +30,8 @@ def hourly_congestion(readings: DataFrame, zones: DataFrame) -> DataFrame:
 
     Outlines are attached after the aggregation, so that they never travel with the readings.
     """
-    return (
-        hourly_zone_means(readings, zones)
-        .join(zones.select("c_qu", "geom"), "c_qu")
-        .select("t_1h", "c_qu", "c_ar", "geom", "k", "risk")
-    )
+    means = _with_shapes(hourly_zone_means(readings, zones), zones.select("c_qu", "geom"))
+    return means.select("t_1h", "c_qu", "c_ar", "geom", "k", "risk")
 
 
 def hourly_means_with_coordinates(readings: DataFrame, zones: DataFrame) -> DataFrame:

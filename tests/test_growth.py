@@ -1,6 +1,7 @@
 """What the jobs shuffle, sort and store, which decides how large an input they can take."""
 
 import re
+from itertools import groupby
 from pathlib import Path
 
 import pytest
@@ -139,3 +140,8 @@ def test_a_daily_export_shuffles_its_readings_once_and_before_they_get_outlines(
     assert not {"Exchange", "Sort"} & set(ran[: ran.index("ShuffledHashJoin")])
     assert ran[: ran.index("Scan")].count("Exchange") == 1
     assert warehouse.read_export(*days).where("geom IS NOT NULL").count() == SENSORS * HOURS
+
+
+def test_the_hours_of_a_zone_follow_each_other(spark, town):
+    codes = [row.c_qu for row in congestion.hourly_congestion(spark, town).collect()]
+    assert [len(list(run)) for _, run in groupby(codes)] == [HOURS] * SENSORS
