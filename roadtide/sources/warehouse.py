@@ -27,7 +27,7 @@ from roadtide.operators.zoning import ZONE_COLUMNS
 from roadtide.session import MAX_OPEN_FILES, parallelism, writing_unsorted
 from roadtide.sources.csv_files import csv_writer, read_csv, restore_arrival_time
 from roadtide.sources.files import COMPLETE_MARKER, Files
-from roadtide.sources.stored import BatchId, PartitionedTable, current_paths, overwrite_partitions
+from roadtide.sources.stored import PARQUET_CODEC, BatchId, PartitionedTable, current_paths, overwrite_partitions
 
 DATE_PARTS = ("year", "month", "day")
 
@@ -186,4 +186,4 @@ def _raw_writer(rows: DataFrame) -> DataFrameWriter:
 
 
 def _parquet_writer(rows: DataFrame) -> DataFrameWriter:
-    return rows.write.format("parquet")
+    return rows.write.format("parquet").option("compression", PARQUET_CODEC)

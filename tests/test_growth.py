@@ -8,7 +8,7 @@ import pytest
 
 from roadtide.operators import joins
 from roadtide.operators.placement import sensor_lookup
-from roadtide.periods import date_range
+from roadtide.periods import ONE_DAY, date_range, to_date
 from roadtide.plans import compaction, daily, merges, quality
 from roadtide.queries import congestion, steps
 from roadtide.sources.csv_files import write_csv
@@ -145,3 +145,12 @@ def test_a_daily_export_shuffles_its_readings_once_and_before_they_get_outlines(
 def test_the_hours_of_a_zone_follow_each_other(spark, town):
     codes = [row.c_qu for row in congestion.hourly_congestion(spark, town).collect()]
     assert [len(list(run)) for _, run in groupby(codes)] == [HOURS] * SENSORS
+
+
+@pytest.mark.parametrize(("last", "is_shuffled"), [(1, False), (40, True)])
+def test_a_backfill_is_shuffled_only_if_it_has_too_many_dates_to_keep_open(spark, tmp_path, last, is_shuffled):
+    readings = frame(spark, "readings", [reading("a", 24 * day, day) for day in range(last + 1)])
+    warehouse, first = Warehouse(spark, str(tmp_path)), to_date("2024-01-02")
+    daily.backfill(daily.table_source(readings), warehouse, first, first + last * ONE_DAY)
+    assert ("Exchange" in steps_of_write(spark, tmp_path)) == is_shuffled
+    assert warehouse.read_clean().count() == len(list(tmp_path.rglob("*.zstd.parquet"))) == last + 1
