@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from roadtide.functions import times
 from roadtide.functions.levels import congestion_class
 from roadtide.models.rhythm import baseline, error_report, limited, with_slot, with_tamed, write_report
+from roadtide.operators.joins import census
 from roadtide.periods import DateLike, to_hour_number
 from roadtide.session import checkpoint
 
@@ -26,7 +27,8 @@ def train(zone_hours: DataFrame, path: str) -> None:
         .withColumn("weekend", F.expr("explode(array(false, true))"))
     )
     seen = with_slot(zone_hours).select(*all_slots.columns, "k")
-    model = _with_rhythm(seen.unionByName(all_slots, allowMissingColumns=True))
+    n_tasks, _ = census(zone_hours, ["c_qu"])
+    model = _with_rhythm(seen.unionByName(all_slots, allowMissingColumns=True).repartition(n_tasks, "c_qu"))
     model.where("k IS NULL").drop("k").write.parquet(f"{path}/model")
 
 

@@ -103,7 +103,7 @@ def zone_hours(
 ) -> DataFrame:
     """One row per zone and ``hour`` with a placed measure: ``n``, ``total``, ``k`` and ``risk``."""
     placed = placements(readings, zones, areas)
-    return with_level(area_totals(hourly_measures(readings), placed, "hour").drop("peak"))
+    return with_level(hourly_area_totals(hourly_measures(readings), placed, "hour").drop("peak"))
 
 
 def add_zone(readings: DataFrame, lookup: DataFrame, on: Sequence[str] = ("iu_ac",)) -> DataFrame:

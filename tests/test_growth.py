@@ -6,8 +6,9 @@ from pathlib import Path
 
 import pytest
 
+from roadtide.models import forecast
 from roadtide.operators import joins
-from roadtide.operators.placement import sensor_lookup
+from roadtide.operators.placement import sensor_lookup, zone_hours
 from roadtide.periods import ONE_DAY, date_range, to_date
 from roadtide.plans import compaction, daily, merges, quality
 from roadtide.queries import congestion, steps
@@ -154,3 +155,10 @@ def test_a_backfill_is_shuffled_only_if_it_has_too_many_dates_to_keep_open(spark
     daily.backfill(daily.table_source(readings), warehouse, first, first + last * ONE_DAY)
     assert ("Exchange" in steps_of_write(spark, tmp_path)) == is_shuffled
     assert warehouse.read_clean().count() == len(list(tmp_path.rglob("*.zstd.parquet"))) == last + 1
+
+
+def test_more_zone_hours_are_summed_up_and_learnt_from_by_more_tasks(spark, no_broadcast, small_tasks, town, tmp_path):
+    hours = zone_hours(*readings_and_zones(spark, town))
+    assert hours.rdd.getNumPartitions() == 10
+    forecast.train(hours, str(tmp_path))
+    assert len(list(tmp_path.glob("model/*.parquet"))) > 4
