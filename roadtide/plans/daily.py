@@ -36,6 +36,9 @@ Source = TableSource | DownloadSource
 
 RETRY_DELAY_SECONDS = 10
 
+# About what an exported row takes besides its outline.
+_READING_BYTES = 200
+
 
 def table_source(readings: DataFrame) -> TableSource:
     """A table of readings as a source, which is asked for one range of time after another."""
@@ -114,7 +117,8 @@ def export_run_dates(warehouse: Warehouse, days: Sequence[date], single_file: bo
     zones = require_columns(read_csv(warehouse.spark, warehouse.zones), ZONE_COLUMNS, "zones")
     readings = warehouse.read_clean(days).withColumn("run_date", date_from_parts())
     enriched = enrich(readings, lookup, zones, within=["run_date"]).selectExpr("c_qu", "* EXCEPT (c_qu)")
-    write_csv_by(enriched, "run_date", list(map(str, days)), warehouse.export, ",", single_file)
+    row_bytes = _READING_BYTES + (zones.selectExpr("ceil(avg(octet_length(geom)))").first()[0] or 0)
+    write_csv_by(enriched, "run_date", list(map(str, days)), warehouse.export, ",", single_file, row_bytes)
 
 
 def publish_lookup(

@@ -31,6 +31,7 @@ _UNNAMED_FIRST = "_c0"
 
 # A file with line breaks in its values can't be split, so its size sets that of a reading task.
 ROWS_PER_FILE = 1_000_000
+BYTES_PER_FILE = 64 * 2**20
 
 _HEADERS_AT_ONCE = 16
 
@@ -64,13 +65,23 @@ def write_csv(
 
 
 def write_csv_by(
-    rows: DataFrame, column: str, values: Sequence[str], path: str, separator: str = ";", single_file: bool = False
+    rows: DataFrame,
+    column: str,
+    values: Sequence[str],
+    path: str,
+    separator: str = ";",
+    single_file: bool = False,
+    row_bytes: int = 1,
 ) -> None:
-    """Like :func:`write_csv`, in one job, for the folder ``path/value`` of each of a column's ``values``."""
+    """Like :func:`write_csv`, in one job, for the folder ``path/value`` of each of a column's ``values``.
+
+    A file ends after as many rows of about ``row_bytes`` as make ``BYTES_PER_FILE``.
+    """
+    rows_per_file = min(ROWS_PER_FILE, max(BYTES_PER_FILE // row_bytes, 1))
     files = Files(rows.sparkSession, path)
     with files.scratch_folder(f"{path}/{STAGED}") as staged:
         writer = csv_writer(rows.repartition(column) if single_file else rows, separator).partitionBy(column)
-        writer.save(f"{staged}/rows", maxRecordsPerFile=0 if single_file else ROWS_PER_FILE)
+        writer.save(f"{staged}/rows", maxRecordsPerFile=0 if single_file else rows_per_file)
         for value in values:
             part = f"{staged}/rows/{column}={value}"
             if not files.exists(part):

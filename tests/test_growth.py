@@ -12,6 +12,8 @@ from roadtide.operators.placement import sensor_lookup, zone_hours
 from roadtide.periods import ONE_DAY, date_range, to_date
 from roadtide.plans import compaction, daily, merges, quality
 from roadtide.queries import congestion, steps
+from roadtide.queries.daily import daily_run
+from roadtide.sources import csv_files
 from roadtide.sources.csv_files import write_csv
 from roadtide.sources.tables import read_table, readings_and_zones
 from roadtide.sources.warehouse import Warehouse
@@ -162,3 +164,9 @@ def test_more_zone_hours_are_summed_up_and_learnt_from_by_more_tasks(spark, no_b
     assert hours.rdd.getNumPartitions() == 10
     forecast.train(hours, str(tmp_path))
     assert len(list(tmp_path.glob("model/*.parquet"))) > 4
+
+
+def test_export_files_hold_fewer_rows_the_longer_the_outlines_are(spark, town, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_files, "BYTES_PER_FILE", 200_000)
+    assert daily_run(spark, town, "2024-01-02", str(tmp_path)).count() == SENSORS * 24
+    assert max(file.stat().st_size for file in tmp_path.glob("export/*/*.csv")) < 250_000
