@@ -12,15 +12,17 @@ from roadtide.operators.placement import sensor_lookup, zone_hours
 from roadtide.periods import ONE_DAY, date_range, to_date
 from roadtide.plans import compaction, daily, merges, quality
 from roadtide.queries import congestion, steps
+from roadtide.queries.catalogue import all_queries
 from roadtide.queries.daily import daily_run
+from roadtide.queries.sql import statements
 from roadtide.sources import csv_files
 from roadtide.sources.csv_files import write_csv
 from roadtide.sources.tables import read_table, readings_and_zones
 from roadtide.sources.warehouse import Warehouse
 from roadtide.streaming.ingest import RawFileIngest
 from roadtide.streaming.running import drain
-from tests.comparing import assert_same_rows
-from tests.made_up import frame, reading, wavy_circle, write_tables, zone
+from tests.comparing import assert_same_rows, plan_of, run_sql
+from tests.made_up import box, frame, reading, wavy_circle, write_tables, zone
 
 SENSORS, HOURS = 40, 48
 
@@ -170,3 +172,24 @@ def test_export_files_hold_fewer_rows_the_longer_the_outlines_are(spark, town, t
     monkeypatch.setattr(csv_files, "BYTES_PER_FILE", 200_000)
     assert daily_run(spark, town, "2024-01-02", str(tmp_path)).count() == SENSORS * 24
     assert max(file.stat().st_size for file in tmp_path.glob("export/*/*.csv")) < 250_000
+
+
+@pytest.mark.parametrize("n_zones", [2, 12])
+def test_flooding_and_wandering_sensors_count_in_full(spark, no_broadcast, small_tasks, tmp_path, n_zones):
+    flood = [reading("flood", i % 3, i) for i in range(600)]
+    wandering = [reading("van", i % 5, i, f"0.5, {i % n_zones}.{1 + i % 5}") for i in range(40)]
+    zones = [zone(f"z{i}", i, box(i, 0)) for i in range(n_zones)]
+    tables = write_tables(tmp_path, readings=flood + wandering, zones=zones)
+    assert_same_rows(steps.hourly_zone_mean(spark, tables), run_sql(statements()["hourly_zone_mean"], tables))
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "distinct_hours",
+    ],
+)
+def test_readings_are_dealt_out_by_their_number_before_they_are_summed_up(spark, no_broadcast, small_tasks, town, name):
+    result = all_queries()[name](spark, town)
+    assert re.search(r"hashpartitioning\(iu_ac#\d+, 10\)", plan_of(result))
+    assert_same_rows(result, run_sql(statements()[name], town))
