@@ -13,7 +13,7 @@ from roadtide.functions.text import parse_measure
 from roadtide.operators.columns import blanks_to_null
 from roadtide.operators.joins import Dimension
 from roadtide.operators.ordering import first_per_key, number_rows, sorted_first_per_key
-from roadtide.operators.placement import POSITION_KEY, area_totals, sensor_positions, with_level
+from roadtide.operators.placement import POSITION_KEY, hourly_area_totals, sensor_positions, with_level
 from roadtide.operators.readings import hourly_measures, measured, timed
 from roadtide.operators.zoning import ZONE_ATTRIBUTES, ZONE_COLUMNS, locate
 from roadtide.session import checkpoint
@@ -133,7 +133,7 @@ def update_congestion(
 ) -> None:
     """Add a batch's totals to the stored zone-hours. Earlier readings aren't needed for that."""
     key = ["c_qu", "hour_start", "reading_date"]
-    additions = area_totals(hourly_measures(readings), placed, "hour").select(
+    additions = hourly_area_totals(hourly_measures(readings), placed, "hour").select(
         "c_qu",
         times.hour_start().alias("hour_start"),
         times.date_of_hour().alias("reading_date"),

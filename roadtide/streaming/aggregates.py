@@ -18,7 +18,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from roadtide.functions import times
 from roadtide.functions.levels import mean_level
 from roadtide.functions.text import parse_measure
-from roadtide.operators.placement import area_totals, placements, with_level
+from roadtide.operators.placement import hourly_area_totals, placements, with_level
 from roadtide.operators.readings import hourly_measures, with_instant
 from roadtide.sources.stored import PartitionedTable
 from roadtide.streaming.running import each_batch
@@ -39,7 +39,7 @@ def keep_zone_hours(stream: DataFrame, history: DataFrame, zones: DataFrame, pat
     placed, key = placements(history, zones), ["c_qu", "hour_start"]
 
     def summarise(readings: DataFrame) -> DataFrame:
-        totals = area_totals(hourly_measures(readings), placed, "hour")
+        totals = hourly_area_totals(hourly_measures(readings), placed, "hour")
         return totals.withColumns({"hour_start": times.hour_start(), "reading_date": times.date_of_hour()})
 
     def add_up(totals: DataFrame) -> DataFrame:
@@ -62,7 +62,7 @@ def keep_trailing_days(stream: DataFrame, history: DataFrame, zones: DataFrame,
     placed, key = placements(history, zones, ["c_ar"]), ["c_ar", "window_start"]
 
     def summarise(readings: DataFrame) -> DataFrame:
-        totals = area_totals(hourly_measures(readings), placed, "hour").withColumn("ts", times.hour_start())
+        totals = hourly_area_totals(hourly_measures(readings), placed, "hour").withColumn("ts", times.hour_start())
         return totals.withColumn("window", F.window("ts", "24 hours", "6 hours")).select(
             "c_ar",
             F.col("window.start").alias("window_start"),

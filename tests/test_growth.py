@@ -11,7 +11,7 @@ from roadtide.operators import joins
 from roadtide.operators.placement import sensor_lookup, zone_hours
 from roadtide.periods import ONE_DAY, date_range, to_date
 from roadtide.plans import compaction, daily, merges, quality
-from roadtide.queries import congestion, steps
+from roadtide.queries import congestion, steps, streams
 from roadtide.queries.catalogue import all_queries
 from roadtide.queries.daily import daily_run
 from roadtide.queries.sql import statements
@@ -194,3 +194,10 @@ def test_readings_are_dealt_out_by_their_number_before_they_are_summed_up(spark,
     result = all_queries()[name](spark, town)
     assert re.search(r"hashpartitioning\(iu_ac#\d+, 10\)", plan_of(result))
     assert_same_rows(result, run_sql(statements()[name], town))
+
+
+def test_a_batch_is_not_summed_up_in_the_tasks_that_read_it(spark, no_broadcast, small_tasks, town, tmp_path):
+    means = streams.stream_trailing_day_mean(spark, town, str(tmp_path))
+    ran = steps_of_write(spark, tmp_path)
+    assert [name for name in ran[: ran.index("Scan")] if name in ("Exchange", "HashAggregate")][-1] == "Exchange"
+    assert_same_rows(means, run_sql(statements()["stream_trailing_day_mean"], town))
