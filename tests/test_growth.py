@@ -201,3 +201,9 @@ def test_a_batch_is_not_summed_up_in_the_tasks_that_read_it(spark, no_broadcast,
     ran = steps_of_write(spark, tmp_path)
     assert [name for name in ran[: ran.index("Scan")] if name in ("Exchange", "HashAggregate")][-1] == "Exchange"
     assert_same_rows(means, run_sql(statements()["stream_trailing_day_mean"], town))
+
+
+def test_catching_up_shuffles_no_reading(spark, town, tmp_path):
+    warehouse, days = Warehouse(spark, str(tmp_path)), date_range("2024-01-02", "2024-01-03")
+    assert daily.catch_up(daily.table_source(read_table(spark, town, "readings")), warehouse, *days) == days
+    assert "Exchange" not in steps_of_write(spark, warehouse.raw) + steps_of_write(spark, warehouse.clean)
