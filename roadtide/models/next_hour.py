@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from roadtide.functions import times
 from roadtide.functions.levels import congestion_class
 from roadtide.models.rhythm import with_slot, write_report
+from roadtide.operators.joins import census
 from roadtide.periods import DateLike, to_hour_number
 from roadtide.session import checkpoint
 
@@ -93,7 +94,9 @@ def predict(examples: DataFrame, path: str) -> DataFrame:
 def backtest(zone_hours: DataFrame, cutoff: DateLike, path: str) -> DataFrame:
     """Train before ``cutoff``, predict from it on, and report how the predictions fared."""
     first_test_hour = to_hour_number(cutoff)
-    examples = checkpoint(with_features(zone_hours))
+    levels = checkpoint(zone_hours.select("c_qu", "hour", "k", "risk"))
+    n_tasks, _ = census(levels, ["c_qu"])
+    examples = checkpoint(with_features(levels.repartition(n_tasks, "c_qu")))
     train(examples.where(F.col("hour") + 1 < first_test_hour), path)
     predicted = predict(examples.where(F.col("hour") >= first_test_hour), path)
     write_report(_accuracy_report(predicted), path)

@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pytest
 
-from roadtide.models import forecast
+from roadtide.models import forecast, next_hour
 from roadtide.operators import joins
 from roadtide.operators.placement import sensor_lookup, zone_hours
 from roadtide.periods import ONE_DAY, date_range, to_date
@@ -208,3 +208,8 @@ def test_catching_up_shuffles_no_reading(spark, town, tmp_path):
     warehouse, days = Warehouse(spark, str(tmp_path)), date_range("2024-01-02", "2024-01-03")
     assert daily.catch_up(daily.table_source(read_table(spark, town, "readings")), warehouse, *days) == days
     assert "Exchange" not in steps_of_write(spark, warehouse.raw) + steps_of_write(spark, warehouse.clean)
+
+
+def test_more_zone_hours_get_their_features_from_more_tasks(spark, small_tasks, town, tmp_path):
+    predicted = next_hour.backtest(zone_hours(*readings_and_zones(spark, town)), "2024-01-02", str(tmp_path))
+    assert predicted.rdd.getNumPartitions() == 10 and predicted.count() == SENSORS * 24
