@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from roadtide.functions import times
 from roadtide.functions.text import parse_measure, parse_point, quoted
 from roadtide.operators.columns import blanks_to_null, require_columns, with_computed
+from roadtide.operators.joins import census
 from roadtide.operators.placement import sensor_lookup
 from roadtide.operators.readings import READING_COLUMNS, text_order, timed, with_instant
 from roadtide.periods import DateLike, date_range
@@ -101,21 +102,14 @@ def validate(readings: DataFrame, path: str) -> DataFrame:
 def daily_feed_quality(readings: DataFrame, zones: DataFrame) -> DataFrame:
     """Per day, how many readings were repeated, blank, late, never placed or placed several times.
 
-    Counts are summed from distinct readings to sensors to days, each step before its shuffle.
+    Counts are summed from distinct readings to sensors to days. Most readings are distinct, so they are dealt out
+    to tasks of bounded size first; only those of flooding sensors are summed up ahead of their shuffle.
     """
-    is_late = F.col("received_at") > times.add_hours("ts", LATE_AFTER_HOURS)
-    sensor_days = (
-        with_instant(readings)
-        .groupBy(times.utc_date("ts").alias("reading_date"), *READING_COLUMNS)
-        .agg(F.count("*").alias("n"), F.count_if(is_late).alias("n_late"))
-        .groupBy("reading_date", "iu_ac")
-        .agg(
-            F.sum("n").alias("n_rows"),
-            F.expr("sum(n - 1) AS n_repeats"),
-            F.sum(F.when(parse_measure("k").isNull(), F.col("n")).otherwise(0)).alias("n_no_measure"),
-            F.sum("n_late").alias("n_late"),
-        )
-    )
+    readings = blanks_to_null(readings, *READING_COLUMNS, "received_at")
+    n_tasks, is_hot = census(readings, ["iu_ac"])
+    typed = with_instant(readings)
+    ordinary = typed.where(~is_hot).repartition(n_tasks, "iu_ac")
+    sensor_days = _sensor_days(ordinary).unionByName(_sensor_days(typed.where(is_hot)))
     times_placed = sensor_lookup(readings, zones).groupBy("iu_ac").agg(F.count("c_qu").alias("placed"))
     return (
         sensor_days.join(times_placed, "iu_ac", "left")
@@ -151,3 +145,18 @@ def request_manifest(exports: DataFrame, first: DateLike, last: DateLike) -> Dat
     )
     manifest = requests.join(attempts, list(downloads.DAILY_FILE), "left")
     return manifest.fillna({"n_attempts": 0, "needs_fetch": True})
+
+
+def _sensor_days(typed: DataFrame) -> DataFrame:
+    is_late = F.col("received_at") > times.add_hours("ts", LATE_AFTER_HOURS)
+    return (
+        typed.groupBy(times.utc_date("ts").alias("reading_date"), *READING_COLUMNS)
+        .agg(F.count("*").alias("n"), F.count_if(is_late).alias("n_late"))
+        .groupBy("reading_date", "iu_ac")
+        .agg(
+            F.sum("n").alias("n_rows"),
+            F.expr("sum(n - 1) AS n_repeats"),
+            F.sum(F.when(parse_measure("k").isNull(), F.col("n")).otherwise(0)).alias("n_no_measure"),
+            F.sum("n_late").alias("n_late"),
+        )
+    )
