@@ -38,6 +38,7 @@ ADDED_COLUMNS = (
 )
 
 _SHARES_PER_TASK = 4
+_ROWS_WORTH_A_FILE = 10_000
 
 
 class Warehouse:
@@ -88,13 +89,18 @@ class Warehouse:
         self._replace(rows, _parquet_writer, self.clean, DATE_PARTS, folders)
 
     def append_clean(self, readings: DataFrame, batch_id: BatchId) -> list[str]:
-        """Add a batch of readings to their partitions, once; return the ISO dates written to."""
+        """Add a batch of readings to their partitions, once; return the ISO dates written to.
+
+        The batch is shuffled only if its tasks would otherwise leave many small files.
+        """
         rows = with_date_parts(readings)
         table = PartitionedTable(self.spark, self.clean, rows.schema, DATE_PARTS)
-        return [
-            "-".join(part.split("=")[1] for part in folder.split("/"))
-            for folder in table.append(rows, batch_id)
-        ]
+        if table.is_pending(batch_id) and _fills_its_files(readings):
+            with writing_unsorted(rows.sparkSession):
+                folders = table.append(rows, batch_id, is_arranged=True)
+        else:
+            folders = table.append(rows, batch_id)
+        return ["-".join(part.split("=")[1] for part in folder.split("/")) for folder in folders]
 
     def read_raw(self, run_dates: Sequence[date]) -> DataFrame:
         """The raw files of these run dates, with ``run_date``."""
@@ -172,6 +178,12 @@ def read_by_date_parts(spark: SparkSession, table: str, folders: Sequence[str])
     return rows.withColumns(date_parts(date_from_parts()))
 
 
+def _fills_its_files(readings: DataFrame) -> bool:
+    """Whether a file per task and run date would be large on average, or the only one of its run date."""
+    files = readings.select("run_date", F.spark_partition_id().alias("task")).groupBy("run_date", "task").count()
+    return files.selectExpr(f"avg(count) >= {_ROWS_WORTH_A_FILE} OR count(*) = count(DISTINCT run_date)").first()[0]
+
+
 def _by_date(rows: DataFrame, partition_by: Sequence[str], n_dates: int) -> DataFrame:
     # The fewer dates there are, the more tasks share each. Rebalancing then merges the small
     # shares into few files and splits any that are still too large. Hour and measure are

@@ -214,3 +214,11 @@ def test_catching_up_shuffles_no_reading(spark, town, tmp_path):
 def test_more_zone_hours_get_their_features_from_more_tasks(spark, small_tasks, town, tmp_path):
     predicted = next_hour.backtest(zone_hours(*readings_and_zones(spark, town)), "2024-01-02", str(tmp_path))
     assert predicted.rdd.getNumPartitions() == 10 and predicted.count() == SENSORS * 24
+
+
+@pytest.mark.parametrize("is_scattered", [False, True])
+def test_an_append_is_shuffled_only_to_avoid_small_files(spark, town, tmp_path, is_scattered):
+    readings, warehouse = read_table(spark, town, "readings"), Warehouse(spark, str(tmp_path))
+    daily.add_late_readings(readings.repartition(4) if is_scattered else readings, warehouse, 1)
+    assert ("Exchange" in steps_of_write(spark, tmp_path)) == is_scattered
+    assert len(warehouse.read_clean().inputFiles()) == 2 and warehouse.read_clean().count() == SENSORS * HOURS
