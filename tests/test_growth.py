@@ -190,6 +190,7 @@ def test_flooding_and_wandering_sensors_count_in_full(spark, no_broadcast, small
         "hour_title",
         "class_transitions",
         "feed_quality_by_day",
+        "congestion_colour",
     ],
 )
 def test_readings_are_dealt_out_by_their_number_before_they_are_summed_up(spark, no_broadcast, small_tasks, town, name):
