@@ -82,19 +82,20 @@ class Dimension:
         # Spark would shuffle a single partition again for the join, and so undo the sort.
         n_tasks = max(n_tasks, math.ceil(self.figures["n_bytes"] / MAX_HASHED_BYTES), 2)
         salts = min(n_tasks, MAX_SALTS)
-        runs = (
-            facts.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
-            .repartition(n_tasks, key, "_salt")
-            .sortWithinPartitions(*within, key)
-            # Spark drops a sort ahead of a join, unless a step that it can't reason about stands between them.
-            .where(F.spark_partition_id() >= 0)
-        )
+        salted = facts.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
+        runs = sorted_for_join(salted.repartition(n_tasks, key, "_salt"), *within, key)
         if self.fits_broadcast:
             return runs.join(self.hinted(), key, "left").drop("_salt")
         copied = self.rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
         return runs.join(copied.hint("shuffle_hash"), [key, "_salt"], "left").drop("_salt")
 
 
+def sorted_for_join(rows: DataFrame, *order: str) -> DataFrame:
+    """Sort each task's rows ahead of a hash join, which then passes them on in that order."""
+    # Spark drops a sort ahead of a join, unless a step that it can't reason about stands between them.
+    return rows.sortWithinPartitions(*order).where(F.spark_partition_id() >= 0)
+
+
 def census(rows: DataFrame, key: Sequence[str]) -> tuple[int, Column]:
     """How many tasks the rows need, and a test for the keys that would fill much of one. No row is shuffled.
 

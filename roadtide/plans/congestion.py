@@ -11,6 +11,7 @@ from roadtide.functions import globe, times
 from roadtide.functions.levels import CLASS_COLOURS, exact_level, mean_level
 from roadtide.functions.text import blank_to_null
 from roadtide.operators.columns import blanks_to_null, with_computed
+from roadtide.operators.joins import sorted_for_join
 from roadtide.operators.ordering import top_per_key
 from roadtide.operators.placement import area_totals, hourly_area_totals, placements, with_level
 from roadtide.operators.quantiles import exact_quantiles
@@ -30,8 +31,8 @@ def hourly_congestion(readings: DataFrame, zones: DataFrame) -> DataFrame:
 
     Outlines are attached after the aggregation, so that they never travel with the readings.
     """
-    means = _with_shapes(hourly_zone_means(readings, zones), zones.select("c_qu", "geom"))
-    return means.select("t_1h", "c_qu", "c_ar", "geom", "k", "risk")
+    means = sorted_for_join(hourly_zone_means(readings, zones).drop("n", "total", "peak"), "c_qu")
+    return means.join(zones.select("c_qu", "geom"), "c_qu").select("t_1h", "c_qu", "c_ar", "geom", "k", "risk")
 
 
 def hourly_means_with_coordinates(readings: DataFrame, zones: DataFrame) -> DataFrame:
