@@ -129,7 +129,7 @@ class SensorZones:
         """Add the zone and its attributes from each of the sensor's lookup rows. No reading is lost.
 
         Readings for which ``only`` doesn't hold pass through once, without a zone. Each task's rows come sorted by
-        ``within`` and then by sensor, so a writer that partitions by ``within`` need not sort them again.
+        ``within`` and then by sensor, so the copies of an outline follow each other in files partitioned by ``within``.
         """
         sensor = F.col("iu_ac") if only is None else F.when(only, F.col("iu_ac"))
         zoned = self._sensors.join_in_runs(readings.withColumn("_sensor", sensor), "_sensor", within)

@@ -17,7 +17,7 @@ from roadtide.operators.ordering import first_per_key
 from roadtide.operators.placement import SensorZones
 from roadtide.operators.readings import READING_COLUMNS, timed, with_instant
 from roadtide.operators.zoning import ZONE_COLUMNS
-from roadtide.session import checkpoint
+from roadtide.session import checkpoint, writing_unsorted
 from roadtide.sources import downloads
 from roadtide.sources.csv_files import group_by_header, read_with_header, restore_arrival_time, stream_paths
 from roadtide.sources.files import Files
@@ -82,7 +82,8 @@ class RawFileIngest:
             self.unusable.append(self._spark.createDataFrame(unusable, "path string, reason string"), batch_id)
 
         enriched = self._zones.add_to(_with_output(readings), F.expr("output = 'enriched'"), _OUTPUT_PARTS)
-        self._readings.append(enriched, batch_id, is_arranged=True)
+        with writing_unsorted(enriched.sparkSession):
+            self._readings.append(enriched, batch_id, is_arranged=True)
 
 
 def _with_output(raw: DataFrame) -> DataFrame:
