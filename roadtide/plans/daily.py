@@ -23,6 +23,7 @@ from roadtide.operators.readings import READING_COLUMNS, in_time_range, timed
 from roadtide.operators.zoning import ZONE_COLUMNS, with_coordinates
 from roadtide.periods import DateLike, TimeRange, date_range, to_date
 from roadtide.plans import landing
+from roadtide.session import writing_unsorted
 from roadtide.sources.csv_files import read_csv, write_csv, write_csv_by
 from roadtide.sources.downloads import good
 from roadtide.sources.portal import DownloadSource
@@ -118,7 +119,8 @@ def export_run_dates(warehouse: Warehouse, days: Sequence[date], single_file: bo
     readings = warehouse.read_clean(days).withColumn("run_date", date_from_parts())
     enriched = enrich(readings, lookup, zones, within=["run_date"]).selectExpr("c_qu", "* EXCEPT (c_qu)")
     row_bytes = _READING_BYTES + (zones.selectExpr("ceil(avg(octet_length(geom)))").first()[0] or 0)
-    write_csv_by(enriched, "run_date", list(map(str, days)), warehouse.export, ",", single_file, row_bytes)
+    with writing_unsorted(warehouse.spark):
+        write_csv_by(enriched, "run_date", list(map(str, days)), warehouse.export, ",", single_file, row_bytes)
 
 
 def publish_lookup(
