@@ -82,7 +82,8 @@ class Dimension:
         # Spark would shuffle a single partition again for the join, and so undo the sort.
         n_tasks = max(n_tasks, math.ceil(self.figures["n_bytes"] / MAX_HASHED_BYTES), 2)
         salts = min(n_tasks, MAX_SALTS)
-        salted = facts.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
+        # Even without hot keys the salt must not be a constant, or Spark joins without it and shuffles again.
+        salted = facts.withColumn("_salt", F.spark_partition_id() % F.when(is_hot, salts).otherwise(1))
         runs = sorted_for_join(salted.repartition(n_tasks, key, "_salt"), *within, key)
         if self.fits_broadcast:
             return runs.join(self.hinted(), key, "left").drop("_salt")
