@@ -1,32 +1,36 @@
 """What one block of texts does to learn a probabilistic suffix tree, or to be scored by it.
 
-Both are walks in the sense of :mod:`roadtide.llm.exchange`, whose keys are hashed n-grams. An n-gram is
-an event, its last token after the others, and also the context of the next token, so its count is that
-context's total. ``END`` before a text's first word stands for its start, and no context reaches beyond it.
+A context is the words before a token, latest first. ``END`` before a text's first word stands for its start,
+and no context reaches beyond it. The few contexts that are too frequent for one task are the tree's *trunk*;
+blocks count their events, a token after a context, by the walks of :mod:`roadtide.llm.exchange`. Every other
+context lies in a *branch*, a subtree off the trunk, and its tokens travel to the bucket that holds that branch.
 """
 
-from collections.abc import Generator
+from collections.abc import Generator, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-from roadtide.llm.arrays import bytes_of, extend, offsets_of, text_portions, words_of
-from roadtide.llm.exchange import PACKED, Keys, pack_integers, unpack_integers
+from roadtide.llm.arrays import bytes_of, extend, offsets_of, sorted_groups, text_portions, words_of
+from roadtide.llm.exchange import PACKED, Keys, Routes, pack_columns, pack_integers, unpack_columns, unpack_integers
 
 END = np.uint64(0)
 
-BLOCKS = "keys binary, values binary, doc_ids array<long>, lengths binary, n_tokens long"
-GRAMS = f"{PACKED}, depth long, n_contexts long"
+BLOCKS = "keys binary, values binary, doc_ids array<long>, lengths binary"
+VOCABULARY = f"{PACKED}, n_tokens long, n_symbols long"
+CONTEXTS = "context long, suffix long"
+COUNTED = "values binary"
 SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
-# Divergences are added up as integers, so that they don't depend on how the texts fall into blocks.
-_UNITS_PER_NAT = 2**24
+# Symbols number the words of the vocabulary. Zero is no word, or an unknown one.
+_END_SYMBOL = 1
+_HASHES_AT_ONCE = 2**13
 
 
 class Smoothing(NamedTuple):
-    """The training tokens, how many of them are distinct, and what an event gives up at each depth from zero."""
+    """The training tokens, how many of them are distinct, and what an event gives up at each depth from one."""
 
     n_tokens: int
     n_symbols: int
@@ -34,24 +38,47 @@ class Smoothing(NamedTuple):
 
     def unigram_probability(self, count: np.ndarray, left_out: int = 0) -> np.ndarray:
         """Add-one smoothing, with one more symbol for all unknown ones."""
-        return (count - left_out + 1) / (self.n_tokens - left_out + self.n_symbols + 1)
+        return (count - left_out + 1) / float(self.n_tokens - left_out + self.n_symbols + 1)
 
     def probability(
         self, depth: int, count: np.ndarray, total: np.ndarray, followers: np.ndarray, shorter: np.ndarray
     ) -> np.ndarray:
         """Absolute discounting towards the probability in the ``shorter`` context."""
-        discount = self.discounts[depth]
+        discount = self.discounts[depth - 1]
         return (np.maximum(count - discount, 0) + discount * followers * shorter) / total
 
 
-class _Level(NamedTuple):
-    """The tokens with a frequent context of one depth. Of all that make the same n-gram, one is its ``owner``."""
+class Layout(NamedTuple):
+    """Which contexts are candidates, the hashes of those in the trunk, and how many buckets hold the branches."""
+
+    max_depth: int
+    min_count: int
+    trunk: np.ndarray
+    n_buckets: int
+
+    def nodes(self, contexts: np.ndarray) -> np.ndarray:
+        """Each context's place in the trunk, or -1."""
+        return pd.Index(self.trunk).get_indexer(contexts)
+
+
+class Trunk(NamedTuple):
+    """Per context of the trunk, the tokens it precedes, how many of them are distinct, and whether it is retained."""
 
-    position: np.ndarray
     total: np.ndarray
-    grams: Keys
-    count: np.ndarray
-    owner: np.ndarray
+    followers: np.ndarray
+    retained: np.ndarray
+
+
+class _Descent(NamedTuple):
+    """Per depth, the tokens that are still in the trunk and their nodes; all their events; each token's bucket."""
+
+    positions: list[np.ndarray]
+    nodes: list[np.ndarray]
+    events: Keys
+    bucket: np.ndarray
+
+    def by_depth(self, values: np.ndarray) -> list[np.ndarray]:
+        return np.split(values, np.cumsum([len(position) for position in self.positions[:-1]], dtype=np.int64))
 
 
 def as_block(docs: pa.RecordBatch) -> pa.RecordBatch:
@@ -64,104 +91,161 @@ def as_block(docs: pa.RecordBatch) -> pa.RecordBatch:
     return pa.record_batch(
         {
             "keys": [vocabulary.tobytes()],
-            "values": pack_integers(code, np.array([0, len(code)])),
+            "values": pack_columns([code], np.array([0, len(code)])),
             "doc_ids": pa.ListArray.from_arrays([0, len(docs)], docs["doc_id"]),
             "lengths": pack_integers(np.concatenate(lengths), np.array([0, len(docs)])),
-            "n_tokens": [len(code)],
         }
     )
 
 
-def learn(
-    block: pa.RecordBatch,
-    n_buckets: int,
-    max_depth: int,
-    min_count: int,
-    min_divergence: float,
-    smoothing: Smoothing | None = None,
-) -> Generator:
-    """Ask for the counts at each depth, then for the contexts' followers, divergences and retention.
+def count_words(batches: Iterator[pa.RecordBatch], n_buckets: int) -> Iterator[pa.RecordBatch]:
+    """Each block's words with their counts, as ``PACKED`` rows."""
+    for block in _single_rows(batches):
+        words = Keys(_hashes(block), n_buckets)
+        yield words.packed(words.sums(np.bincount(unpack_columns(block["values"], 1)[0])))
 
-    ``smoothing`` follows from the counts and is needed only after them. The result is the block's share of ``GRAMS``.
+
+def number_words(batches: Iterator[pa.RecordBatch], n_buckets: int) -> Iterator[pa.RecordBatch]:
+    """The ``VOCABULARY`` of each bucket: counts and symbols. Frequent words get small symbols, which pack best."""
+    for (bucket,), group in sorted_groups(batches, "bucket"):
+        rows = pa.Table.from_batches(group)
+        words = Keys(_hashes(rows), n_buckets)
+        count, symbol = words.sums(unpack_integers(rows["values"])), np.empty(len(words.distinct), np.int64)
+        symbol[np.lexsort([words.distinct, -count])] = np.arange(len(count)) * n_buckets + bucket + _END_SYMBOL + 1
+        symbol[words.distinct == END] = _END_SYMBOL
+        row = words.packed(np.column_stack([count, symbol])).append_column("n_tokens", pa.array([count.sum()]))
+        yield row.append_column("n_symbols", pa.array([len(count)]))
+
+
+def draw_contexts(block: pa.RecordBatch, n_buckets: int, max_depth: int, min_count: int, share: float) -> Generator:
+    """A walk whose result is the ``CONTEXTS`` of a random ``share`` of the tokens."""
+    unigram, symbol = yield from _symbols(block, n_buckets)
+    random = _random(block)
+    position = random.choice(len(symbol), random.binomial(len(symbol), min(share, 1)), replace=False)
+    context, found = np.zeros(len(position), np.uint64), []
+    for words in _histories(unigram, symbol, max_depth, min_count):
+        suffix = context[words[position] > 0]
+        position, context = deepen(position, context, words)
+        found.append(pa.record_batch({"context": context.view(np.int64), "suffix": suffix.view(np.int64)}))
+    yield found
+
+
+def count_trunk(block: pa.RecordBatch, layout: Layout) -> Generator:
+    """A walk whose result is the block as ``COUNTED``: per token its bucket, its symbol and its events' counts.
+
+    Those in the trunk are doubled, plus one for the one token in the corpus that owns the event.
+    """
+    unigram, symbol = yield from _symbols(block, layout.n_buckets)
+    histories = _histories(unigram, symbol, layout.max_depth, layout.min_count)
+    descent = _descend(symbol, histories, layout, np.ones(len(layout.trunk), bool), layout.n_buckets)
+    counts, owned = yield descent.events, descent.events.sums(1)
+    marked = counts[descent.events.place] << 1 | descent.events.one_of_each(owned)
+    in_trunk = np.zeros((layout.max_depth, len(symbol)), np.int64)
+    for column, position, values in zip(in_trunk, descent.positions, descent.by_depth(marked)):
+        column[position] = values
+    # A token that never leaves the trunk brings all its counts along, so any bucket can weigh it.
+    free = (descent.bucket < 0) & (histories[0] > 0)
+    descent.bucket[free] = _random(block).integers(layout.n_buckets, size=free.sum())
+    columns = [descent.bucket + 1, symbol, unigram, *in_trunk]
+    yield [pa.record_batch({"values": pack_columns(columns, np.array([0, len(symbol)]))})]
+
+
+def deal(batches: Iterator[pa.RecordBatch], layout: Layout, buckets: range) -> Iterator[pa.RecordBatch]:
+    """The tokens of ``COUNTED`` blocks that belong to ``buckets``, with their counts and histories."""
+    for block in _single_rows(batches):
+        bucket, symbol, unigram, *in_trunk = unpack_columns(block["values"], 3 + layout.max_depth)
+        routes = Routes(np.where((bucket > buckets.start) & (bucket <= buckets.stop), bucket - 1, -1))
+        histories = _histories(unigram, symbol, layout.max_depth, layout.min_count)
+        yield routes.packed([symbol, unigram, *in_trunk, *histories])
+
+
+def score(block: pa.RecordBatch, n_buckets: int, layout: Layout, trunk: Trunk, smoothing: Smoothing) -> Generator:
+    """A walk that asks the vocabulary, the trunk's events and then the branches. The result is ``SCORES``.
+
+    ``n_buckets`` is a multiple of the layout's, and the block turns to one of that many copies of the branches.
     """
-    tokens, levels, contexts = _tokens(block), [], []
-    position, context = np.arange(len(tokens), dtype=np.int32), np.zeros(len(tokens), np.uint64)
-    total = np.empty(0, np.int64)
-    for depth in range(max_depth + 1):
-        symbol = tokens[position]
-        grams = Keys(gram := extend(context, symbol), n_buckets)
-        counts, owned = yield grams, grams.sums(1)
-        levels.append(_Level(position, total, grams, count := counts[grams.place], grams.one_of_each(owned)))
-        goes_on = (count >= min_count) & ((symbol != END) | (depth == 0))
-        position, context, total = (position[goes_on] + 1) % len(tokens), gram[goes_on], count[goes_on]
-        contexts.append(context)
-
-    contexts, deep = Keys(np.concatenate(contexts[:-1]), n_buckets), levels[1:]
-    places = np.split(contexts.place, np.cumsum([len(level.position) for level in deep[:-1]], dtype=np.int64))
-    followers, _ = yield contexts, contexts.sums(np.concatenate([level.owner for level in deep]))
-
-    probability, excess = smoothing.unigram_probability(levels[0].count, left_out=1), np.zeros_like(followers)
-    for depth, (level, place) in enumerate(zip(deep, places), 1):
-        shorter, others = probability[level.position], followers[place] - (level.count == 1)
-        own = smoothing.probability(depth, level.count - 1, level.total - 1, others, shorter)
-        np.add.at(excess, place, np.rint((np.log(own / shorter) - min_divergence) * _UNITS_PER_NAT).astype(np.int64))
-        probability[level.position] = own
-    excess, _ = yield contexts, excess
-
-    wanted, below = excess >= 0, np.zeros(len(tokens), bool)
-    for level, place in zip(deep[::-1], places[::-1]):
-        wanted[place[below[level.position]]] = True
-        below[level.position] = wanted[place]
-    votes, _ = yield contexts, wanted.astype(np.int64)
-
-    def retained_followers(depth: int) -> np.ndarray:
-        """Per token, the followers of its context of this depth; zero unless that is retained."""
-        found = np.zeros(len(tokens), np.int64)
-        if depth <= max_depth:
-            found[levels[depth].position] = (followers * (votes > 0))[places[depth - 1]]
-        return found
-
-    def share(depth: int, level: _Level) -> pa.RecordBatch:
-        ahead = np.roll(retained_followers(depth + 1), -1)[level.position]
-        is_event = retained_followers(depth)[level.position] > 0 if depth else True
-        kept = level.owner & (is_event | (ahead > 0))
-        keys = Keys(level.grams.distinct[level.grams.place[kept]], n_buckets)
-        rows = keys.packed(np.column_stack([keys.sums(level.count[kept]), keys.sums(ahead[kept])]))
-        buckets = (keys.distinct[keys.place[ahead[kept] > 0]] % n_buckets).view(np.int64)
-        n_contexts = np.bincount(buckets, minlength=n_buckets)[rows["bucket"].to_numpy()]
-        rows = rows.append_column("depth", pa.array(np.full(len(rows), depth)))
-        return rows.append_column("n_contexts", pa.array(n_contexts))
-
-    yield (share(depth, level) for depth, level in enumerate(levels))
-
-
-def score(block: pa.RecordBatch, n_buckets: int, smoothing: Smoothing) -> Generator:
-    """Ask at each depth for the n-grams that extend a retained context at either end. The result is ``SCORES``."""
-    tokens, lengths = _tokens(block), unpack_integers(block["lengths"])
-    context, retained = np.zeros(len(tokens), np.uint64), np.ones(len(tokens), bool)
-    found = np.zeros((2, len(tokens)), np.int64)
-    for depth in range(len(smoothing.discounts)):
-        total, followers = np.roll(found, 1, axis=1)
-        asked = retained | (np.roll(retained, -1) & (depth + 1 < len(smoothing.discounts)))
-        grams = Keys((gram := extend(context, tokens))[asked], n_buckets)
-        answers, _ = yield grams, np.zeros((len(grams.distinct), 2), np.int64)
-        count, ahead = found = np.zeros_like(found)
-        count[asked], ahead[asked] = (column[grams.place] for column in answers.T)
-        if depth == 0:
-            unigram, probability = count, smoothing.unigram_probability(count)
-        else:
-            terms = (column[retained] for column in (count, total, followers, probability))
-            probability[retained] = smoothing.probability(depth, *terms)
-        context, retained = np.roll(gram, 1), np.roll(ahead > 0, 1)
-
-    terms = {
-        "n_known": (unigram > 0).astype(np.int64),
-        "base_score": np.log10(smoothing.unigram_probability(unigram)),
-        "score": np.log10(probability),
-    }
+    unigram, symbol = yield from _symbols(block, n_buckets)
+    histories = _histories(unigram, symbol, layout.max_depth, layout.min_count)
+    descent = _descend(symbol, histories, layout, trunk.retained, n_buckets)
+    counts, _ = yield descent.events, np.zeros(len(descent.events.distinct), np.int64)
+    first_bucket = layout.n_buckets * _random(block).integers(n_buckets // layout.n_buckets)
+    routes = Routes(np.where(descent.bucket < 0, -1, first_bucket + descent.bucket), 3 * layout.max_depth)
+    in_branches = yield routes, [symbol, *histories]
+
+    probability, lengths = smoothing.unigram_probability(unigram), unpack_integers(block["lengths"])
+    terms = {"n_known": (unigram > 0).astype(np.int64), "base_score": np.log10(probability)}
+    in_trunk = zip(descent.positions, descent.nodes, descent.by_depth(counts[descent.events.place]))
+    for depth, (position, node, count) in enumerate(in_trunk, 1):
+        figures = count, trunk.total[node], trunk.followers[node]
+        probability[position] = smoothing.probability(depth, *figures, probability[position])
+        count, total, followers = in_branches[3 * depth - 3 : 3 * depth]
+        found = np.flatnonzero(total)
+        position, figures = routes.order[found], (count[found], total[found], followers[found])
+        probability[position] = smoothing.probability(depth, *figures, probability[position])
+    terms["score"] = np.log10(probability)
     sums = {name: np.add.reduceat(values, offsets_of(lengths)[:-1]) for name, values in terms.items()}
     yield [pa.record_batch({"doc_id": block["doc_ids"].flatten(), "n_tokens": lengths} | sums)]
 
 
-def _tokens(block: pa.RecordBatch) -> np.ndarray:
-    return bytes_of(block["keys"])[0].view(np.uint64)[unpack_integers(block["values"])]
+def deepen(position: np.ndarray, context: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Those of the tokens at ``position`` that have one of ``words``, and their contexts with it."""
+    word = words[position]
+    goes_on = word > 0
+    return position[goes_on], extended(context[goes_on], word[goes_on])
+
+
+def extended(context: np.ndarray, symbol: np.ndarray) -> np.ndarray:
+    """The hashes of contexts with one more symbol each, worked out in stretches that stay in the CPU's cache."""
+    hashes = np.empty_like(context)
+    for some in (slice(start, start + _HASHES_AT_ONCE) for start in range(0, len(context), _HASHES_AT_ONCE)):
+        hashes[some] = extend(context[some], symbol[some].astype(np.uint64))
+    return hashes
+
+
+def _symbols(block: pa.RecordBatch, n_buckets: int) -> Generator:
+    """Ask the vocabulary, and return each token's count and symbol."""
+    words = Keys(_hashes(block), n_buckets)
+    answers, _ = yield words, np.zeros((len(words.distinct), 2), np.int64)
+    (code,) = unpack_columns(block["values"], 1)
+    narrow = answers.astype(np.int32) if answers.max() < 2**31 else answers
+    return [column[words.place].take(code) for column in narrow.T]
+
+
+def _histories(unigram: np.ndarray, symbol: np.ndarray, max_depth: int, min_count: int) -> list[np.ndarray]:
+    """Per depth, the symbol that far before each token; zero beyond a text's start, and from a rare word on."""
+    histories = [np.roll(symbol * (unigram >= min_count), 1)]
+    goes_on = histories[0] > _END_SYMBOL
+    while len(histories) < max_depth:
+        histories.append(np.roll(histories[-1], 1) * goes_on)
+    return histories
+
+
+def _descend(
+    symbol: np.ndarray, histories: list[np.ndarray], layout: Layout, retained: np.ndarray, n_buckets: int
+) -> _Descent:
+    """Follow the tokens down the ``retained`` part of the trunk. Those that reach no branch get the bucket -1."""
+    position, context = np.arange(len(symbol)), np.zeros(len(symbol), np.uint64)
+    positions, nodes, events, bucket = [], [], [], np.full(len(symbol), -1, np.int32)
+    for words in histories:
+        position, context = deepen(position, context, words)
+        node = layout.nodes(context)
+        leaves, stays = np.flatnonzero(node < 0), np.flatnonzero(np.append(retained, False)[node])
+        bucket[position[leaves]] = context[leaves] % layout.n_buckets
+        position, context = position[stays], context[stays]
+        positions.append(position)
+        nodes.append(node[stays])
+        events.append(extended(context, symbol[position]))
+    return _Descent(positions, nodes, Keys(np.concatenate(events), n_buckets), bucket)
+
+
+def _single_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch[row : row + 1] for batch in batches for row in range(len(batch)))
+
+
+def _hashes(rows: pa.RecordBatch | pa.Table) -> np.ndarray:
+    return bytes_of(rows["keys"])[0].view(np.uint64)
+
+
+def _random(block: pa.RecordBatch) -> np.random.Generator:
+    """The same draws whenever a block is walked again."""
+    return np.random.default_rng(block["block"][0].as_py())

@@ -1,11 +1,13 @@
-"""Sums by 64-bit key between blocks of data, for more keys than any one process can hold.
+"""Sums and lookups by 64-bit key between blocks of data, for more keys than any one process can hold.
 
 A block sends each of its distinct keys once, to the bucket that the key selects, so a frequent key
 is no hotter than there are blocks. Keys and values travel packed, in a row per block and bucket.
 """
 
+import struct
 from collections import defaultdict
 from collections.abc import Callable, Generator, Iterable, Iterator
+from itertools import pairwise
 from typing import Any
 
 import numpy as np
@@ -20,12 +22,17 @@ from roadtide.llm.corpus import releasing_shuffles
 PACKED = "bucket int, keys binary, values binary"
 
 # From a block's row, yields ``Keys`` with integers to add to them. For each such question it is sent their sums
-# over all blocks, and which keys this block owns; each has one owner. At last it yields its result's batches.
+# over all blocks, and which keys this block owns; each has one owner. It may also yield ``Routes`` with columns, and
+# is then sent the columns that the buckets answer with. At last it yields its result's batches.
 Walk = Callable[[pa.RecordBatch], Generator]
+BatchMap = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
-_ANSWERS = "block long, bucket int, values binary, owned long, once long, twice long"
+NO_BLOCK = _NO_STEP = -1
+
+_ANSWERS = "block long, bucket int, values binary"
 _DEALT_BYTES = 2**23
-_NO_BLOCK = _NO_STEP = -1
+# Packed columns start with their numbers of rows and of byte planes.
+_HEADER, _HEADER_BYTES = "<II", 8
 _SEVEN_BIT_LIMITS = np.array([2 ** (7 * n) for n in range(1, 10)], np.uint64)
 
 
@@ -63,37 +70,65 @@ class Keys:
             }
         )
 
+    def answered(self, values: np.ndarray, packed: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+        """The sums that came back for ``values``, and which of them this block owns."""
+        answers = unpack_integers(packed).reshape(values.shape)
+        return answers >> 1, answers & 1 == 1
+
+
+class Routes:
+    """The items that have a ``bucket`` other than -1, in ``order`` of it. Each expects ``n_answers`` integers."""
+
+    def __init__(self, bucket: np.ndarray, n_answers: int = 0) -> None:
+        sent = np.flatnonzero(bucket >= 0)
+        bucket = bucket[sent].astype(np.min_scalar_type(bucket.max(initial=0)))
+        order = np.argsort(bucket, kind="stable")
+        self.order, self._bucket, self._n_answers = sent[order], bucket[order], n_answers
+
+    def packed(self, columns: Iterable[np.ndarray]) -> pa.RecordBatch:
+        """A row per bucket, with the columns of its items and no keys."""
+        offsets = run_offsets(self._bucket)
+        return pa.record_batch(
+            {
+                "bucket": self._bucket[offsets[:-1]].astype(np.int32),
+                "keys": pa.nulls(len(offsets) - 1, pa.binary()),
+                "values": pack_columns((column[self.order] for column in columns), offsets),
+            }
+        )
+
+    def answered(self, _: Iterable[np.ndarray], packed: pa.ChunkedArray) -> list[np.ndarray]:
+        """The columns that came back, for the items in ``order``."""
+        return unpack_columns(packed, self._n_answers)
+
 
 class Exchange:
-    """Takes blocks, a row each with binary ``keys`` and ``values``, through a walk one question at a time.
+    """Takes stored blocks, a row each with ``block``, ``keys`` and ``values``, through a walk one question at a time.
 
-    Only the blocks and the answers are stored, under ``folder``. A walk's own state would be many times
-    larger, so each step replays it from the start, and it must ask the same questions every time.
+    Only the answers are stored, under ``folder``. A walk's own state would be many times larger,
+    so each step replays it from the start, and it must ask the same questions every time.
     """
 
     def __init__(self, blocks: DataFrame, folder: str, tasks: int) -> None:
         self._folder, self._tasks, self._n_steps = folder, tasks, 0
-        self.blocks = self._stored(blocks.withColumn("block", F.monotonically_increasing_id()), _NO_STEP)
-        self._known = self.blocks.withColumn("bucket", F.lit(0))
+        self._known = blocks.withColumns({"step": F.lit(_NO_STEP), "bucket": F.lit(0)})
 
-    def step(self, walk: Walk, table: DataFrame | None = None) -> DataFrame:
+    def step(self, walk: Walk, table: DataFrame | None = None, answer: BatchMap | None = None) -> None:
         """Answer every block's next question, with the packed rows of ``table`` added to the sums.
 
-        The result's columns add up to the number of keys ``owned``, and of those with a sum of one and of two.
+        For ``Routes``, ``answer`` gets each bucket's rows, the table's first, and gives block, bucket and values.
         """
 
-        def ask(block: int, question: tuple[Keys, np.ndarray]) -> list[pa.RecordBatch]:
-            rows = Keys.packed(*question)
+        def ask(block: int, question: tuple[Keys | Routes, Any]) -> list[pa.RecordBatch]:
+            rows = question[0].packed(question[1])
             return [rows.append_column("block", pa.array(np.full(len(rows), block, np.int64)))]
 
         sent = self._replayed(walk, ask, f"{PACKED}, block long")
         if table is not None:
-            sent = sent.unionByName(table.withColumn("block", F.lit(_NO_BLOCK)))
-        by_bucket = sent.repartitionById(self._tasks, "bucket").sortWithinPartitions("bucket", "block")
-        answers = self._stored(by_bucket.mapInArrow(_answer, _ANSWERS), self._n_steps)
-        self._known = self._known.unionByName(answers.drop("owned", "once", "twice"), allowMissingColumns=True)
+            sent = sent.unionByName(table.withColumn("block", F.lit(NO_BLOCK)), allowMissingColumns=True)
+        answers = by_bucket(sent, self._tasks, "block").mapInArrow(answer or _answer, _ANSWERS)
+        answers = stored(answers, f"{self._folder}/step-{self._n_steps}").withColumn("step", F.lit(self._n_steps))
+        self._known = self._known.unionByName(answers, allowMissingColumns=True)
         self._n_steps += 1
-        return answers.select("owned", "once", "twice")
 
     def result(self, walk: Walk, schema: str) -> DataFrame:
         """What the blocks yield once all their questions are answered."""
@@ -108,20 +143,25 @@ class Exchange:
                 walker = walk(steps[_NO_STEP][0])
                 latest = next(walker)
                 for step in range(n_steps):
-                    parts = [unpack_integers(rows["values"]) for rows in steps[step]]
-                    answers = np.concatenate([np.empty(0, np.int64), *parts]).reshape(latest[1].shape)
-                    latest = walker.send((answers >> 1, answers & 1 == 1))
+                    answers = pa.chunked_array([rows["values"] for rows in steps[step]], pa.binary())
+                    latest = walker.send(latest[0].answered(latest[1], answers))
                 yield from emit(block, latest)
 
         task = F.pmod(F.xxhash64("block"), F.lit(self._tasks)).cast("int")
         by_block = self._known.repartitionById(self._tasks, task).sortWithinPartitions("block", "step", "bucket")
         return by_block.mapInArrow(replay, schema)
 
-    def _stored(self, rows: DataFrame, step: int) -> DataFrame:
-        path = f"{self._folder}/step-{step + 1}"
-        with releasing_shuffles(rows.sparkSession):
-            rows.write.option("parquet.enable.dictionary", "false").parquet(path, compression="zstd")
-        return rows.sparkSession.read.schema(rows.schema).parquet(path).withColumn("step", F.lit(step))
+
+def stored(rows: DataFrame, path: str) -> DataFrame:
+    """Compute packed rows once into the new folder ``path``, and free the shuffles that made them."""
+    with releasing_shuffles(rows.sparkSession):
+        rows.write.option("parquet.enable.dictionary", "false").parquet(path, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def by_bucket(rows: DataFrame, tasks: int, *order: str) -> DataFrame:
+    """Deal the buckets evenly to tasks, in which each bucket's rows follow each other."""
+    return rows.repartitionById(tasks, "bucket").sortWithinPartitions("bucket", *order)
 
 
 def rebucketed(table: DataFrame, n_buckets: int) -> DataFrame:
@@ -162,6 +202,52 @@ def unpack_integers(packed: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return (values >> 1).view(np.int64) ^ -(values & 1).view(np.int64)
 
 
+def pack_columns(columns: Iterable[np.ndarray], offsets: np.ndarray) -> pa.Array:
+    """The stretches between offsets of columns of non-negative integers, as binaries.
+
+    Each column is split into planes of its first, second and further bytes, of which the high ones compress well.
+    """
+    numbers, planes = [], []
+    for number, column in enumerate(columns):
+        width = (int(column.max(initial=0)).bit_length() + 7) // 8
+        numbers.extend(range(8 * number, 8 * number + width))
+        planes.extend((column >> 8 * byte).astype(np.uint8) for byte in range(width))
+    planes = np.array(planes, np.uint8).reshape(len(numbers), offsets[-1])
+    names, codec = np.array(numbers, np.uint16).tobytes(), pa.Codec("zstd", 1)
+    stretches = (
+        (struct.pack(_HEADER, stop - start, len(planes)), names, codec.compress(planes[:, start:stop].ravel()))
+        for start, stop in pairwise(offsets.tolist())
+    )
+    return pa.array(list(map(b"".join, stretches)), pa.binary())
+
+
+def column_offsets(packed: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """The offsets between the stretches in the binaries of :func:`pack_columns`."""
+    return offsets_of([struct.unpack_from(_HEADER, value.as_buffer())[0] for value in packed])
+
+
+def unpack_columns(packed: pa.Array | pa.ChunkedArray, n_columns: int) -> list[np.ndarray]:
+    """The columns in the binaries of :func:`pack_columns`, end to end; as 32-bit integers if three bytes hold them."""
+    offsets, codec = column_offsets(packed).tolist(), pa.Codec("zstd")
+    planes = defaultdict(lambda: np.zeros(offsets[-1], np.uint8))
+    for data, start in zip((value.as_buffer() for value in packed), offsets):
+        n_rows, n_planes = struct.unpack_from(_HEADER, data)
+        numbers = np.frombuffer(data, np.uint16, n_planes, _HEADER_BYTES)
+        plain = codec.decompress(data[_HEADER_BYTES + numbers.nbytes :], n_planes * n_rows, asbytes=True)
+        for number, plane in zip(numbers.tolist(), np.frombuffer(plain, np.uint8).reshape(n_planes, n_rows)):
+            planes[number][start : start + n_rows] = plane
+
+    def column(first: int) -> np.ndarray:
+        numbers = [number for number in range(first, first + 8) if number in planes]
+        values = np.zeros(offsets[-1], np.int32 if len(numbers) <= 3 else np.int64)
+        for number in reversed(numbers):
+            values <<= 8
+            values |= planes.pop(number)
+        return values
+
+    return [column(8 * number) for number in range(n_columns)]
+
+
 def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The sums for each row's keys, doubled, plus one where the row owns the key."""
     for _, group in sorted_groups(batches, "bucket"):
@@ -171,8 +257,6 @@ def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         terms = unpack_integers(rows["values"]).reshape(len(keys.place), -1)
         sums = np.column_stack([keys.sums(column)[keys.place] for column in terms.T])
         owned = keys.one_of_each(np.ones(len(keys.distinct), bool))
-        figures = {"owned": owned, "once": owned & (sums[:, 0] == 1), "twice": owned & (sums[:, 0] == 2)}
         answers = {name: rows[name].to_numpy() for name in ("block", "bucket")}
         answers["values"] = pack_integers((sums << 1 | owned[:, None]).ravel(), offsets * terms.shape[1])
-        answers |= {name: np.add.reduceat(flags, offsets[:-1], dtype=np.int64) for name, flags in figures.items()}
-        yield pa.record_batch(answers).filter(answers["block"] != _NO_BLOCK)
+        yield pa.record_batch(answers).filter(answers["block"] != NO_BLOCK)

@@ -6,39 +6,52 @@ measured with each occurrence left out of the counts, since with a large vocabul
 distribution looks different. Distributions are smoothed by absolute discounting towards the suffix's,
 down to add-one unigrams. A token is scored in its longest retained context.
 
-No process holds the tree. Contexts and next-symbol counts stay spread over buckets by their hash, and
-blocks of documents ask for those they need, depth by depth. Words and n-grams are known by 64-bit hashes.
+No process holds the tree. Each token travels to the bucket with its branch, which deals with all depths at once.
+Contexts too frequent for one bucket form the trunk, whose next-symbol counts are spread by their own hash.
+A sample picks the trunk; it balances the tasks and changes no count. Words and n-grams are known by 64-bit hashes.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
+from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadtide.llm import branches, context_tree
 from roadtide.llm.arrays import text_slices
-from roadtide.llm.context_tree import BLOCKS, GRAMS, SCORES, Smoothing, as_block, learn, score
-from roadtide.llm.corpus import settle_with, tasks_for, text_or_empty
-from roadtide.llm.exchange import Exchange, rebucketed
+from roadtide.llm.context_tree import Layout, Smoothing, Trunk
+from roadtide.llm.corpus import settle, tasks_for, text_or_empty
+from roadtide.llm.exchange import PACKED, BatchMap, Exchange, by_bucket, rebucketed, stored
 from roadtide.session import new_workspace, shared_folder
 from roadtide.sources.files import Files
 
 BLOCK_BYTES = 6 * 2**20
 
+# With their histories, tokens take more room than the texts. They travel in waves, of which one is on disk at a time.
+_LEARNING_WAVES, _SCORING_WAVES = 2, 3
+# A context belongs to the trunk if it would fill this share of a bucket, as judged by so many draws.
+_TRUNK_SHARE = 0.25
+_TRUNK_DRAWS = 64
+
 
 @dataclass(frozen=True)
 class SuffixTreeModel:
-    """The tree's n-grams, packed by depth and bucket, and how many contexts it retains, the empty one included.
+    """The tree, and how many contexts it retains, the empty one included.
 
-    Each n-gram has its count and, if it is a retained context, the number of distinct tokens that follow it.
+    The vocabulary, the counts of the trunk's events and the retained branches are tables, packed by bucket.
     """
 
     smoothing: Smoothing
-    grams: DataFrame
-    n_buckets: int
+    layout: Layout
+    trunk: Trunk
+    vocabulary: DataFrame
+    trunk_events: DataFrame
+    branches: DataFrame
     n_retained: int
 
     @property
@@ -63,19 +76,35 @@ def fit_suffix_tree(
     if not (max_depth >= 1 and min_count >= 2):
         raise ValueError("need max_depth >= 1 and min_count >= 2")
     spark, texts = docs.sparkSession, docs.select(F.lit(0).cast("long").alias("doc_id"), text_or_empty().alias("text"))
-    n_buckets, shared = _n_blocks(texts, block_bytes), shared_folder(spark)
-    walk = partial(learn, n_buckets=n_buckets, max_depth=max_depth, min_count=min_count, min_divergence=min_divergence)
-    with Files(spark, shared).scratch_folder(shared) as folder:
-        exchange = _exchange(texts, folder, n_buckets, block_bytes)
-        counted = [_sums(exchange.step(walk)) for _ in range(max_depth + 1)]
+    n_buckets, shared, home = _n_blocks(texts, block_bytes), shared_folder(spark), new_workspace(spark, "suffix-tree")
+    tasks, files = _n_tasks(texts, n_buckets, block_bytes), Files(spark, shared)
+    with files.scratch_folder(shared) as folder:
+        with files.scratch_folder(shared) as walked:
+            blocks = _blocks(texts, f"{walked}/blocks", block_bytes)
+            vocabulary = stored(_vocabulary(blocks, n_buckets, tasks), f"{home}/vocabulary")
+            n_tokens, n_symbols = _sums(vocabulary.select("n_tokens", "n_symbols"))
+            vocabulary, exchange = vocabulary.drop("n_tokens", "n_symbols"), Exchange(blocks, walked, tasks)
+            layout, suffixes = _lay_out(exchange, vocabulary, n_tokens, n_buckets, max_depth, min_count)
+            exchange.step(walk := partial(context_tree.count_trunk, layout=layout))
+            counted = stored(exchange.result(walk, context_tree.COUNTED), f"{folder}/counted")
+
+        in_buckets = partial(_in_buckets, counted, layout, block_bytes)
+        tallies = in_buckets(partial(branches.tally, layout=layout), branches.TALLIES, f"{folder}/tallies")
         # Each depth's discount follows from the rarest events of its candidates (Ney et al., 1994).
-        discounts = [(once + 1) / (once + 2 * twice + 2) for _, once, twice in counted]
-        smoothing = Smoothing(*_sums(exchange.blocks.select("n_tokens")), counted[0][0], discounts)
-        walk = partial(walk, smoothing=smoothing)
-        for _ in ("followers", "divergences", "retention"):
-            exchange.step(walk)
-        grams, figures = settle_with(exchange.result(walk, GRAMS), n_contexts=F.sum("n_contexts"))
-    return SuffixTreeModel(smoothing, grams.drop("n_contexts"), n_buckets, 1 + (figures["n_contexts"] or 0))
+        once, twice = _sums_by(tallies, "depth", max_depth + 1, "once", "twice")[:, 1:]
+        smoothing = Smoothing(n_tokens, n_symbols, ((once + 1) / (once + 2 * twice + 2)).tolist())
+        trunk = Trunk(*_sums_by(tallies, "node", len(suffixes), "total", "followers"), np.ones(len(suffixes), bool))
+        prune = partial(branches.prune, layout=layout, trunk=trunk, smoothing=smoothing, min_divergence=min_divergence)
+        parts = in_buckets(prune, branches.PARTS, f"{home}/parts")
+
+    excess, votes = _sums_by(parts.where("part = 'divergences'"), "node", len(suffixes), "excess", "votes")
+    retained = (excess >= 0) | (votes > 0)
+    for _ in range(max_depth - 1):
+        retained[suffixes[retained & (suffixes >= 0)]] = True
+    events = parts.where("part = 'events'").select("bucket", "keys", "values")
+    pruned = parts.where("part = 'branches'").select("bucket", "keys", "values", "followers")
+    n_retained = 1 + int(retained.sum()) + _sums(pruned.selectExpr("octet_length(keys) div 8 AS n_contexts"))[0]
+    return SuffixTreeModel(smoothing, layout, trunk._replace(retained=retained), vocabulary, events, pruned, n_retained)
 
 
 def score_texts(docs: DataFrame, model: SuffixTreeModel, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -84,22 +113,82 @@ def score_texts(docs: DataFrame, model: SuffixTreeModel, block_bytes: int = BLOC
     ``base_score`` is the same under the add-one unigrams alone. An empty text is just its end token.
     Repeated rows each get a result.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
-    n_buckets = max(model.n_buckets, _n_blocks(texts, block_bytes))
-    exchange = _exchange(texts, new_workspace(docs.sparkSession, "scores"), n_buckets, block_bytes)
-    walk = partial(score, n_buckets=n_buckets, smoothing=model.smoothing)
-    for depth in range(len(model.smoothing.discounts)):
-        grams = model.grams.where(F.col("depth") == depth).drop("depth")
-        exchange.step(walk, grams if n_buckets == model.n_buckets else rebucketed(grams, n_buckets))
-    return exchange.result(walk, SCORES)
+    spark, texts = docs.sparkSession, docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
+    n_blocks, shared, layout = _n_blocks(texts, block_bytes), shared_folder(spark), model.layout
+    waves, files = _waves(texts, n_blocks, _SCORING_WAVES), Files(spark, shared)
+    n_copies = math.ceil(len(waves[-1]) / layout.n_buckets)
+    n_buckets, tables = n_copies * layout.n_buckets, [model.vocabulary, model.trunk_events]
+    if n_copies > 1:
+        tables = [rebucketed(table, n_buckets) for table in tables]
+    copies = F.explode(F.sequence("bucket", F.lit(n_buckets - 1), F.lit(layout.n_buckets)))
+    look_up = partial(branches.look_up, max_depth=layout.max_depth)
+    walk = partial(context_tree.score, n_buckets=n_buckets, layout=layout, trunk=model.trunk, smoothing=model.smoothing)
+    tasks, scores = _n_tasks(texts, max(n_blocks, layout.n_buckets), block_bytes, len(waves)), []
+    with files.scratch_folder(shared) as folder:
+        blocks = _blocks(texts, f"{folder}/blocks", block_bytes)
+        for wave in range(len(waves)):
+            with files.scratch_folder(shared) as walked:
+                exchange = Exchange(blocks.where(F.pmod(F.hash("block"), F.lit(len(waves))) == wave), walked, tasks)
+                for table in tables:
+                    exchange.step(walk, table)
+                exchange.step(walk, model.branches.withColumn("bucket", copies), look_up)
+                scores.append(settle(exchange.result(walk, context_tree.SCORES)))
+    return reduce(DataFrame.union, scores)
+
+
+def _blocks(texts: DataFrame, path: str, block_bytes: int) -> DataFrame:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return map(context_tree.as_block, text_slices(batches, block_bytes))
 
+    return stored(texts.mapInArrow(cut, context_tree.BLOCKS).withColumn("block", F.monotonically_increasing_id()), path)
 
-def _exchange(texts: DataFrame, folder: str, n_buckets: int, block_bytes: int) -> Exchange:
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return map(as_block, text_slices(batches, block_bytes))
 
-    tasks = min(n_buckets, tasks_for(texts.sparkSession, n_buckets * block_bytes))
-    return Exchange(texts.mapInArrow(cut, BLOCKS), folder, tasks)
+def _vocabulary(blocks: DataFrame, n_buckets: int, tasks: int) -> DataFrame:
+    counts = by_bucket(blocks.mapInArrow(partial(context_tree.count_words, n_buckets=n_buckets), PACKED), tasks)
+    return counts.mapInArrow(partial(context_tree.number_words, n_buckets=n_buckets), context_tree.VOCABULARY)
+
+
+def _lay_out(
+    exchange: Exchange, vocabulary: DataFrame, n_tokens: int, n_buckets: int, max_depth: int, min_count: int
+) -> tuple[Layout, np.ndarray]:
+    """Tell the blocks their symbols and pick the trunk, a few contexts per bucket. Also gives their suffixes' nodes.
+
+    No token is drawn twice, so a context of the trunk is a candidate, and its suffix is in the trunk too.
+    """
+    n_draws = max(_TRUNK_DRAWS, min_count)
+    share = n_draws * n_buckets / (_TRUNK_SHARE * max(n_tokens, 1))
+    candidates = {"max_depth": max_depth, "min_count": min_count}
+    walk = partial(context_tree.draw_contexts, n_buckets=n_buckets, share=share, **candidates)
+    exchange.step(walk, vocabulary)
+    drawn = exchange.result(walk, context_tree.CONTEXTS).groupBy("context", "suffix").count()
+    frequent = settle(drawn.where(F.col("count") >= n_draws).drop("count")).collect()
+    contexts, suffixes = np.array(sorted(frequent), np.int64).view(np.uint64).reshape(-1, 2).T
+    layout = Layout(trunk=contexts, n_buckets=n_buckets, **candidates)
+    return layout, layout.nodes(suffixes)
+
+
+def _in_buckets(
+    counted: DataFrame, layout: Layout, block_bytes: int, work: BatchMap, schema: str, folder: str
+) -> DataFrame:
+    """What ``work`` makes of the tokens of each bucket, stored wave by wave."""
+    results, waves = [], _waves(counted, layout.n_buckets, _LEARNING_WAVES)
+    tasks = _n_tasks(counted, layout.n_buckets, block_bytes, len(waves))
+    for wave, buckets in enumerate(waves):
+        tokens = counted.mapInArrow(partial(context_tree.deal, layout=layout, buckets=buckets), PACKED)
+        results.append(stored(by_bucket(tokens, tasks).mapInArrow(work, schema), f"{folder}/wave-{wave}"))
+    return reduce(DataFrame.union, results)
+
+
+def _waves(rows: DataFrame, n_blocks: int, most: int) -> list[range]:
+    """Blocks or buckets in nearly equal runs, the longest last; fewer runs if cores would stand idle."""
+    n_waves = min(most, max(n_blocks // rows.sparkSession.sparkContext.defaultParallelism, 1))
+    return [range(*bounds) for bounds in pairwise(n_blocks * wave // n_waves for wave in range(n_waves + 1))]
+
+
+def _n_tasks(rows: DataFrame, n_blocks: int, block_bytes: int, n_waves: int = 1) -> int:
+    """The tasks of one wave; at least one per core."""
+    in_all = min(n_blocks, tasks_for(rows.sparkSession, n_blocks * block_bytes))
+    return max(math.ceil(in_all / n_waves), rows.sparkSession.sparkContext.defaultParallelism)
 
 
 def _n_blocks(texts: DataFrame, block_bytes: int) -> int:
@@ -110,3 +199,11 @@ def _n_blocks(texts: DataFrame, block_bytes: int) -> int:
 
 def _sums(figures: DataFrame) -> list[int]:
     return [total or 0 for total in figures.agg(*map(F.sum, figures.columns)).first()]
+
+
+def _sums_by(rows: DataFrame, key: str, n_keys: int, *figures: str) -> np.ndarray:
+    """For each figure, its sums by a ``key`` from zero up to ``n_keys``. Negative keys are left out."""
+    sums = np.zeros((len(figures), n_keys), np.int64)
+    for place, *values in rows.where(F.col(key) >= 0).groupBy(key).sum(*figures).collect():
+        sums[:, place] = values
+    return sums

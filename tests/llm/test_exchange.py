@@ -2,10 +2,17 @@
 
 import numpy as np
 
-from roadtide.llm.exchange import pack_integers, unpack_integers
+from roadtide.llm.exchange import pack_columns, pack_integers, unpack_columns, unpack_integers
 
 
 def test_integers_of_every_size_survive_packing():
     values = [-(2**63), *(sign * (2**bits - less) for bits in range(63) for less in (0, 1) for sign in (1, -1))]
     packed = pack_integers(np.array(values), np.array([0, 5, 5, len(values)]))
     assert [unpack_integers(packed[n : n + 1]).tolist() for n in range(3)] == [values[:5], [], values[5:]]
+
+
+def test_columns_of_every_width_survive_packing():
+    columns = [[2**bits - 1, 0, 2**bits // 2] for bits in range(64)]
+    packed = pack_columns(map(np.array, columns), np.array([0, 1, 1, 3]))
+    assert [column.tolist() for column in unpack_columns(packed, 64)] == columns
+    assert [column.tolist() for column in unpack_columns(packed[1:], 64)] == [column[1:] for column in columns]

@@ -3,11 +3,13 @@
 import math
 import random
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import pytest
 
 from roadtide.llm import queries
 from roadtide.llm.lm_scoring import fit_suffix_tree, score_texts
+from roadtide.session import shared_folder
 from tests.llm.made_up import documents, odd_rows, words
 
 DEPTH, MIN_COUNT, MIN_DIVERGENCE = 3, 4, 0.02
@@ -98,6 +100,17 @@ def test_a_rare_context_is_retained_however_large_the_corpus(spark):
     assert seen.score > swapped.score + 8
 
 
+def test_a_corpus_far_larger_than_the_training_set_leaves_only_its_scores_on_disk(spark):
+    training, rows = [(n, babble(n)) for n in range(40)], [(n, babble(n)) for n in range(120)]
+    plain = PlainTree(text for _, text in training)
+    model = fit_suffix_tree(documents(spark, training), DEPTH, MIN_COUNT, MIN_DIVERGENCE)
+    shared = Path(shared_folder(spark).removeprefix("file:"))
+    before = set(shared.rglob("*.parquet"))
+    scores = score_texts(documents(spark, rows), model, block_bytes=2000).orderBy("doc_id").collect()
+    assert [row.score for row in scores] == pytest.approx([plain.scores(text)[3] for _, text in rows], rel=1e-12)
+    assert set(shared.rglob("*.parquet")) == before
+
+
 def test_every_state_is_a_distribution():
     plain = PlainTree(map(babble, range(60)))
     for state in plain.retained:
