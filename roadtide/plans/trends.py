@@ -73,14 +73,18 @@ def episodes(zone_hours: DataFrame, min_hours: int = 3) -> DataFrame:
     return runs_of_hours(congested(zone_hours), "c_qu", min_hours, F.max("k").alias("peak_k"))
 
 
-def class_transitions(zone_hours: DataFrame) -> DataFrame:
-    """Per district (``c_ar``), how often each class is followed by each class an hour later."""
+def class_transitions(zone_hours: DataFrame, n_tasks: int | None = None) -> DataFrame:
+    """Per district (``c_ar``), how often each class is followed by each class an hour later.
+
+    ``n_tasks`` share the sorting of the zones' hours; by default, the session's shuffle partitions.
+    """
+    classes = zone_hours.where("c_ar IS NOT NULL").select("c_qu", "c_ar", "hour", "risk")
+    by_zone = classes.repartition(n_tasks, "c_qu") if n_tasks else classes
     in_time = Window.partitionBy("c_qu").orderBy("hour")
     follows = F.lead("hour").over(in_time) == F.col("hour") + 1
     from_class = Window.partitionBy("c_ar", "risk_from")
     return (
-        zone_hours.where("c_ar IS NOT NULL")
-        .withColumn("risk_to", F.when(follows, F.lead("risk").over(in_time)))
+        by_zone.withColumn("risk_to", F.when(follows, F.lead("risk").over(in_time)))
         .where("risk_to IS NOT NULL")
         .groupBy("c_ar", F.col("risk").alias("risk_from"), "risk_to")
         .agg(F.count("*").alias("n"))

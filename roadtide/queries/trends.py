@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from roadtide.operators.joins import census
 from roadtide.operators.placement import zone_hours
 from roadtide.periods import DateLike
 from roadtide.plans import spread, trends
@@ -30,7 +31,9 @@ def congestion_episodes(spark: SparkSession, tables: str) -> DataFrame:
 
 def class_transitions(spark: SparkSession, tables: str) -> DataFrame:
     """Per district, how often a zone goes from one class to another within an hour."""
-    return trends.class_transitions(zone_hours(*readings_and_zones(spark, tables), ["c_qu", "c_ar"]))
+    readings, zones = readings_and_zones(spark, tables)
+    n_tasks, _ = census(readings, ["iu_ac"])
+    return trends.class_transitions(zone_hours(readings, zones, ["c_qu", "c_ar"]), n_tasks)
 
 
 def rolling_zone_mean(spark: SparkSession, tables: str) -> DataFrame:

@@ -199,6 +199,12 @@ def test_readings_are_dealt_out_by_their_number_before_they_are_summed_up(spark,
     assert_same_rows(result, run_sql(statements()[name], town))
 
 
+def test_more_zone_hours_are_put_in_order_by_more_tasks(spark, small_tasks, town):
+    transitions = all_queries()["class_transitions"](spark, town)
+    assert re.search(r"hashpartitioning\(c_qu#\d+, 10\)", plan_of(transitions))
+    assert_same_rows(transitions, run_sql(statements()["class_transitions"], town))
+
+
 def test_a_batch_is_not_summed_up_in_the_tasks_that_read_it(spark, no_broadcast, small_tasks, town, tmp_path):
     means = streams.stream_trailing_day_mean(spark, town, str(tmp_path))
     ran = steps_of_write(spark, tmp_path)
