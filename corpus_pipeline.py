@@ -7,16 +7,18 @@ texts, repeated rows, empty tables and further columns.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadtide.llm.corpus import record, releasing_shuffles
+from roadtide.llm.corpus import record, releasing_shuffles, small_batches
 from roadtide.llm.exact_dedup import drop_exact_copies
 from roadtide.llm.near_dedup import drop_near_duplicates
 from roadtide.llm.queries import MIN_QUALITY, learned_quality, packing_manifest, read_corpus_table, tempered_mix
-from roadtide.session import new_workspace
+from roadtide.session import checkpoint, new_workspace
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a classifier fitted to the folder's labels rejects. Without usable labels everything stays."""
-    return docs.where(learned_quality(docs, sf_dir) >= MIN_QUALITY)
+    # Left lazy, the texts would be scored after this block, in batches of the session's own size.
+    with small_batches(spark):
+        return checkpoint(docs.where(learned_quality(docs, sf_dir) >= MIN_QUALITY))
 
 
 def keep_one_exact_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from roadtide.functions.text import ColumnOrName
 from roadtide.operators.joins import MAX_SALTS, Dimension
 from roadtide.operators.ordering import number_rows
-from roadtide.session import checkpoint_with, parallelism, size_setting, without_estimates
+from roadtide.session import checkpoint_with, overridden, parallelism, size_setting, without_estimates
 
 NO_ID = 2**63 - 1
 IDENTITY = ["id", "version"]
+BATCH_BYTES = 2 * 2**20
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -62,6 +63,15 @@ def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have the queries run in this block hand whole rows to Python in batches of about ``BATCH_BYTES``.
+
+    Spark's own limit is 64 MB. A batch is buffered several times outside the heap, and an executor
+    keeps much of that memory through all later jobs. The session's own setting is restored afterwards.
+    """
+    return overridden(spark, "spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+
+
 def settle_with(rows: DataFrame, **figures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Checkpoint ``rows``, free the shuffles that made them, and evaluate aggregates in the same pass.
 

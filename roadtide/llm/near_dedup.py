@@ -21,6 +21,7 @@ from roadtide.llm.corpus import (
     record,
     releasing_shuffles,
     settle,
+    small_batches,
     text_or_empty,
     with_group_figures,
 )
@@ -67,13 +68,15 @@ def _classes(docs: DataFrame, join: ChosenPathJoin) -> DataFrame:
             )
 
     texts = docs.select(F.col("doc_id").cast("long"), *identity(), text_or_empty().alias("text"))
-    sketches = settle(
-        texts.mapInArrow(sketch, "doc_id long, id long, version long, n_shingles long, digest binary, signature binary")
-        .withColumn("row", F.monotonically_increasing_id())
-        .withColumn("alone", F.when(F.col("n_shingles") == 0, F.col("row")).otherwise(-1))
-    )
+    schema = "doc_id long, id long, version long, n_shingles long, digest binary, signature binary"
+    with small_batches(docs.sparkSession):
+        sketches = settle(
+            texts.mapInArrow(sketch, schema)
+            .withColumn("row", F.monotonically_increasing_id())
+            .withColumn("alone", F.when(F.col("n_shingles") == 0, F.col("row")).otherwise(-1))
+        )
     sketches = settle(with_group_figures(sketches, ["digest", "alone"], "row", member=(F.min, "row")).drop("digest"))
-    with releasing_shuffles(docs.sparkSession):
+    with releasing_shuffles(docs.sparkSession), small_batches(docs.sparkSession):
         links = join.links(sketches.where("row = member AND n_shingles > 0"), texts)
         classes = with_component(sketches.drop("signature"), "member", links)
     return with_group_figures(classes, ["member"], "row", first=(F.min, F.struct(*IDENTITY, "doc_id")))

@@ -30,7 +30,7 @@ from roadtide.llm.arrays import (
     text_slices,
     words_of,
 )
-from roadtide.llm.corpus import identity, releasing_shuffles, settle_with, text_or_empty
+from roadtide.llm.corpus import identity, releasing_shuffles, settle_with, small_batches, text_or_empty
 from roadtide.operators.ordering import first_per_key
 
 SAMPLE_ROWS = 20_000
@@ -84,14 +84,15 @@ def fit_quality_model(
     """
     if cost <= 0:
         raise ValueError("cost must be positive")
-    examples, figures = settle_with(
-        _sample(docs, labels, sample_rows).mapInArrow(_featurise, "id long, label int, features array<int>"),
-        n_rows=F.count("*"),
-        n_good=F.sum("label"),
-    )
+    with small_batches(docs.sparkSession):
+        examples, figures = settle_with(
+            _sample(docs, labels, sample_rows).mapInArrow(_featurise, "id long, label int, features array<int>"),
+            n_rows=F.count("*"),
+            n_good=F.sum("label"),
+        )
     if not figures["n_rows"]:
         return QualityModel(np.zeros(_N_FEATURES, np.float32), np.zeros(_N_FEATURES + 1, np.float32))
-    with releasing_shuffles(docs.sparkSession):
+    with releasing_shuffles(docs.sparkSession), small_batches(docs.sparkSession):
         ratios = _log_count_ratios(examples, figures["n_good"], figures["n_rows"])
         shared_ratios = docs.sparkSession.sparkContext.broadcast(ratios)
         weights, margins, classes = _fit_weights(examples, shared_ratios, cost, features_per_part)
@@ -255,13 +256,16 @@ def _descend(
     """The weights and the part's multipliers, in order of id, at their optimum with all other multipliers fixed."""
 
     def solve(part: pa.Table) -> pa.Table:
-        part = part.sort_by("id")
         rows = [
             (feature[start:stop], value[start:stop])
-            for feature, offsets, value in _scaled(part["features"].combine_chunks(), ratios.value)
+            for features in part["features"].chunks
+            for feature, offsets, value in _scaled(features, ratios.value)
             for start, stop in pairwise(offsets)
         ]
-        signs, moved = 2.0 * part["label"].to_numpy() - 1, multipliers.tolist()
+        # Sorting the table itself would copy all features, into memory that the worker keeps while idle.
+        order = np.argsort(part["id"].to_numpy())
+        rows = [rows[row] for row in order]
+        signs, moved = 2.0 * part["label"].to_numpy()[order] - 1, multipliers.tolist()
         solved = dual_coordinate_descent(rows, signs, _N_FEATURES, cost, start=(weights, moved)).astype(np.float32)
         return pa.table({"weights": [solved.tobytes()], "multipliers": [np.array(moved, np.float64).tobytes()]})
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadtide.llm.chosen_path import ChosenPathJoin
-from roadtide.llm.corpus import in_fold, text_or_empty
+from roadtide.llm.corpus import in_fold, small_batches, text_or_empty
 from roadtide.llm.exact_dedup import mark_exact_copies, text_digest
 from roadtide.llm.language import fit_language_model, identify_language
 from roadtide.llm.lattice import Vocabulary
@@ -17,7 +17,7 @@ from roadtide.llm.quality import fit_quality_model, quality_score
 from roadtide.llm.sharding import record_size, write_shards
 from roadtide.llm.substring_dedup import remove_repeats
 from roadtide.llm.tokens import tokenize, tokenizer_file
-from roadtide.session import new_workspace
+from roadtide.session import checkpoint, new_workspace
 
 MIN_QUALITY = 0.3
 MIX_TEMPERATURE = 2.0
@@ -116,6 +116,8 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The quality of every document, by a model that never saw the labels of a fifth of them."""
     docs = read_corpus_table(spark, folder)
     scored = docs.select("doc_id", in_fold(5, 0).alias("held_out"), learned_quality(docs, folder).alias("score"))
+    with small_batches(spark):
+        scored = checkpoint(scored)
     return scored.withColumn("predicted", (F.col("score") >= MIN_QUALITY).cast("int"))
 
 
@@ -144,4 +146,5 @@ def tempered_mix(docs: DataFrame) -> DataFrame:
 def packing_manifest(docs: DataFrame) -> DataFrame:
     """Tokenize and pack ``docs``, with a checksum in place of each piece's ids."""
     pieces = tokenize(docs, tokenizer_file(PACKING_TOKENIZER), END_ID, SEQUENCE_LENGTH, by_word=True)
-    return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_LENGTH)
+    with small_batches(docs.sparkSession):
+        return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_LENGTH)

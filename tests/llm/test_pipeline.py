@@ -3,10 +3,12 @@
 from collections import Counter
 
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
+from roadtide.llm import quality
 from roadtide.llm.queries import read_corpus_table
-from tests.llm.made_up import bag, documents, edited, odd_rows
+from tests.llm.made_up import bag, documents, edited, odd_rows, prose
 
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, city_tables, tmp_path):
@@ -31,6 +33,30 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, city_tables, tmp_pat
     assert Counter(doc_id for (doc_id,) in bag(docs.where("piece = 0"), "doc_id").elements()) == mixed
 
 
+@pytest.mark.parametrize("name", ["quality_classifier", "minhash_near_dedup", "best_fit_packing"])
+def test_texts_reach_python_in_small_batches(spark, tmp_path, monkeypatch, name):
+    docs = documents(spark, [(n, f"{prose(n, 50)} " * 200) for n in range(80)], partitions=1)
+    labels = spark.range(80).selectExpr("id AS doc_id", "1 AS quality")
+    labels.write.parquet(str(tmp_path / "labels.parquet"))
+    map_in_arrow, text_portions = type(docs).mapInArrow, quality.text_portions
+
+    def checked(batch):
+        if batch.nbytes > 3 * 2**20:
+            raise ValueError(f"a batch of {batch.nbytes} bytes")
+        return batch
+
+    def map_checked(rows, step, schema):
+        return map_in_arrow(rows, lambda batches: step(map(checked, batches)), schema)
+
+    monkeypatch.setattr(type(docs), "mapInArrow", map_checked)
+    monkeypatch.setattr(quality, "text_portions", lambda texts: text_portions(checked(texts)))
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(setting)
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, str(tmp_path))
+    assert spark.conf.get(setting) == before
+    assert set(bag(result, "doc_id")) == {(n,) for n in range(80)}
+
+
 def test_empty_tables(spark, sample_tables, tmp_path):
     for name in ("documents", "labels"):
         read_corpus_table(spark, sample_tables, name).limit(0).write.parquet(str(tmp_path / f"{name}.parquet"))

@@ -1,10 +1,12 @@
 """The quality classifier: its solver against known optima, and accuracy on held-out texts."""
 
+import gc
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from roadtide.llm import queries
+from roadtide.llm import quality, queries
 from roadtide.llm.quality import dual_coordinate_descent, features_of, fit_quality_model, quality_score
 from tests.llm.made_up import documents, odd_rows, prose
 
@@ -61,6 +63,21 @@ def test_a_sample_solved_in_parts_reaches_the_optimum_of_the_whole(spark):
     assert in_parts.margins(features) == pytest.approx(whole.margins(features), abs=0.03)
 
 
+def test_the_solver_holds_no_copy_of_its_features(spark, monkeypatch):
+    def checked(rows, *args, **kwargs):
+        gc.collect()
+        copied, received = pa.total_allocated_bytes(), sum(features.nbytes for features, _ in rows)
+        if copied > received / 2:
+            raise ValueError(f"{copied} bytes allocated for {received} received")
+        return dual_coordinate_descent(rows, *args, **kwargs)
+
+    monkeypatch.setattr(quality, "dual_coordinate_descent", checked)
+    rows = [(n, spoiled(n) if n % 4 == 0 else prose(n, 1000)) for n in range(120)]
+    model = fit_quality_model(documents(spark, rows), labels_of(spark, [(n, int(n % 4 > 0)) for n, _ in rows]))
+    margins = model.margins(features_of(pa.array([text for _, text in rows])))
+    assert (margins > 0).tolist() == [n % 4 > 0 for n, _ in rows]
+
+
 @pytest.mark.parametrize(("labels", "expected"), [([], 0.5), ([(1, 1), (2, 1)], 0.75), ([(1, 0), (2, 0)], 0.25)])
 def test_fewer_than_two_classes(spark, labels, expected):
     docs = documents(spark, [(1, "a b"), (2, "a c"), (3, None)])
